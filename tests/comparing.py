@@ -19,7 +19,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+            table = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
         return pa.table(connection.sql(statement))
 
 
