@@ -20,6 +20,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
 }
 
@@ -79,7 +80,9 @@ def kline(opened: str, close: float, volume: float = 1.0) -> list:
     return [int(at(opened).timestamp() * 1000), *[str(close)] * 4, str(volume)]
 
 
-def bars(closes: Sequence, volumes: Sequence | None = None, coin: str = "alpha", start: date = date(2024, 1, 1)) -> list:
+def bars(
+    closes: Sequence, volumes: Sequence | None = None, coin: str = "alpha", start: date = date(2024, 1, 1)
+) -> list[dict]:
     """Bars on consecutive days, whose high is 2 above the close and whose low is 1 below."""
     return [
         {
@@ -100,7 +103,7 @@ ODD_NAMES = [None, "", " padded ", 'say "hi", ok', "two\nlines", "cr\r\nlf", "ba
 ODD_NUMBERS = [None, 0.0, -3.5, 1.0, 1.0, 0.00005, 999.999, 999999.0, 2.5e9, 7e12]
 
 # Deliberately broken bodies, made up for the tests.
-BROKEN_BODIES = [None, "", " \n", "<html>", "null", "7", '"text"', "{", "[[1,", "{} trailing", "[]]", "{'a': 1}", "{}", "[]"]
+BROKEN_BODIES = [None, "", " \n", "<html>", "null", "7", '"text"', "{", "[[1,", "{} x", "[]]", "{'a': 1}", "{}", "[]"]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list]:
@@ -121,7 +124,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     def landed(keys: Sequence[str], body) -> list[dict]:
         rows = []
         for payload_id in ids(60):
-            text = draw.choice(BROKEN_BODIES) if draw.random() < 0.3 else json.dumps(body(), indent=draw.choice([None, 1]))
+            is_broken = draw.random() < 0.3
+            text = draw.choice(BROKEN_BODIES) if is_broken else json.dumps(body(), indent=draw.choice([None, 1]))
             row = response(payload_id, text, draw.choice(keys), f"run:{draw.randrange(5)}")
             rows.append(row | {"fetched_at": moment()})
         return rows

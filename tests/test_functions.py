@@ -51,7 +51,6 @@ CASES = [
     (labels.health_tier, "double", {80.0: "positive", 79.9: "warning", 50.0: "warning", 49.9: "negative"}),
     (text.capitalize, "string", {"usd-COIN two": "Usd-coin two", "é": "É", "": ""}),
     (text.fallback_symbol, "string", {"bitcoin": "BIT", "ab": "AB"}),
-    (numeric.to_numeric, "string", {"1.50": 1.5, "-2e3": -2000, ".5": 0.5, "NaN": None, "1d": None, "": None}),
     (
         numeric.relative_change,
         "double",
@@ -72,10 +71,17 @@ def test_values_at_the_limits(spark, function, kind, expected):
     assert evaluate(spark, function, kind, expected) == list(expected.values())
 
 
+def test_only_decimal_text_becomes_numbers(spark):
+    lists = [["1.50", "-2e3", ".5"], ["", None, "1-", "7"], ["1", "NaN"], ["1d"], ["0x1p3"]]
+    expected = [[1.5, -2000, 0.5], [None, None, None, 7], None, None, None]
+    assert evaluate(spark, numeric.to_numbers, "array<string>", lists) == expected
+
+
 @pytest.mark.parametrize("decimals", range(7))
 def test_decimals_follow_the_exact_binary_value(spark, decimals):
     draw = random.Random(decimals)
-    near_ties = [float(f"{draw.randrange(-(10**size), 10**size)}5e-{decimals + 1}") for size in range(9) for _ in range(300)]
+    digits = [draw.randrange(-(10**size), 10**size) for size in range(9) for _ in range(300)]
+    near_ties = [float(f"{leading}5e-{decimals + 1}") for leading in digits]
     values = near_ties + [draw.uniform(-1e6, 1e6) for _ in range(500)] + [0.0, -1e-9]
     texts = evaluate(spark, lambda value: display.format_decimal(value, decimals, grouped=True), "double", values)
     assert texts == [f"{value:,.{decimals}f}" for value in values]

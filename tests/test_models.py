@@ -33,7 +33,8 @@ def indexed(result, key) -> pd.DataFrame:
 
 
 def exact_profiles(data_dir: str) -> pd.DataFrame:
-    return run_sql(data_dir, f"FROM {PROFILES}").to_pandas().pivot(index="coin_id", columns="price_date", values="change")
+    changes = run_sql(data_dir, f"FROM {PROFILES}").to_pandas()
+    return changes.pivot(index="coin_id", columns="price_date", values="change")
 
 
 def exact_cases(data_dir: str) -> pd.DataFrame:
@@ -62,7 +63,8 @@ def test_segments_are_stable_clusters(spark, data_dir):
     profiles = exact_profiles(data_dir)
     result = indexed(modelling.coin_segments(spark, data_dir), "coin_id")
     features = result[list(RISK_FEATURES)]
-    np.testing.assert_allclose(features, np.c_[profiles.mean(axis=1), profiles.std(axis=1, ddof=0), profiles.min(axis=1)])
+    expected = np.c_[profiles.mean(axis=1), profiles.std(axis=1, ddof=0), profiles.min(axis=1)]
+    np.testing.assert_allclose(features, expected)
 
     points = features / features.std(ddof=0)
     centres = points.groupby(result.segment).mean()
@@ -106,7 +108,9 @@ def test_the_direction_forecast_beats_the_base_rate_on_later_dates(spark, sample
     assert np.sign(chance[rose][:, None] - chance[~rose]).mean() > 0
 
 
-@pytest.mark.parametrize(("forecast", "column"), [(forecast_volatility, "forecast"), (forecast_direction, "up_probability")])
+@pytest.mark.parametrize(
+    ("forecast", "column"), [(forecast_volatility, "forecast"), (forecast_direction, "up_probability")]
+)
 def test_forecasts_use_no_later_bar(spark, data_dir, forecast, column):
     history = read_input(spark, data_dir, "bar_history")
     early = "price_date <= '2024-01-09'"
@@ -157,7 +161,8 @@ def test_planted_events_stand_out_from_ordinary_trading(spark):
         for hour in range(hours):
             jump, surge, _ = planted.get(hour, (0, 1, "")) if coin == "calm" else (0, 1, "")
             opened, close = close, close * math.exp(draw.normal(jump, swing))
-            high, low = max(opened, close) * (1 + swing * draw.random()), min(opened, close) * (1 - swing * draw.random())
+            high = max(opened, close) * (1 + swing * draw.random())
+            low = min(opened, close) * (1 - swing * draw.random())
             volume, time = surge * draw.lognormal(5, 0.3), start + timedelta(hours=hour)
             rows.append((len(rows), coin, "binance", "1h", opened, high, low, close, volume, time, at("2024-03-05")))
 

@@ -14,7 +14,7 @@ from wickline.operators.components import connected_components
 from wickline.operators.medians import group_medians, with_median_deviation
 from wickline.operators.merge import merge_upsert
 from wickline.operators.similarity import similar_pairs, similarity_groups
-from wickline.operators.slices import as_of_join, change_history, slice_number, with_position, with_running_total
+from wickline.operators.slices import Slicing, as_of_join, change_history, with_position, with_running_total
 
 EVENTS = "key string, time int, id int, value double"
 
@@ -24,7 +24,9 @@ def events() -> list[tuple]:
     """Sorted rows, most of them of one key and many of those at one time."""
     draw = random.Random(1)
     keys, values = ["hot"] * 6 + ["", "a", "z"], [1.0] * 12 + [None, -2.0, 7.5]
-    rows = [(draw.choice(keys), draw.choice([50, draw.randrange(100)]), index, draw.choice(values)) for index in range(3000)]
+    rows = [
+        (draw.choice(keys), draw.choice([50, draw.randrange(100)]), index, draw.choice(values)) for index in range(3000)
+    ]
     return sorted(rows + [("single", 5, -1, None)])
 
 
@@ -34,7 +36,7 @@ def by_key(rows):
 
 def test_slices_spread_a_hot_key_and_keep_the_order(spark, events):
     rows = frame(spark, EVENTS, events)
-    slices = [row[-1] for row in rows_of(rows.select("key", "time", "id", slice_number(rows, ["key", "time", "id"])))]
+    slices = [row[-1] for row in rows_of(Slicing(rows, ["key", "time", "id"]).assign(rows))]
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < len(events) / 4
 
@@ -70,7 +72,7 @@ def test_change_history(spark, events, steady):
         spells = [list(spell) for _, spell in groupby(group, lambda row: row[3])]
         ends = [spell[0][1] for spell in spells[1:]] + [None]
         for version, (spell, end) in enumerate(zip(spells, ends), start=1):
-            expected.append((key, version, spell[0][3], spell[0][1], end, len(spell)))
+            expected.append((key, version, spell[0][3], spell[0][1], spell[-1][1], end, len(spell)))
     assert_same_rows(change_history(frame(spark, EVENTS, rows), ["key"], ["time", "id"], ["value"]), expected)
 
 
@@ -95,14 +97,14 @@ def test_merge_rules(spark):
     schema = "key string, frozen int, live int, version int"
     target = frame(spark, schema, [("kept", 1, 1, 5), ("newer", 1, 1, 5), ("older", 1, 1, 5), (None, 1, 1, 5)])
     source = frame(spark, schema, [("new", 2, 2, 1), ("newer", 2, None, 6), ("older", 2, 2, 4), (None, 2, 2, 5)])
-    assert rows_of(merge_upsert(target, source, ["key"], ["live"], "version")) == [
+    assert rows_of(merge_upsert(target, source, ["key"], ["live"], "version", null_keys=True)) == [
         ("kept", 1, 1, 5),
         ("new", 2, 2, 1),
         ("newer", 1, None, 6),
         ("older", 1, 1, 5),
         (None, 1, 2, 5),
     ]
-    assert rows_of(merge_upsert(target, source, ["key"])) == [("kept", 1, 1, 5), *rows_of(source)]
+    assert rows_of(merge_upsert(target, source, ["key"], null_keys=True)) == [("kept", 1, 1, 5), *rows_of(source)]
 
 
 def groups_of(edges) -> set[frozenset]:

@@ -26,7 +26,8 @@ def test_spot_gives_a_quote_for_every_object_and_counts_the_rest(spark):
 
 def test_metadata_defaults(spark):
     full = {"symbol": "ßx", "name": " Ü ", "categories": ["A", "B"], "market_cap_rank": 3, "id": "other"}
-    decoded = payloads.decode_coin_metadata(landed(spark, full, {}, {"categories": [None, "B"], "symbol": None}, "null"))
+    nulls = {"categories": [None, "B"], "symbol": None}
+    decoded = payloads.decode_coin_metadata(landed(spark, full, {}, nulls, "null"))
     assert rows_of(decoded.select("payload_id", "coin_id", "symbol", "name", "category", "rank")) == [
         (0, "alpha", "SSX", " Ü ", "A", 3),
         (1, "alpha", "", None, "Unknown", None),
@@ -48,12 +49,22 @@ def test_sentiment_takes_only_the_first_reading(spark):
 def test_a_bad_kline_drops_alone_and_keeps_its_place(spark):
     good = kline("2024-03-05 01:00", 10.0)
     bad = [good[:5], [*good[:5], "NaN"], [*good[:5], "1e999"], [good[0] + 0.5, *good[1:]], [10**17, *good[1:]], None]
-    parsed = payloads.parse_klines(landed(spark, [*bad, [str(good[0]), 1, 2, 3, 4.5, "6", "more"]], [good, 5], {"code": -1}))
+    mixed = [str(good[0]), 1, 2, 3, 4.5, "6", "more"]
+    parsed = payloads.parse_klines(landed(spark, [*bad, mixed], [good, 5], {"code": -1}))
     assert rows_of(records_of(parsed).select("payload_id", "position", "candle_ts", *payloads.KLINE_COLUMNS)) == [
         (0, 6, at("2024-03-05 01:00"), 1, 2, 3, 4.5, 6)
     ]
 
 
+def test_a_kline_body_must_be_exactly_one_list_of_lists(spark):
+    good = '[1709600400000, "1", "1", "1", "1", "1"]'
+    whole = [f"[{good}]", f" [\n {good}\n]\r\n"]
+    broken = [f"[{good}", f"[{good},", f"[{good},[", f"[{good}]]", f"[{good}] x", f"[{good}][]", good, f"[{good},]"]
+    broken += [f"[{good}, ['1']]", f"[{good}, [NaN]]", f"[{good}, {{}}]", f'[{good}, ""]', f'{{"a": [{good}]}}']
+    candles = records_of(payloads.parse_klines(landed(spark, *whole, *broken)))
+    assert rows_of(candles.select("payload_id")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize(("pair", "coin", "tracked"), [("SOLUSDT", "solana", 1), ("SolUsdt", "solusdt", 0)])
 def test_an_unknown_pair_stands_in_for_its_coin(spark, pair, coin, tracked):
     candles = map_symbols(landed(spark, "[]", key=pair), default_symbol_map(spark))

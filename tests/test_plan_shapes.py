@@ -6,6 +6,7 @@ import pytest
 
 from tests.sessions import configured, plan_of
 from wickline.analytics.indicators import daily_indicators
+from wickline.operators.joins import look_up
 from wickline.plans import dashboard, markets, monitoring
 from wickline.sources.inputs import read_input
 from wickline.sources.payloads import decode_coin_metadata, parse_klines, parse_spot, records_of
@@ -27,6 +28,21 @@ def test_hot_keys_are_cut_down_before_the_shuffle(spark, small_dir, query):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(query(spark, small_dir)))
 
 
+def test_a_hot_key_is_split_in_a_lookup_that_is_too_large_to_broadcast(spark):
+    rows = spark.range(30_000).selectExpr("IF(id < 20000, 0, id) AS key", "uuid() AS filling")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with configured(spark, settings):
+        joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+        regrouped = joined.groupBy("key").agg({"filling": "max", "count": "max"})
+        assert len(regrouped.collect()) == 10_001
+        assert "skew=true" in plan_of(regrouped)
+
+
 def test_filters_and_column_lists_reach_the_scan(spark, small_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(markets.cross_exchange_spread(spark, small_dir))
@@ -35,5 +51,6 @@ def test_filters_and_column_lists_reach_the_scan(spark, small_dir):
 
 def test_a_response_is_parsed_once(spark, small_dir):
     responses = read_input(spark, small_dir, "kline_payloads")
-    for decoded in (records_of(parse_klines(responses)), records_of(parse_spot(responses)), decode_coin_metadata(responses)):
-        assert plan_of(decoded).count("parseJson") == 1
+    records = [records_of(parse(responses)) for parse in (parse_klines, parse_spot)]
+    for decoded in (*records, decode_coin_metadata(responses)):
+        assert len(re.findall("parseJson|from_json", plan_of(decoded))) == 1

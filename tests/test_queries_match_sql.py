@@ -1,6 +1,8 @@
 """Every query with an exactly defined result equals its DuckDB statement, on ordinary, odd and empty tables."""
 
 import importlib
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,14 +36,30 @@ def statement_of(name: str) -> str:
     return getattr(statements, name.upper() + ("_FIXED" if name in OPEN_COLUMNS else ""))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir).drop(*OPEN_COLUMNS.get(name, ()))
     assert_matches_sql(result, data_dir, statement_of(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons. Queries this small mostly wait for planning, so they overlap well."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max(os.cpu_count() // 2, 1))
+    yield {case: pool.submit(compare, spark, case[0], request.getfixturevalue(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT))
 def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

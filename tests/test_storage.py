@@ -33,14 +33,16 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, notes):
     files = set(january.iterdir())
     notes.upsert(frame(spark, NOTES.schema, [("a", FEBRUARY, None), ("c", MARCH, "new")]))
     assert set(january.iterdir()) == files
-    assert rows_of(notes.read()) == [("a", JANUARY, "old"), ("a", FEBRUARY, None), ("b", FEBRUARY, "old"), ("c", MARCH, "new")]
-    assert rows_of(notes.read([MARCH, date(2024, 2, 2)])) == rows_of(notes.read_since(date(2024, 2, 2))) == [("c", MARCH, "new")]
+    added = ("c", MARCH, "new")
+    assert rows_of(notes.read()) == [("a", JANUARY, "old"), ("a", FEBRUARY, None), ("b", FEBRUARY, "old"), added]
+    assert rows_of(notes.read([MARCH, date(2024, 2, 2)])) == rows_of(notes.read_since(date(2024, 2, 2))) == [added]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, notes):
     before = rows_of(notes.read())
+    doomed = notes.read().withColumn("note", F.raise_error("task lost").cast("string"))
     with pytest.raises(PySparkException, match="task lost"):
-        notes.upsert(notes.read().withColumn("note", F.raise_error("task lost").cast("string")), dates=[JANUARY, FEBRUARY])
+        notes.upsert(doomed, dates=[JANUARY, FEBRUARY])
     assert rows_of(notes.read()) == before
 
 
@@ -99,13 +101,20 @@ def test_an_extract_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
     draw = random.Random(3)
     letters = ['"', ",", "\\", "\t", " ", "\n", "\r", "#", "a", "通", "\U0001f600", "﻿", "'"]
     texts = [None, "", "null", "\\N", *("".join(draw.choices(letters, k=draw.randrange(1, 6))) for _ in range(3000))]
-    rows = [(text, draw.random() * 10 ** draw.randrange(-30, 30), at("2024-02-01 00:00:00.000001"), "2024-02") for text in texts]
+    time = at("2024-02-01 00:00:00.000001")
+    rows = [(text, draw.random() * 10 ** draw.randrange(-30, 30), time, "2024-02") for text in texts]
     path = str(tmp_path / "extract")
     write_extract(frame(spark, schema, [("stale", None, None, "2023-12")]), path, "month")
     write_extract(frame(spark, schema, rows), path, "month")
     assert rows_of(read_extract(spark, path, schema)) == rows_of(rows)
 
 
+def test_an_extract_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_extract(frame(spark, "text string, month string", [("a", "2024-02")]), str(tmp_path), "month")
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "step"), scratch_folder(spark, "step")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -50,7 +50,9 @@ def job(spark, tmp_path) -> Rehearsal:
 
 def test_the_warehouse_follows_its_landing_folders(spark, job):
     job.start = lambda: follow_landing(
-        Landing(*map(job.stream, LANDING_TABLES)), lambda: read_input(spark, str(job.inputs), "symbol_map"), job.warehouse
+        Landing(*map(job.stream, LANDING_TABLES)),
+        lambda: read_input(spark, str(job.inputs), "symbol_map"),
+        job.warehouse,
     )
     for payload_id, price in ((9, 20.0), (2, 10.0)):
         job.deliver(
@@ -69,8 +71,9 @@ def test_the_warehouse_follows_its_landing_folders(spark, job):
 
 def test_an_old_revision_corrects_every_later_indicator(job):
     job.start = lambda: candles.follow_candle_revisions(job.stream("raw_ohlcv"), job.warehouse)
-    job.deliver(raw_ohlcv=[candle(1, "2023-01-01", "2023-01-01", [10] * 5), candle(2, "2024-03-01", "2024-03-01", [30] * 5)])
-    job.deliver(raw_ohlcv=[candle(3, "2023-01-01", "2024-03-02", [20] * 5), candle(4, "2024-03-01", "2024-02-01", [99] * 5)])
+    old, new = "2023-01-01", "2024-03-01"
+    job.deliver(raw_ohlcv=[candle(1, old, old, [10] * 5), candle(2, new, new, [30] * 5)])
+    job.deliver(raw_ohlcv=[candle(3, old, "2024-03-02", [20] * 5), candle(4, new, "2024-02-01", [99] * 5)])
     job.repeat_last_batch()
     indicators = job.warehouse.agg_daily.read().select("price_date", "sma_7", "price_change_1d_pct")
     assert rows_of(indicators) == [(date(2023, 1, 1), 20, 0), (date(2024, 3, 1), 25, 50)]
@@ -94,7 +97,7 @@ def test_metadata_reaches_a_quote_whichever_comes_first(job):
     def names() -> list:
         return rows_of(job.table(quotes.NAMED_QUOTES).select("payload_id", "metadata_id", "symbol"))
 
-    job.start = lambda: quotes.follow_named_quotes(job.stream("spot_payloads"), job.stream("metadata_payloads"), job.root)
+    job.start = lambda: quotes.follow_named_quotes(*map(job.stream, ["spot_payloads", "metadata_payloads"]), job.root)
     job.deliver(spot_payloads=[response(1, {"alpha": {"usd": 1}})])
     assert names() == [(1, None, "ALP")]
     job.deliver(metadata_payloads=[response(8, {"symbol": "second"}, fetched="2024-05-01")])
@@ -108,7 +111,8 @@ def test_metadata_reaches_a_quote_whichever_comes_first(job):
 def test_an_older_quote_never_replaces_the_board_row(job):
     job.start = lambda: quotes.follow_quote_board(job.stream("raw_prices"), job.root)
     job.deliver(raw_prices=[quote(1, "2024-03-02", None, market_cap_usd=30)])
-    job.deliver(raw_prices=[quote(2, "2024-03-01", 9, market_cap_usd=1), quote(3, "2024-03-01", 2, "beta", market_cap_usd=10)])
+    older = quote(2, "2024-03-01", 9, market_cap_usd=1)
+    job.deliver(raw_prices=[older, quote(3, "2024-03-01", 2, "beta", market_cap_usd=10)])
     job.repeat_last_batch()
     board = job.table(quotes.QUOTE_BOARD).select("coin_id", "price_usd", "quotes_seen", "dominance_pct")
     assert rows_of(board) == [("alpha", None, 2, 75), ("beta", 2, 1, 25)]

@@ -17,7 +17,7 @@ from wickline.plans.refreshing import refresh_top_movers
 from wickline.sources.inputs import read_input
 from wickline.warehouse import loads
 from wickline.warehouse.loads import Arrivals
-from wickline.warehouse.refresh import RunStopped, adopt_bars, adopt_history, rebuild, refresh
+from wickline.warehouse.refresh import RunStopped, adopt_history, rebuild, refresh
 from wickline.warehouse.store import Warehouse
 from wickline.warehouse.views import PANELS, Dashboard
 
@@ -27,12 +27,15 @@ AS_OF = at("2024-03-06")
 def landing_tables() -> dict[str, list]:
     """Made-up responses of one run, for two quoted coins and one that only has candles."""
     days = ("2024-03-04 23:00", "2024-03-05 00:00")
+    spot = {"bitcoin": {"usd": 110, "usd_market_cap": 600, "usd_24h_vol": 7}, "alpha": {"usd_market_cap": 400}}
     closes = {"BTCUSDT": (100, 110), "ALPHA": (10, 9), "UNQUOTED": (1, 5)}
     return {
-        "spot_payloads": [response(1, {"bitcoin": {"usd": 110, "usd_market_cap": 600, "usd_24h_vol": 7}, "alpha": {"usd_market_cap": 400}})],
+        "spot_payloads": [response(1, spot)],
         "metadata_payloads": [response(1, {"symbol": "btc", "name": "Bitcoin"}, "bitcoin")],
         "sentiment_payloads": [response(1, {"data": [{"value": "40", "value_classification": "Fear"}]})],
-        "kline_payloads": [response(index, list(map(kline, days, closes[pair])), pair) for index, pair in enumerate(closes)],
+        "kline_payloads": [
+            response(index, list(map(kline, days, closes[pair])), pair) for index, pair in enumerate(closes)
+        ],
         "symbol_map": [("BTCUSDT", "bitcoin")],
     }
 
@@ -142,10 +145,12 @@ def test_bars_of_one_interval_do_not_count_volume_twice(spark):
 def test_updated_indicators_equal_a_full_calculation(spark, warehouse):
     history = bars(range(1, 70), start=date(2023, 12, 25)) + bars([5, 6], coin="untouched")
     history += bars([None] * 3, coin="unpriced")
-    adopt_bars(warehouse, frame(spark, "bar_history", history))
+    warehouse.fact_prices.replace(frame(spark, "bar_history", history))
+    warehouse.agg_daily.replace(daily_indicators(warehouse.fact_prices.read()))
     december = set(Path(warehouse.agg_daily.path, "period=2023-12-01").iterdir())
 
-    rows = [candle(index, "2024-02-10", "2024-03-05", [7] * 5, coin) for index, coin in enumerate(["alpha", "unpriced"])]
+    touched = ["alpha", "unpriced"]
+    rows = [candle(index, "2024-02-10", "2024-03-05", [7] * 5, coin) for index, coin in enumerate(touched)]
     candles = Arrivals.of_candles(frame(spark, "raw_ohlcv", rows))
     for load in (loads.merge_stg_ohlcv, loads.merge_fact_prices, loads.merge_agg_daily):
         load(warehouse, candles)
@@ -155,7 +160,8 @@ def test_updated_indicators_equal_a_full_calculation(spark, warehouse):
 
 def test_indicators_stay_after_a_rerun_or_empty_input(spark, tmp_path, small_dir, empty_dir):
     first, *later = (
-        rows_of(calculate_indicators(spark, folder, out_dir=str(tmp_path))) for folder in (small_dir, small_dir, empty_dir)
+        rows_of(calculate_indicators(spark, folder, out_dir=str(tmp_path)))
+        for folder in (small_dir, small_dir, empty_dir)
     )
     assert first and later == [first, first]
 

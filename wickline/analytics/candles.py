@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wickline.analytics.quotes import LOG_ORDER
 from wickline.functions.numeric import ColumnOrName, percent_change, weighted_mean
 from wickline.functions.times import HOUR, floor_time, instant
+from wickline.operators.joins import look_up
 from wickline.operators.ranking import latest_per_key
 from wickline.operators.series import Series
 
@@ -36,13 +37,9 @@ def default_symbol_map(spark: SparkSession) -> DataFrame:
 
 
 def map_symbols(klines: DataFrame, symbol_map: DataFrame, exchange: str = POLLED_EXCHANGE) -> DataFrame:
-    """Give decoded klines their exchange and coin. An unknown pair, lower-cased, stands in for its coin.
-
-    The lookup grows with the market, so it is broadcast only if Spark measures it to be small; otherwise
-    adaptive execution splits the partition of a hot pair.
-    """
+    """Give decoded klines their exchange and coin. An unknown pair, lower-cased, stands in for its coin."""
     lookup = symbol_map.select(F.col("pair").alias("request_key"), "coin_id")
-    return klines.join(lookup, "request_key", "left").withColumns(
+    return look_up(klines, lookup, ["request_key"]).withColumns(
         {"coin_id": F.coalesce("coin_id", F.lower("request_key")), "exchange": F.lit(exchange)}
     )
 
@@ -57,7 +54,7 @@ def coin_moves(symbol_map: DataFrame) -> DataFrame:
 def move_candles(candles: DataFrame, moves: DataFrame, recency: Sequence[str] = LOG_ORDER) -> DataFrame:
     """Apply :func:`coin_moves` once, noting the ``former_coin_id``. Where candles collide, the newest stays."""
     moved = F.isnotnull("proper_coin_id")
-    relabelled = candles.join(moves, "coin_id", "left").withColumns(
+    relabelled = look_up(candles, moves, ["coin_id"]).withColumns(
         {
             "coin_id": F.coalesce("proper_coin_id", "coin_id"),
             "former_coin_id": F.when(moved, F.col("coin_id")).otherwise(F.col("former_coin_id")),

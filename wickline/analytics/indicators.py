@@ -61,10 +61,12 @@ def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> Co
 
     A window without a close takes the last defined band or, before any, the first.
     """
-    band = sma(window, series)
-    if deviations:
-        band += deviations * F.stddev_pop(CLOSE).over(series.last(window))
-    return F.coalesce(last_known(band, series), F.first(band, ignorenulls=True).over(series.whole()))
+
+    def filled(statistic: Column) -> Column:
+        return F.coalesce(last_known(statistic, series), F.first(statistic, ignorenulls=True).over(series.whole()))
+
+    middle = filled(sma(window, series))
+    return middle + deviations * filled(F.stddev_pop(CLOSE).over(series.last(window))) if deviations else middle
 
 
 def vwap(window: int = 14, series: Series = DAILY) -> Column:

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.analytics.bars import BAR_KEY
 from wickline.analytics.candles import CANDLE_KEY, HOURLY, OHLCV, POLLED_EXCHANGE, hourly
 from wickline.analytics.quotes import LOG_ORDER, with_fetched_date
 from wickline.analytics.returns import PERCENTILE_ACCURACY
 from wickline.functions.numeric import percent_change
 from wickline.functions.times import HOUR, elapsed_seconds, slot_number, slot_start, utc_date
+from wickline.operators.joins import look_up
 from wickline.operators.medians import with_median_deviation
 from wickline.operators.series import Series
-from wickline.operators.slices import as_of_join
+from wickline.operators.slices import as_of_join, change_history
 
 DEFECTS = ("blank", "malformed", "wrong_shape")
 
@@ -84,6 +86,60 @@ def missing_hours(versions: DataFrame, candles_per_request: int = 24) -> DataFra
     )
 
 
+def gap_requests(gaps: DataFrame, symbol_map: DataFrame, candles_per_request: int = 24) -> DataFrame:
+    """The kline requests that would fill :func:`missing_hours`. The pair is null if none maps to the coin."""
+    pairs = symbol_map.groupBy("coin_id").agg(F.min("pair").alias("pair"))
+    missing, skipped = F.col("missing_hours"), F.col("skipped")
+    return (
+        look_up(gaps, pairs, ["coin_id"])
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), missing - 1, F.lit(candles_per_request))))
+        .select(
+            *HOURLY.keys,
+            "pair",
+            slot_start(slot_number("gap_start", HOUR) + skipped, HOUR).alias("start_time"),
+            F.least(missing - skipped, F.lit(candles_per_request)).alias("candles"),
+        )
+    )
+
+
+def double_counted_volume(candles: DataFrame) -> DataFrame:
+    """The daily bars for which an exchange was polled at several intervals, with their overstated volume.
+
+    For ``counted_once``, each exchange contributes only the interval that saw most of the day's volume.
+    """
+    return (
+        candles.groupBy("coin_id", utc_date("candle_ts").alias("price_date"), "exchange", "candle_interval")
+        .agg(F.sum("volume").alias("volume"))
+        .groupBy(*BAR_KEY, "exchange")
+        .agg(F.count("*").alias("intervals"), F.sum("volume").alias("bar_volume"), F.max("volume").alias("fullest"))
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.max("intervals").alias("intervals"),
+            F.sum("bar_volume").alias("bar_volume"),
+            F.sum("fullest").alias("counted_once"),
+        )
+        .where(F.col("intervals") > 1)
+        .withColumn("overstated_pct", percent_change("bar_volume", "counted_once"))
+    )
+
+
+def frozen_prices(quotes: DataFrame, min_hours: float = 6) -> DataFrame:
+    """The spells of at least ``min_hours`` in which a coin's quoted price did not change, as in a stuck feed."""
+    return (
+        change_history(quotes.where(F.isnotnull("price_usd")), ["coin_id"], LOG_ORDER, ["price_usd"])
+        .select(
+            "coin_id",
+            "price_usd",
+            F.col("valid_from").alias("first_quoted_at"),
+            F.col("last_seen").alias("last_quoted_at"),
+            (elapsed_seconds("valid_from", "last_seen") / HOUR).alias("hours"),
+            F.col("rows").alias("quotes"),
+            F.isnull("valid_to").alias("is_open"),
+        )
+        .where(F.col("hours") >= min_hours)
+    )
+
+
 def coverage(quotes: DataFrame, versions: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """Which feeds know each coin, whether a pair maps to it, and how far it lags the freshest coin."""
     fetches = quotes.select("coin_id", F.col("fetched_at").alias("quote_at")).unionByName(

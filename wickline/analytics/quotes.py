@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.text import capitalize, fallback_symbol
 from wickline.functions.times import utc_date
+from wickline.operators.joins import look_up
 from wickline.operators.ranking import latest_per_key, top_k_per_key
 from wickline.operators.series import Series
 from wickline.operators.slices import change_history, with_position
@@ -32,7 +33,7 @@ def enrich_prices(quotes: DataFrame, metadata: DataFrame) -> DataFrame:
         *keys, F.col("payload_id").alias("metadata_id"), "symbol", "name", "circulating_supply"
     )
     unmatched = F.isnull("metadata_id")
-    return quotes.join(first, keys, "left").withColumns(
+    return look_up(quotes, first, keys).withColumns(
         {
             "symbol": F.when(unmatched, fallback_symbol("coin_id")).otherwise(F.col("symbol")),
             "name": F.when(unmatched, capitalize("coin_id")).otherwise(F.col("name")),
@@ -58,7 +59,7 @@ def latest_prices(quotes: DataFrame, recency: Sequence[str] = LOG_ORDER) -> Data
 def select_coins(rows: DataFrame, coins: DataFrame | Sequence[str] = DEFAULT_COINS) -> DataFrame:
     """The rows of some coins, given as ids or as a table with a ``coin_id`` column."""
     if isinstance(coins, DataFrame):
-        return rows.join(coins.select("coin_id"), "coin_id", "left_semi")
+        return look_up(rows, coins.select("coin_id").distinct(), ["coin_id"], "left_semi")
     return rows.where(F.col("coin_id").isin(list(coins)))
 
 
@@ -89,4 +90,4 @@ def in_rank_order(coins: DataFrame) -> DataFrame:
 def identity_history(quotes: DataFrame) -> DataFrame:
     """Every symbol and name that a coin was quoted under, as versions with their time of validity."""
     history = change_history(quotes, ["coin_id"], LOG_ORDER, ["symbol", "name"])
-    return history.withColumnRenamed("rows", "quote_rows")
+    return history.drop("last_seen").withColumnRenamed("rows", "quote_rows")

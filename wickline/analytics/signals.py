@@ -23,7 +23,8 @@ def latest_indicators(indicators: DataFrame) -> DataFrame:
 
 def with_signals(indicators: DataFrame) -> DataFrame:
     """Add ``band_position`` and the four ``SIGNALS`` to rows that have the ``SIGNAL_MEASURES``."""
-    return indicators.withColumn("band_position", labels.band_position("avg_price", "bb_upper", "bb_lower")).withColumns(
+    positioned = indicators.withColumn("band_position", labels.band_position("avg_price", "bb_upper", "bb_lower"))
+    return positioned.withColumns(
         {
             "rsi_signal": labels.rsi_signal("rsi_14"),
             "volatility_level": labels.volatility_level("volatility"),

@@ -43,7 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_refresh(arguments: argparse.Namespace) -> None:
     """Load landed responses through every table of the warehouse."""
     warehouse = _warehouse(arguments)
-    print(refresh(warehouse, arguments.input, arguments.as_of, arguments.run_id, arguments.stop_after, arguments.history))
+    options = {"run_id": arguments.run_id, "stop_after": arguments.stop_after, "history_dir": arguments.history}
+    print(refresh(warehouse, arguments.input, arguments.as_of, **options))
 
 
 def run_rebuild(arguments: argparse.Namespace) -> None:
@@ -56,7 +57,10 @@ def run_rebuild(arguments: argparse.Namespace) -> None:
 def run_indicators(arguments: argparse.Namespace) -> None:
     """Recalculate all indicators and merge them into the indicator table."""
     warehouse = _warehouse(arguments)
-    bars = read_input(warehouse.spark, arguments.input, "bar_history") if arguments.input else warehouse.fact_prices.read()
+    if arguments.input:
+        bars = read_input(warehouse.spark, arguments.input, "bar_history")
+    else:
+        bars = warehouse.fact_prices.read()
     warehouse.agg_daily.upsert(daily_indicators(bars))
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-
 
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the column itself."""
@@ -31,10 +29,17 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def to_numeric(text: ColumnOrName) -> Column:
-    """Decimal text as a double. Anything else is null, also ``NaN`` and ``1d``, which a cast accepts."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+def to_numbers(texts: ColumnOrName) -> Column:
+    """A list of decimal texts as doubles, with nulls for the unreadable ones.
+
+    Any letter but an exponent makes the whole list null, since a cast would accept ``NaN`` and ``1d``.
+    """
+    return F.when(~F.array_join(texts, "").rlike(r"[^-+.\deE\s]"), as_column(texts).try_cast("array<double>"))
+
+
+def all_finite(numbers: ColumnOrName) -> Column:
+    """Whether a list is free of infinities and NaN, which Spark sorts above them."""
+    return (F.array_min(numbers) > -math.inf) & (F.array_max(numbers) < math.inf)
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName, default: float) -> Column:

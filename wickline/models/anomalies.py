@@ -9,11 +9,11 @@ from wickline.analytics.candles import HOURLY, hourly
 from wickline.analytics.quality import candle_faults
 from wickline.functions.numeric import safe_ratio
 from wickline.functions.times import HOUR, elapsed_seconds
-from wickline.session import materialize
 
 # Each feature with the least standard deviation assumed for it, so that one tick of a pegged coin is not
 # an alarm and the covariance matrix is never singular.
 NOISE_FLOORS = {"log_return": 1e-3, "root_range": 1e-2, "log_volume": 5e-2}
+FEATURES = tuple(NOISE_FLOORS)
 
 # Three normal features lie beyond this distance once in a thousand times.
 TRIM_DISTANCE = 4.03
@@ -26,103 +26,102 @@ MIN_CANDLES = 24
 def activity_scores(candles: DataFrame) -> DataFrame:
     """Score every current hourly candle by its Mahalanobis distance from what is normal for its coin.
 
-    What is normal is a mean and a covariance per coin. They are fitted twice, the second time without the
-    candles that the first fit finds extreme, so that a pump does not hide by widening its own yardstick.
-    Both fits are plain aggregates. ``pattern`` is ``pump``, ``dump``, ``volume_surge``, ``wide_range`` or
-    ``odd_mix`` for an unusual candle and otherwise ``normal``. There is no score for a ``faulty`` candle,
-    or where there is ``too_little_history``.
+    What is normal is a mean and a covariance, learned separately on each exchange, since exchanges differ
+    in depth. They are fitted twice, the second time without the candles that the first fit finds extreme,
+    so that a pump does not hide by widening its own yardstick. Features and fits share one shuffle.
+
+    ``pattern`` is ``pump``, ``dump``, ``volume_surge``, ``wide_range`` or ``odd_mix`` for an unusual candle
+    and otherwise ``normal``. There is no score for a ``faulty`` candle or with ``too_little_history``.
     """
-    observed = materialize(_features(hourly(candles)))
-    complete = observed.dropna(subset=list(NOISE_FLOORS))
-    rough = _fit(complete).where(F.col("candles") >= MIN_CANDLES)
-    typical = _scored(complete, rough).where(F.col("score") <= TRIM_DISTANCE)
+    score = F.col("score")
+    is_complete = F.isnotnull("log_return")
+    observed = _features(hourly(candles)).withColumn("history", F.count_if(is_complete).over(HOURLY.whole()))
+    roughly_scored = _scored(observed, learn_from=is_complete & (F.col("history") >= MIN_CANDLES))
 
     def deviations(feature: str) -> Column:
-        return (F.col(feature) - F.col(f"mean_{feature}")) / F.sqrt(_covariance(feature, feature))
+        return _residual(feature) / F.sqrt(_covariance(feature, feature))
 
     pattern = (
         F.when(~F.col("is_sound"), "faulty")
-        .when(F.isnull("score"), "too_little_history")
-        .when(F.col("score") <= ALERT_DISTANCE, "normal")
+        .when(score.isNull(), "too_little_history")
+        .when(score <= ALERT_DISTANCE, "normal")
         .when(deviations("log_return") > PATTERN_DEVIATIONS, "pump")
         .when(deviations("log_return") < -PATTERN_DEVIATIONS, "dump")
         .when(deviations("log_volume") > PATTERN_DEVIATIONS, "volume_surge")
         .when(deviations("root_range") > PATTERN_DEVIATIONS, "wide_range")
         .otherwise("odd_mix")
     )
-    return _scored(observed, _fit(typical)).select(
+    return _scored(roughly_scored, learn_from=score <= TRIM_DISTANCE).select(
         *HOURLY.keys,
         "candle_ts",
-        "return_pct",
-        "range_pct",
+        ((F.col("growth") - 1) * 100).alias("return_pct"),
+        ((F.col("span") - 1) * 100).alias("range_pct"),
         "volume_ratio",
-        "score",
-        F.coalesce(F.col("score") > ALERT_DISTANCE, F.lit(False)).alias("is_unusual"),
+        score,
+        F.coalesce(score > ALERT_DISTANCE, F.lit(False)).alias("is_unusual"),
         pattern.alias("pattern"),
     )
 
 
 def _features(candles: DataFrame) -> DataFrame:
-    """Return, range and volume of the sound candles, as shown and as transformed to be roughly normal."""
+    """Return, range and volume of the sound candles, as ratios and as roughly normal ``FEATURES``."""
+    is_sound = F.col("is_sound")
 
     def sound(name: str) -> Column:
-        return F.when(F.col("is_sound"), F.col(name))
+        return F.when(is_sound, F.col(name))
 
     def before(name: str) -> Column:
         return F.last(sound(name), ignorenulls=True).over(HOURLY.earlier())
 
-    return (
-        candles.withColumn("is_sound", (candle_faults() == "") & (F.col("low_price") > 0))
-        .select(
-            *HOURLY.keys,
-            "candle_ts",
-            "is_sound",
-            (sound("close_price") / before("close_price")).alias("growth"),
-            (elapsed_seconds(before("candle_ts"), "candle_ts") / HOUR).alias("hours"),
-            (sound("high_price") / sound("low_price")).alias("span"),
-            # Exchanges differ in size, so volume is measured against the mean of its own exchange.
-            F.when(F.col("is_sound"), safe_ratio("volume", F.avg(sound("volume")).over(HOURLY.whole()), 1)).alias(
-                "volume_ratio"
-            ),
-        )
-        .withColumns(
-            {
-                "return_pct": (F.col("growth") - 1) * 100,
-                "range_pct": (F.col("span") - 1) * 100,
-                # A move across a gap is scaled back to one hour.
-                "log_return": F.log("growth") / F.sqrt(F.greatest("hours", F.lit(1.0))),
-                "root_range": F.sqrt(F.log("span")),
-                "log_volume": F.log1p("volume_ratio"),
-            }
-        )
-        .drop("growth", "hours", "span")
+    mean_volume = F.avg(sound("volume")).over(HOURLY.whole())
+    ratios = candles.withColumn("is_sound", (candle_faults() == "") & (F.col("low_price") > 0)).select(
+        *HOURLY.keys,
+        "candle_ts",
+        is_sound,
+        (sound("close_price") / before("close_price")).alias("growth"),
+        (elapsed_seconds(before("candle_ts"), "candle_ts") / HOUR).alias("hours"),
+        (sound("high_price") / sound("low_price")).alias("span"),
+        F.when(is_sound, safe_ratio("volume", mean_volume, 1)).alias("volume_ratio"),
+    )
+    return ratios.withColumns(
+        {
+            # A move across a gap is scaled back to one hour.
+            "log_return": F.log("growth") / F.sqrt(F.greatest("hours", F.lit(1.0))),
+            "root_range": F.sqrt(F.log("span")),
+            "log_volume": F.log1p("volume_ratio"),
+        }
     )
 
 
-def _fit(features: DataFrame) -> DataFrame:
-    covariances = (
-        (F.covar_pop(a, b) + (NOISE_FLOORS[a] ** 2 if a == b else 0)).alias(f"covariance_{a}_{b}")
-        for a, b in combinations_with_replacement(NOISE_FLOORS, 2)
-    )
-    means = (F.avg(feature).alias(f"mean_{feature}") for feature in NOISE_FLOORS)
-    return features.groupBy("coin_id").agg(F.count("*").alias("candles"), *means, *covariances)
+def _scored(features: DataFrame, learn_from: Column) -> DataFrame:
+    """Add each series' ``model``, fitted on the rows to learn from, and every row's ``score`` under it."""
+    sample = {name: F.when(learn_from, F.col(name)) for name in FEATURES}
+    means = [F.avg(sample[name]).over(HOURLY.whole()).alias(name) for name in FEATURES]
+    covariances = [
+        F.covar_pop(sample[a], sample[b]).over(HOURLY.whole()).alias(f"{a}_with_{b}")
+        for a, b in combinations_with_replacement(FEATURES, 2)
+    ]
+    return features.withColumn("model", F.struct(*means, *covariances)).withColumn("score", _distance())
+
+
+def _residual(feature: str) -> Column:
+    return F.col(feature) - F.col(f"model.{feature}")
 
 
 def _covariance(a: str, b: str) -> Column:
-    return F.col(f"covariance_{a}_{b}")
+    return F.col(f"model.{a}_with_{b}") + (NOISE_FLOORS[a] ** 2 if a == b else 0)
 
 
-def _scored(features: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the distance as ``score``: each feature adds what the ones before it leave unexplained."""
-    names = list(NOISE_FLOORS)
-    residuals = {name: F.col(name) - F.col(f"mean_{name}") for name in names}
-    covariances = {(a, b): _covariance(a, b) for a, b in combinations_with_replacement(names, 2)}
+def _distance() -> Column:
+    """The Mahalanobis distance, to which each feature adds what the ones before it leave unexplained."""
+    residuals = {name: _residual(name) for name in FEATURES}
+    covariances = {pair: _covariance(*pair) for pair in combinations_with_replacement(FEATURES, 2)}
     squared = F.lit(0.0)
-    for index, known in enumerate(names):
-        variance, rest = covariances[known, known], names[index + 1 :]
+    for index, known in enumerate(FEATURES):
+        variance, rest = covariances[known, known], FEATURES[index + 1 :]
         squared += residuals[known] ** 2 / variance
         for name in rest:
             residuals[name] -= residuals[known] * covariances[known, name] / variance
         for a, b in combinations_with_replacement(rest, 2):
             covariances[a, b] -= covariances[known, a] * covariances[known, b] / variance
-    return features.join(models, "coin_id", "left").withColumn("score", F.sqrt(squared))
+    return F.sqrt(squared)

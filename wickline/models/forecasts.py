@@ -73,7 +73,8 @@ def forecast_direction(returns: DataFrame, first_day: date) -> DataFrame:
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         log_odds = _fitted_line(LogisticRegression(regParam=DIRECTION_PENALTY), training, list(DIRECTION_FEATURES))
         probability = clamp(1 / (1 + F.exp(-log_odds)), MIN_PROBABILITY, 1 - MIN_PROBABILITY)
-    return cases.where(F.col("price_date") >= first_day).select(*BAR_KEY, "went_up", probability.alias("up_probability"))
+    due = cases.where(F.col("price_date") >= first_day)
+    return due.select(*BAR_KEY, "went_up", probability.alias("up_probability"))
 
 
 def _week_volatility(first: int) -> Column:

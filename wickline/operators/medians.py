@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import ColumnOrName, as_column
+from wickline.operators.joins import look_up
 from wickline.operators.slices import with_running_total
 from wickline.session import materialize
 
@@ -23,8 +24,7 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, nam
     counts = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_count")))
     halves = counts.groupBy(*keys).agg((F.sum("_count") / 2).alias("_half"))
     return (
-        with_running_total(counts, keys, ["_value"], "_count", "_reached")
-        .join(halves, list(keys))
+        look_up(with_running_total(counts, keys, ["_value"], "_count", "_reached"), halves, keys)
         .where(F.col("_half").between(F.col("_reached") - F.col("_count"), F.col("_reached")))
         .groupBy(*keys)
         .agg(F.avg("_value").alias(name))
@@ -45,7 +45,7 @@ def with_median_deviation(
         return part.withColumn(name, F.median(column).over(Window.partitionBy(*keys)))
 
     def distributed(part: DataFrame, column: ColumnOrName, name: str) -> DataFrame:
-        return part.join(materialize(group_medians(part, keys, column, name)), keys, "left")
+        return look_up(part, materialize(group_medians(part, keys, column, name)), keys)
 
     def both(part: DataFrame, add_median: Callable[[DataFrame, ColumnOrName, str], DataFrame]) -> DataFrame:
         centred = add_median(part, value, "median")
@@ -55,5 +55,5 @@ def with_median_deviation(
     if crowded.isEmpty():
         return both(rows, in_memory)
     crowded = materialize(crowded)
-    small, large = rows.join(crowded, keys, "left_anti"), rows.join(crowded, keys, "left_semi")
+    small, large = look_up(rows, crowded, keys, "left_anti"), look_up(rows, crowded, keys, "left_semi")
     return both(small, in_memory).unionByName(both(large, distributed))

@@ -12,18 +12,21 @@ def merge_upsert(
     keys: Sequence[str],
     update_cols: Sequence[str] | None = None,
     version: str | None = None,
+    null_keys: bool = False,
 ) -> DataFrame:
     """``target`` after inserting the new keys of ``source`` and updating the known ones.
 
     A known key takes ``update_cols`` (all by default) from the source, nulls too, and keeps the rest.
     With a ``version`` column, a source row older than the stored one is ignored, so that loads may come
     late or twice. Both sides must be unique on ``keys``, which also means that the join has no hot key.
-    Null keys match each other.
+    Set ``null_keys`` if keys can be null: nulls then match each other, at the price of another shuffle of
+    a source that was just deduplicated on the keys.
     """
     updated = set(target.columns) if update_cols is None else {*update_cols, version}
     stored = target.withColumn("_present", F.lit(True)).alias("stored")
     incoming = source.withColumn("_present", F.lit(True)).alias("incoming")
-    same_key = " AND ".join(f"stored.`{key}` <=> incoming.`{key}`" for key in keys)
+    equals = "<=>" if null_keys else "="
+    same_key = " AND ".join(f"stored.`{key}` {equals} incoming.`{key}`" for key in keys)
 
     inserts = "stored._present IS NULL"
     updates = f"incoming.`{version}` >= stored.`{version}`" if version else "incoming._present"

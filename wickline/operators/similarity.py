@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.components import connected_components, least_reachable
+from wickline.operators.joins import look_up
 from wickline.session import materialize
 
 TILE_SIDE = 2048
@@ -67,7 +68,7 @@ def similarity_groups(vectors: DataFrame, threshold: float, tile_side: int = TIL
         .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
     )
     groups = labelled.groupBy("component").agg(F.min("id").alias("group_id"), F.sum("copies").alias("group_size"))
-    by_vector = labelled.join(groups, "component").select("vector", "group_id", "group_size", "links")
+    by_vector = look_up(labelled, groups, ["component"]).select("vector", "group_id", "group_size", "links")
     return vectors.join(by_vector, "vector").select("id", "group_id", "group_size", "links")
 
 
@@ -88,7 +89,8 @@ def _search(
 
     is_guest = F.col("is_guest")
     one_row_per_pivot = occupants.groupBy("cell").agg(
-        F.ceil(F.count_if(is_guest) / tile_side).alias("rows"), F.ceil(F.count_if(~is_guest) / tile_side).alias("columns")
+        F.ceil(F.count_if(is_guest) / tile_side).alias("rows"),
+        F.ceil(F.count_if(~is_guest) / tile_side).alias("columns"),
     )
     # A guest goes to all tiles of one row of its cell, and a member to all tiles of one column.
     rows, columns = F.col("rows"), F.col("columns")

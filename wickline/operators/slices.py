@@ -11,7 +11,7 @@ Keys must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,35 +20,46 @@ from wickline.session import materialize
 
 SLICE = "_slice"
 CUTS_PER_PARTITION = 8
-MAX_CUTS = 16_383
+MAX_CUTS = 8191
 
 
-def slice_number(guide: DataFrame, columns: Sequence[str]) -> Column:
-    """An integer that never falls as ``columns`` rise, and that splits the rows of ``guide`` evenly.
+class Slicing:
+    """Cut points that divide the order of some columns into slices with similar numbers of rows.
 
-    At most ``MAX_CUTS`` cut points are sampled and become part of the plan. They only balance the work:
-    results are the same with any cuts, and a retried task sees the same ones.
+    At most ``MAX_CUTS`` points are sampled from ``guide`` and become part of the plan. They only balance
+    the work: results are the same with any cuts, and a retried task sees the same ones.
     """
-    partitions = int(guide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * CUTS_PER_PARTITION, MAX_CUTS // 2)
-    point = F.struct(*columns)
-    points = guide.select(point.alias("point"))
-    sample = points.sample(min(1.0, wanted / max(guide.count(), 1)), seed=0).limit(MAX_CUTS)
-    document, count = sample.agg(F.to_json(F.collect_list("point")), F.count("*")).first()
-    cuts = F.sort_array(F.from_json(F.lit(document), ArrayType(points.schema["point"].dataType)))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    def __init__(self, guide: DataFrame, columns: Sequence[str]):
+        self._spark = guide.sparkSession
+        self._point = F.struct(*columns)
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(partitions * CUTS_PER_PARTITION, MAX_CUTS * 0.9)
+        points = guide.select(self._point.alias("point"))
+        sample = points.sample(min(1.0, wanted / max(guide.count(), 1)), seed=0).limit(MAX_CUTS)
+        document, self._count = sample.agg(F.to_json(F.collect_list("point")), F.count("*")).first()
+        self._cuts = F.sort_array(F.from_json(F.lit(document), ArrayType(points.schema["point"].dataType)))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``: the number of cuts at or before it, found by binary search."""
+        rows, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for power in reversed(range(self._count.bit_length())):
+            further = passed + 2**power
+            is_beyond = F.try_element_at(self._cuts, further) <= self._point
+            rows = rows.withColumn(SLICE, F.when(is_beyond, further).otherwise(passed))
+        return rows
+
+    def openings(self) -> DataFrame:
+        """The cut points as rows, each with the ``SLICE`` that it opens."""
+        cuts = self._spark.range(1, numPartitions=1).select(F.posexplode(self._cuts))
+        return cuts.select("col.*", (F.col("pos") + 1).alias(SLICE))
 
 
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: ColumnOrName, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over this and the key's earlier rows. ``order`` must be unique per key."""
-    sliced = rows.withColumn(SLICE, slice_number(rows, [*keys, *order]))
+    sliced = Slicing(rows, [*keys, *order]).assign(rows)
     carried = (
         sliced.groupBy(*keys, SLICE)
         .agg(F.sum(amount).alias("_total"))
@@ -76,12 +87,16 @@ def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], time:
     fields = [column for column in states.columns if column not in (*keys, time)]
     # A state has no event id, and a null sorts first: it precedes the events of its own instant.
     order = [time, event_id]
-    timeline = events.unionByName(
-        states.select(*keys, time, F.struct(*fields).alias("_state")), allowMissingColumns=True
-    ).withColumn(SLICE, slice_number(events, [*keys, *order]))
+    slicing = Slicing(events, [*keys, *order])
+    packed = states.select(*keys, time, F.struct(*fields).alias("_state"))
+    timeline = slicing.assign(events.unionByName(packed, allowMissingColumns=True))
+    openings = slicing.openings()
     carried = (
-        timeline.groupBy(*keys, SLICE)
-        .agg(F.max_by("_state", F.when(F.isnotnull("_state"), F.col(time))).alias("_final"))
+        timeline.where(F.isnotnull("_state"))
+        .join(F.broadcast(openings), list(keys), "left_semi")
+        .unionByName(openings.select(*keys, SLICE), allowMissingColumns=True)
+        .groupBy(*keys, SLICE)
+        .agg(F.max_by("_state", time).alias("_final"))
         .select(*keys, SLICE, F.last("_final", ignorenulls=True).over(_earlier_slices(keys)).alias("_carried"))
         .where(F.isnotnull("_carried"))
     )
@@ -98,30 +113,33 @@ def change_history(
 ) -> DataFrame:
     """Collapse each key's consecutive rows with equal ``tracked`` columns into numbered versions.
 
-    Returns the keys, ``version``, the tracked columns, ``valid_from`` and ``valid_to`` (values of the
-    first ``order`` column; the last version has no end) and the number of ``rows``.
+    Returns the keys, ``version``, the tracked columns, its number of ``rows``, and the first ``order`` column
+    at its first row (``valid_from``), at its last (``last_seen``) and at the next version (``valid_to``).
     """
+    time = order[0]
     within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    value = F.struct(*tracked)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbours = {
+        "_repeats": F.lag("_value").over(within).eqNullSafe(F.col("_value")),
+        "_before": F.struct((F.row_number().over(within) - 1).alias("row"), F.lag(time).over(within).alias("at")),
+        "_final": F.struct(F.count("*").over(whole).alias("row"), F.max(time).over(whole).alias("at")),
+    }
+    # A piece is the part of a version that lies in one slice.
     pieces = materialize(
-        rows.select(*keys, *order, value.alias("_value"), slice_number(rows, [*keys, *order]).alias(SLICE))
-        .withColumns(
-            {
-                "_repeats": F.lag("_value").over(within).eqNullSafe(F.col("_value")),
-                "_row": F.row_number().over(within),
-                "_end": F.count("*").over(whole_slice) + 1,
-            }
-        )
+        Slicing(rows, [*keys, *order])
+        .assign(rows.select(*keys, *order, F.struct(*tracked).alias("_value")))
+        .withColumns(neighbours)
         .where(~F.col("_repeats"))
+        .withColumn("_last", F.coalesce(F.lead("_before").over(within), "_final"))
         .select(
             *keys,
             SLICE,
             "_value",
             F.row_number().over(within).alias("_piece"),
-            F.col(order[0]).alias("_from"),
-            F.lead(order[0]).over(within).alias("_to"),
-            (F.coalesce(F.lead("_row").over(within), "_end") - F.col("_row")).alias("_rows"),
+            F.col(time).alias("_from"),
+            F.col("_last.at").alias("_seen"),
+            F.lead(time).over(within).alias("_to"),
+            (F.col("_last.row") - F.col("_before.row")).alias("_rows"),
         )
     )
     return (
@@ -129,10 +147,11 @@ def change_history(
         .groupBy(*keys, (F.col("_piece") + or_zero("_offset")).alias("version"), "_value")
         .agg(
             F.min("_from").alias("valid_from"),
+            F.max("_seen").alias("last_seen"),
             F.max_by(F.coalesce("_to", "_next_from"), SLICE).alias("valid_to"),
             F.sum("_rows").alias("rows"),
         )
-        .select(*keys, "version", "_value.*", "valid_from", "valid_to", "rows")
+        .select(*keys, "version", "_value.*", "valid_from", "last_seen", "valid_to", "rows")
     )
 
 
@@ -159,11 +178,11 @@ def _seams(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _slice_so_far(keys: Sequence[str], order: Sequence[str]):
+def _slice_so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _earlier_slices(keys: Sequence[str]):
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wickline.plans import dashboard, indicators, ingestion, loading, markets, modelling, monitoring, refreshing, streams
+from wickline.plans import (
+    dashboard,
+    indicators,
+    ingestion,
+    loading,
+    markets,
+    modelling,
+    monitoring,
+    refreshing,
+    streams,
+)
 
 AREAS = (ingestion, loading, refreshing, dashboard, indicators, monitoring, markets, modelling, streams)
 

@@ -41,7 +41,8 @@ SENTIMENT_GAUGE = f"""
         (SELECT 2, value, {band_of("value")}, 'summary'
          FROM raw_sentiment WHERE fetched_at < '2024-03-04 00:00:00+00' ORDER BY fetched_at DESC, id DESC LIMIT 1)
         UNION ALL SELECT 3, 0, 'N/A', 'none')
-    SELECT score, label, {band_of("score")} AS band, source FROM cases WHERE score IS NOT NULL ORDER BY choice LIMIT 1"""
+    SELECT score, label, {band_of("score")} AS band, source
+    FROM cases WHERE score IS NOT NULL ORDER BY choice LIMIT 1"""
 
 COIN_QUOTES = f"""
     SELECT coin_id, upper(replace(symbol, 'ß', 'ss')) AS symbol, name,

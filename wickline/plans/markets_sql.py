@@ -74,7 +74,8 @@ DAILY_DOMINANCE = f"""
 
 MARKET_SUMMARY_HISTORY = f"""
     WITH days AS (
-        SELECT unnest(generate_series(min(fetched_at)::DATE, max(fetched_at)::DATE, INTERVAL 1 DAY))::DATE AS report_date
+        SELECT unnest(generate_series(min(fetched_at)::DATE, max(fetched_at)::DATE, INTERVAL 1 DAY))::DATE
+                   AS report_date
         FROM raw_prices
     ), known AS (
         SELECT * FROM days JOIN {DAILY_QUOTES} ON fetched_date <= report_date)
@@ -123,7 +124,8 @@ SENTIMENT_RETURN_PROFILE = f"""
 
 DAILY_TOP_MOVERS = f"""
     SELECT price_date, if(daily_return > 0, 'gainer', 'loser') AS side,
-           (row_number() OVER (PARTITION BY price_date, side ORDER BY abs(daily_return) DESC, coin_id))::INT AS position,
+           (row_number() OVER (PARTITION BY price_date, side ORDER BY abs(daily_return) DESC, coin_id))::INT
+               AS position,
            coin_id, 100 * daily_return AS change_pct
     FROM {RETURNS} WHERE daily_return <> 0 QUALIFY position <= 10"""
 

@@ -56,6 +56,21 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_hours(read_input(spark, data_dir, "raw_ohlcv"))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kline requests, by pair, start and length, that would fill every gap in the hourly series."""
+    return quality.gap_requests(candle_gaps(spark, data_dir), read_input(spark, data_dir, "symbol_map"))
+
+
+def volume_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars whose volume is overstated because an exchange was polled at several intervals."""
+    return quality.double_counted_volume(current_candles(read_input(spark, data_dir, "raw_ohlcv")))
+
+
+def stale_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of six hours or more in which a coin's quoted price never changed."""
+    return quality.frozen_prices(read_input(spark, data_dir, "raw_prices"))
+
+
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coins lack quotes or candles, and so drop out of reports, and how stale each coin is."""
     return quality.coverage(*(read_input(spark, data_dir, name) for name in ("raw_prices", "raw_ohlcv", "symbol_map")))

@@ -74,6 +74,32 @@ CANDLE_GAPS = """
           FROM raw_ohlcv WHERE candle_interval = '1h')
     QUALIFY missing_hours > 0"""
 
+BACKFILL_REQUESTS = f"""
+    SELECT coin_id, exchange, (SELECT min(pair) FROM symbol_map WHERE coin_id = gap.coin_id) AS pair,
+           min(gap_start + to_hours(hour)) AS start_time, count(*) AS candles
+    FROM (SELECT *, unnest(range(missing_hours)) AS hour FROM ({CANDLE_GAPS})) gap
+    GROUP BY coin_id, exchange, gap_start, hour // 24"""
+
+VOLUME_DOUBLE_COUNTS = f"""
+    WITH feeds AS (
+        SELECT coin_id, candle_ts::DATE AS price_date, exchange, candle_interval, sum(volume) AS volume
+        FROM {CANDLES} GROUP BY ALL)
+    SELECT coin_id, price_date, max(place) AS intervals, sum(volume) AS bar_volume,
+           sum(volume) FILTER (place = 1) AS counted_once,
+           100 * (bar_volume / nullif(counted_once, 0) - 1) AS overstated_pct
+    FROM (SELECT *, row_number() OVER (PARTITION BY coin_id, price_date, exchange ORDER BY volume DESC) AS place
+          FROM feeds)
+    GROUP BY coin_id, price_date HAVING intervals > 1"""
+
+STALE_PRICE_SPELLS = """
+    SELECT coin_id, price_usd, min(fetched_at) AS first_quoted_at, max(fetched_at) AS last_quoted_at,
+           (epoch_us(last_quoted_at) - epoch_us(first_quoted_at)) / 3.6e9 AS hours, count(*) AS quotes,
+           min(age) = 1 AS is_open
+    FROM (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY fetched_at DESC, id DESC) AS age,
+                 row_number() OVER (PARTITION BY coin_id, price_usd ORDER BY fetched_at DESC, id DESC) AS repeat
+          FROM raw_prices WHERE price_usd IS NOT NULL)
+    GROUP BY coin_id, price_usd, age - repeat HAVING hours >= 6"""
+
 FEED_COVERAGE = """
     SELECT coin_id, coalesce(quotes, 0) AS quote_rows, coalesce(candles, 0) AS candle_rows,
            last_quote_at, last_candle_at,

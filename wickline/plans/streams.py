@@ -1,6 +1,7 @@
 """Queries that play whole input tables through a streaming job, and return the tables that it leaves."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +22,10 @@ def stream_refresh(
 ) -> DataFrame:
     """Keep a warehouse current from streamed responses, and return each coin that has quotes and candles."""
     warehouse = open_warehouse(spark, out_dir)
+    read_symbol_map = partial(read_input, spark, data_dir, "symbol_map")
 
     def job(*feeds: DataFrame) -> StreamingQuery:
-        return follow_landing(Landing(*feeds), lambda: read_input(spark, data_dir, "symbol_map"), warehouse, as_of=as_of)
+        return follow_landing(Landing(*feeds), read_symbol_map, warehouse, as_of=as_of)
 
     replay(spark, data_dir, LANDING_TABLES, job, deal_by="run_id")
     closes = warehouse.fact_prices.read().select(*BAR_KEY, "close_price")

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.sources.folders import Folder
+
 # RFC 4180 text with ISO times. A null is an empty field, and empty text is a pair of quotes.
 CSV_DIALECT = {
     "header": "true",
@@ -19,6 +21,8 @@ CSV_DIALECT = {
 
 def write_extract(rows: DataFrame, path: str, folder_by: str) -> None:
     """Replace the extract at ``path`` with one folder of evenly sized files per value of ``folder_by``."""
+    if any(not name.startswith(f"{folder_by}=") for name in Folder(rows.sparkSession, path).names()):
+        raise FileExistsError(f"{path} holds something other than an extract")
     writer = rows.hint("rebalance", folder_by).write.options(**CSV_DIALECT, partitionOverwriteMode="static")
     writer.partitionBy(folder_by).csv(path, mode="overwrite")
 

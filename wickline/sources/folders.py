@@ -19,6 +19,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path, which may be a pattern."""
+        matches = self._files.globStatus(self._location) or ()
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._location)

@@ -1,7 +1,11 @@
 """The input tables and their declared schemas. A data folder holds each one as ``<name>.parquet``."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.sources.folders import Folder
+
 QUOTE_FIELDS = (
     "symbol string, name string, price_usd double, market_cap_usd double, volume_24h_usd double, "
     "price_change_24h_pct double, circulating_supply double"
@@ -35,10 +39,25 @@ SCHEMAS = {
     ),
 }
 
+# Responses compress so well that a file of this size is a second of parsing.
+RESPONSE_BYTES_PER_TASK = 256 * 1024
+# Spark does not split files into smaller pieces than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, so that nothing is inferred from the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema, so that nothing is inferred from the files.
+
+    A landing table that is too small to give every core a split, as one hour's often is, is spread over
+    the cores before it is parsed. A larger one is not shuffled.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name.endswith("_payloads"):
+        size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
+        if RESPONSE_BYTES_PER_TASK < size < cores * SMALLEST_SPLIT_BYTES:
+            return rows.repartition(min(cores, math.ceil(size / RESPONSE_BYTES_PER_TASK)), "payload_id")
+    return rows
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -136,7 +136,9 @@ class RawLog:
         if not landed:
             return responses
         first, last = responses.agg(F.min("payload_id"), F.max("payload_id")).first()
-        overlapping = [batch for batch, receipt in landed.items() if first is not None and receipt.may_hold(first, last)]
+        if first is None:
+            return responses
+        overlapping = [batch for batch, receipt in landed.items() if receipt.may_hold(first, last)]
         return responses.join(self.read(overlapping).select("payload_id"), "payload_id", "left_anti")
 
     def _write(self, batch: str, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import finite, or_zero, to_numeric
+from wickline.functions.numeric import all_finite, or_zero, to_numbers
 from wickline.sources.inputs import read_input
 
 # Declared shapes of the four kinds of body.
@@ -24,6 +24,8 @@ METADATA_BODY = (
 SENTIMENT_READING = "struct<value string, value_classification string>"
 KLINE_BODY = "array<array<string>>"
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Quote column for each field of a spot response.
 SPOT_COLUMNS = {
     "usd": "price_usd",
@@ -92,26 +94,27 @@ def parse_sentiment(responses: DataFrame) -> DataFrame:
 
 def parse_klines(responses: DataFrame) -> DataFrame:
     """A candle for every inner list with a valid time and five finite numbers. A bad list drops alone."""
-
-    def leading_numbers(kline: Column) -> Column:
-        return F.transform(F.slice(kline, 1, 1 + len(KLINE_COLUMNS)), to_numeric)
+    needed = 1 + len(KLINE_COLUMNS)
 
     def candle(numbers: Column, position: Column) -> Column:
-        opened = F.get(numbers, 0)
-        complete = F.size(F.filter(numbers, lambda number: finite(number).isNotNull())) > len(KLINE_COLUMNS)
+        opened = numbers[0]
+        complete = (F.size(F.array_compact(numbers)) == needed) & all_finite(numbers)
         on_calendar = opened.between(_FIRST_MILLISECOND, _LAST_MILLISECOND) & (opened == F.rint(opened))
         record = F.struct(
             position.alias("position"),
-            *(F.get(numbers, index).alias(name) for index, name in enumerate(KLINE_COLUMNS, start=1)),
+            *(numbers[index].alias(name) for index, name in enumerate(KLINE_COLUMNS, start=1)),
             F.timestamp_millis(opened.cast("bigint")).alias("candle_ts"),
         )
-        return F.when(complete & on_calendar, record)
-
-    # A null in the body stands for a missing list or for some other value. Only then is the text read
-    # again, by the parser that tells the two apart.
-    only_lists = ~F.exists("body", F.isnull) | F.from_json("payload", KLINE_BODY).isNotNull()
-    candles = F.when(only_lists, F.transform(F.transform("body", leading_numbers), candle))
-    return _with_records(_with_body(responses, KLINE_BODY), candles)
+        return F.when(complete, F.when(on_calendar, record))
+
+    # This is the largest feed, so it is read straight into its shape. The seal (see ``_sealed_body``) goes
+    # in as a last inner list.
+    seal = F.xxhash64("payload").cast("string")
+    sealed_text = F.regexp_replace("payload", r"\][ \t\r\n]*\z", F.concat(F.lit(",["), seal, F.lit("]]")))
+    lists = _with_costly(responses, "body", F.from_json(sealed_text, KLINE_BODY, STRICT_JSON))
+    klines = F.when(F.try_element_at("body", F.lit(-1)) == F.array(seal), F.slice("body", 1, F.size("body") - 1))
+    numbers = F.transform(klines, lambda kline: to_numbers(F.slice(kline, 1, needed)))
+    return _with_records(lists, F.transform(numbers, candle))
 
 
 def records_of(parsed: DataFrame) -> DataFrame:

@@ -48,6 +48,10 @@ class Table:
         self.layout = layout
         self.path = f"{root}/{layout.name}"
 
+    def is_new(self) -> bool:
+        """Whether no row has ever been written."""
+        return not self._stored_periods()
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows as they are now: all, or those of some dates. Read again after each change."""
         if dates is None:
@@ -79,7 +83,7 @@ class Table:
             stored = self._read_periods(periods)
             self._write(merge_upsert(stored, source, self.layout.keys, update_cols, version))
 
-        if not self._stored_periods():
+        if self.is_new():
             self._write(source)
         elif dates is not None or self.layout.dated_by is None:
             merge_into(self._stored_periods(dates))
@@ -115,7 +119,7 @@ class Table:
     def _period(self) -> Column:
         if self.layout.dated_by is None:
             return F.lit(UNDATED)
-        return F.trunc(self._date(), self.layout.grain).cast("string")
+        return F.trunc(self._date(), self.layout.grain)
 
     def _stored_periods(self, dates: Collection[date] | None = None) -> set[str]:
         stored = {name.removeprefix(f"{PERIOD}=") for name in Folder(self.spark, self.path).names()}
@@ -139,7 +143,7 @@ class Table:
             self._write(rows)
             return
         with cached(rows):
-            filled = {period for (period,) in rows.select(self._period()).distinct().collect()}
+            filled = {str(period) for (period,) in rows.select(self._period()).distinct().collect()}
             self._write(rows)
         # Dynamic overwrite leaves a period alone if it gets no rows.
         for period in periods - filled:

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.analytics.quotes import LOG_ORDER, enrich_prices
 from wickline.functions.numeric import percent_of
 from wickline.functions.times import HOUR, floor_time
+from wickline.operators.joins import look_up
+from wickline.session import cached
 from wickline.sources.payloads import decode_coin_metadata, parse_spot, records_of
 from wickline.sources.tables import Layout, Table
 from wickline.streaming.running import start_job
@@ -56,12 +58,12 @@ def follow_named_quotes(spot: DataFrame, metadata: DataFrame, root: str, every:
     quote = ["payload_id", *match, "price_usd", "fetched_at"]
 
     def load(responses: DataFrame, _: int) -> None:
-        described = responses.where(~F.col("is_spot"))
-        known.upsert(decode_coin_metadata(described).dropDuplicates(list(COIN_METADATA.keys)))
-        renamed = named.read().join(described.withColumnRenamed("request_key", "coin_id"), match, "left_semi")
-        arrived = records_of(parse_spot(responses.where("is_spot")))
-        quotes = arrived.select(quote).union(renamed.select(quote)).distinct()
-        named.upsert(enrich_prices(quotes, known.read().join(responses.select("run_id").distinct(), "run_id")))
+        with cached(decode_coin_metadata(responses.where(~F.col("is_spot")))) as described:
+            known.upsert(described.dropDuplicates(list(COIN_METADATA.keys)), dates=known.dates_of(described))
+            renamed = look_up(named.read(), described.select(match).distinct(), match, "left_semi")
+            arrived = records_of(parse_spot(responses.where("is_spot")))
+            of_these_runs = look_up(known.read(), responses.select("run_id").distinct(), ["run_id"], "left_semi")
+            named.upsert(enrich_prices(arrived.select(quote).union(renamed.select(quote)).distinct(), of_these_runs))
 
     responses = spot.withColumn("is_spot", F.lit(True)).unionByName(metadata.withColumn("is_spot", F.lit(False)))
     return start_job("named_quotes", responses, load, root, every)
@@ -133,5 +135,8 @@ def price_ranges(spark: SparkSession, root: str, panes_per_window: int = 4) -> D
 
 
 def _combined(panes: DataFrame, key: list[str]) -> DataFrame:
-    merges = {"quotes": F.sum, "low_price": F.min, "high_price": F.max, "total": F.sum, "newest": F.max, "batch_id": F.max}
-    return panes.groupBy(key).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    return panes.groupBy(key).agg(
+        *(F.sum(name).alias(name) for name in ("quotes", "total")),
+        *(F.max(name).alias(name) for name in ("high_price", "newest", "batch_id")),
+        F.min("low_price").alias("low_price"),
+    )

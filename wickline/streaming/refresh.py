@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.sources.logs import Ledger
 from wickline.sources.payloads import Landing
-from wickline.streaming.running import start_job
+from wickline.streaming.running import job_id, start_job
 from wickline.warehouse.audit import audited
 from wickline.warehouse.refresh import refresh_tables
 from wickline.warehouse.store import Warehouse
 
+JOB = "landing"
+
 
 def follow_landing(
     landing: Landing,
@@ -28,13 +30,12 @@ def follow_landing(
     finished = Ledger(warehouse.spark, warehouse.root, "run_audit")
 
     def load(responses: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new checkpoint; the query id, which it stores, tells them apart.
-        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run_id = f"stream-{query_id}-{batch_id}"
+        # Batch numbers start again with a new checkpoint, so they alone do not name a run.
+        run_id = f"stream-{job_id(warehouse.spark, JOB, warehouse.root)}-{batch_id}"
         if run_id in finished.batches():
             return
         with audited(warehouse, run_id):
             refresh_tables(warehouse, run_id, Landing.split(responses), read_symbol_map(), as_of or datetime.now(UTC))
         finished.record(run_id)
 
-    return start_job("landing", landing.union(), load, warehouse.root, every)
+    return start_job(JOB, landing.union(), load, warehouse.root, every)

@@ -1,5 +1,6 @@
 """Starting a streaming job, and feeding one from stored history."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,12 @@ def start_job(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_cached).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{root}/checkpoints/{name}").start()
+    return writer.option("checkpointLocation", _checkpoint(root, name)).start()
+
+
+def job_id(spark: SparkSession, name: str, root: str) -> str:
+    """The id of a started job. It survives restarts, and changes if the checkpoint is started afresh."""
+    return json.loads(Folder(spark, _checkpoint(root, name)).read_text("metadata"))["id"]
 
 
 def replay(
@@ -63,3 +69,7 @@ def replay(
             if delivery in folder.names():
                 folder.hand_over(delivery, f"{landing}/{table}.parquet")
         job(*(stream_input(spark, landing, table) for table in tables)).awaitTermination()
+
+
+def _checkpoint(root: str, name: str) -> str:
+    return f"{root}/checkpoints/{name}"

@@ -69,7 +69,9 @@ def merge_stg_prices(warehouse: Warehouse, quotes: Arrivals, update_cols: Sequen
     warehouse.stg_prices.upsert(staged_quotes(quotes), update_cols, VERSION, quotes.dates)
 
 
-def merge_stg_ohlcv(warehouse: Warehouse, candles: Arrivals, update_cols: Sequence[str] | None = CANDLE_UPDATES) -> None:
+def merge_stg_ohlcv(
+    warehouse: Warehouse, candles: Arrivals, update_cols: Sequence[str] | None = CANDLE_UPDATES
+) -> None:
     """Upsert candle versions into staging, where a candle has one row."""
     warehouse.stg_ohlcv.upsert(staged_candles(candles), update_cols, VERSION, candles.dates)
 
@@ -90,8 +92,11 @@ def merge_agg_daily(warehouse: Warehouse, candles: Arrivals) -> None:
 
     Running averages depend on a coin's whole history, so all of it is read, but only the rows from the
     first touched date on are written. The exception is a coin whose first close is among them: its bands
-    are also filled backwards.
+    are also filled backwards. The first load covers all stored bars, touched or not.
     """
+    if warehouse.agg_daily.is_new():
+        warehouse.agg_daily.upsert(daily_indicators(warehouse.fact_prices.read()))
+        return
     history = warehouse.fact_prices.read().join(candles.touched_coins(), "coin_id")
     day, since = F.col("price_date"), F.col("since")
     has_earlier_close = F.bool_or((day < since) & F.isnotnull("close_price")).over(DAILY.whole())
