@@ -13,6 +13,7 @@ from wickline.operators.joins import look_up
 from wickline.operators.medians import with_median_deviation
 from wickline.operators.series import Series
 from wickline.operators.slices import as_of_join, change_history
+from wickline.session import materialize
 
 DEFECTS = ("blank", "malformed", "wrong_shape")
 
@@ -177,7 +178,7 @@ def price_outliers(quotes: DataFrame, limit: float = 3.5) -> DataFrame:
 
 def provider_deviation(quotes: DataFrame, candles: DataFrame, exchange: str = POLLED_EXCHANGE) -> DataFrame:
     """Every quote beside the last hourly candle of the exchange that had closed when it was fetched."""
-    closes = (
+    closes = materialize(
         hourly(candles)
         .where((F.col("exchange") == exchange) & (F.col("close_price") > 0))
         .select("coin_id", F.expr("candle_ts + INTERVAL 1 HOUR").alias("fetched_at"), "candle_ts", "close_price")

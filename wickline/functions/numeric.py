@@ -34,7 +34,7 @@ def to_numbers(texts: ColumnOrName) -> Column:
 
     Any letter but an exponent makes the whole list null, since a cast would accept ``NaN`` and ``1d``.
     """
-    return F.when(~F.array_join(texts, "").rlike(r"[^-+.\deE\s]"), as_column(texts).try_cast("array<double>"))
+    return F.when(~F.array_join(texts, "").rlike("[a-df-zA-DF-Z]"), as_column(texts).try_cast("array<double>"))
 
 
 def all_finite(numbers: ColumnOrName) -> Column:

@@ -74,7 +74,9 @@ def _features(candles: DataFrame) -> DataFrame:
         return F.last(sound(name), ignorenulls=True).over(HOURLY.earlier())
 
     mean_volume = F.avg(sound("volume")).over(HOURLY.whole())
-    ratios = candles.withColumn("is_sound", (candle_faults() == "") & (F.col("low_price") > 0)).select(
+    # A candle from a clock that runs ahead still has real prices.
+    usable = candle_faults().isin("", "future") & (F.col("low_price") > 0)
+    ratios = candles.withColumn("is_sound", usable).select(
         *HOURLY.keys,
         "candle_ts",
         is_sound,

@@ -52,9 +52,9 @@ def return_profiles(bars: DataFrame, last_day: date, days: int = 30, min_returns
     )
 
 
-def lookalikes(profiles: DataFrame, min_correlation: float = 0.95) -> DataFrame:
-    """Every pair of coins whose profiles correlate at least so strongly."""
-    pairs = similar_pairs(profiles.withColumnRenamed("coin_id", "id"), min_correlation)
+def lookalikes(profiles: DataFrame, min_correlation: float = 0.95, effort: float = 1.0) -> DataFrame:
+    """Every pair of coins whose profiles correlate at least so strongly. See ``similar_pairs`` for ``effort``."""
+    pairs = similar_pairs(profiles.withColumnRenamed("coin_id", "id"), min_correlation, effort=effort)
     return pairs.toDF("coin_a", "coin_b", "correlation")
 
 

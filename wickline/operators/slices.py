@@ -9,9 +9,10 @@ Each operator reads its input more than once, so materialize an input that is ex
 Keys must not be null.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,6 +23,8 @@ SLICE = "_slice"
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 8191
 
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 class Slicing:
     """Cut points that divide the order of some columns into slices with similar numbers of rows.
@@ -33,27 +36,35 @@ class Slicing:
     def __init__(self, guide: DataFrame, columns: Sequence[str]):
         self._spark = guide.sparkSession
         self._point = F.struct(*columns)
-        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(partitions * CUTS_PER_PARTITION, MAX_CUTS * 0.9)
         points = guide.select(self._point.alias("point"))
-        sample = points.sample(min(1.0, wanted / max(guide.count(), 1)), seed=0).limit(MAX_CUTS)
-        document, self._count = sample.agg(F.to_json(F.collect_list("point")), F.count("*")).first()
-        self._cuts = F.sort_array(F.from_json(F.lit(document), ArrayType(points.schema["point"].dataType)))
+        self._list_type = ArrayType(points.schema["point"].dataType)
+
+        size = max(guide.count(), 1)
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(partitions * CUTS_PER_PARTITION, math.sqrt(size), MAX_CUTS * 0.9)
+        sample = points.sample(wanted / size, seed=0).limit(MAX_CUTS)
+        in_order = F.sort_array(F.collect_list("point"))
+        self._cuts = sample.agg(F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON))).first()[0]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``SLICE``: the number of cuts at or before it, found by binary search."""
-        rows, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
-        for power in reversed(range(self._count.bit_length())):
-            further = passed + 2**power
-            is_beyond = F.try_element_at(self._cuts, further) <= self._point
-            rows = rows.withColumn(SLICE, F.when(is_beyond, further).otherwise(passed))
+        """Add each row's ``SLICE``: the number of cuts at or before it.
+
+        This is a binary search that finds one bit of the number per step, among that step's own cuts.
+        """
+        rows, found = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoint = F.get(self._literal(self._cuts[2**bit - 1 :: 2 ** (bit + 1)]), found)
+            rows = rows.withColumn(SLICE, 2 * found + F.when(midpoint <= self._point, 1).otherwise(0))
         return rows
 
     def openings(self) -> DataFrame:
         """The cut points as rows, each with the ``SLICE`` that it opens."""
-        cuts = self._spark.range(1, numPartitions=1).select(F.posexplode(self._cuts))
+        cuts = self._spark.range(1, numPartitions=1).select(F.posexplode(self._literal(self._cuts)))
         return cuts.select("col.*", (F.col("pos") + 1).alias(SLICE))
 
+    def _literal(self, cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._list_type, _EXACT_JSON)
+
 
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: ColumnOrName, name: str

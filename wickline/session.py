@@ -21,7 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # One load generates several hundred classes, and the next one uses the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

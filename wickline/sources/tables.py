@@ -23,6 +23,9 @@ from wickline.sources.folders import Folder
 PERIOD = "period"
 UNDATED = "all"
 
+# An upsert into no more periods than this lets each task write a file to each, which saves a shuffle.
+MAX_PERIODS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -56,7 +59,8 @@ class Table:
         """The rows as they are now: all, or those of some dates. Read again after each change."""
         if dates is None:
             return self._read_periods(self._stored_periods())
-        return self._read_periods(self._stored_periods(dates)).where(self._date().isin(sorted(dates)))
+        periods = self._periods_of(dates) & self._stored_periods()
+        return self._read_periods(periods).where(self._date().isin(sorted(dates)))
 
     def read_since(self, first: date) -> DataFrame:
         """The rows dated ``first`` or later. Earlier periods are not even listed."""
@@ -78,18 +82,16 @@ class Table:
         ``dates`` must cover the source rows and the stored rows that they match. By default they are
         looked up in the source, at the cost of caching it.
         """
-
-        def merge_into(periods: set[str]) -> None:
-            stored = self._read_periods(periods)
-            self._write(merge_upsert(stored, source, self.layout.keys, update_cols, version))
-
-        if self.is_new():
+        if dates is not None or self.layout.dated_by is None:
+            periods = self._periods_of(dates)
+            if stored := periods & self._stored_periods():
+                source = merge_upsert(self._read_periods(stored), source, self.layout.keys, update_cols, version)
+            self._write(source, rebalance=len(periods) > MAX_PERIODS_PER_TASK)
+        elif self.is_new():
             self._write(source)
-        elif dates is not None or self.layout.dated_by is None:
-            merge_into(self._stored_periods(dates))
         else:
             with cached(source):
-                merge_into(self._stored_periods(self.dates_of(source)))
+                self.upsert(source, update_cols, version, self.dates_of(source))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are computed."""
@@ -100,7 +102,7 @@ class Table:
 
         It may add, alter and drop rows, but must keep them within those periods.
         """
-        periods = self._stored_periods(dates)
+        periods = self._periods_of(dates) & self._stored_periods()
         self._replace_periods(periods, change(self._read_periods(periods)))
 
     def rewrite_since(self, first: date, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -121,11 +123,11 @@ class Table:
             return F.lit(UNDATED)
         return F.trunc(self._date(), self.layout.grain)
 
-    def _stored_periods(self, dates: Collection[date] | None = None) -> set[str]:
-        stored = {name.removeprefix(f"{PERIOD}=") for name in Folder(self.spark, self.path).names()}
-        if dates is None or self.layout.dated_by is None:
-            return stored
-        return stored & {self.layout.period_of(day) for day in dates}
+    def _stored_periods(self) -> set[str]:
+        return {name.removeprefix(f"{PERIOD}=") for name in Folder(self.spark, self.path).names()}
+
+    def _periods_of(self, dates: Collection[date] | None) -> set[str]:
+        return set(map(self.layout.period_of, dates)) if self.layout.dated_by else {UNDATED}
 
     def _periods_since(self, first: date) -> set[str]:
         return {period for period in self._stored_periods() if period >= self.layout.period_of(first)}
@@ -149,9 +151,10 @@ class Table:
         for period in periods - filled:
             empty_frame(self.spark, self.layout.schema).write.parquet(self._period_path(period), mode="overwrite")
 
-    def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gives a small period one file and splits a large one over many tasks.
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> None:
         filed = rows.select(*self._schema.names, self._period().alias(PERIOD))
-        balanced = filed.hint("rebalance", PERIOD) if self.layout.dated_by else filed.hint("rebalance")
-        writer = balanced.write.option("partitionOverwriteMode", "dynamic")
+        if rebalance:
+            # This gives a small period one file and splits a large one over many tasks.
+            filed = filed.hint("rebalance", PERIOD)
+        writer = filed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
