@@ -145,12 +145,12 @@ def with_defect(responses: DataFrame) -> DataFrame:
     """Add why a response of :meth:`Landing.union` is unusable: blank, malformed, wrong_shape, or null."""
     opening = F.regexp_substr("payload", F.lit(r"(?U)\S"))
     expected = F.when(F.col("feed") == "kline", "[").otherwise("{")
-    return responses.withColumn(
-        "defect",
+    defect = (
         F.when(opening.isNull(), "blank")
         .when(~_is_intact(_sealed_body()), "malformed")
-        .when(opening != expected, "wrong_shape"),
+        .when(opening != expected, "wrong_shape")
     )
+    return _with_costly(responses, "defect", defect)
 
 
 def _sealed_body() -> Column:
