@@ -17,7 +17,7 @@ from wickline.streaming.candles import follow_candle_revisions, follow_volume_al
 from wickline.streaming.quotes import follow_named_quotes, follow_price_panes, follow_quote_board
 from wickline.streaming.refresh import follow_landing
 from wickline.streaming.uptime import follow_uptime
-from wickline.warehouse.refresh import STAGES, rebuild, refresh
+from wickline.warehouse.refresh import STAGES, RunStopped, rebuild, refresh
 from wickline.warehouse.store import Warehouse
 from wickline.warehouse.views import PANELS, Dashboard
 
@@ -44,7 +44,10 @@ def run_refresh(arguments: argparse.Namespace) -> None:
     """Load landed responses through every table of the warehouse."""
     warehouse = _warehouse(arguments)
     options = {"run_id": arguments.run_id, "stop_after": arguments.stop_after, "history_dir": arguments.history}
-    print(refresh(warehouse, arguments.input, arguments.as_of, **options))
+    try:
+        print(refresh(warehouse, arguments.input, arguments.as_of, **options))
+    except RunStopped as stop:
+        raise SystemExit(str(stop)) from None
 
 
 def run_rebuild(arguments: argparse.Namespace) -> None:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def replay(
         dealt.write.parquet(f"{waiting}/{table}", partitionBy="delivery")
         Folder(spark, f"{landing}/{table}.parquet").create()
 
-    concurrently(spark, *(lambda table=table: deal(table) for table in tables))
+    concurrently(spark, *(partial(deal, table) for table in tables))
     for number in range(deliveries):
         delivery = f"delivery={number}"
         for table in tables:
