@@ -54,7 +54,7 @@ def calendar_closes(bars: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFram
     known = bars.select(
         *BAR_KEY,
         DAILY.last_day_covered().alias("until"),
-        F.last("close_price", ignorenulls=True).over(DAILY.so_far()).alias("known_close"),
+        DAILY.last_known("close_price").alias("known_close"),
         F.max(F.when(F.isnotnull("close_price"), day)).over(DAILY.so_far()).alias("known_on"),
     )
     changes = [

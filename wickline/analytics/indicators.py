@@ -1,18 +1,18 @@
 """Technical indicators over each coin's whole history.
 
 Windows count bars, not days, include the current bar and are shorter at the start of a series. All
-indicators of a series share one shuffle and one sort. The windowed ones are column expressions; the
+indicators of a series share one shuffle and one sort. The windowed ones are native expressions; the
 recursive ones (EMA, RSI, MACD) follow in a single Arrow pass.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.bars import DAILY
-from wickline.functions.numeric import ColumnOrName, as_column, finite, or_zero, relative_change, safe_ratio
+from wickline.functions.numeric import finite, or_zero, relative_change, safe_ratio
 from wickline.operators.series import Series, Smoothing, with_exponential_means
 
 CLOSE = "close_price"
@@ -38,12 +38,31 @@ MEASURES = (
 )
 
 
-class Recursive(NamedTuple):
-    """An indicator built on exponential means: the columns it smooths, how, and its value from the means."""
+@dataclass(frozen=True)
+class Indicator:
+    """A ``value`` made of named window ``terms`` and exponential means, which indicators can share."""
 
-    inputs: dict[str, Column]
-    smoothings: tuple[Smoothing, ...]
     value: Column
+    terms: Mapping[str, Column] = field(default_factory=dict)
+    smoothings: tuple[Smoothing, ...] = ()
+
+
+def select_indicators(bars: DataFrame, columns: Mapping[str, Indicator | Column], series: Series = DAILY) -> DataFrame:
+    """The key and time of every bar with the given indicators, or any other columns, by name."""
+    identity = [*series.keys, series.time]
+    terms, smoothings, windowed, recursive = {}, {}, {}, {}
+    for name, column in columns.items():
+        indicator = column if isinstance(column, Indicator) else Indicator(column)
+        terms |= indicator.terms
+        smoothings |= {smoothing.name: smoothing for smoothing in indicator.smoothings}
+        (recursive if indicator.smoothings else windowed)[name] = indicator.value
+
+    rows = bars.withColumns(terms).withColumns(windowed)
+    if smoothings:
+        sources = {smoothing.source for smoothing in smoothings.values()} - {*smoothings, *windowed}
+        needed = rows.select(*identity, *windowed, *sorted(sources))
+        rows = with_exponential_means(needed, series, list(smoothings.values())).withColumns(recursive)
+    return rows.select(*identity, *columns)
 
 
 def typical_price() -> Column:
@@ -51,76 +70,79 @@ def typical_price() -> Column:
     return (F.col("high_price") + F.col("low_price") + F.col(CLOSE)) / 3
 
 
-def sma(window: int = 7, series: Series = DAILY) -> Column:
+def sma(window: int = 7, series: Series = DAILY) -> Indicator:
     """The mean of the closes among the last ``window`` bars."""
-    return F.avg(CLOSE).over(series.last(window))
+    return Indicator(F.avg(CLOSE).over(series.last(window)))
 
 
-def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> Column:
+def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> Indicator:
     """The mean close plus so many population standard deviations (negative for the lower band).
 
     A window without a close takes the last defined band or, before any, the first.
     """
 
-    def filled(statistic: Column) -> Column:
-        return F.coalesce(last_known(statistic, series), F.first(statistic, ignorenulls=True).over(series.whole()))
+    def filled(aggregate: Column) -> Column:
+        statistic = aggregate.over(series.last(window))
+        return F.coalesce(series.last_known(statistic), F.first(statistic, ignorenulls=True).over(series.whole()))
 
-    middle = filled(sma(window, series))
-    return middle + deviations * filled(F.stddev_pop(CLOSE).over(series.last(window))) if deviations else middle
+    mean, spread = f"_mean_{window}", f"_spread_{window}"
+    terms = {mean: filled(F.avg(CLOSE)), spread: filled(F.stddev_pop(CLOSE))}
+    return Indicator(F.col(mean) + deviations * F.col(spread), terms)
 
 
-def vwap(window: int = 14, series: Series = DAILY) -> Column:
+def vwap(window: int = 14, series: Series = DAILY) -> Indicator:
     """The volume-weighted typical price. Without volume it keeps its last value, or is 0 before any."""
-    turnover = or_zero(F.sum(typical_price() * F.col("volume")).over(series.last(window)))
-    return or_zero(last_known(F.try_divide(turnover, F.sum("volume").over(series.last(window))), series))
+    frame = series.last(window)
+    turnover = or_zero(F.sum(typical_price() * F.col("volume")).over(frame))
+    return Indicator(or_zero(series.last_known(F.try_divide(turnover, F.sum("volume").over(frame)))))
 
 
-def returns(periods: int = 1, series: Series = DAILY) -> Column:
+def returns(periods: int = 1, series: Series = DAILY) -> Indicator:
     """The change of the close over ``periods`` bars as a fraction. A null close takes the last known."""
-    close = last_known(CLOSE, series)
-    return relative_change(close, F.lag(close, periods).over(series.ordered()))
+    terms = _closes_apart(periods, series)
+    return Indicator(relative_change(*terms), terms)
 
 
-def price_change(periods: int, series: Series = DAILY) -> Column:
+def price_change(periods: int, series: Series = DAILY) -> Indicator:
     """:func:`returns` in percent, and 0 where they are undefined."""
-    return or_zero(returns(periods, series) * 100)
+    change = returns(periods, series)
+    return Indicator(or_zero(change.value * 100), change.terms)
 
 
-def volatility(window: int = 24, series: Series = DAILY) -> Column:
+def volatility(window: int = 24, series: Series = DAILY) -> Indicator:
     """The sample standard deviation of the finite one-bar returns; 0 with fewer than two."""
-    return or_zero(F.stddev_samp(finite(returns(1, series))).over(series.last(window)))
+    change = F.try_divide(*_closes_apart(1, series).values()) - 1
+    return Indicator(or_zero(F.stddev_samp(finite(change)).over(series.last(window))))
 
 
-def avg_volume(window: int = 7, series: Series = DAILY) -> Column:
+def avg_volume(window: int = 7, series: Series = DAILY) -> Indicator:
     """The mean volume; null if it is 0."""
-    return F.nullifzero(F.avg("volume").over(series.last(window)))
+    mean = f"_volume_{window}"
+    return Indicator(F.nullifzero(mean), {mean: F.avg("volume").over(series.last(window))})
 
 
-def volume_spike(window: int = 7, series: Series = DAILY) -> Column:
+def volume_spike(window: int = 7, series: Series = DAILY) -> Indicator:
     """A bar's volume as a multiple of the mean, which includes the bar; 1 where that is undefined."""
-    return safe_ratio("volume", F.avg("volume").over(series.last(window)), 1)
+    mean = avg_volume(window, series)
+    return Indicator(safe_ratio("volume", mean.value, 1), mean.terms)
 
 
-def ema(window: int = 7) -> Recursive:
+def ema(window: int = 7) -> Indicator:
     """The exponential mean close, starting at the first close."""
     mean = _span_mean(CLOSE, window)
-    return Recursive({}, (mean,), F.col(mean.name))
+    return Indicator(F.col(mean.name), smoothings=(mean,))
 
 
-def rsi(window: int = 14, series: Series = DAILY) -> Recursive:
+def rsi(window: int = 14, series: Series = DAILY) -> Indicator:
     """Wilder's relative strength index. It is 100 until the first fall, so also on the first bar."""
     move = F.col(CLOSE) - F.lag(CLOSE).over(series.ordered())
-    gains = Smoothing(f"_gains_{window}", "_gain", 1 / window)
-    losses = Smoothing(f"_losses_{window}", "_loss", 1 / window)
+    terms = {"_gain": F.greatest(move, F.lit(0.0)), "_loss": F.greatest(-move, F.lit(0.0))}
+    gains, losses = (Smoothing(f"{term}_{window}", term, 1 / window) for term in terms)
     up, down = F.col(gains.name), F.col(losses.name)
-    return Recursive(
-        {"_gain": F.greatest(move, F.lit(0.0)), "_loss": F.greatest(-move, F.lit(0.0))},
-        (gains, losses),
-        F.when(down == 0, 100.0).otherwise(up / (up + down) * 100),
-    )
+    return Indicator(F.when(down == 0, 100.0).otherwise(up / (up + down) * 100), terms, (gains, losses))
 
 
-def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> dict[str, Recursive]:
+def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> dict[str, Indicator]:
     """The MACD line, its signal line and their difference, by column name."""
     means = (_span_mean(CLOSE, fast), _span_mean(CLOSE, slow))
     # Smoothing is linear, so the smoothed difference is the difference of the smoothed means.
@@ -128,35 +150,12 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> dict[str, Recursive
     line = F.col(means[0].name) - F.col(means[1].name)
     signal_line = F.col(smoothed[0].name) - F.col(smoothed[1].name)
     values = {"macd": line, "macd_signal": signal_line, "macd_histogram": line - signal_line}
-    return {name: Recursive({}, means + smoothed, value) for name, value in values.items()}
-
-
-def last_known(value: ColumnOrName, series: Series = DAILY) -> Column:
-    """The latest non-null value up to the current bar."""
-    return F.last(as_column(value), ignorenulls=True).over(series.so_far())
+    return {name: Indicator(value, smoothings=means + smoothed) for name, value in values.items()}
 
 
-def select_indicators(
-    bars: DataFrame, indicators: dict[str, Column | Recursive], series: Series = DAILY
-) -> DataFrame:
-    """The key and time of every bar with the given indicators, or any other columns, by name."""
-    identity = [*series.keys, series.time]
-    recursive = {name: item for name, item in indicators.items() if isinstance(item, Recursive)}
-    windowed = {name: item for name, item in indicators.items() if name not in recursive}
-    if not recursive:
-        return bars.withColumns(windowed).select(*identity, *windowed)
-
-    carried = {CLOSE: F.col(CLOSE), **windowed}
-    for item in recursive.values():
-        carried |= item.inputs
-    smoothings = dict.fromkeys(smoothing for item in recursive.values() for smoothing in item.smoothings)
-    smoothed = with_exponential_means(bars.withColumns(carried).select(*identity, *carried), series, smoothings)
-    return smoothed.withColumns({name: item.value for name, item in recursive.items()}).select(*identity, *indicators)
-
-
-def standard_indicators(names: Sequence[str] = MEASURES, series: Series = DAILY) -> dict[str, Column | Recursive]:
+def standard_indicators(names: Sequence[str] = MEASURES, series: Series = DAILY) -> dict[str, Indicator | Column]:
     """Some of the ``MEASURES``, by name. Here ``avg_price`` is the typical price, not the mean close."""
-    definitions: dict[str, Callable[[], Column | Recursive]] = {
+    definitions: dict[str, Callable[[], Indicator | Column]] = {
         "avg_price": typical_price,
         "max_price": lambda: F.col("high_price"),
         "min_price": lambda: F.col("low_price"),
@@ -182,5 +181,11 @@ def daily_indicators(bars: DataFrame, names: Sequence[str] = MEASURES, **others:
     return select_indicators(bars, standard_indicators(names) | others)
 
 
+def _closes_apart(periods: int, series: Series) -> dict[str, Column]:
+    """Terms for the last known close, now and ``periods`` bars earlier."""
+    close = series.last_known(CLOSE)
+    return {"_close": close, f"_close_{periods}_earlier": F.lag(close, periods).over(series.ordered())}
+
+
 def _span_mean(source: str, window: int) -> Smoothing:
     return Smoothing(f"_ema_{window}_of_{source}", source, 2 / (window + 1))

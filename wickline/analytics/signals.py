@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.bars import BAR_KEY, DAILY
-from wickline.analytics.indicators import CLOSE, avg_volume, daily_indicators, sma, volume_spike
+from wickline.analytics.indicators import CLOSE, avg_volume, daily_indicators, select_indicators, sma, volume_spike
 from wickline.functions import labels
 from wickline.functions.numeric import percent_change, positive
 from wickline.operators.ranking import latest_per_key
@@ -36,9 +36,8 @@ def with_signals(indicators: DataFrame) -> DataFrame:
 
 def volume_levels(bars: DataFrame, window: int = 7) -> DataFrame:
     """Each bar's volume against its recent mean, with the alert level."""
-    return bars.select(
-        *BAR_KEY, "volume", avg_volume(window).alias("avg_volume"), volume_spike(window).alias("volume_spike")
-    ).withColumn("volume_status", labels.volume_status("volume_spike"))
+    columns = {"volume": F.col("volume"), "avg_volume": avg_volume(window), "volume_spike": volume_spike(window)}
+    return select_indicators(bars, columns).withColumn("volume_status", labels.volume_status("volume_spike"))
 
 
 def volume_alerts(bars: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def crossovers(bars: DataFrame, fast: int = 7, slow: int = 20) -> DataFrame:
     lead = F.col(fast_name) - F.col(slow_name)
     side = F.when(F.abs(lead) > LEVEL_TOLERANCE * F.abs(slow_name), F.when(lead > 0, "up").otherwise("down"))
     return (
-        bars.withColumns({fast_name: sma(fast), slow_name: sma(slow)})
+        select_indicators(bars, {fast_name: sma(fast), slow_name: sma(slow)})
         .withColumn("direction", side)
         .withColumn("before", F.last("direction", ignorenulls=True).over(DAILY.earlier()))
         .where(F.col("direction") != F.col("before"))

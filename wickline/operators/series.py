@@ -49,6 +49,10 @@ class Series:
         """The rows dated ``first`` to ``last`` calendar days after the current one, in a daily series."""
         return Window.partitionBy(*self.keys).orderBy(F.unix_date(self.time)).rangeBetween(first, last)
 
+    def last_known(self, value: ColumnOrName) -> Column:
+        """The latest non-null value up to the current row."""
+        return F.last(value, ignorenulls=True).over(self.so_far())
+
     def day_before(self, value: ColumnOrName) -> Column:
         """The value on the previous calendar day of a daily series; null if that day has no row."""
         adjacent = F.datediff(self.time, F.lag(self.time).over(self.ordered())) == 1
