@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -46,6 +47,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, notes):
     assert rows_of(notes.read()) == before
 
 
+def test_an_upsert_survives_tasks_that_fail_halfway(notes):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    revised = notes.read().withColumn("note", F.concat("note", F.lit("er")))
+    notes.upsert(revised.mapInArrow(fail_first_attempt, NOTES.schema))
+    assert rows_of(notes.read()) == [("a", JANUARY, "older"), ("a", FEBRUARY, "older"), ("b", FEBRUARY, "older")]
+
+
 def test_a_period_that_loses_all_rows_is_emptied(spark, notes):
     notes.rewrite([FEBRUARY], lambda rows: rows.where("key = 'nobody'"))
     assert rows_of(notes.read()) == [("a", JANUARY, "old")]

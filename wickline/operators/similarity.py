@@ -30,9 +30,8 @@ TILE_SIDE = 2048
 MAX_PIVOTS = 16_384
 
 # Added to the reach of every guest, so that rounding never loses a pair at a wall.
-_SLACK = 1e-6
+_SLACK = 1e-5
 _SCORES_AT_ONCE = 1_000_000
-_PAIRS_AT_ONCE = 32_768
 
 
 class _Matches(NamedTuple):
@@ -60,8 +59,8 @@ def similarity_groups(vectors: DataFrame, threshold: float, tile_side: int = TIL
     """Group the vectors that chains of similar pairs connect.
 
     Returns each ``id`` with the least id of its group (``group_id``), the ``group_size`` and its own number
-    of ``links``. The pairs are never listed: equal vectors are searched as one, and a tile hands on only
-    link counts and one edge per vector, so the output stays linear even where all vectors are alike.
+    of ``links``. Equal vectors are searched as one, and a tile hands on only link counts
+    and one edge per vector, so even a group of near copies does not list its pairs.
     """
     points = materialize(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     ties = materialize(_search(points, threshold, tile_side, _summarize_links, "a string, b string, links bigint"))
@@ -153,24 +152,27 @@ def _match(guests: pa.Table, members: pa.Table, pivots: np.ndarray, threshold: f
     if not (len(guests) and len(members)):
         return _Matches(guests, members, np.empty(0, int), np.empty(0, int), np.empty(0))
     left, right = as_matrix(guests["vector"]), as_matrix(members["vector"])
-    homes, cell = guests["home"].to_numpy(), members["home"][0].as_py()
     products = left @ right.T
-    rows, columns = np.nonzero(products >= threshold)
-
-    # Sums by row, unlike a matrix product, come out bit for bit the same in both cells that see a pair.
-    leaning = np.empty(len(rows))
-    for start in range(0, len(rows), _PAIRS_AT_ONCE):
-        some = slice(start, start + _PAIRS_AT_ONCE)
-        normals = pivots[cell] - pivots[homes[rows[some]]]
-        leaning[some] = ((left[rows[some]] + right[columns[some]]) * normals).sum(axis=1)
+    similar = products >= threshold
+    matched = np.flatnonzero(similar.any(axis=1))
 
+    homes, cell = guests["home"].to_numpy()[matched], members["home"][0].as_py()
+    inwards = _on_grid(pivots[cell]) - _on_grid(pivots[homes])
+    leaning = (inwards * _on_grid(left[matched])).sum(axis=1, keepdims=True) + inwards @ _on_grid(right).T
+    # A midpoint on the wall, or a pair within one cell, is seen from both ends; the lesser id reports it.
     id_order = pc.rank(pa.concat_tables([guests, members])["id"], tiebreaker="dense").to_numpy()
-    tie_won = np.where(homes[rows] == cell, id_order[rows] < id_order[len(guests) + columns], homes[rows] < cell)
-    ours = (leaning > 0) | ((leaning == 0) & tie_won)
-    rows, columns = rows[ours], columns[ours]
+    wins_tie = id_order[matched, None] < id_order[len(guests) :]
+
+    places, columns = np.nonzero(similar[matched] & ((leaning > 0) | ((leaning == 0) & wins_tie)))
+    rows = matched[places]
     return _Matches(guests, members, rows, columns, np.minimum(products[rows, columns], 1.0))
 
 
+def _on_grid(vectors: np.ndarray) -> np.ndarray:
+    """Vectors as 24-bit whole numbers. Their dot products are exact, so two cells agree on a midpoint's side."""
+    return np.rint(vectors * 2**24)
+
+
 def _list_pairs(matches: _Matches) -> pa.Table:
     return pa.table(
         {

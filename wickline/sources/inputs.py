@@ -1,4 +1,7 @@
-"""The input tables and their declared schemas. A data folder holds each one as ``<name>.parquet``."""
+"""The input tables and their declared schemas.
+
+A data folder holds each one as ``<name>.parquet``: a file, or a folder with files at any depth.
+"""
 
 import math
 
@@ -52,7 +55,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     the cores before it is parsed. A larger one is not shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
     if name.endswith("_payloads"):
         size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
         if RESPONSE_BYTES_PER_TASK < size < cores * SMALLEST_SPLIT_BYTES:
@@ -62,7 +65,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Follow the folder of an input table as a stream, taking up to ``max_files`` new files per batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
