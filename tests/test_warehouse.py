@@ -136,6 +136,15 @@ def test_a_late_quote_does_not_set_the_dimension_back(spark, warehouse):
     assert rows_of(warehouse.dim_coins.read().select("symbol", "last_updated")) == [("NEW", at("2024-03-01 10:00"))]
 
 
+def test_an_absurd_candle_time_does_not_block_a_load(spark, warehouse):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    rows = [candle(index, day, "2024-03-05", [1] * 5) for index, day in enumerate(days)]
+    candles = Arrivals.of_candles(frame(spark, "raw_ohlcv", rows))
+    loads.merge_stg_ohlcv(warehouse, candles)
+    loads.merge_fact_prices(warehouse, candles)
+    assert [day.isoformat() for (day,) in rows_of(warehouse.fact_prices.read().select("price_date"))] == days
+
+
 def test_bars_of_one_interval_do_not_count_volume_twice(spark):
     hour = candle(1, "2024-03-01 00:00", "2024-03-02", (1, 1, 1, 1, 10))
     candles = frame(spark, "raw_ohlcv", [hour, (2, *hour[1:3], "1d", *hour[4:])])

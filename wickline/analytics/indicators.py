@@ -87,7 +87,7 @@ def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> In
 
     mean, spread = f"_mean_{window}", f"_spread_{window}"
     terms = {mean: filled(F.avg(CLOSE)), spread: filled(F.stddev_pop(CLOSE))}
-    return Indicator(F.col(mean) + deviations * F.col(spread), terms)
+    return Indicator(F.col(mean) + deviations * F.col(spread) if deviations else F.col(mean), terms)
 
 
 def vwap(window: int = 14, series: Series = DAILY) -> Indicator:

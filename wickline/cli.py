@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame
 from wickline.analytics.indicators import daily_indicators
 from wickline.plans.catalog import all_queries
 from wickline.session import build_session
+from wickline.sources.folders import Folder
 from wickline.sources.inputs import read_input, stream_input
 from wickline.sources.payloads import LANDING_TABLES, Landing
-from wickline.streaming.candles import follow_candle_revisions, follow_volume_alerts
-from wickline.streaming.quotes import follow_named_quotes, follow_price_panes, follow_quote_board
+from wickline.sources.tables import Table
+from wickline.streaming.candles import VOLUME_ALERTS, follow_candle_revisions, follow_volume_alerts
+from wickline.streaming.quotes import (
+    NAMED_QUOTES,
+    QUOTE_BOARD,
+    follow_named_quotes,
+    follow_price_panes,
+    follow_quote_board,
+    price_ranges,
+)
 from wickline.streaming.refresh import follow_landing
-from wickline.streaming.uptime import follow_uptime
+from wickline.streaming.uptime import follow_uptime, uptime_sessions
 from wickline.warehouse.refresh import STAGES, RunStopped, rebuild, refresh
 from wickline.warehouse.store import Warehouse
 from wickline.warehouse.views import PANELS, Dashboard
@@ -53,6 +62,8 @@ def run_refresh(arguments: argparse.Namespace) -> None:
 def run_rebuild(arguments: argparse.Namespace) -> None:
     """Rebuild the derived tables from the warehouse's raw logs."""
     warehouse = _warehouse(arguments)
+    if not any(log.ledger.batches() for log in warehouse.logs):
+        raise SystemExit(f"{warehouse.root} has no raw logs to rebuild from")
     older_bars = read_input(warehouse.spark, arguments.history, "bar_history") if arguments.history else None
     rebuild(warehouse, *(log.read() for log in warehouse.logs), arguments.as_of, older_bars)
 
@@ -92,14 +103,19 @@ def run_stream(arguments: argparse.Namespace) -> None:
 
 def run_panel(arguments: argparse.Namespace) -> None:
     """Read one panel of the dashboard from the warehouse."""
-    _deliver(getattr(Dashboard(_warehouse(arguments), arguments.as_of), arguments.name)(), arguments)
+    _deliver(getattr(Dashboard(_existing_warehouse(arguments), arguments.as_of), arguments.name)(), arguments)
 
 
 def run_sql(arguments: argparse.Namespace) -> None:
-    """Run a Spark SQL statement over the warehouse's tables."""
-    warehouse = _warehouse(arguments)
+    """Run a Spark SQL statement over the tables of the warehouse and of the streaming jobs."""
+    warehouse = _existing_warehouse(arguments)
+    spark, root = warehouse.spark, warehouse.root
     warehouse.create_views()
-    _deliver(warehouse.spark.sql(arguments.statement), arguments)
+    for layout in (VOLUME_ALERTS, NAMED_QUOTES, QUOTE_BOARD):
+        Table(spark, root, layout).read().createOrReplaceTempView(layout.name)
+    price_ranges(spark, root).createOrReplaceTempView("price_ranges")
+    uptime_sessions(spark, root).createOrReplaceTempView("uptime_sessions")
+    _deliver(spark.sql(arguments.statement), arguments)
 
 
 def run_query(arguments: argparse.Namespace) -> None:
@@ -121,6 +137,13 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse)
 
 
+def _existing_warehouse(arguments: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(arguments)
+    if not Folder(warehouse.spark, warehouse.root).names():
+        raise SystemExit(f"there is no warehouse at {warehouse.root}")
+    return warehouse
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -1,6 +1,7 @@
 """Calendar arithmetic in UTC, whatever the session's time zone is."""
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY))
 
 
+def is_among(day: ColumnOrName, dates: Collection[date]) -> Column:
+    """Whether a date is one of these. They are passed as day numbers, since ancient dates fail as literals."""
+    return F.unix_date(day).isin(sorted((one - date(1970, 1, 1)).days for one in dates))
+
+
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

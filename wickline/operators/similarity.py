@@ -59,8 +59,8 @@ def similarity_groups(vectors: DataFrame, threshold: float, tile_side: int = TIL
     """Group the vectors that chains of similar pairs connect.
 
     Returns each ``id`` with the least id of its group (``group_id``), the ``group_size`` and its own number
-    of ``links``. Equal vectors are searched as one, and a tile hands on only link counts
-    and one edge per vector, so even a group of near copies does not list its pairs.
+    of ``links``. Equal vectors are searched as one, and a tile hands on only link counts and one edge per
+    vector, so even a group of near copies does not list its pairs.
     """
     points = materialize(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     ties = materialize(_search(points, threshold, tile_side, _summarize_links, "a string, b string, links bigint"))

@@ -1,4 +1,7 @@
-"""Queries that play whole input tables through a streaming job, and return the tables that it leaves."""
+"""Queries that play whole input tables through a streaming job, and return the tables that it leaves.
+
+A job takes every played row for a new one, so ``out_dir`` should not hold an earlier run over the same rows.
+"""
 
 from datetime import datetime
 from functools import partial

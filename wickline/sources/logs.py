@@ -45,7 +45,9 @@ class Ledger:
     def entry(self, batch: str) -> dict[str, int | None] | None:
         """The facts of one batch, or None if it is not finished."""
         text = Folder(self.spark, self.path).read_text(_entry_of(batch))
-        return text and {name: fact for name, fact in json.loads(text).items() if name != "batch"}
+        if text is None:
+            return None
+        return {name: fact for name, fact in json.loads(text).items() if name != "batch"}
 
     def entries(self, names: Collection[str]) -> dict[str, dict[str, int | None]]:
         """The named facts of every finished batch. There is one entry per run, whatever the size of the data."""
@@ -94,7 +96,7 @@ class RawLog:
     def receipt(self, batch: str) -> Receipt | None:
         """The receipt of a batch, if it is complete."""
         facts = self.ledger.entry(batch)
-        return facts and Receipt(**facts)
+        return Receipt(**facts) if facts else None
 
     def receipts(self) -> dict[str, Receipt]:
         """The receipt of every batch, by name."""
@@ -163,7 +165,7 @@ def with_provenance(rows: DataFrame) -> DataFrame:
 def _numbered_records(parsed: DataFrame, first_id: int) -> tuple[DataFrame, Receipt]:
     """The records with their ids. Every response gets a block of ids, so no sort or shuffle is needed."""
     usable = F.size("records")
-    tally = parsed.agg(
+    totals = parsed.agg(
         F.count("*").alias("responses"),
         or_zero(F.max("offered")).alias("block"),
         or_zero(F.sum(usable)).alias("rows"),
@@ -171,7 +173,8 @@ def _numbered_records(parsed: DataFrame, first_id: int) -> tuple[DataFrame, Rece
         or_zero(F.sum(F.col("offered") - usable)).alias("dropped_records"),
         F.min("payload_id").alias("first_payload_id"),
         F.max("payload_id").alias("last_payload_id"),
-    ).first().asDict()
+    )
+    tally = totals.first().asDict()
     responses, block = tally.pop("responses"), tally.pop("block")
     lowest, highest = tally["first_payload_id"] or 0, tally["last_payload_id"] or 0
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from wickline.functions.times import utc_date
+from wickline.functions.times import is_among, utc_date
 from wickline.operators.merge import merge_upsert
 from wickline.session import cached, empty_frame
 from wickline.sources.folders import Folder
@@ -60,7 +60,7 @@ class Table:
         if dates is None:
             return self._read_periods(self._stored_periods())
         periods = self._periods_of(dates) & self._stored_periods()
-        return self._read_periods(periods).where(self._date().isin(sorted(dates)))
+        return self._read_periods(periods).where(is_among(self._date(), dates))
 
     def read_since(self, first: date) -> DataFrame:
         """The rows dated ``first`` or later. Earlier periods are not even listed."""

@@ -95,7 +95,8 @@ def follow_quote_board(quotes: DataFrame, root: str, every: str | None = None) -
 def follow_price_panes(quotes: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep ``PRICE_PANES``: a summary of each coin's prices in every six hours, for :func:`price_ranges`.
 
-    A pane notes the last batch that was added to it, so a batch that comes again is not counted twice.
+    A pane notes the last batch that was added to it, so a batch that comes again is not counted twice. The
+    table therefore belongs with its checkpoint: to start afresh, use a new ``root``.
     """
     panes = Table(quotes.sparkSession, root, PRICE_PANES)
     key = list(PRICE_PANES.keys)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.analytics.runs import attempt_outcomes, hourly_spells, join_spells
-from wickline.functions.times import utc_date
+from wickline.functions.times import is_among, utc_date
 from wickline.sources.tables import Layout, Table
 from wickline.streaming.running import start_job
 
@@ -39,7 +39,7 @@ def follow_uptime(run_log: DataFrame, root: str, every: str | None = None) -> St
         attempts.upsert(attempt_outcomes(batch).distinct(), dates=dates)
         hours = hourly_spells(attempts.read(dates)).withColumn("day", utc_date("session_start"))
         revised = join_spells(hours, MAX_GAP_HOURS, per=["collector", "day"])
-        spells.rewrite(dates, lambda stored: stored.where(~stored["day"].isin(sorted(dates))).unionByName(revised))
+        spells.rewrite(dates, lambda stored: stored.where(~is_among("day", dates)).unionByName(revised))
 
     return start_job("uptime", run_log, load, root, every)
 
