@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.analytics.quotes import LOG_ORDER
+from wickline.analytics.quotes import LOG_ORDER, select_coins
 from wickline.functions.numeric import ColumnOrName, percent_change, weighted_mean
 from wickline.functions.times import HOUR, floor_time, instant
 from wickline.operators.joins import look_up
@@ -52,15 +52,20 @@ def coin_moves(symbol_map: DataFrame) -> DataFrame:
 
 
 def move_candles(candles: DataFrame, moves: DataFrame, recency: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """Apply :func:`coin_moves` once, noting the ``former_coin_id``. Where candles collide, the newest stays."""
+    """Apply :func:`coin_moves` once, noting the ``former_coin_id``. Where candles collide, the newest stays.
+
+    The candles of coins that no move involves pass through as they are.
+    """
+    involved = moves.select(F.explode(F.array("coin_id", "proper_coin_id")).alias("coin_id")).distinct()
     moved = F.isnotnull("proper_coin_id")
-    relabelled = look_up(candles, moves, ["coin_id"]).withColumns(
+    relabelled = look_up(select_coins(candles, involved), moves, ["coin_id"]).withColumns(
         {
             "coin_id": F.coalesce("proper_coin_id", "coin_id"),
             "former_coin_id": F.when(moved, F.col("coin_id")).otherwise(F.col("former_coin_id")),
         }
     )
-    return current_candles(relabelled.drop("proper_coin_id"), recency)
+    others = look_up(candles, involved, ["coin_id"], "left_anti")
+    return others.unionByName(current_candles(relabelled.drop("proper_coin_id"), recency))
 
 
 def current_candles(versions: DataFrame, recency: Sequence[str] = LOG_ORDER) -> DataFrame:

@@ -23,7 +23,7 @@ from wickline.sources.folders import Folder
 PERIOD = "period"
 UNDATED = "all"
 
-# An upsert into no more periods than this lets each task write a file to each, which saves a shuffle.
+# A change to no more periods than this lets each task write a file to each, which saves a shuffle.
 MAX_PERIODS_PER_TASK = 8
 
 
@@ -88,27 +88,28 @@ class Table:
                 source = merge_upsert(self._read_periods(stored), source, self.layout.keys, update_cols, version)
             self._write(source, rebalance=len(periods) > MAX_PERIODS_PER_TASK)
         elif self.is_new():
-            self._write(source)
+            self._write(source, rebalance=True)
         else:
             with cached(source):
                 self.upsert(source, update_cols, version, self.dates_of(source))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are computed."""
-        self._replace_periods(self._stored_periods(), rows)
+        self._overwrite(self._stored_periods(), rows, rebalance=self.layout.dated_by is not None)
 
     def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods that hold ``dates`` by ``change`` of their rows.
 
         It may add, alter and drop rows, but must keep them within those periods.
         """
-        periods = self._periods_of(dates) & self._stored_periods()
-        self._replace_periods(periods, change(self._read_periods(periods)))
+        periods = self._periods_of(dates)
+        stored = periods & self._stored_periods()
+        self._overwrite(stored, change(self._read_periods(stored)), rebalance=len(periods) > MAX_PERIODS_PER_TASK)
 
     def rewrite_since(self, first: date, change: Callable[[DataFrame], DataFrame]) -> None:
         """Like :meth:`rewrite`, for the period that holds ``first`` and all later ones."""
-        periods = self._periods_since(first)
-        self._replace_periods(periods, change(self._read_periods(periods)))
+        stored = self._periods_since(first)
+        self._overwrite(stored, change(self._read_periods(stored)), rebalance=True)
 
     @cached_property
     def _schema(self) -> StructType:
@@ -140,18 +141,16 @@ class Table:
             return empty_frame(self.spark, self.layout.schema)
         return self.spark.read.schema(self.layout.schema).parquet(*map(self._period_path, sorted(periods)))
 
-    def _replace_periods(self, periods: set[str], rows: DataFrame) -> None:
-        if not periods:
-            self._write(rows)
-            return
-        with cached(rows):
-            filled = {str(period) for (period,) in rows.select(self._period()).distinct().collect()}
-            self._write(rows)
-        # Dynamic overwrite leaves a period alone if it gets no rows.
-        for period in periods - filled:
-            empty_frame(self.spark, self.layout.schema).write.parquet(self._period_path(period), mode="overwrite")
-
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def _overwrite(self, stored: set[str], rows: DataFrame, rebalance: bool) -> None:
+        """Write ``rows``, and empty those of the ``stored`` periods that get none and so keep their old files."""
+        folders = [Folder(self.spark, self._period_path(period)) for period in stored]
+        old_files = [folder.names() for folder in folders]
+        self._write(rows, rebalance)
+        for folder, files in zip(folders, old_files):
+            if folder.names() == files:
+                empty_frame(self.spark, self.layout.schema).write.parquet(folder.path, mode="overwrite")
+
+    def _write(self, rows: DataFrame, rebalance: bool) -> None:
         filed = rows.select(*self._schema.names, self._period().alias(PERIOD))
         if rebalance:
             # This gives a small period one file and splits a large one over many tasks.
