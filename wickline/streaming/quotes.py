@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.analytics.quotes import LOG_ORDER, enrich_prices
 from wickline.functions.numeric import percent_of
-from wickline.functions.times import HOUR, floor_time
+from wickline.functions.times import HOUR, floor_time, is_among, utc_date
 from wickline.operators.joins import look_up
 from wickline.session import cached
 from wickline.sources.payloads import decode_coin_metadata, parse_spot, records_of
@@ -99,7 +99,6 @@ def follow_price_panes(quotes: DataFrame, root: str, every: str | None = None) -
     table therefore belongs with its checkpoint: to start afresh, use a new ``root``.
     """
     panes = Table(quotes.sparkSession, root, PRICE_PANES)
-    key = list(PRICE_PANES.keys)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         singles = batch.where(F.isnotnull("price_usd")).select(
@@ -110,12 +109,11 @@ def follow_price_panes(quotes: DataFrame, root: str, every: str | None = None) -
             F.struct(*LOG_ORDER, "price_usd").alias("newest"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            uncounted = _combined(singles, key).join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
-            return _combined(stored.unionByName(uncounted), key)
-
-        panes.rewrite(panes.dates_of(singles), add_to)
+        dates = panes.dates_of(singles)
+        # A date's panes are written together, so one of them with this batch means that all have it.
+        dates -= panes.dates_of(panes.read(dates).where(F.col("batch_id") == batch_id))
+        uncounted = singles.where(is_among(utc_date("pane_start"), dates))
+        panes.rewrite(dates, lambda stored: _combined(stored.unionByName(uncounted), list(PRICE_PANES.keys)))
 
     return start_job("price_panes", quotes.select("coin_id", "price_usd", *LOG_ORDER), load, root, every)
 
