@@ -14,6 +14,7 @@ from tests.comparing import rows_of
 from tests.samples import at, frame, kline, response
 from wickline.session import concurrently, scratch_folder
 from wickline.sources.extracts import read_extract, write_extract
+from wickline.sources.folders import Folder
 from wickline.sources.tables import Layout, Table
 from wickline.warehouse.ingest import append_candles
 from wickline.warehouse.store import Warehouse
@@ -127,6 +128,13 @@ def test_an_extract_never_replaces_other_files(spark, tmp_path):
         write_extract(frame(spark, "text string, month string", [("a", "2024-02")]), str(tmp_path), "month")
 
 
+def test_a_folder_lists_its_visible_entries(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == Folder(spark, str(tmp_path / "absent")).names() == []
+    for name in ("batch=a%3Ab", "two words, ü", "_SUCCESS", ".draft"):
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == ["batch=a%3Ab", "two words, ü"]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "step"), scratch_folder(spark, "step")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
