@@ -13,6 +13,10 @@ class Folder:
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def location(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The visible entries, sorted. A folder that does not exist has none."""
         if not self._files.exists(self._location):
