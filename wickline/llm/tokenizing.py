@@ -72,6 +72,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(_byte_set(_ASCII_SPACES)[data[:-1]])
         is_cut[spaces[self._word_leads[data[spaces + 1]]]] = True
+        # What follows the last byte of a text belongs to the next one.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
