@@ -21,7 +21,8 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns that were ``packed``, followed by ``added`` ones, which replace any of the same name."""
     own = [F.col("doc")[name].alias(name) for name in rows.schema["doc"].dataType.names if name.lower() not in added]
-    return rows.select(*own, *(column.alias(name) for name, column in added.items()))
+    # In a single step, the document's own columns could shadow working columns that the added ones use.
+    return rows.select("doc", *(column.alias(name) for name, column in added.items())).select(*own, *added)
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
