@@ -28,6 +28,8 @@ def signatures(bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_ba
     ranges = _upper_ranges(bags, elements, weights)
     seeds = scrambled(elements)
     times = _waits(seeds)
+    # Ranges are split roughly in the order of their times: first those before a signature is likely to be full.
+    paces = size * np.log(2 * size) / np.maximum(np.bincount(bags, weights, n_bags), 1)
     while len(bags) or len(ranges):
         points = int(np.clip(POINTS_PER_STEP // max(len(bags), 1), 1, size))
         draws = scrambled(seeds + np.arange(points, dtype=np.uint64)[:, None])
@@ -41,7 +43,10 @@ def signatures(bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_ba
         horizons = earliest.reshape(n_bags, size).max(axis=1)
         live = np.flatnonzero(arrivals[-1] < horizons[bags])
         ranges = ranges[ranges["time"] < horizons[ranges["bag"]]]
-        levels, ranges = ranges[ranges["width"] == 1], _halves(ranges[ranges["width"] > 1])
+        levels, ranges = ranges[ranges["width"] == 1], ranges[ranges["width"] > 1]
+        is_due = ranges["time"] < paces[ranges["bag"]]
+        ranges = np.concatenate((ranges[~is_due], _halves(ranges[is_due])))
+        paces *= 1 if is_due.any() or not len(ranges) else 2
         bags = np.concatenate((bags[live], levels["bag"]))
         seeds = np.concatenate((seeds[live] + np.uint64(points), _seeds(levels)))
         times = np.concatenate((arrivals[-1][live], levels["time"]))
