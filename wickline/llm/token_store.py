@@ -131,13 +131,17 @@ class TokenStore:
         return f"{self.location}/index/keys-{part:06d}.mph"
 
     def _write_index(self, entries: DataFrame) -> None:
-        def write_part(part: pa.Table) -> pa.Table:
+        """Write every part, even one without keys, so that a missing file is never mistaken for a missing key."""
+
+        def write_part(part: pa.Table, own: pa.Table) -> pa.Table:
             with new_file(self._part_file(part["part"][0].as_py())) as file:
-                file.write(_encoded_part(part))
-            return part.select(["doc_id", "occurrence"])
+                file.write(_encoded_part(own))
+            return own.select(["doc_id", "occurrence"])
 
         Folder(entries.sparkSession, f"{self.location}/index").create()
-        self._hashed(entries).groupBy("part").applyInArrow(write_part, _KEYS).write.parquet(f"{self.location}/keys")
+        parts = entries.sparkSession.range(self.index_parts).toDF("part").groupBy("part")
+        keys = parts.cogroup(self._hashed(entries).groupBy("part")).applyInArrow(write_part, _KEYS)
+        keys.write.parquet(f"{self.location}/keys")
 
     def _find(self, part: int, key_hashes: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys one part of the index has, and their records."""
