@@ -95,6 +95,15 @@ def test_the_volatility_forecast_beats_a_straight_line_on_later_dates(spark, sam
     assert ((result.forecast - result.next_volatility) ** 2).mean() < ((line - result.next_volatility) ** 2).mean()
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_with_little_to_learn_from_the_forecast_stays_near_the_line(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    cases, result = exact_cases(folder), indexed(modelling.volatility_forecast(spark, folder), KEY).dropna()
+    training = cases[cases.price_date < date(2023, 12, 25)].dropna(subset=["past_volatility", "next_volatility"])
+    line = np.polyval(np.polyfit(training.past_volatility, training.next_volatility, 1), result.past_volatility)
+    assert math.dist(result.forecast, result.next_volatility) <= 1.05 * math.dist(line, result.next_volatility)
+
+
 def test_the_direction_forecast_beats_the_base_rate_on_later_dates(spark, sample_dir):
     cases = exact_cases(sample_dir)
     result = indexed(modelling.next_day_direction(spark, sample_dir), KEY)
@@ -154,12 +163,13 @@ def test_garch_fits_at_least_as_well_as_any_coarse_pair(spark, data_dir):
 def test_planted_events_stand_out_from_ordinary_trading(spark):
     # A made-up random walk, into which a pump, a dump, a volume surge and a broken candle are planted.
     draw = np.random.default_rng(4)
-    planted = {100: (0.12, 20, "pump"), 200: (-0.12, 15, "dump"), 300: (0, 60, "volume_surge"), 400: (0, -1, "faulty")}
+    events = {100: (0.12, 20, "pump"), 200: (-0.12, 15, "dump"), 300: (0, 60, "volume_surge"), 400: (0, -1, "faulty")}
+    planted = {("calm", hour): event for hour, event in events.items()} | {("young", 6): (0.5, 20, "pump")}
     start, rows = at("2024-02-01"), []
     for coin, swing, hours in (("calm", 0.005, 500), ("wild", 0.1, 500), ("pegged", 0, 500), ("young", 0.01, 10)):
         close = 50.0
         for hour in range(hours):
-            jump, surge, _ = planted.get(hour, (0, 1, "")) if coin == "calm" else (0, 1, "")
+            jump, surge, _ = planted.get((coin, hour), (0, 1, ""))
             opened, close = close, close * math.exp(draw.normal(jump, swing))
             high = max(opened, close) * (1 + swing * draw.random())
             low = min(opened, close) * (1 - swing * draw.random())
@@ -168,13 +178,13 @@ def test_planted_events_stand_out_from_ordinary_trading(spark):
 
     scores = activity_scores(frame(spark, "raw_ohlcv", rows)).toArrow().to_pandas()
     assert len(scores) == len(rows)
-    assert set(scores.pattern[scores.coin_id == "young"]) == {"too_little_history"}
+    assert scores.score[scores.coin_id == "young"].notna().all()
     flagged = scores[scores.is_unusual | (scores.pattern == "faulty")]
-    expected = {("calm", start + timedelta(hours=hour), pattern) for hour, (_, _, pattern) in planted.items()}
+    expected = {(coin, start + timedelta(hours=hour), pattern) for (coin, hour), (_, _, pattern) in planted.items()}
     assert set(zip(flagged.coin_id, flagged.candle_ts, flagged.pattern)) == expected
 
 
 def test_activity_scores_are_finite_and_alerts_are_rare(spark, data_dir):
     scores = modelling.unusual_activity_scores(spark, data_dir).toArrow().to_pandas()
     assert np.isfinite(scores.score.dropna()).all() and scores.is_unusual.mean() < 0.02
-    assert scores.score.isna().equals(scores.pattern.isin(["faulty", "too_little_history"]))
+    assert scores.score.isna().equals(scores.pattern == "faulty")

@@ -2,13 +2,14 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.analytics.candles import HOURLY, hourly
 from wickline.analytics.quality import candle_faults
 from wickline.functions.numeric import safe_ratio
 from wickline.functions.times import HOUR, elapsed_seconds
+from wickline.session import materialize
 
 # Each feature with the least standard deviation assumed for it, so that one tick of a pegged coin is not
 # an alarm and the covariance matrix is never singular.
@@ -20,30 +21,31 @@ TRIM_DISTANCE = 4.03
 ALERT_DISTANCE = 6.0
 # The standard deviations by which a single feature must stand out to name a pattern.
 PATTERN_DEVIATIONS = 3.0
-MIN_CANDLES = 24
+# A coin's moments lean on the market's, and an exchange's on the coin's, as on this many candles of their own.
+PRIOR_CANDLES = 16
+
+_PAIRS = tuple(combinations_with_replacement(FEATURES, 2))
 
 
 def activity_scores(candles: DataFrame) -> DataFrame:
     """Score every current hourly candle by its Mahalanobis distance from what is normal for its coin.
 
     What is normal is a mean and a covariance, learned separately on each exchange, since exchanges differ
-    in depth. They are fitted twice, the second time without the candles that the first fit finds extreme,
-    so that a pump does not hide by widening its own yardstick. Features and fits share one shuffle.
+    in depth. A short series borrows from its coin's other exchanges and from the market. The moments are
+    fitted twice, the second time without the candles that the first fit finds extreme, so that a pump does
+    not hide by widening its own yardstick.
 
     ``pattern`` is ``pump``, ``dump``, ``volume_surge``, ``wide_range`` or ``odd_mix`` for an unusual candle
-    and otherwise ``normal``. There is no score for a ``faulty`` candle or with ``too_little_history``.
+    and otherwise ``normal``. Only a ``faulty`` candle has no score.
     """
     score = F.col("score")
-    is_complete = F.isnotnull("log_return")
-    observed = _features(hourly(candles)).withColumn("history", F.count_if(is_complete).over(HOURLY.whole()))
-    roughly_scored = _scored(observed, learn_from=is_complete & (F.col("history") >= MIN_CANDLES))
+    roughly_scored = _scored(materialize(_features(hourly(candles))), learn_from=F.col("is_sound"))
 
     def deviations(feature: str) -> Column:
         return _residual(feature) / F.sqrt(_covariance(feature, feature))
 
     pattern = (
         F.when(~F.col("is_sound"), "faulty")
-        .when(score.isNull(), "too_little_history")
         .when(score <= ALERT_DISTANCE, "normal")
         .when(deviations("log_return") > PATTERN_DEVIATIONS, "pump")
         .when(deviations("log_return") < -PATTERN_DEVIATIONS, "dump")
@@ -64,7 +66,10 @@ def activity_scores(candles: DataFrame) -> DataFrame:
 
 
 def _features(candles: DataFrame) -> DataFrame:
-    """Return, range and volume of the sound candles, as ratios and as roughly normal ``FEATURES``."""
+    """Return, range and volume of the sound candles, as ratios and as roughly normal ``FEATURES``.
+
+    A return starts at the previous close or, for the first candle of a series, at its own open.
+    """
     is_sound = F.col("is_sound")
 
     def sound(name: str) -> Column:
@@ -80,7 +85,7 @@ def _features(candles: DataFrame) -> DataFrame:
         *HOURLY.keys,
         "candle_ts",
         is_sound,
-        (sound("close_price") / before("close_price")).alias("growth"),
+        (sound("close_price") / F.coalesce(before("close_price"), sound("open_price"))).alias("growth"),
         (elapsed_seconds(before("candle_ts"), "candle_ts") / HOUR).alias("hours"),
         (sound("high_price") / sound("low_price")).alias("span"),
         F.when(is_sound, safe_ratio("volume", mean_volume, 1)).alias("volume_ratio"),
@@ -97,13 +102,24 @@ def _features(candles: DataFrame) -> DataFrame:
 
 def _scored(features: DataFrame, learn_from: Column) -> DataFrame:
     """Add each series' ``model``, fitted on the rows to learn from, and every row's ``score`` under it."""
-    sample = {name: F.when(learn_from, F.col(name)) for name in FEATURES}
-    means = [F.avg(sample[name]).over(HOURLY.whole()).alias(name) for name in FEATURES]
-    covariances = [
-        F.covar_pop(sample[a], sample[b]).over(HOURLY.whole()).alias(f"{a}_with_{b}")
-        for a, b in combinations_with_replacement(FEATURES, 2)
-    ]
-    return features.withColumn("model", F.struct(*means, *covariances)).withColumn("score", _distance())
+    moments = {name: F.col(name) for name in FEATURES} | {f"{a}_by_{b}": F.col(a) * F.col(b) for a, b in _PAIRS}
+    totals = (F.sum(F.when(learn_from, moment).otherwise(0.0)).alias(name) for name, moment in moments.items())
+    series = materialize(features.groupBy(*HOURLY.keys).agg(F.count_if(learn_from).alias("candles"), *totals))
+    market = series.agg(*(safe_ratio(F.sum(name), F.sum("candles"), 0.0).alias(name) for name in moments)).first()
+
+    def elsewhere(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("coin_id")) - F.col(name)
+
+    def shrunk(name: str) -> Column:
+        of_coin = _towards(F.lit(market[name]), elsewhere(name), elsewhere("candles"))
+        return _towards(of_coin, F.col(name), F.col("candles")).alias(name)
+
+    models = series.select(*HOURLY.keys, F.struct(*map(shrunk, moments)).alias("model"))
+    return features.drop("model").join(models, list(HOURLY.keys)).withColumn("score", _distance())
+
+
+def _towards(prior: Column, total: Column, count: Column) -> Column:
+    return (total + PRIOR_CANDLES * prior) / (count + PRIOR_CANDLES)
 
 
 def _residual(feature: str) -> Column:
@@ -111,13 +127,14 @@ def _residual(feature: str) -> Column:
 
 
 def _covariance(a: str, b: str) -> Column:
-    return F.col(f"model.{a}_with_{b}") + (NOISE_FLOORS[a] ** 2 if a == b else 0)
+    model = F.col("model")
+    return model[f"{a}_by_{b}"] - model[a] * model[b] + (NOISE_FLOORS[a] ** 2 if a == b else 0)
 
 
 def _distance() -> Column:
     """The Mahalanobis distance, to which each feature adds what the ones before it leave unexplained."""
     residuals = {name: _residual(name) for name in FEATURES}
-    covariances = {pair: _covariance(*pair) for pair in combinations_with_replacement(FEATURES, 2)}
+    covariances = {pair: _covariance(*pair) for pair in _PAIRS}
     squared = F.lit(0.0)
     for index, known in enumerate(FEATURES):
         variance, rest = covariances[known, known], FEATURES[index + 1 :]

@@ -2,9 +2,9 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,8 @@ WEEK = 7
 
 # Mean absolute returns over these numbers of days; unlike squares, they are not ruled by one jump.
 SWING_HORIZONS = (1, 7, 30, 90)
-# With fewer training rows than this, the volatility model is the line through past volatility alone.
-MIN_ROWS_FOR_SWINGS = 300
+# The ridge on the swings weighs as much as this many training rows in which they explain nothing.
+SWING_PENALTY_ROWS = 300
 
 DIRECTION_FEATURES = ("own_move", "is_flat", "flat_share")
 DIRECTION_PENALTY = 0.05
@@ -28,19 +28,17 @@ def forecast_volatility(returns: DataFrame, first_day: date) -> DataFrame:
     """Forecast the coming week's volatility of every coin, for each date from ``first_day`` on.
 
     The model is a linear regression on the size of returns over several horizons, after Corsi's
-    heterogeneous autoregression (2009). It is fitted on weeks that ended before ``first_day``.
+    heterogeneous autoregression (2009). It is fitted on weeks that ended before ``first_day``. A ridge
+    draws it towards the plain line through past volatility, the more so the less there is to learn from.
     """
     swings = {f"swing_{days}d": F.avg(F.abs("daily_return")).over(DAILY.days(1 - days, 0)) for days in SWING_HORIZONS}
     volatilities = {"past_volatility": _week_volatility(1 - WEEK), "next_volatility": _week_volatility(1)}
     cases = materialize(returns.withColumns(volatilities | swings).where(F.isnotnull("past_volatility")))
     training = cases.where(F.isnotnull("next_volatility") & (F.col("price_date") < first_day - timedelta(days=WEEK)))
 
-    rows, varies = training.agg(F.count("*"), F.min("past_volatility") < F.max("past_volatility")).first()
     forecast = F.col("past_volatility")
-    if varies:
-        features = ["past_volatility", *(swings if rows >= MIN_ROWS_FOR_SWINGS else ())]
-        regression = LinearRegression(labelCol="next_volatility", solver="normal")
-        forecast = F.greatest(_fitted_line(regression, training, features), F.lit(0.0))
+    if training.agg(F.min(forecast) < F.max(forecast)).first()[0]:
+        forecast = F.greatest(_ridge_line(training, "past_volatility", list(swings), "next_volatility"), F.lit(0.0))
     return cases.where(F.col("price_date") >= first_day).select(*BAR_KEY, *volatilities, forecast.alias("forecast"))
 
 
@@ -83,7 +81,19 @@ def _week_volatility(first: int) -> Column:
     return F.when(F.count("*").over(week) == WEEK, F.sqrt(F.avg(F.col("daily_return") ** 2).over(week)))
 
 
-def _fitted_line(estimator: LinearRegression | LogisticRegression, training: DataFrame, features: list[str]) -> Column:
+def _ridge_line(training: DataFrame, free: str, penalized: list[str], target: str) -> Column:
+    """Least squares with a ridge on some features. Spark sums the covariances; only their matrix is solved here."""
+    features = [free, *penalized]
+    covariances = F.array(*(F.array(*(F.covar_pop(a, b) for b in (*features, target))) for a in features))
+    totals = training.agg(F.count("*"), F.array(*map(F.avg, features)), F.avg(target), covariances).first()
+    rows, means, target_mean, matrix = map(np.array, totals)
+    ridge = np.diag(matrix.diagonal() * [name != free for name in features]) * SWING_PENALTY_ROWS / rows
+    weights = np.linalg.lstsq(matrix[:, :-1] + ridge, matrix[:, -1], rcond=None)[0]
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, weights))
+    return sum(terms, F.lit(float(target_mean - weights @ means)))
+
+
+def _fitted_line(estimator: LogisticRegression, training: DataFrame, features: list[str]) -> Column:
     """Fit a linear model, and return its linear predictor as a plain expression over the feature columns."""
     model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
