@@ -147,12 +147,6 @@ def test_every_similar_pair_is_found_once(spark, vectors, threshold, tile_side):
     assert_same_rows(similar_pairs(vector_frame(spark, vectors), threshold, tile_side), pairs_of(vectors, threshold))
 
 
-def test_less_effort_finds_nearly_all_pairs_and_no_false_one(spark, vectors):
-    found = rows_of(similar_pairs(vector_frame(spark, vectors), 0.95, tile_side=40, effort=0.5).select("a", "b"))
-    true_pairs = {pair[:2] for pair in pairs_of(vectors, 0.95)}
-    assert len(true_pairs.intersection(found)) == len(found) > 0.9 * len(true_pairs)
-
-
 def test_similarity_groups(spark, vectors):
     links = [pair[:2] for pair in pairs_of(vectors, 0.92)]
     degrees = Counter(name for link in links for name in link)

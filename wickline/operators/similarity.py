@@ -5,14 +5,17 @@ similar vectors lie at most some distance apart, so if they are members of diffe
 within half that distance of the wall between the two. A vector therefore visits, as a guest, only the cells
 whose wall is that near. A pair is reported in the one cell on whose side of the wall its midpoint lies.
 
-Each cell is cut into tiles of a bounded number of members and guests, so a crowded cell becomes many
-tasks. A tile is one matrix product, and only its matches leave the task.
+The number of cells grows as the root of the number of vectors. Neighbouring cells form a region, and a
+vector is shuffled once to each region that it visits, however many of its cells. Each region is cut into
+tiles of a bounded number of members and guests, so a crowded one becomes many tasks. A task multiplies the
+matrices of one cell after the other, and only the matches leave it.
 
 Inputs have a unique string ``id`` and a ``vector`` of length 1.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +29,25 @@ from wickline.operators.components import connected_components, least_reachable
 from wickline.operators.joins import look_up
 from wickline.session import materialize
 
-TILE_SIDE = 2048
-MAX_PIVOTS = 16_384
+TILE_SIDE = 131_072
+PIVOTS_PER_ROOT = 2
+REGIONS_PER_ROOT = 0.4
 
 # Added to the reach of every guest, so that rounding never loses a pair at a wall.
 _SLACK = 1e-5
 _SCORES_AT_ONCE = 1_000_000
+_BLOCK_SIDE = 2048
+
+
+class _Cells(NamedTuple):
+    """The pivot and the region of each cell."""
+
+    pivots: np.ndarray
+    regions: np.ndarray
 
 
 class _Matches(NamedTuple):
-    """The similar pairs of a tile, as row numbers in its two tables."""
+    """The similar pairs of a block, as row numbers in its two tables."""
 
     guests: pa.Table
     members: pa.Table
@@ -44,14 +56,10 @@ class _Matches(NamedTuple):
     similarity: np.ndarray
 
 
-def similar_pairs(vectors: DataFrame, threshold: float, tile_side: int = TILE_SIDE, effort: float = 1.0) -> DataFrame:
-    """Every pair of ids, ``a`` before ``b``, whose dot product (``similarity``) reaches ``threshold``.
-
-    An ``effort`` below 1 shortens the reach of guests by that factor, and may miss pairs. With millions of
-    vectors of 30 numbers, 0.5 does a ninth of the work and misses about one pair in a hundred at 0.95.
-    """
+def similar_pairs(vectors: DataFrame, threshold: float, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Every pair of ids, ``a`` before ``b``, whose dot product (``similarity``) reaches ``threshold``."""
     schema = "guest string, member string, similarity double"
-    pairs = _search(vectors.select("id", "vector"), threshold, tile_side, _list_pairs, schema, effort)
+    pairs = _search(vectors.select("id", "vector"), threshold, tile_side, _list_pairs, schema)
     return pairs.select(F.least("guest", "member").alias("a"), F.greatest("guest", "member").alias("b"), "similarity")
 
 
@@ -59,7 +67,7 @@ def similarity_groups(vectors: DataFrame, threshold: float, tile_side: int = TIL
     """Group the vectors that chains of similar pairs connect.
 
     Returns each ``id`` with the least id of its group (``group_id``), the ``group_size`` and its own number
-    of ``links``. Equal vectors are searched as one, and a tile hands on only link counts and one edge per
+    of ``links``. Equal vectors are searched as one, and a block hands on only link counts and one edge per
     vector, so even a group of near copies does not list its pairs.
     """
     points = materialize(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
@@ -82,79 +90,103 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _search(
-    vectors: DataFrame,
-    threshold: float,
-    tile_side: int,
-    report: Callable[[_Matches], pa.Table],
-    schema: str,
-    effort: float = 1.0,
+    vectors: DataFrame, threshold: float, tile_side: int, report: Callable[[_Matches], pa.Table], schema: str
 ) -> DataFrame:
-    """What ``report`` makes of the matches of every tile."""
-    pivots = vectors.sparkSession.sparkContext.broadcast(_sample_pivots(vectors, max(tile_side // 4, 1)))
-    placed = materialize(_place(vectors, pivots, reach=effort * math.sqrt(2 - 2 * threshold) / 2))
-    guests = placed.withColumn("cell", F.explode("visits")).withColumn("is_guest", F.lit(True))
-    members = placed.withColumn("cell", F.col("home")).withColumn("is_guest", F.lit(False))
-    occupants = guests.unionByName(members).drop("visits")
-
-    is_guest = F.col("is_guest")
-    one_row_per_pivot = occupants.groupBy("cell").agg(
+    """What ``report`` makes of all matches, a block at a time."""
+    cells = vectors.sparkSession.sparkContext.broadcast(_sample_cells(vectors, tile_side))
+    placed = materialize(_place(vectors, cells, reach=math.sqrt(2 - 2 * threshold) / 2))
+    is_guest, own = F.col("is_guest"), [*vectors.columns, "home"]
+    guests = placed.select(*own, F.inline("visits"), F.lit(True).alias("is_guest"))
+    occupants = guests.union(placed.select(*own, "home_region", F.array("home"), F.lit(False)))
+
+    one_row_per_region = occupants.groupBy("region").agg(
         F.ceil(F.count_if(is_guest) / tile_side).alias("rows"),
         F.ceil(F.count_if(~is_guest) / tile_side).alias("columns"),
     )
-    # A guest goes to all tiles of one row of its cell, and a member to all tiles of one column.
+    # A guest goes to all tiles of one row of its region, and a member to all tiles of one column.
     rows, columns = F.col("rows"), F.col("columns")
     row_start = F.pmod(F.hash("id"), rows) * columns
     tiles = F.when(is_guest, F.sequence(row_start, row_start + columns - 1)).otherwise(
         F.sequence(F.pmod(F.hash("id"), columns), rows * columns - 1, columns)
     )
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        sides = tile.filter(tile["is_guest"]), tile.filter(pc.invert(tile["is_guest"]))
-        return report(_match(*sides, pivots.value, threshold))
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(list(batches)).combine_chunks()
+        guest_blocks = _blocks_by_cell(tile, tile["is_guest"])
+        for cell, member_blocks in _blocks_by_cell(tile, pc.invert(tile["is_guest"])).items():
+            for blocks in product(guest_blocks.get(cell, ()), member_blocks):
+                if matches := _match(*map(tile.drop_columns("cells").take, blocks), cells.value.pivots, threshold):
+                    yield from report(matches).to_batches()
 
     return (
-        occupants.join(F.broadcast(one_row_per_pivot.where(columns > 0)), "cell")
+        occupants.join(F.broadcast(one_row_per_region.where(columns > 0)), "region")
         .select(*occupants.columns, F.explode(tiles).alias("tile"))
-        .groupBy("cell", "tile")
+        .groupBy("region", "tile")
         .applyInArrow(search_tile, schema)
     )
 
 
-def _sample_pivots(vectors: DataFrame, members_per_cell: int) -> np.ndarray:
-    """Between one and ``MAX_PIVOTS`` of the vectors, so that cells are small where vectors are dense."""
-    share = min(1 / members_per_cell, MAX_PIVOTS / max(vectors.count(), 1))
-    sample = vectors.select("vector").sample(share, seed=0).limit(MAX_PIVOTS).collect() or vectors.take(1)
-    return np.unique(np.array([row.vector for row in sample]), axis=0)
+def _sample_cells(vectors: DataFrame, tile_side: int) -> _Cells:
+    """Pivots drawn from the vectors, so that cells are small where vectors are dense: 63,000 for a billion."""
+    count = vectors.count()
+    sample = vectors.orderBy(F.xxhash64("id")).select("vector").limit(math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)))
+    pivots = np.unique(as_matrix(sample.toArrow()["vector"]), axis=0) if count else np.ones((1, 1))
+    regions = math.ceil(max(REGIONS_PER_ROOT * math.sqrt(len(pivots)), 2 * count / tile_side))
+    capitals = np.random.default_rng(0).permutation(pivots)[:regions]
+    return _Cells(pivots, np.array([(capitals @ pivot).argmax() for pivot in pivots], np.int32))
 
 
-def _place(vectors: DataFrame, pivots: Broadcast, reach: float) -> DataFrame:
-    """Add each vector's ``home`` cell and the cells that it ``visits``, its own among them."""
+def _place(vectors: DataFrame, cells: Broadcast, reach: float) -> DataFrame:
+    """Add each vector's ``home`` cell, ``home_region`` and ``visits``: the ``cells`` that it reaches by ``region``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centres = pivots.value
-            step = _SCORES_AT_ONCE // len(centres)
+            centres, regions = cells.value
+            by_region = np.argsort(regions, kind="stable").astype(np.int32)
+            step = max(_SCORES_AT_ONCE // len(centres), 1)
             for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
                 scores = as_matrix(part["vector"]) @ centres.T
-                home = scores.argmax(axis=1)
+                home = scores.argmax(axis=1).astype(np.int32)
                 # The distance to a wall is the difference of two scores over the distance of their pivots.
                 apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
                 near = scores.max(axis=1, keepdims=True) - scores <= reach * apart + _SLACK
-                offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
-                visits = pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32))
-                yield part.append_column("home", pa.array(home, pa.int32())).append_column("visits", visits)
+                rows, columns = near[:, by_region].nonzero()
+                visits = _nested_visits(rows, regions[by_region[columns]], by_region[columns])
+                names = [*part.schema.names, "home", "home_region", "visits"]
+                yield pa.record_batch([*part.columns, home, regions[home], visits], names)
+
+    added = "home int, home_region int, visits array<struct<region int, cells array<int>>>"
+    return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, {added}")
+
+
+def _nested_visits(rows: np.ndarray, regions: np.ndarray, cells: np.ndarray) -> pa.ListArray:
+    """Visits that are sorted by row and region, as one list per row. Every row has some."""
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(regions, prepend=-1))
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(cells)), cells)
+    visits = pa.StructArray.from_arrays([regions[firsts], lists], ["region", "cells"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[firsts], np.arange(rows[-1] + 2)), visits)
+
 
-    return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, home int, visits array<int>")
+def _blocks_by_cell(tile: pa.Table, is_chosen: pa.ChunkedArray) -> dict[int, list[np.ndarray]]:
+    """The numbers of the chosen rows in each of their ``cells``, in blocks that bound a matrix product."""
+    chosen = np.flatnonzero(is_chosen.to_numpy())
+    lists = tile["cells"].take(chosen).combine_chunks()
+    cells = lists.flatten().to_numpy()
+    by_cell = np.argsort(cells, kind="stable")
+    rows = np.repeat(chosen, lists.value_lengths().to_numpy())[by_cell]
+    names, firsts = np.unique(cells[by_cell], return_index=True)
+    groups = zip(names.tolist(), np.split(rows, firsts[1:]))
+    return {cell: np.array_split(own, math.ceil(len(own) / _BLOCK_SIDE)) for cell, own in groups}
 
 
-def _match(guests: pa.Table, members: pa.Table, pivots: np.ndarray, threshold: float) -> _Matches:
-    """The similar pairs for which this tile is responsible."""
-    if not (len(guests) and len(members)):
-        return _Matches(guests, members, np.empty(0, int), np.empty(0, int), np.empty(0))
+def _match(guests: pa.Table, members: pa.Table, pivots: np.ndarray, threshold: float) -> _Matches | None:
+    """The similar pairs for which the members' cell is responsible, unless none of the pairs is similar."""
     left, right = as_matrix(guests["vector"]), as_matrix(members["vector"])
     products = left @ right.T
     similar = products >= threshold
     matched = np.flatnonzero(similar.any(axis=1))
+    if not len(matched):
+        return None
 
     homes, cell = guests["home"].to_numpy()[matched], members["home"][0].as_py()
     inwards = _on_grid(pivots[cell]) - _on_grid(pivots[homes])
@@ -184,7 +216,7 @@ def _list_pairs(matches: _Matches) -> pa.Table:
 
 
 def _summarize_links(matches: _Matches) -> pa.Table:
-    """Each linked vector of a tile, ``a``, with a vector that it reaches, ``b``, and its links in the tile."""
+    """Each linked vector of a block, ``a``, with a vector that it reaches, ``b``, and its links in the block."""
     both = pa.concat_tables([side.select(["id", "copies"]) for side in (matches.guests, matches.members)])
     copies = both["copies"].to_numpy()
     a, b = matches.guest_rows, len(matches.guests) + matches.member_rows
