@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.quotes import LOG_ORDER, select_coins
 from wickline.functions.numeric import ColumnOrName, percent_change, weighted_mean
-from wickline.functions.times import HOUR, floor_time, instant
+from wickline.functions.times import DAY, HOUR, floor_time, instant
 from wickline.operators.joins import look_up
 from wickline.operators.ranking import latest_per_key
 from wickline.operators.series import Series
@@ -18,9 +18,12 @@ CANDLE_KEY = ("coin_id", "exchange", "candle_interval", "candle_ts")
 CANDLE_ORDER = ("candle_ts", "exchange", "candle_interval")
 OHLCV = ("open_price", "high_price", "low_price", "close_price", "volume")
 
+# The seconds in each unit of a candle interval such as ``15m``.
+INTERVAL_UNITS = {"s": 1, "m": 60, "h": HOUR, "d": DAY, "w": 7 * DAY}
+
 HOURLY = Series(("coin_id", "exchange"), "candle_ts")
 
-# The exchange that the candle feed polls, and the coins of its pairs when no lookup is configured.
+# The exchange that the candle feed polls, and the coins of its pairs in the default lookup.
 POLLED_EXCHANGE = "binance"
 DEFAULT_PAIRS = {
     "BTCUSDT": "bitcoin",
@@ -51,21 +54,24 @@ def coin_moves(symbol_map: DataFrame) -> DataFrame:
     )
 
 
+def involved_coins(moves: DataFrame) -> DataFrame:
+    """The coins that give or receive rows in some :func:`coin_moves`."""
+    return moves.select(F.explode(F.array("coin_id", "proper_coin_id")).alias("coin_id")).distinct()
+
+
+def relabel(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Apply :func:`coin_moves`, noting the ``former_coin_id``. A row that has one has moved, and stays."""
+    moving = F.isnotnull("proper_coin_id") & F.isnull("former_coin_id")
+    ids = {"coin_id": "proper_coin_id", "former_coin_id": "coin_id"}
+    labels = {name: F.when(moving, F.col(source)).otherwise(F.col(name)) for name, source in ids.items()}
+    return look_up(rows, moves, ["coin_id"]).withColumns(labels).drop("proper_coin_id")
+
+
 def move_candles(candles: DataFrame, moves: DataFrame, recency: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """Apply :func:`coin_moves` once, noting the ``former_coin_id``. Where candles collide, the newest stays.
-
-    The candles of coins that no move involves pass through as they are.
-    """
-    involved = moves.select(F.explode(F.array("coin_id", "proper_coin_id")).alias("coin_id")).distinct()
-    moved = F.isnotnull("proper_coin_id")
-    relabelled = look_up(select_coins(candles, involved), moves, ["coin_id"]).withColumns(
-        {
-            "coin_id": F.coalesce("proper_coin_id", "coin_id"),
-            "former_coin_id": F.when(moved, F.col("coin_id")).otherwise(F.col("former_coin_id")),
-        }
-    )
+    """:func:`relabel` candles. Where they collide, the newest stays. Those of other coins are not shuffled for it."""
+    involved = involved_coins(moves)
     others = look_up(candles, involved, ["coin_id"], "left_anti")
-    return others.unionByName(current_candles(relabelled.drop("proper_coin_id"), recency))
+    return others.unionByName(current_candles(relabel(select_coins(candles, involved), moves), recency))
 
 
 def current_candles(versions: DataFrame, recency: Sequence[str] = LOG_ORDER) -> DataFrame:
@@ -88,6 +94,13 @@ def hourly(candles: DataFrame) -> DataFrame:
     return candles.where(F.col("candle_interval") == "1h")
 
 
+def interval_seconds(interval: ColumnOrName) -> Column:
+    """How long a candle of this interval lasts; null if that cannot be told."""
+    count, unit = (F.regexp_extract(interval, r"^([0-9]{1,6})([a-z])\z", group) for group in (1, 2))
+    units = F.map_from_arrays(F.lit(list(INTERVAL_UNITS)), F.lit(list(INTERVAL_UNITS.values())))
+    return count.try_cast("bigint") * F.try_element_at(units, unit)
+
+
 def opened_within(candles: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """The candles that opened ``days`` before ``as_of`` or later."""
     return candles.where(F.col("candle_ts") >= instant(as_of - timedelta(days=days)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.bars import BAR_KEY
-from wickline.analytics.candles import CANDLE_KEY, HOURLY, OHLCV, POLLED_EXCHANGE, hourly
+from wickline.analytics.candles import CANDLE_KEY, HOURLY, OHLCV, POLLED_EXCHANGE, hourly, interval_seconds, map_symbols
 from wickline.analytics.quotes import LOG_ORDER, with_fetched_date
 from wickline.analytics.returns import PERCENTILE_ACCURACY
 from wickline.functions.numeric import percent_change
@@ -87,43 +87,73 @@ def missing_hours(versions: DataFrame, candles_per_request: int = 24) -> DataFra
     )
 
 
-def gap_requests(gaps: DataFrame, symbol_map: DataFrame, candles_per_request: int = 24) -> DataFrame:
-    """The kline requests that would fill :func:`missing_hours`. The pair is null if none maps to the coin."""
-    pairs = symbol_map.groupBy("coin_id").agg(F.min("pair").alias("pair"))
+def gap_requests(
+    gaps: DataFrame, responses: DataFrame, symbol_map: DataFrame, candles_per_request: int = 24
+) -> DataFrame:
+    """The kline requests that would fill :func:`missing_hours`.
+
+    A coin's ``pair`` is the one, among those whose answers are loaded under its id, with the most kline
+    ``responses``; then the least. Where no request can close a gap, the pair is null and ``obstacle`` says
+    why: ``other_exchange`` than the polled one, ``awaits_remap`` for a stand-in id whose pair has since been
+    given to a coin, or ``never_polled``.
+    """
+    polled = map_symbols(responses.groupBy("request_key").count(), symbol_map)
+    usual = F.min_by("request_key", F.struct(-F.col("count"), "request_key")).alias("pair")
+    stand_ins = symbol_map.select(F.lower("pair").alias("coin_id"), F.lit(True).alias("is_mapped")).distinct()
+    obstacle = (
+        F.when(F.col("exchange") != POLLED_EXCHANGE, "other_exchange")
+        .when(F.col("is_mapped"), "awaits_remap")
+        .otherwise("never_polled")
+    )
     missing, skipped = F.col("missing_hours"), F.col("skipped")
+    paired = look_up(gaps, polled.groupBy(*HOURLY.keys).agg(usual), HOURLY.keys)
     return (
-        look_up(gaps, pairs, ["coin_id"])
+        look_up(paired, stand_ins, ["coin_id"])
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), missing - 1, F.lit(candles_per_request))))
         .select(
             *HOURLY.keys,
             "pair",
             slot_start(slot_number("gap_start", HOUR) + skipped, HOUR).alias("start_time"),
             F.least(missing - skipped, F.lit(candles_per_request)).alias("candles"),
+            F.when(F.isnull("pair"), obstacle).alias("obstacle"),
         )
     )
 
 
 def double_counted_volume(candles: DataFrame) -> DataFrame:
-    """The daily bars for which an exchange was polled at several intervals, with their overstated volume.
+    """The daily bars that count some trades twice, because candles of different intervals overlap in time.
 
-    For ``counted_once``, each exchange contributes only the interval that saw most of the day's volume.
+    A candle's volume is ``counted_twice`` in the proportion in which longer candles of the same exchange and
+    bar cover its time. Candles without a positive volume or a known interval neither cover nor are covered.
+    The calendar bounds the candles of one exchange and day.
     """
+    start, seconds = F.unix_seconds("candle_ts"), interval_seconds("candle_interval")
+    span = F.struct(start.alias("start"), (start + seconds).alias("end"), seconds.alias("seconds"), "volume")
+    spans = F.sort_array(F.collect_list(F.when((F.col("volume") > 0) & (seconds > 0), span)))
+    shorter = F.filter("spans", lambda one: one["seconds"] < F.col("longest"))
+    twice = F.aggregate(shorter, F.lit(0.0), lambda total, one: total + one["volume"] * _covered_share(one))
     return (
-        candles.groupBy("coin_id", utc_date("candle_ts").alias("price_date"), "exchange", "candle_interval")
-        .agg(F.sum("volume").alias("volume"))
-        .groupBy(*BAR_KEY, "exchange")
-        .agg(F.count("*").alias("intervals"), F.sum("volume").alias("bar_volume"), F.max("volume").alias("fullest"))
+        candles.groupBy("coin_id", utc_date("candle_ts").alias("price_date"), "exchange")
+        .agg(F.sum("volume").alias("volume"), spans.alias("spans"), F.max(seconds).alias("longest"))
         .groupBy(*BAR_KEY)
-        .agg(
-            F.max("intervals").alias("intervals"),
-            F.sum("bar_volume").alias("bar_volume"),
-            F.sum("fullest").alias("counted_once"),
-        )
-        .where(F.col("intervals") > 1)
-        .withColumn("overstated_pct", percent_change("bar_volume", "counted_once"))
+        .agg(F.sum("volume").alias("bar_volume"), F.sum(twice).alias("counted_twice"))
+        .where(F.col("counted_twice") > 0)
+        .withColumn("overstated_pct", percent_change("bar_volume", F.col("bar_volume") - F.col("counted_twice")))
     )
 
 
+def _covered_share(span: Column) -> Column:
+    """The share of a candle's time that the longer ones among the sorted ``spans`` cover."""
+
+    def cover(so_far: Column, other: Column) -> Column:
+        start, end = F.greatest(other["start"], so_far[0]), F.least(other["end"], span["end"])
+        is_new = (other["seconds"] > span["seconds"]) & (start < end)
+        return F.when(is_new, F.array(end, so_far[1] + end - start)).otherwise(so_far)
+
+    reached_and_covered = F.aggregate("spans", F.array(span["start"], F.lit(0)), cover)
+    return reached_and_covered[1] / span["seconds"]
+
+
 def frozen_prices(quotes: DataFrame, min_hours: float = 6) -> DataFrame:
     """The spells of at least ``min_hours`` in which a coin's quoted price did not change, as in a stuck feed."""
     return (
@@ -146,11 +176,10 @@ def coverage(quotes: DataFrame, versions: DataFrame, symbol_map: DataFrame) -> D
     fetches = quotes.select("coin_id", F.col("fetched_at").alias("quote_at")).unionByName(
         versions.select("coin_id", F.col("fetched_at").alias("candle_at")), allowMissingColumns=True
     )
-    freshest = fetches.agg(F.max(F.coalesce("quote_at", "candle_at"))).scalar()
     mentions = fetches.unionByName(symbol_map.select("coin_id", F.lit(1).alias("pair")), allowMissingColumns=True)
     has_quotes, has_candles = F.count("quote_at") > 0, F.count("candle_at") > 0
     feeds = F.when(has_quotes & has_candles, "both").when(has_quotes, "quotes_only").when(has_candles, "candles_only")
-    return (
+    coins = materialize(
         mentions.groupBy("coin_id")
         .agg(
             F.count("quote_at").alias("quote_rows"),
@@ -161,8 +190,9 @@ def coverage(quotes: DataFrame, versions: DataFrame, symbol_map: DataFrame) -> D
             (F.count("pair") > 0).alias("is_mapped"),
         )
         .where(F.isnotnull("coverage"))
-        .withColumn("hours_behind", elapsed_seconds(F.greatest("last_quote_at", "last_candle_at"), freshest) / HOUR)
     )
+    last_fetch = F.greatest("last_quote_at", "last_candle_at")
+    return coins.withColumn("hours_behind", elapsed_seconds(last_fetch, coins.agg(F.max(last_fetch)).scalar()) / HOUR)
 
 
 def price_outliers(quotes: DataFrame, limit: float = 3.5) -> DataFrame:

@@ -57,12 +57,13 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kline requests, by pair, start and length, that would fill every gap in the hourly series."""
-    return quality.gap_requests(candle_gaps(spark, data_dir), read_input(spark, data_dir, "symbol_map"))
+    """The kline requests, by pair, start and length, that would fill each gap in the hourly series, or why none can."""
+    responses, symbol_map = (read_input(spark, data_dir, name) for name in ("kline_payloads", "symbol_map"))
+    return quality.gap_requests(candle_gaps(spark, data_dir), responses, symbol_map)
 
 
 def volume_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily bars whose volume is overstated because an exchange was polled at several intervals."""
+    """The daily bars whose volume is overstated because candles of different intervals cover the same trades."""
     return quality.double_counted_volume(current_candles(read_input(spark, data_dir, "raw_ohlcv")))
 
 

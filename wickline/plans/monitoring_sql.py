@@ -75,21 +75,36 @@ CANDLE_GAPS = """
     QUALIFY missing_hours > 0"""
 
 BACKFILL_REQUESTS = f"""
-    SELECT coin_id, exchange, (SELECT min(pair) FROM symbol_map WHERE coin_id = gap.coin_id) AS pair,
-           min(gap_start + to_hours(hour)) AS start_time, count(*) AS candles
-    FROM (SELECT *, unnest(range(missing_hours)) AS hour FROM ({CANDLE_GAPS})) gap
-    GROUP BY coin_id, exchange, gap_start, hour // 24"""
+    WITH polls AS (
+        SELECT coalesce(coin_id, lower(request_key)) AS coin_id, 'binance' AS exchange, request_key, count(*) AS polls
+        FROM kline_payloads LEFT JOIN symbol_map ON pair = request_key GROUP BY ALL
+    ), pairs AS (
+        SELECT coin_id, exchange, first(request_key ORDER BY polls DESC, request_key) AS pair FROM polls GROUP BY ALL)
+    SELECT coin_id, exchange, pair, min(gap_start + to_hours(hour)) AS start_time, count(*) AS candles,
+           CASE WHEN pair IS NOT NULL THEN NULL WHEN exchange <> 'binance' THEN 'other_exchange'
+                WHEN coin_id IN (SELECT lower(symbol_map.pair) FROM symbol_map) THEN 'awaits_remap'
+                ELSE 'never_polled' END AS obstacle
+    FROM (SELECT *, unnest(range(missing_hours)) AS hour FROM ({CANDLE_GAPS})) LEFT JOIN pairs USING (coin_id, exchange)
+    GROUP BY coin_id, exchange, pair, gap_start, hour // 24"""
 
 VOLUME_DOUBLE_COUNTS = f"""
-    WITH feeds AS (
-        SELECT coin_id, candle_ts::DATE AS price_date, exchange, candle_interval, sum(volume) AS volume
-        FROM {CANDLES} GROUP BY ALL)
-    SELECT coin_id, price_date, max(place) AS intervals, sum(volume) AS bar_volume,
-           sum(volume) FILTER (place = 1) AS counted_once,
-           100 * (bar_volume / nullif(counted_once, 0) - 1) AS overstated_pct
-    FROM (SELECT *, row_number() OVER (PARTITION BY coin_id, price_date, exchange ORDER BY volume DESC) AS place
-          FROM feeds)
-    GROUP BY coin_id, price_date HAVING intervals > 1"""
+    WITH spans AS (
+        SELECT coin_id, candle_ts::DATE AS price_date, exchange, volume, floor(epoch(candle_ts)) AS opens,
+               try_cast(regexp_extract(candle_interval, '^([0-9]{{1,6}})[a-z]$', 1) AS BIGINT)
+                   * [1, 60, 3600, 86400, 604800][instr('smhdw', right(candle_interval, 1))] AS seconds
+        FROM {CANDLES}
+    ), pieces AS (
+        SELECT *, lead(edge) OVER (PARTITION BY coin_id, price_date, exchange ORDER BY edge) - edge AS length
+        FROM (SELECT DISTINCT coin_id, price_date, exchange, unnest([opens, opens + seconds]) AS edge FROM spans)
+    ), doubled AS (
+        SELECT coin_id, price_date, volume * length / seconds AS volume
+        FROM spans JOIN pieces USING (coin_id, price_date, exchange)
+        WHERE volume > 0 AND opens <= edge AND edge < opens + seconds
+        QUALIFY seconds < max(seconds) OVER (PARTITION BY coin_id, price_date, exchange, edge))
+    SELECT *, 100 * (bar_volume / nullif(bar_volume - counted_twice, 0) - 1) AS overstated_pct
+    FROM (SELECT coin_id, price_date, sum(volume) AS bar_volume FROM spans GROUP BY ALL)
+    JOIN (SELECT coin_id, price_date, sum(volume) AS counted_twice FROM doubled GROUP BY ALL)
+    USING (coin_id, price_date)"""
 
 STALE_PRICE_SPELLS = """
     SELECT coin_id, price_usd, min(fetched_at) AS first_quoted_at, max(fetched_at) AS last_quoted_at,
