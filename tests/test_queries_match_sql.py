@@ -17,11 +17,12 @@ OPEN_COLUMNS = {
     "stream_candle_revisions": ("open_price", "high_price", "low_price"),
 }
 
-# Sketches and fitted models, which have tests of their own.
+# Sketches, fitted models and a replay, which have tests of their own.
 WITHOUT_STATEMENT = {
     "active_coin_estimates",
     "candle_delay_percentiles",
     "return_percentiles",
+    "point_in_time_indicators",
     "market_factor",
     "coin_segments",
     "volatility_forecast",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.analytics import signals
+from wickline.analytics import hindsight, signals
 from wickline.analytics.candles import HOURLY, current_candles, hourly
 from wickline.analytics.indicators import (
     daily_indicators,
@@ -87,3 +87,13 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a coin's 7-bar mean close crosses its 20-bar mean."""
     return signals.crossovers(read_input(spark, data_dir, "bar_history"))
+
+
+def point_in_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's indicators as they could be known after every past hour, before later runs overwrote them."""
+    return hindsight.indicators_as_known(*(read_input(spark, data_dir, name) for name in ("raw_ohlcv", "bar_history")))
+
+
+def backtest_rsi_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trading each coin on its oversold and overbought signals would have fared against holding it."""
+    return hindsight.rsi_backtest(read_input(spark, data_dir, "bar_history"))

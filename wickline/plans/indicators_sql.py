@@ -62,3 +62,21 @@ MOVING_AVERAGE_CROSSOVERS = """
           FROM bar_history WINDOW coin AS (PARTITION BY coin_id ORDER BY price_date))
     WHERE abs(sma_7 - sma_20) > 1e-9 * abs(sma_20)
     QUALIFY direction <> lag(direction) OVER (PARTITION BY coin_id ORDER BY price_date)"""
+
+BACKTEST_RSI_TRADES = f"""
+    WITH RECURSIVE traded AS MATERIALIZED (
+        SELECT coin_id, close_price, row_number() OVER coin AS n, lag(rsi_14, 1, 50) OVER coin AS signal
+        FROM {INDICATORS} WHERE close_price > 0 WINDOW coin AS (PARTITION BY coin_id ORDER BY price_date)
+    ), account AS (
+        SELECT coin_id, n, close_price, 1::DOUBLE AS equity, NULL::DOUBLE AS paid, false AS buys, false AS wins
+        FROM traded WHERE n = 1
+        UNION ALL
+        SELECT bar.coin_id, bar.n, bar.close_price, equity * if(paid IS NULL, 1, bar.close_price / account.close_price),
+               CASE WHEN signal < 30 THEN coalesce(paid, bar.close_price) WHEN signal <= 70 THEN paid END,
+               signal < 30 AND paid IS NULL, signal > 70 AND bar.close_price > paid
+        FROM account JOIN traded bar ON bar.coin_id = account.coin_id AND bar.n = account.n + 1)
+    SELECT coin_id, count(*) FILTER (buys) AS trades, count(*) FILTER (wins) AS wins,
+           last(paid ORDER BY n) IS NOT NULL AS is_open, last(equity ORDER BY n) AS final_equity,
+           last(close_price ORDER BY n) / first(close_price ORDER BY n) AS hold_equity, min(to_peak) AS worst_to_peak
+    FROM (SELECT *, equity / max(equity) OVER (PARTITION BY coin_id ORDER BY n) AS to_peak FROM account)
+    GROUP BY coin_id"""
