@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wickline.sources.inputs import SCHEMAS
-
 RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-10
 
@@ -18,9 +16,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -1,6 +1,8 @@
 """Stored tables, raw logs, extracts and scratch folders. Response bodies are made up."""
 
 import random
+import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +17,7 @@ from tests.samples import at, frame, kline, response
 from wickline.session import concurrently, scratch_folder
 from wickline.sources.extracts import read_extract, write_extract
 from wickline.sources.folders import Folder
+from wickline.sources.logs import Ledger
 from wickline.sources.tables import Layout, Table
 from wickline.warehouse.ingest import append_candles
 from wickline.warehouse.store import Warehouse
@@ -31,13 +34,13 @@ def notes(spark, tmp_path) -> Table:
 
 
 def test_an_upsert_rewrites_only_the_periods_it_touches(spark, notes):
-    january = Path(notes.path, "period=2024-01-01")
+    january = Path(notes.path, "period=2024-01")
     files = set(january.iterdir())
     notes.upsert(frame(spark, NOTES.schema, [("a", FEBRUARY, None), ("c", MARCH, "new")]))
     assert set(january.iterdir()) == files
     added = ("c", MARCH, "new")
     assert rows_of(notes.read()) == [("a", JANUARY, "old"), ("a", FEBRUARY, None), ("b", FEBRUARY, "old"), added]
-    assert rows_of(notes.read([MARCH, date(2024, 2, 2)])) == rows_of(notes.read_since(date(2024, 2, 2))) == [added]
+    assert rows_of(notes.read([MARCH, date(2024, 2, 2)])) == rows_of(notes.read_between(date(2024, 2, 2))) == [added]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, notes):
@@ -66,6 +69,19 @@ def test_a_period_that_loses_all_rows_is_emptied(spark, notes):
     assert rows_of(spark.read.parquet(notes.path).drop("period")) == [("c", MARCH, "new")]
 
 
+def test_a_month_is_split_into_days_by_its_first_small_change(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(NOTES, grain="day"))
+    rows = [("a", JANUARY, "old"), ("a", FEBRUARY, "old"), ("a", date(2024, 2, 2), "old")]
+    table.replace(frame(spark, NOTES.schema, rows))
+    table.upsert(frame(spark, NOTES.schema, [("b", FEBRUARY, "new")]))
+    assert Folder(spark, table.path).names()[2:] == ["period=2024-02-01", "period=2024-02-02"]
+    expected = [*rows, ("b", FEBRUARY, "new")]
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path).drop("period")) == expected
+    assert rows_of(table.read_between(JANUARY, JANUARY)) == rows[:1]
+    table.replace(frame(spark, NOTES.schema, rows[2:]))
+    assert rows_of(table.read()) == rows[2:]
+
+
 def append(warehouse: Warehouse, batch: str, payload_ids: list[int]):
     body = [kline("2024-03-05 00:00", 1.0), ["broken"], kline("2024-03-05 01:00", 2.0)]
     responses = [response(payload_id, body if payload_id else "<html>") for payload_id in payload_ids]
@@ -94,6 +110,35 @@ def test_nothing_is_appended_twice(spark, tmp_path):
     assert log.select("id").distinct().count() == 8
 
 
+def test_a_bad_response_is_counted_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert [append(warehouse, batch, [0, 1]).dropped_payloads for batch in ("first", "second")] == [1, 0]
+
+
+def test_compaction_keeps_every_row_and_what_is_known_of_batches(spark, tmp_path, monkeypatch):
+    def crash(*_, **__):
+        raise OSError("storage went away")
+
+    warehouse, name = Warehouse(spark, str(tmp_path)), "rün 10:00/+"
+    log = warehouse.raw_ohlcv
+    append(warehouse, "007", [1])
+    append(warehouse, name, [2, 3])
+    rows = rows_of(log.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Ledger, "record", crash)
+        log.compact()
+    assert rows_of(log.read()) == rows
+    for folder in log.compact():
+        shutil.rmtree(folder)
+    assert log.compact() == [] and rows_of(log.read()) == rows and rows_of(log.read([name])) == rows[2:]
+
+    append(warehouse, "007", [1])
+    assert append(warehouse, "later", [3, 4]).rows == 2
+    rows = rows_of(log.read())
+    assert len({row[0] for row in rows}) == len(rows) == 8
+    assert len(log.compact()) == 2 and rows_of(log.read()) == rows and len(log.read().inputFiles()) == 1
+
+
 def test_a_batch_without_a_receipt_does_not_count(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
 

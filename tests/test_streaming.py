@@ -62,7 +62,7 @@ def test_the_warehouse_follows_its_landing_folders(spark, job):
     warehouse = job.warehouse
     assert warehouse.stg_prices.read().first().price_usd == warehouse.agg_daily.read().first().sma_7 == 20
     assert rows_of(warehouse.run_audit.read().select("status", "records_fetched")) == [("SUCCESS", 2)] * 2
-    assert [receipt.dropped_payloads for receipt in warehouse.raw_ohlcv.receipts().values()] == [1, 1]
+    assert [receipt.dropped_payloads for receipt in warehouse.raw_ohlcv.receipts().collect()] == [1, 1]
 
     before = {name: sorted(table.read().collect()) for name, table in warehouse.tables.items()}
     job.repeat_last_batch()

@@ -16,7 +16,10 @@ from wickline.plans.monitoring import validate_candles
 from wickline.plans.refreshing import refresh_top_movers
 from wickline.sources.inputs import read_input
 from wickline.warehouse import loads
+from wickline.warehouse.audit import audited
+from wickline.warehouse.ingest import append_quotes
 from wickline.warehouse.loads import Arrivals
+from wickline.warehouse.onboarding import onboard
 from wickline.warehouse.refresh import RunStopped, adopt_history, rebuild, refresh
 from wickline.warehouse.store import Warehouse
 from wickline.warehouse.views import PANELS, Dashboard
@@ -70,11 +73,28 @@ def test_a_run_fills_the_reports_and_the_audit(unbroken):
     assert rows_of(unbroken.run_audit.read().select("status", "records_fetched")) == [("SUCCESS", 9)]
 
 
+CLOSES = [("alpha", 10), ("alpha", 9), ("bitcoin", 100), ("bitcoin", 110), ("unquoted", 1), ("unquoted", 5)]
+PANEL_VALUES = {
+    "overview": ("cap_text dominance_text refresh_text", [("$1.0K", "60.0%", "Mar 05, 00:05 UTC")]),
+    "sentiment": ("score label band source", [(40, "Fear", "Fear", "raw")]),
+    "quotes": ("symbol price_text cap_text", [("ALP", "N/A", "$400.00"), ("BTC", "$110.00", "$600.00")]),
+    "movers": ("position symbol direction high_volume", [(1, "BTC", "positive", False), (2, "ALP", "negative", False)]),
+    "coins": ("position name", [(1, "Alpha"), (2, "Bitcoin")]),
+    "prices": ("position coin_id close_price", [(index % 2 + 1, *row) for index, row in enumerate(CLOSES)]),
+    "comparison": ("coin_id close_price coin_position", [(*row, index // 2 + 1) for index, row in enumerate(CLOSES)]),
+    "heatmap": ("coin_id 2024-03-04 2024-03-05", [("alpha", 0, -10), ("bitcoin", 0, 10), ("unquoted", 0, 400)]),
+    "volumes": ("coin_id volume_24h_usd", [("bitcoin", 7)]),
+    "technicals": ("avg_price bb_upper", [(10, 10), (9, 10.5), (100, 100), (110, 115), (1, 1), (5, 7)]),
+    "signals": ("coin_id rsi_14 band_position", [("alpha", 0, 25), ("bitcoin", 100, 75), ("unquoted", 100, 75)]),
+    "health": ("success_pct health records_text last_ok", [(100, "positive", "9", True)]),
+    "history": ("position status records_fetched", [(1, "SUCCESS", 9)]),
+}
+
+
 @pytest.mark.parametrize("panel", PANELS)
 def test_every_dashboard_panel_reads_from_the_stored_tables(unbroken, panel):
-    rows = {"overview": 1, "sentiment": 1, "volumes": 1, "health": 1, "history": 1, "heatmap": 3, "signals": 3}
-    rows |= {"quotes": 2, "movers": 2, "coins": 2, "prices": 6, "comparison": 6, "technicals": 6}
-    assert len(getattr(Dashboard(unbroken, AS_OF), panel)().collect()) == rows[panel]
+    columns, expected = PANEL_VALUES[panel]
+    assert_same_rows(getattr(Dashboard(unbroken, AS_OF), panel)().select(columns.split()), expected)
 
 
 def test_a_stopped_run_resumes_to_the_same_warehouse(warehouse, landing_dir, unbroken):
@@ -113,6 +133,29 @@ def test_a_missing_input_is_recorded_as_a_failure(warehouse, tmp_path):
     assert rows_of(warehouse.run_audit.read().select("status", "records_fetched")) == [("FAILED", 0)]
 
 
+def test_a_run_has_its_audit_row_from_the_start(warehouse):
+    with audited(warehouse, "run"):
+        (running,) = warehouse.run_audit.read().collect()
+    (ended,) = warehouse.run_audit.read().collect()
+    assert (running.status, running.duration_seconds) == ("RUNNING", None)
+    assert (ended.status, ended.attempt, ended.run_at) == ("SUCCESS", 1, running.run_at)
+
+
+def test_logged_quotes_are_named_whichever_batch_brings_the_metadata(spark, warehouse):
+    def append(batch: str, spot: list, metadata: list) -> list:
+        append_quotes(warehouse, batch, *(frame(spark, "spot_payloads", rows) for rows in (spot, metadata)))
+        return rows_of(warehouse.raw_prices.read().select("coin_id", "symbol", "circulating_supply"))
+
+    early = response(5, {"symbol": "btc", "market_data": {"circulating_supply": 19}}, "bitcoin")
+    late, lower = response(9, {"symbol": "late"}, fetched="2024-05-01"), response(7, {"symbol": "lower"})
+    bitcoin = ("bitcoin", "BTC", 19)
+    assert append("1", [], [early, response(6, {"symbol": "other run"}, run="run-2")]) == []
+    assert append("2", [response(1, {"bitcoin": {}, "alpha": {}})], []) == [("alpha", "ALP", None), bitcoin]
+    assert append("3", [], [late]) == [("alpha", "LATE", None), bitcoin]
+    assert append("4", [], [lower, response(8, {"symbol": "higher"}, "bitcoin")]) == [("alpha", "LOWER", None), bitcoin]
+    assert append("3", [], [late]) == [("alpha", "LOWER", None), bitcoin]
+
+
 def test_history_cannot_overwrite_a_warehouse_in_use(unbroken, landing_dir):
     with pytest.raises(ValueError, match="already in use"):
         adopt_history(unbroken, landing_dir)
@@ -156,7 +199,7 @@ def test_updated_indicators_equal_a_full_calculation(spark, warehouse):
     history += bars([None] * 3, coin="unpriced")
     warehouse.fact_prices.replace(frame(spark, "bar_history", history))
     warehouse.agg_daily.replace(daily_indicators(warehouse.fact_prices.read()))
-    december = set(Path(warehouse.agg_daily.path, "period=2023-12-01").iterdir())
+    december = set(Path(warehouse.agg_daily.path, "period=2023-12").iterdir())
 
     touched = ["alpha", "unpriced"]
     rows = [candle(index, "2024-02-10", "2024-03-05", [7] * 5, coin) for index, coin in enumerate(touched)]
@@ -164,7 +207,7 @@ def test_updated_indicators_equal_a_full_calculation(spark, warehouse):
     for load in (loads.merge_stg_ohlcv, loads.merge_fact_prices, loads.merge_agg_daily):
         load(warehouse, candles)
     assert rows_of(warehouse.agg_daily.read()) == rows_of(daily_indicators(warehouse.fact_prices.read()))
-    assert set(Path(warehouse.agg_daily.path, "period=2023-12-01").iterdir()) == december
+    assert set(Path(warehouse.agg_daily.path, "period=2023-12").iterdir()) == december
 
 
 def test_indicators_stay_after_a_rerun_or_empty_input(spark, tmp_path, small_dir, empty_dir):
@@ -192,6 +235,22 @@ def test_remapping_leaves_nothing_under_a_moved_id(spark, warehouse, tmp_path):
     assert rows_of(staged) == [("alpha", "alphausdt", 1), ("other", None, 3)]
 
 
+def test_onboarding_moves_each_row_once_and_equals_a_rebuild(spark, warehouse):
+    versions = [candle(close, "2024-01-03", "2024-01-04", [close] * 5, coin) for coin, close in (("aa", 4), ("bb", 9))]
+    logs = frame(spark, "raw_prices", []), frame(spark, "raw_ohlcv", versions), frame(spark, "raw_sentiment", [])
+    older = frame(spark, "bar_history", bars([1, 2], coin="aa") + bars([5, 6], coin="bb") + bars([3], coin="cc"))
+    chain = frame(spark, "symbol_map", [("AA", "bb"), ("BB", "cc")])
+    rebuild(warehouse, *logs, AS_OF, older)
+    onboard(warehouse, chain, AS_OF)
+    changes = rows_of(warehouse.agg_daily.read().selectExpr("coin_id", "day(price_date)", "price_change_1d_pct"))
+    assert changes == [("bb", 1, 0), ("bb", 2, 100), ("bb", 3, 100), ("cc", 1, 0), ("cc", 2, 100), ("cc", 3, 50)]
+    onboarded = contents(warehouse)
+    onboard(warehouse, chain, AS_OF)
+    assert contents(warehouse) == onboarded
+    rebuild(warehouse, *logs, AS_OF, older, chain)
+    assert contents(warehouse) == onboarded
+
+
 def test_every_candle_is_either_valid_or_quarantined(spark, tmp_path, odd_dir):
     quarantined = validate_candles(spark, odd_dir, out_dir=str(tmp_path)).select("id")
     valid = spark.read.parquet(str(tmp_path / "valid_candles")).select("id")

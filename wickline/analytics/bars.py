@@ -3,32 +3,40 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.analytics.candles import CANDLE_ORDER, ohlcv_rollup
+from wickline.analytics.candles import CANDLE_ORDER, ohlcv_rollup, relabel
 from wickline.analytics.sentiment import scored, with_score_as_of
 from wickline.functions.numeric import percent_change
 from wickline.functions.times import utc_date
+from wickline.operators.ranking import top_k_per_key
 from wickline.operators.series import Series
 
 BAR_KEY = ("coin_id", "price_date")
 DAILY = Series(("coin_id",), "price_date")
 
 
-def daily_bars(candles: DataFrame, interval: str | None = None) -> DataFrame:
+def daily_bars(candles: DataFrame, interval: str | None = None, **others: Column) -> DataFrame:
     """One bar per coin and UTC date from current candles; ``avg_price`` is their mean close.
 
     All exchanges and intervals count together, so volume polled at two intervals counts twice unless one
-    ``interval`` is chosen. Incomplete days are kept.
+    ``interval`` is chosen. Incomplete days are kept. Any ``others`` are further aggregates.
     """
     if interval is not None:
         candles = candles.where(F.col("candle_interval") == interval)
     return candles.groupBy("coin_id", utc_date("candle_ts").alias("price_date")).agg(
-        *ohlcv_rollup(F.struct(*CANDLE_ORDER)), F.avg("close_price").alias("avg_price")
+        *ohlcv_rollup(F.struct(*CANDLE_ORDER)),
+        F.avg("close_price").alias("avg_price"),
+        *(aggregate.alias(name) for name, aggregate in others.items()),
     )
 
 
+def move_bars(bars: DataFrame, moves: DataFrame) -> DataFrame:
+    """``relabel`` bars. Where several meet on a date, an unmoved one wins whole, else that of the least former id."""
+    return top_k_per_key(relabel(bars, moves), BAR_KEY, [F.asc_nulls_first("former_coin_id")], 1).drop("position")
+
+
 def dated_within(rows: DataFrame, today: date, days: int) -> DataFrame:
     """The bars or indicator rows dated ``days`` before ``today`` or later."""
     return rows.where(F.col("price_date") >= today - timedelta(days=days))

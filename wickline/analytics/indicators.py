@@ -36,6 +36,11 @@ MEASURES = (
     "price_change_7d_pct",
     "price_change_30d_pct",
 )
+VWAP_WINDOW = 14
+# The most earlier bars that a window of the measures covers.
+LONGEST_LOOKBACK = 30
+# What a row must remember for the measures to be continued from it.
+STATE = ("ema_7", "mean_gain", "mean_loss", "first_date")
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,16 @@ class Indicator:
     smoothings: tuple[Smoothing, ...] = ()
 
 
-def select_indicators(bars: DataFrame, columns: Mapping[str, Indicator | Column], series: Series = DAILY) -> DataFrame:
-    """The key and time of every bar with the given indicators, or any other columns, by name."""
+def select_indicators(
+    bars: DataFrame,
+    columns: Mapping[str, Indicator | Column],
+    series: Series = DAILY,
+    seeds: Mapping[Smoothing, Column] | None = None,
+) -> DataFrame:
+    """The key and time of every bar with the given indicators, or any other columns, by name.
+
+    An exponential mean starts from what its seed is on the first bar of a series, unless that is null.
+    """
     identity = [*series.keys, series.time]
     terms, smoothings, windowed, recursive = {}, {}, {}, {}
     for name, column in columns.items():
@@ -56,6 +69,11 @@ def select_indicators(bars: DataFrame, columns: Mapping[str, Indicator | Column]
         terms |= indicator.terms
         smoothings |= {smoothing.name: smoothing for smoothing in indicator.smoothings}
         (recursive if indicator.smoothings else windowed)[name] = indicator.value
+    for smoothing, seed in (seeds or {}).items():
+        seeded = smoothings[smoothing.name] = smoothing._replace(source=f"{smoothing.name}_source")
+        terms[seeded.source] = F.coalesce(
+            F.when(F.row_number().over(series.ordered()) == 1, seed), terms.get(smoothing.source, smoothing.source)
+        )
 
     rows = bars.withColumns(terms).withColumns(windowed)
     if smoothings:
@@ -90,7 +108,7 @@ def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> In
     return Indicator(F.col(mean) + deviations * F.col(spread) if deviations else F.col(mean), terms)
 
 
-def vwap(window: int = 14, series: Series = DAILY) -> Indicator:
+def vwap(window: int = VWAP_WINDOW, series: Series = DAILY) -> Indicator:
     """The volume-weighted typical price. Without volume it keeps its last value, or is 0 before any."""
     frame = series.last(window)
     turnover = or_zero(F.sum(typical_price() * F.col("volume")).over(frame))
@@ -167,7 +185,7 @@ def standard_indicators(names: Sequence[str] = MEASURES, series: Series = DAILY)
         "bb_upper": lambda: bollinger(2, 20, series),
         "bb_middle": lambda: bollinger(0, 20, series),
         "bb_lower": lambda: bollinger(-2, 20, series),
-        "vwap": lambda: vwap(14, series),
+        "vwap": lambda: vwap(VWAP_WINDOW, series),
         "volume_spike": lambda: volume_spike(7, series),
         "price_change_1d_pct": lambda: price_change(1, series),
         "price_change_7d_pct": lambda: price_change(7, series),
@@ -181,6 +199,19 @@ def daily_indicators(bars: DataFrame, names: Sequence[str] = MEASURES, **others:
     return select_indicators(bars, standard_indicators(names) | others)
 
 
+def indicators_with_state(bars: DataFrame, **others: Column) -> DataFrame:
+    """All :func:`daily_indicators` and the ``STATE``. A coin resumes from the struct ``stored`` of its first bar."""
+    strength = rsi()
+    means = dict(zip(STATE, (*ema().smoothings, *strength.smoothings)))
+    state = {name: Indicator(F.col(mean.name), strength.terms, (mean,)) for name, mean in means.items()}
+    first_date, seeds = F.col("price_date"), None
+    if "stored" in bars.columns:
+        first_date = F.coalesce("stored.first_date", first_date)
+        seeds = {mean: F.col("stored")[name] for name, mean in means.items()}
+    state["first_date"] = F.min(first_date).over(DAILY.whole())
+    return select_indicators(bars, standard_indicators() | state | others, seeds=seeds)
+
+
 def _closes_apart(periods: int, series: Series) -> dict[str, Column]:
     """Terms for the last known close, now and ``periods`` bars earlier."""
     close = series.last_known(CLOSE)

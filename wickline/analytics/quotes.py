@@ -16,6 +16,10 @@ from wickline.session import materialize
 # The newest row of a raw log is the one fetched last and, among those, stored last.
 LOG_ORDER = ("fetched_at", "id")
 
+# A quote takes these columns from the metadata that has the same key.
+NAMES = ("symbol", "name", "circulating_supply")
+NAMING_KEY = ("run_id", "coin_id")
+
 DAILY_QUOTES = Series(("coin_id",), "fetched_date")
 
 # The coins tracked when no list is configured.
@@ -28,12 +32,11 @@ def enrich_prices(quotes: DataFrame, metadata: DataFrame) -> DataFrame:
     Stand-ins made from the coin id apply only without such a response (``metadata_id`` is null); an empty
     symbol or null name in a response is kept.
     """
-    keys = ["run_id", "coin_id"]
-    first = top_k_per_key(metadata, keys, ["payload_id"], 1).select(
-        *keys, F.col("payload_id").alias("metadata_id"), "symbol", "name", "circulating_supply"
+    first = top_k_per_key(metadata, NAMING_KEY, ["payload_id"], 1).select(
+        *NAMING_KEY, F.col("payload_id").alias("metadata_id"), *NAMES
     )
     unmatched = F.isnull("metadata_id")
-    return look_up(quotes, first, keys).withColumns(
+    return look_up(quotes, first, NAMING_KEY).withColumns(
         {
             "symbol": F.when(unmatched, fallback_symbol("coin_id")).otherwise(F.col("symbol")),
             "name": F.when(unmatched, capitalize("coin_id")).otherwise(F.col("name")),
@@ -41,6 +44,12 @@ def enrich_prices(quotes: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
+def with_names(quotes: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace the ``NAMES`` of those quotes whose run and coin have a row in ``names``."""
+    named = look_up(quotes, names.select(*NAMING_KEY, F.struct(*NAMES).alias("_names")), NAMING_KEY)
+    return named.withColumns({name: F.coalesce("_names", F.struct(*NAMES))[name] for name in NAMES}).drop("_names")
+
+
 def with_fetched_date(rows: DataFrame) -> DataFrame:
     """Add the UTC date on which each row was fetched."""
     return rows.withColumn("fetched_date", utc_date("fetched_at"))
@@ -56,11 +65,11 @@ def latest_prices(quotes: DataFrame, recency: Sequence[str] = LOG_ORDER) -> Data
     return latest_per_key(quotes, ["coin_id"], recency)
 
 
-def select_coins(rows: DataFrame, coins: DataFrame | Sequence[str] = DEFAULT_COINS) -> DataFrame:
+def select_coins(rows: DataFrame, coins: DataFrame | Sequence[str] | str = DEFAULT_COINS) -> DataFrame:
     """The rows of some coins, given as ids or as a table with a ``coin_id`` column."""
     if isinstance(coins, DataFrame):
         return look_up(rows, coins.select("coin_id").distinct(), ["coin_id"], "left_semi")
-    return rows.where(F.col("coin_id").isin(list(coins)))
+    return rows.where(F.col("coin_id").isin(coins if isinstance(coins, str) else list(coins)))
 
 
 def coin_dimension(staged_quotes: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from wickline.operators.ranking import latest_per_key
 SIGNAL_MEASURES = ("avg_price", "bb_upper", "bb_lower", "rsi_14", "volatility", "volume_spike")
 SIGNALS = ("rsi_signal", "volatility_level", "volume_status", "band_signal")
 
+VOLUME_WINDOW = 7
+
 # Two moving averages closer than this share of their size are level; the rest is rounding noise.
 LEVEL_TOLERANCE = 1e-9
 
@@ -34,7 +36,7 @@ def with_signals(indicators: DataFrame) -> DataFrame:
     )
 
 
-def volume_levels(bars: DataFrame, window: int = 7) -> DataFrame:
+def volume_levels(bars: DataFrame, window: int = VOLUME_WINDOW) -> DataFrame:
     """Each bar's volume against its recent mean, with the alert level."""
     columns = {"volume": F.col("volume"), "avg_volume": avg_volume(window), "volume_spike": volume_spike(window)}
     return select_indicators(bars, columns).withColumn("volume_status", labels.volume_status("volume_spike"))

@@ -5,10 +5,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wickline.analytics.indicators import daily_indicators
+from wickline.analytics.candles import default_symbol_map
+from wickline.analytics.dashboard import CHART_DAYS, INDICATOR_DAYS
+from wickline.analytics.indicators import indicators_with_state
+from wickline.functions.times import in_utc, shifted
 from wickline.plans.catalog import all_queries
 from wickline.session import build_session
 from wickline.sources.folders import Folder
@@ -26,17 +30,24 @@ from wickline.streaming.quotes import (
 )
 from wickline.streaming.refresh import follow_landing
 from wickline.streaming.uptime import follow_uptime, uptime_sessions
+from wickline.warehouse.indicators import upsert_indicators
+from wickline.warehouse.onboarding import onboard
 from wickline.warehouse.refresh import STAGES, RunStopped, rebuild, refresh
 from wickline.warehouse.store import Warehouse
 from wickline.warehouse.views import PANELS, Dashboard
+from wickline.warehouse.watchlist import publish
 
 STREAMS = ("landing", "candle_revisions", "volume_alerts", "named_quotes", "quote_board", "price_panes", "uptime")
 
+COIN_LIST = partial(str.split, sep=",")
+
 # Options of the ``query`` command that are passed on to the queries that take them.
 QUERY_OPTIONS = {
     "as_of": (datetime.fromisoformat, "the report time"),
     "today": (date.fromisoformat, "the last day of charts and profiles"),
     "first_day": (date.fromisoformat, "the first day to forecast"),
+    "coins": (COIN_LIST, "the coin ids to cover, separated by commas"),
+    "days": (int, "the days of candles to cover"),
     "out_dir": (str, "where to keep the tables that the query stores"),
 }
 
@@ -53,6 +64,8 @@ def run_refresh(arguments: argparse.Namespace) -> None:
     """Load landed responses through every table of the warehouse."""
     warehouse = _warehouse(arguments)
     options = {"run_id": arguments.run_id, "stop_after": arguments.stop_after, "history_dir": arguments.history}
+    if arguments.default_pairs:
+        options["symbol_map"] = default_symbol_map(warehouse.spark)
     try:
         print(refresh(warehouse, arguments.input, arguments.as_of, **options))
     except RunStopped as stop:
@@ -65,7 +78,29 @@ def run_rebuild(arguments: argparse.Namespace) -> None:
     if not any(log.ledger.batches() for log in warehouse.logs):
         raise SystemExit(f"{warehouse.root} has no raw logs to rebuild from")
     older_bars = read_input(warehouse.spark, arguments.history, "bar_history") if arguments.history else None
-    rebuild(warehouse, *(log.read() for log in warehouse.logs), arguments.as_of, older_bars)
+    rebuild(warehouse, *(log.read() for log in warehouse.logs), arguments.as_of, older_bars, _symbol_map(arguments))
+
+
+def run_onboard(arguments: argparse.Namespace) -> None:
+    """Give the coins of newly configured pairs the history that is stored under the pairs' names."""
+    moves = onboard(_existing_warehouse(arguments), _symbol_map(arguments), arguments.as_of)
+    _deliver(moves, arguments)
+
+
+def run_compact(arguments: argparse.Namespace) -> None:
+    """Merge the batches of the raw logs into large files, and print the folders that can then be deleted."""
+    warehouse = _existing_warehouse(arguments)
+    for log in (*warehouse.logs, warehouse.raw_metadata):
+        for folder in log.compact():
+            print(folder)
+
+
+def run_publish(arguments: argparse.Namespace) -> None:
+    """Publish the price and technical series of chosen coins from the warehouse."""
+    warehouse, today = _existing_warehouse(arguments), in_utc(arguments.as_of).date()
+    candles = warehouse.stg_ohlcv.read_between(shifted(today, -arguments.days))
+    indicators = warehouse.agg_daily.read_between(shifted(today, -INDICATOR_DAYS))
+    _deliver(publish(candles, indicators, arguments.to, arguments.coins, arguments.as_of, arguments.days), arguments)
 
 
 def run_indicators(arguments: argparse.Namespace) -> None:
@@ -75,7 +110,7 @@ def run_indicators(arguments: argparse.Namespace) -> None:
         bars = read_input(warehouse.spark, arguments.input, "bar_history")
     else:
         bars = warehouse.fact_prices.read()
-    warehouse.agg_daily.upsert(daily_indicators(bars))
+    upsert_indicators(warehouse, indicators_with_state(bars))
 
 
 def run_stream(arguments: argparse.Namespace) -> None:
@@ -85,10 +120,7 @@ def run_stream(arguments: argparse.Namespace) -> None:
     def stream(table: str) -> DataFrame:
         return stream_input(warehouse.spark, arguments.input, table, arguments.max_files)
 
-    def symbol_map() -> DataFrame:
-        return read_input(warehouse.spark, arguments.input, "symbol_map")
-
-    root = warehouse.root
+    root, symbol_map = warehouse.root, partial(_symbol_map, arguments)
     jobs = {
         "landing": lambda: follow_landing(Landing(*map(stream, LANDING_TABLES)), symbol_map, warehouse, every),
         "candle_revisions": lambda: follow_candle_revisions(stream("raw_ohlcv"), warehouse, every),
@@ -103,7 +135,8 @@ def run_stream(arguments: argparse.Namespace) -> None:
 
 def run_panel(arguments: argparse.Namespace) -> None:
     """Read one panel of the dashboard from the warehouse."""
-    _deliver(getattr(Dashboard(_existing_warehouse(arguments), arguments.as_of), arguments.name)(), arguments)
+    dashboard = Dashboard(_existing_warehouse(arguments), arguments.as_of, arguments.coins, arguments.days)
+    _deliver(getattr(dashboard, arguments.name)(), arguments)
 
 
 def run_sql(arguments: argparse.Namespace) -> None:
@@ -144,6 +177,12 @@ def _existing_warehouse(arguments: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _symbol_map(arguments: argparse.Namespace) -> DataFrame | None:
+    if arguments.default_pairs:
+        return default_symbol_map(build_session())
+    return read_input(build_session(), arguments.input, "symbol_map") if arguments.input else None
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -169,13 +208,25 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    def offer_default_pairs(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--default-pairs", action="store_true", help="use the built-in lookup of five pairs")
+
+    def offer_lookups(options: argparse.ArgumentParser, required: bool) -> None:
+        choice = options.add_mutually_exclusive_group(required=required)
+        choice.add_argument("--input", help="use the symbol_map of this folder")
+        offer_default_pairs(choice)
+
     hourly = command("refresh", run_refresh, reads, stores, stamps)
+    offer_default_pairs(hourly)
     hourly.add_argument("--run-id", help="name the run, or resume the one of this name")
     hourly.add_argument("--stop-after", choices=STAGES, help="stop, as a failed run, after this stage")
     hourly.add_argument("--history", help="start a new warehouse from the raw logs and bars in this folder")
 
     anew = command("rebuild", run_rebuild, stores, stamps)
     anew.add_argument("--history", help="keep the bar_history of this folder where the candle log has no bars")
+    offer_lookups(anew, required=False)
+    offer_lookups(command("onboard", run_onboard, stores, stamps, delivers), required=True)
+    command("compact", run_compact, stores)
 
     indicators = command("indicators", run_indicators, stores)
     indicators.add_argument("--input", help="read the bar_history of this folder instead of the stored bars")
@@ -184,8 +235,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 hour'")
     stream.add_argument("--max-files", type=int, help="the most files of a table to take in one batch")
+    offer_default_pairs(stream)
+
+    panel = command("panel", run_panel, stores, stamps, delivers)
+    panel.add_argument("name", choices=PANELS)
+    panel.add_argument("--coins", type=COIN_LIST, default=(), help="show only these coin ids, separated by commas")
+    panel.add_argument("--days", type=int, help="the span of the charts (default: 7 for candles, 30 for indicators)")
+
+    watchlist = command("publish", run_publish, stores, stamps, delivers)
+    watchlist.add_argument("--to", required=True, help="the folder of the publication")
+    watchlist.add_argument("--coins", type=COIN_LIST, required=True, help="the coin ids, separated by commas")
+    watchlist.add_argument("--days", type=int, default=CHART_DAYS, help="the days of candles (default: 7)")
 
-    command("panel", run_panel, stores, stamps, delivers).add_argument("name", choices=PANELS)
     command("sql", run_sql, stores, delivers).add_argument("statement")
 
     query = command("query", run_query, reads, delivers)

@@ -44,7 +44,17 @@ def utc_date(time: ColumnOrName) -> Column:
 
 def is_among(day: ColumnOrName, dates: Collection[date]) -> Column:
     """Whether a date is one of these. They are passed as day numbers, since ancient dates fail as literals."""
-    return F.unix_date(day).isin(sorted((one - date(1970, 1, 1)).days for one in dates))
+    return F.unix_date(day).isin(sorted(map(day_number, dates)))
+
+
+def day_number(day: date) -> int:
+    """The days since the epoch."""
+    return (day - date(1970, 1, 1)).days
+
+
+def shifted(day: date, days: int) -> date:
+    """The date so many days later, or else the end of the calendar."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

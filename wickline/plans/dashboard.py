@@ -1,24 +1,27 @@
 """Queries for the dashboard's panels, straight from the input tables."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.analytics import dashboard
-from wickline.analytics.bars import dated_within
+from wickline.analytics.bars import BAR_KEY, daily_bars, dated_within
 from wickline.analytics.candles import CANDLE_KEY, current_candles, opened_within
 from wickline.analytics.dashboard import CHART_DAYS, INDICATOR_DAYS
 from wickline.analytics.indicators import daily_indicators
 from wickline.analytics.market import market_totals, top_movers_of_logs
-from wickline.analytics.quotes import in_rank_order, latest_prices, with_listing
+from wickline.analytics.quotes import in_rank_order, latest_prices, select_coins, with_listing
 from wickline.analytics.sentiment import current_score, resolve_sentiment
 from wickline.analytics.signals import SIGNAL_MEASURES
 from wickline.functions.times import instant
+from wickline.operators.merge import merge_upsert
 from wickline.plans.defaults import LAST_BAR_DAY, REPORT_TIME, SUMMARY_TIME, output_folder
 from wickline.session import materialize
 from wickline.sources.inputs import read_input
 from wickline.sources.payloads import decode_coin_metadata
+from wickline.warehouse.watchlist import publish
 
 
 def market_overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +98,20 @@ def signal_summary(spark: SparkSession, data_dir: str, *, today: date = LAST_BAR
     """The four signals on the last bar of every coin that had one in the last 30 days."""
     indicators = daily_indicators(read_input(spark, data_dir, "bar_history"), SIGNAL_MEASURES)
     return dashboard.signal_cards(dated_within(indicators, today, INDICATOR_DAYS))
+
+
+def publish_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    coins: Sequence[str] | str | None = None,
+    days: int = 14,
+    as_of: datetime = REPORT_TIME,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the series of chosen coins, by default all configured ones, and return their performance and signals."""
+    chosen = read_input(spark, data_dir, "symbol_map") if coins is None else coins
+    history = select_coins(read_input(spark, data_dir, "bar_history"), chosen)
+    candles = current_candles(select_coins(read_input(spark, data_dir, "raw_ohlcv"), chosen))
+    indicators = daily_indicators(merge_upsert(history, daily_bars(candles), BAR_KEY))
+    return publish(candles, indicators, output_folder(spark, out_dir), chosen, as_of, days)

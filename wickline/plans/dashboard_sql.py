@@ -3,14 +3,17 @@
 from wickline.plans.ingestion_sql import LISTINGS
 from wickline.plans.refreshing_sql import REFRESH_TOP_MOVERS
 from wickline.plans.shared_sql import (
+    BARS,
     BITCOIN_SHARE,
-    CANDLE_KEY,
     CANDLES,
+    CANDLE_KEY,
     INDICATORS,
     LATEST_QUOTES,
     SIGNALS,
     band_of,
     measures_of,
+    merged_into_history,
+    signals_of,
 )
 
 _LAST_WEEK = "candle_ts >= '2024-02-27 00:00:00+00'"
@@ -96,3 +99,17 @@ SIGNAL_SUMMARY = f"""
     SELECT coin_id, price_date, rsi_14, volatility, volume_spike, band_position, rsi_signal, volatility_level,
            volume_status, band_signal
     FROM {SIGNALS} WHERE {_LAST_MONTH} QUALIFY price_date = max(price_date) OVER (PARTITION BY coin_id)"""
+
+PUBLISH_WATCHLIST = f"""
+    WITH performance AS (
+        SELECT coin_id, count(*) AS candles,
+               list(close_price ORDER BY candle_ts, exchange, candle_interval) FILTER (close_price NOTNULL) AS closes
+        FROM {CANDLES} WHERE candle_ts >= '2024-02-20 00:00:00+00' GROUP BY coin_id
+    ), signals AS (
+        SELECT * FROM {signals_of(merged_into_history(BARS))} WHERE price_date >= '2024-02-04'
+        QUALIFY price_date = max(price_date) OVER (PARTITION BY coin_id))
+    SELECT coin_id, coalesce(candles, 0) AS candles, closes[1] AS first_close, closes[-1] AS last_close,
+           CASE WHEN first_close > 0 THEN 100 * (last_close / first_close - 1) END AS change_pct,
+           price_date, rsi_14, rsi_signal, volatility_level, volume_status, band_signal
+    FROM (SELECT DISTINCT coin_id FROM symbol_map)
+    LEFT JOIN performance USING (coin_id) LEFT JOIN signals USING (coin_id)"""

@@ -1,11 +1,15 @@
 """Queries that decode landed responses, append them to the raw logs and account for them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.analytics.quality import reject_counts
+from wickline.analytics.quotes import with_fetched_date
 from wickline.analytics.runs import delivered_records
 from wickline.plans.defaults import open_warehouse, output_folder
+from wickline.session import concurrently
 from wickline.sources import payloads
 from wickline.sources.inputs import read_input
 from wickline.sources.logs import PROVENANCE, RawLog, new_batch_name
@@ -61,6 +65,28 @@ def payload_rejects(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return reject_counts(responses, quarantine.read())
 
 
+def compact_raw_logs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Store the three logs in hourly batches, compact them, and account for each log's rows and files by date."""
+
+    def compacted(log: RawLog, value: str) -> DataFrame:
+        log.adopt_by_hour(read_input(spark, data_dir, log.name))
+        log.compact()
+        rows = log.compacted_rows()
+        nulls = sum(F.isnull(name).cast("int") for name in rows.drop("batch", "file", *PROVENANCE).columns)
+        return with_fetched_date(rows).groupBy(F.lit(log.name).alias("table_name"), "fetched_date").agg(
+            F.size(F.collect_set("batch")).cast("bigint").alias("batches"),
+            F.count("*").alias("row_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.sum(nulls).alias("null_cells"),
+            F.sum(value).cast("double").alias("value_sum"),
+            F.count_distinct("file").alias("files"),
+        )
+
+    logs = zip(open_warehouse(spark, out_dir).logs, ("price_usd", "close_price", "value"))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(compacted, *log) for log in logs)))
+
+
 def _landed_rows(log: RawLog, *origin: str) -> DataFrame:
     """The rows that came from responses, identified by their ``origin`` instead of their id."""
     rows = log.read().where(F.isnotnull("payload_id"))

@@ -89,3 +89,13 @@ PAYLOAD_REJECTS = f"""
                          ELSE 'usable' END AS verdict
           FROM {_RESPONSES})
     GROUP BY ALL"""
+
+COMPACT_RAW_LOGS = " UNION ALL ".join(
+    f"""SELECT '{log}' AS table_name, fetched_at::DATE AS fetched_date, count(DISTINCT hour(fetched_at)) AS batches,
+               count(*) AS row_count, min(id) AS min_id, max(id) AS max_id, sum(nulls)::BIGINT AS null_cells,
+               sum({value})::DOUBLE AS value_sum, 1::BIGINT AS files
+        FROM {log} POSITIONAL JOIN (
+            SELECT list_sum(list_value(*COLUMNS(*))) AS nulls FROM (SELECT (COLUMNS(*) IS NULL)::INT FROM {log}))
+        GROUP BY fetched_date"""
+    for log, value in {"raw_ohlcv": "close_price", "raw_prices": "price_usd", "raw_sentiment": "value"}.items()
+)

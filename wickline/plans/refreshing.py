@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from wickline.analytics.bars import BAR_KEY
 from wickline.analytics.indicators import MEASURES
 from wickline.analytics.market import market_summary, top_movers_of_logs
-from wickline.analytics.quotes import latest_prices
+from wickline.analytics.quotes import latest_prices, select_coins
 from wickline.plans.defaults import REPORT_TIME, open_warehouse
 from wickline.sources.inputs import read_input
 from wickline.sources.logs import new_batch_name
+from wickline.warehouse.onboarding import onboard
 from wickline.warehouse.refresh import RunStopped, rebuild, refresh
 from wickline.warehouse.views import coin_snapshot
 
@@ -82,3 +83,25 @@ def resume_failed_run(
         for name, table in warehouse.tables.items()
     )
     return reduce(DataFrame.union, counts)
+
+
+def onboard_coins(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbol_map: DataFrame | None = None,
+    as_of: datetime = REPORT_TIME,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Apply a pair lookup to a whole warehouse, and return the joined history of each coin that received rows."""
+    warehouse = open_warehouse(spark, out_dir)
+    logs = [read_input(spark, data_dir, log.name) for log in warehouse.logs]
+    rebuild(warehouse, *logs, as_of, older_bars=read_input(spark, data_dir, "bar_history"))
+    moves = onboard(warehouse, read_input(spark, data_dir, "symbol_map") if symbol_map is None else symbol_map, as_of)
+    measures = ["sma_7", "ema_7", "rsi_14", "volatility", "volume_spike", "price_change_1d_pct"]
+    return (
+        select_coins(warehouse.fact_prices.read(), moves.select(F.col("proper_coin_id").alias("coin_id")))
+        .join(warehouse.agg_daily.read(), list(BAR_KEY))
+        .join(warehouse.dim_coins.read(), "coin_id", "left")
+        .select(*BAR_KEY, "symbol", "close_price", "volume", *measures)
+    )

@@ -74,3 +74,17 @@ RESUME_FAILED_RUN = f"""
     UNION ALL SELECT unnest(['fact_prices', 'agg_daily']), count(DISTINCT (coin_id, candle_ts::DATE)) FROM candles
     UNION ALL SELECT 'rpt_top_movers', least(count(DISTINCT coin_id), 10) FROM quotes SEMI JOIN candles USING (coin_id)
     UNION ALL SELECT unnest(['rpt_market_summary', 'run_audit']), 1"""
+
+_MOVED_HISTORY = newest("moved_bars", "coin_id, price_date", "former NULLS FIRST")
+_JOINED_BARS = merged_into_history(bars_of(newest("moved_candles", CANDLE_KEY)), _MOVED_HISTORY)
+
+ONBOARD_COINS = f"""
+    WITH moves AS (SELECT lower(pair) AS former, first(coin_id ORDER BY pair) AS proper FROM symbol_map GROUP BY ALL),
+    moved_candles AS (
+        SELECT * REPLACE (coalesce(proper, coin_id) AS coin_id) FROM raw_ohlcv LEFT JOIN moves ON former = coin_id),
+    moved_bars AS (
+        SELECT * REPLACE (coalesce(proper, coin_id) AS coin_id) FROM bar_history LEFT JOIN moves ON former = coin_id)
+    SELECT coin_id, price_date, symbol, close_price, volume, sma_7, ema_7, rsi_14, volatility, volume_spike,
+           price_change_1d_pct
+    FROM {indicators_of(_JOINED_BARS)} LEFT JOIN {LATEST_QUOTES} USING (coin_id)
+    WHERE coin_id IN (SELECT proper FROM moved_candles UNION SELECT proper FROM moved_bars)"""

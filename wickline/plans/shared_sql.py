@@ -31,9 +31,9 @@ def bars_of(candles: str) -> str:
         FROM {candles} GROUP BY ALL)"""
 
 
-def merged_into_history(bars: str) -> str:
+def merged_into_history(bars: str, history: str = "bar_history") -> str:
     """The bar history with some bars replaced or added."""
-    both = f"(SELECT *, 0 AS age FROM {bars} UNION ALL BY NAME SELECT *, 1 AS age FROM bar_history)"
+    both = f"(SELECT *, 0 AS age FROM {bars} UNION ALL BY NAME SELECT *, 1 AS age FROM {history})"
     return f"(SELECT * EXCLUDE (age) FROM {newest(both, 'coin_id, price_date', 'age')})"
 
 

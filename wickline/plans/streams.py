@@ -30,7 +30,7 @@ def stream_refresh(
     def job(*feeds: DataFrame) -> StreamingQuery:
         return follow_landing(Landing(*feeds), read_symbol_map, warehouse, as_of=as_of)
 
-    replay(spark, data_dir, LANDING_TABLES, job, deal_by="run_id")
+    replay(spark, data_dir, LANDING_TABLES, job, deal_by="payload_id")
     closes = warehouse.fact_prices.read().select(*BAR_KEY, "close_price")
     quote = ["symbol", "price_usd", "market_cap_usd"]
     last_bar = ["price_date", "close_price", "rsi_14", "price_change_1d_pct", "volume_spike"]

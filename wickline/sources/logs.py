@@ -2,17 +2,20 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, fields
 from datetime import UTC, datetime
+from functools import cached_property
+from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import or_zero
+from wickline.functions.times import HOUR, slot_number, utc_date
 from wickline.operators.slices import with_position
-from wickline.session import cached, empty_frame
+from wickline.session import cached, concurrently, empty_frame
 from wickline.sources.folders import Folder
 from wickline.sources.inputs import SCHEMAS
 from wickline.sources.payloads import records_of
@@ -26,6 +29,9 @@ RECENCY = ("fetched_at", "payload_id", "position", "id")
 # Payload ids further apart than this, on average, are renumbered before they go into row ids.
 MAX_PAYLOAD_SPACING = 1024
 
+# A compacted file has at least about this many rows, unless its date has fewer. Their ids alone fill 32 MB.
+ROWS_PER_FILE = 10_000_000
+
 
 class Ledger:
     """A folder with one small JSON file for each batch that a step has finished."""
@@ -36,26 +42,22 @@ class Ledger:
 
     def batches(self) -> set[str]:
         """The names of the finished batches."""
-        return {_batch_of(name) for name in Folder(self.spark, self.path).names()}
+        return {_batch_of(name) for name in self._folder.names()}
 
-    def record(self, batch: str, **facts: int | None) -> None:
+    def record(self, batch: str, **facts: Any) -> None:
         """Mark a batch as finished."""
-        Folder(self.spark, self.path).publish(_entry_of(batch), json.dumps({"batch": batch, **facts}))
+        self._folder.publish(_entry_of(batch), json.dumps({"batch": batch, **facts}))
 
-    def entry(self, batch: str) -> dict[str, int | None] | None:
+    def entry(self, batch: str) -> dict[str, Any] | None:
         """The facts of one batch, or None if it is not finished."""
-        text = Folder(self.spark, self.path).read_text(_entry_of(batch))
+        text = self._folder.read_text(_entry_of(batch))
         if text is None:
             return None
         return {name: fact for name, fact in json.loads(text).items() if name != "batch"}
 
-    def entries(self, names: Collection[str]) -> dict[str, dict[str, int | None]]:
-        """The named facts of every finished batch. There is one entry per run, whatever the size of the data."""
-        if not self.batches():
-            return {}
-        schema = ", ".join(["batch string", *(f"{name} bigint" for name in names)])
-        entries = self.spark.read.schema(schema).json(self.path, mode="FAILFAST").collect()
-        return {entry.batch: {name: entry[name] for name in names} for entry in entries}
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
 
 @dataclass(frozen=True)
@@ -69,46 +71,71 @@ class Receipt:
     first_payload_id: int | None = None
     last_payload_id: int | None = None
 
-    def may_hold(self, first_payload_id: int, last_payload_id: int) -> bool:
-        """Whether the batch's responses overlap this range of payload ids."""
-        return self.first_payload_id <= last_payload_id and first_payload_id <= self.last_payload_id
-
 
 class RawLog:
-    """A log with a Parquet folder per batch. A batch counts once its receipt is in the log's ledger."""
+    """A log with a Parquet folder per batch. A batch counts once its receipt is in the log's ledger.
+
+    ``columns`` default to those of the input table of that name. ``amend`` is applied to whatever is read.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        columns: str | None = None,
+        amend: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.name = name
         self.path = f"{root}/{name}"
-        self.schema = ", ".join([SCHEMAS[name], *(f"{column} {kind}" for column, kind in PROVENANCE.items())])
+        self.schema = ", ".join([columns or SCHEMAS[name], *map(" ".join, PROVENANCE.items())])
         self.ledger = Ledger(spark, root, name)
+        self._compactions = Ledger(spark, root, f"{name}_compacted")
+        self._amend = amend
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The rows of all complete batches, or of those among ``batches``."""
         chosen = self.ledger.batches()
         if batches is not None:
             chosen &= set(batches)
-        if not chosen:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._batch_path, sorted(chosen)))
+        compacted, days = self._compacted()
+        rows = self._read_folders(map(self._batch_path, chosen - compacted), self.schema)
+        if wanted := chosen & compacted:
+            merged = self._read_days(days)
+            if wanted != compacted:
+                merged = merged.where(F.col("batch").isin(list(map(_as_partition_value, wanted))))
+            rows = merged.drop("batch") if wanted == chosen else rows.union(merged.drop("batch"))
+        return self._amend(rows)
 
     def receipt(self, batch: str) -> Receipt | None:
         """The receipt of a batch, if it is complete."""
         facts = self.ledger.entry(batch)
         return Receipt(**facts) if facts else None
 
-    def receipts(self) -> dict[str, Receipt]:
-        """The receipt of every batch, by name."""
-        entries = self.ledger.entries([field.name for field in fields(Receipt)])
-        return {batch: Receipt(**facts) for batch, facts in entries.items()}
+    def receipts(self) -> DataFrame:
+        """Each ``batch`` with the fields of its receipt."""
+        schema = ", ".join(["batch string", *(f"{field.name} bigint" for field in fields(Receipt))])
+        if not self.ledger.batches():
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).json(self.ledger.path, mode="FAILFAST")
 
     def adopt(self, batch: str, rows: DataFrame) -> None:
         """Start an empty log from rows that were logged elsewhere. They keep their ids."""
         if batch not in self.ledger.batches():
             self._write(batch, with_provenance(rows))
-            totals = rows.agg(F.count("*").alias("rows"), or_zero(F.max("id")).alias("last_id")).first()
-            self.ledger.record(batch, **asdict(Receipt(**totals.asDict())))
+            self.ledger.record(batch, **asdict(Receipt(*rows.agg(F.count("*"), or_zero(F.max("id"))).first())))
+
+    def adopt_by_hour(self, rows: DataFrame) -> None:
+        """Like :meth:`adopt`, with a batch for each clock hour of ``fetched_at``, as hourly runs would have left."""
+        day, hour = utc_date("fetched_at").cast("string"), F.pmod(slot_number("fetched_at", HOUR), 24)
+        batched = with_provenance(rows).withColumn("batch", F.format_string("%sT%02d", day, hour))
+        writer = batched.hint("rebalance", "batch").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="batch")
+        known = self.ledger.batches()
+        for batch, *totals in batched.groupBy("batch").agg(F.count("*"), F.max("id")).collect():
+            if batch not in known:
+                self.ledger.record(batch, **asdict(Receipt(*totals)))
 
     def append(
         self,
@@ -119,29 +146,84 @@ class RawLog:
     ) -> Receipt:
         """Append the records of landed responses, which ``parse`` decodes and ``complete`` makes log rows.
 
-        Their ids lie above all stored ones and rise with payload id and position. Nothing is appended
-        twice: a known batch is skipped, and so is a response that another batch has brought.
+        Their ids lie above all stored ones and rise with payload id and position. Nothing is appended or
+        counted twice: a known batch is skipped, and so is a response that another batch has brought.
         """
-        receipts = self.receipts()
-        if batch in receipts:
-            return receipts[batch]
-        first_id = max((receipt.last_id for receipt in receipts.values()), default=0) + 1
-        with cached(parse(self._unseen(responses, receipts))) as parsed:
-            records, receipt = _numbered_records(parsed, first_id)
-            self._write(batch, complete(records))
+        if receipt := self.receipt(batch):
+            return receipt
+        last_id, unseen = self._unseen(responses)
+        with cached(parse(unseen)) as parsed:
+            records, receipt = _numbered_records(parsed, last_id + 1)
+            dropped = parsed.where(F.size("records") == 0).select("payload_id").hint("rebalance")
+            writes = [lambda: self._write(batch, complete(records))]
+            if receipt.dropped_payloads:
+                writes.append(lambda: dropped.write.parquet(self._dropped_path(batch), mode="overwrite"))
+            concurrently(self.spark, *writes)
         self.ledger.record(batch, **asdict(receipt))
         return receipt
 
-    def _unseen(self, responses: DataFrame, receipts: dict[str, Receipt]) -> DataFrame:
-        """The responses that are not in the log. Only batches with overlapping payload ids are searched."""
-        landed = {batch: receipt for batch, receipt in receipts.items() if receipt.first_payload_id is not None}
-        if not landed:
-            return responses
+    def compact(self) -> list[str]:
+        """Merge the batch folders into a few large files for each date, without changing a row.
+
+        The new files count only once they have been read back and found equal, so a compaction that is stopped can
+        be started again. Returns the folders that they supersede, which are never read again and may be deleted.
+        """
+        compacted, days = self._compacted()
+        loose = sorted(self.ledger.batches() - compacted)
+        if not loose:
+            return []
+        folders, day = list(map(self._batch_path, loose)), utc_date("fetched_at").cast("string").alias("day")
+        rows = self._read_folders(folders, f"{self.schema}, batch string", basePath=self.path)
+        number = len(self._compactions.batches()) + 1
+        changed = {name: number for (name,) in rows.select(day).distinct().collect()}
+        earlier = {name: days[name] for name in changed if name in days}
+
+        with cached(rows.union(self._read_days(earlier))) as old:
+            files = old.groupBy(day).agg(F.greatest(F.floor(F.count("*") / ROWS_PER_FILE), F.lit(1)).alias("files"))
+            sized = old.select("*", day).join(F.broadcast(files), "day")
+            filed = sized.repartition("day", F.pmod(F.hash("id"), "files")).drop("files")
+            filed.write.parquet(f"{self.path}_compacted/{number}", mode="overwrite", partitionBy="day")
+            new = self._read_days(changed)
+            if new.count() != old.count() or not old.exceptAll(new).isEmpty():
+                raise OSError(f"the compacted files of {self.name} differ from its batches")
+        self._compactions.record(str(number), batches=sorted({*compacted, *loose}), days=days | changed)
+        return folders + self._day_paths(earlier)
+
+    def compacted_rows(self) -> DataFrame:
+        """The rows of the compacted files as they are stored, each with its former ``batch`` and its ``file``."""
+        return self._read_days(self._compacted()[1]).withColumn("file", F.input_file_name())
+
+    def _compacted(self) -> tuple[set[str], dict[str, int]]:
+        """The batches that have been compacted, and which compaction holds the rows of each date."""
+        number = len(self._compactions.batches())
+        newest = self._compactions.entry(str(number)) if number else {"batches": (), "days": {}}
+        return set(newest["batches"]), newest["days"]
+
+    def _unseen(self, responses: DataFrame) -> tuple[int, DataFrame]:
+        """The last id given out, and the responses that no batch has brought.
+
+        The receipts are summed up in tasks, and only batches with overlapping payload ids are searched.
+        """
+        if not self.ledger.batches():
+            return 0, responses
         first, last = responses.agg(F.min("payload_id"), F.max("payload_id")).first()
-        if first is None:
-            return responses
-        overlapping = [batch for batch, receipt in landed.items() if receipt.may_hold(first, last)]
-        return responses.join(self.read(overlapping).select("payload_id"), "payload_id", "left_anti")
+        overlaps = (F.col("first_payload_id") <= last) & (F.col("last_payload_id") >= first)
+        last_id, overlapping, dropping = self.receipts().agg(
+            F.max("last_id"),
+            F.collect_list(F.when(overlaps, F.col("batch"))),
+            F.collect_list(F.when(overlaps & (F.col("dropped_payloads") > 0), F.col("batch"))),
+        ).first()
+        dropped = self._read_folders(map(self._dropped_path, dropping), "payload_id bigint")
+        seen = self.read(overlapping).select("payload_id").union(dropped)
+        return last_id, responses.join(seen, "payload_id", "left_anti")
+
+    def _read_folders(self, folders: Iterable[str], schema: str, **options: str) -> DataFrame:
+        if paths := sorted(folders):
+            return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        return empty_frame(self.spark, schema)
+
+    def _read_days(self, days: Mapping[str, int]) -> DataFrame:
+        return self._read_folders(self._day_paths(days), f"{self.schema}, batch string")
 
     def _write(self, batch: str, rows: DataFrame) -> None:
         columns = empty_frame(self.spark, self.schema).columns
@@ -150,6 +232,12 @@ class RawLog:
     def _batch_path(self, batch: str) -> str:
         return f"{self.path}/{_entry_of(batch)}"
 
+    def _dropped_path(self, batch: str) -> str:
+        return f"{self.path}_dropped/{_entry_of(batch)}"
+
+    def _day_paths(self, days: Mapping[str, int]) -> list[str]:
+        return [f"{self.path}_compacted/{number}/day={day}" for day, number in days.items()]
+
 
 def new_batch_name() -> str:
     """A name that no batch has yet. Such names sort by time."""
@@ -191,5 +279,10 @@ def _entry_of(batch: str) -> str:
     return f"batch={quote(batch, safe='')}"
 
 
+def _as_partition_value(batch: str) -> str:
+    """The name as Spark reads it from a batch's folder, where it takes each escaped byte for a character."""
+    return batch.encode().decode("latin-1")
+
+
 def _batch_of(entry: str) -> str:
     return unquote(entry.removeprefix("batch="))

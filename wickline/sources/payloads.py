@@ -124,21 +124,14 @@ def records_of(parsed: DataFrame) -> DataFrame:
 
 def decode_coin_metadata(responses: DataFrame) -> DataFrame:
     """Symbol, name, first category, rank and supply from every metadata response that is an object."""
-    return (
-        _with_body(responses, METADATA_BODY)
-        .where(F.isnotnull("body"))
-        .select(
-            "payload_id",
-            "run_id",
-            F.col("request_key").alias("coin_id"),
-            F.upper(F.coalesce("body.symbol", F.lit(""))).alias("symbol"),
-            "body.name",
-            F.coalesce(F.get("body.categories", 0), F.lit(UNKNOWN)).alias("category"),
-            F.col("body.market_cap_rank").alias("rank"),
-            "body.market_data.circulating_supply",
-            "fetched_at",
-        )
-    )
+    objects = _with_body(responses, METADATA_BODY).where(F.isnotnull("body"))
+    return objects.select("payload_id", "run_id", *_description(), "fetched_at")
+
+
+def parse_metadata(responses: DataFrame) -> DataFrame:
+    """The description of a coin in every metadata response that is an object."""
+    described = F.array(F.struct(F.lit(0).alias("position"), *_description()))
+    return _with_records(_with_body(responses, METADATA_BODY), F.when(F.isnotnull("body"), described))
 
 
 def with_defect(responses: DataFrame) -> DataFrame:
@@ -153,6 +146,17 @@ def with_defect(responses: DataFrame) -> DataFrame:
     return _with_costly(responses, "defect", defect)
 
 
+def _description() -> list[Column]:
+    return [
+        F.col("request_key").alias("coin_id"),
+        F.upper(F.coalesce("body.symbol", F.lit(""))).alias("symbol"),
+        F.col("body.name"),
+        F.coalesce(F.get("body.categories", 0), F.lit(UNKNOWN)).alias("category"),
+        F.col("body.market_cap_rank").alias("rank"),
+        F.col("body.market_data.circulating_supply"),
+    ]
+
+
 def _sealed_body() -> Column:
     """The JSON list ``[body, seal]``, parsed strictly.
 

@@ -5,6 +5,7 @@ through Spark's dynamic partition overwrite: the old files stay in place until e
 lost executors and failed jobs leave the table as it was. A table has one writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from wickline.functions.times import is_among, utc_date
+from wickline.functions.times import DAY, day_number, is_among, utc_date
 from wickline.operators.merge import merge_upsert
 from wickline.session import cached, empty_frame
 from wickline.sources.folders import Folder
@@ -23,24 +24,34 @@ from wickline.sources.folders import Folder
 PERIOD = "period"
 UNDATED = "all"
 
-# A change to no more periods than this lets each task write a file to each, which saves a shuffle.
-MAX_PERIODS_PER_TASK = 8
+# A change to no more dates than this lets each task write a file for each, which saves a shuffle.
+MAX_DATES_PER_TASK = 8
+# A change to more days of a month than this is a bulk load, for which the month need not be split.
+MAX_DAYS_TO_SPLIT = 15
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, DDL schema and key, and the date or time column by which it is partitioned."""
+    """A table's name, DDL schema and key, and the date or time column by which it is partitioned.
+
+    At the grain of a day, history that is loaded in bulk stays in whole months until a load touches a few of
+    their days. ``notes`` are further columns that only the table's own load reads. Other writers leave them null.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
-    grain: Literal["week", "month"] = "month"
+    grain: Literal["day", "week", "month"] = "month"
+    notes: str = ""
+
+    def periods_of(self, day: date) -> set[str]:
+        """The partitions that may hold a date: its month, and its day or the Monday of its week."""
+        return {_month_of(day), (day - timedelta(days=day.weekday() if self.grain == "week" else 0)).isoformat()}
 
-    def period_of(self, day: date) -> str:
-        """The partition that holds a date, named after its first day."""
-        days_in = day.weekday() if self.grain == "week" else day.day - 1
-        return (day - timedelta(days=days_in)).isoformat()
+    def columns(self, notes: bool) -> str:
+        """The DDL schema with or without the notes."""
+        return f"{self.schema}, {self.notes}" if notes and self.notes else self.schema
 
 
 class Table:
@@ -55,16 +66,16 @@ class Table:
         """Whether no row has ever been written."""
         return not self._stored_periods()
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None, notes: bool = False) -> DataFrame:
         """The rows as they are now: all, or those of some dates. Read again after each change."""
-        if dates is None:
-            return self._read_periods(self._stored_periods())
-        periods = self._periods_of(dates) & self._stored_periods()
-        return self._read_periods(periods).where(is_among(self._date(), dates))
+        rows = self._read_periods(self._periods_holding(dates), notes)
+        return rows.where(self._within(min(dates), max(dates)) & is_among(self._date(), dates)) if dates else rows
 
-    def read_since(self, first: date) -> DataFrame:
-        """The rows dated ``first`` or later. Earlier periods are not even listed."""
-        return self._read_periods(self._periods_since(first)).where(self._date() >= first)
+    def read_between(self, first: date, last: date = date.max, notes: bool = False) -> DataFrame:
+        """The rows dated from ``first`` to ``last``. Other periods are not even listed."""
+        begun = self.layout.periods_of(first)
+        periods = {name for name in self._stored_periods() if name in begun or str(first) < name <= str(last)}
+        return self._read_periods(periods, notes).where(self._within(first, last))
 
     def dates_of(self, rows: DataFrame) -> set[date]:
         """The dates under which this table would file ``rows``; the calendar bounds their number."""
@@ -76,84 +87,118 @@ class Table:
         update_cols: Sequence[str] | None = None,
         version: str | None = None,
         dates: Collection[date] | None = None,
-    ) -> None:
+    ) -> Collection[date] | None:
         """Merge rows that are unique on the key, by the rules of ``merge_upsert``.
 
         ``dates`` must cover the source rows and the stored rows that they match. By default they are
-        looked up in the source, at the cost of caching it.
+        looked up in the source, at the cost of caching it. They are returned; None stands for all.
         """
-        if dates is not None or self.layout.dated_by is None:
-            periods = self._periods_of(dates)
-            if stored := periods & self._stored_periods():
-                source = merge_upsert(self._read_periods(stored), source, self.layout.keys, update_cols, version)
-            self._write(source, rebalance=len(periods) > MAX_PERIODS_PER_TASK)
-        elif self.is_new():
-            self._write(source, rebalance=True)
-        else:
+        if dates is None and self.layout.dated_by and not self.is_new():
             with cached(source):
-                self.upsert(source, update_cols, version, self.dates_of(source))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Readers see the old rows until the new ones are computed."""
-        self._overwrite(self._stored_periods(), rows, rebalance=self.layout.dated_by is not None)
+                return self.upsert(source, update_cols, version, self.dates_of(source))
+        if dates is None or dates:
+            if stored := self._periods_holding(dates):
+                target = self._read_periods(stored, notes=True)
+                source = merge_upsert(target, self._with_notes(source), self.layout.keys, update_cols, version)
+            # An upsert drops no row, so only a month that it splits can be left without any.
+            by_day = self._months_by_day(dates or ())
+            self._overwrite(stored & by_day, source, dates, by_day)
+        return dates
+
+    def replace(self, rows: DataFrame, live: Collection[date] = ()) -> None:
+        """Make ``rows`` the whole table. Readers see the old rows until the new ones are computed.
+
+        Months are split into days as a change to the ``live`` dates would split them.
+        """
+        self._overwrite(self._stored_periods(), rows, None, self._months_by_day(live))
 
-    def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the periods that hold ``dates`` by ``change`` of their rows.
+    def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame], splits: bool = True) -> None:
+        """Replace the periods that hold ``dates`` by ``change`` of their rows, notes included.
 
-        It may add, alter and drop rows, but must keep them within those periods.
+        It may add, alter and drop rows, but must keep them within those periods. A one-off job should
+        turn ``splits`` off, so that old months stay whole.
         """
-        periods = self._periods_of(dates)
-        stored = periods & self._stored_periods()
-        self._overwrite(stored, change(self._read_periods(stored)), rebalance=len(periods) > MAX_PERIODS_PER_TASK)
-
-    def rewrite_since(self, first: date, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Like :meth:`rewrite`, for the period that holds ``first`` and all later ones."""
-        stored = self._periods_since(first)
-        self._overwrite(stored, change(self._read_periods(stored)), rebalance=True)
+        if dates:
+            stored, by_day = self._periods_holding(dates), self._months_by_day(dates if splits else ())
+            self._overwrite(stored, change(self._read_periods(stored, notes=True)), dates, by_day)
 
     @cached_property
     def _schema(self) -> StructType:
-        return empty_frame(self.spark, self.layout.schema).schema
+        return empty_frame(self.spark, self.layout.columns(notes=True)).schema
 
-    def _date(self) -> Column:
-        column = self.layout.dated_by
-        return F.col(column) if self._schema[column].dataType == DateType() else utc_date(column)
+    def _is_timed(self) -> bool:
+        return self._schema[self.layout.dated_by].dataType != DateType()
 
-    def _period(self) -> Column:
-        if self.layout.dated_by is None:
-            return F.lit(UNDATED)
-        return F.trunc(self._date(), self.layout.grain)
+    def _date(self) -> Column:
+        return utc_date(self.layout.dated_by) if self._is_timed() else F.col(self.layout.dated_by)
 
-    def _stored_periods(self) -> set[str]:
-        return {name.removeprefix(f"{PERIOD}=") for name in Folder(self.spark, self.path).names()}
+    def _within(self, first: date, last: date) -> Column:
+        """A range of the stored column itself, which the Parquet reader can use to skip row groups."""
+        start, end = (
+            F.timestamp_seconds(F.lit(number * DAY)) if self._is_timed() else F.date_from_unix_date(F.lit(number))
+            for number in (day_number(first), day_number(last) + 1)
+        )
+        return (F.col(self.layout.dated_by) >= start) & (F.col(self.layout.dated_by) < end)
 
-    def _periods_of(self, dates: Collection[date] | None) -> set[str]:
-        return set(map(self.layout.period_of, dates)) if self.layout.dated_by else {UNDATED}
+    def _with_notes(self, rows: DataFrame) -> DataFrame:
+        notes = empty_frame(self.spark, self.layout.notes).schema if self.layout.notes else ()
+        missing = {note.name: F.lit(None).cast(note.dataType) for note in notes if note.name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
 
-    def _periods_since(self, first: date) -> set[str]:
-        return {period for period in self._stored_periods() if period >= self.layout.period_of(first)}
+    def _stored_periods(self) -> set[str]:
+        """The partitions that count. A month that has been split does not."""
+        names = {name.removeprefix(f"{PERIOD}=") for name in Folder(self.spark, self.path).names()}
+        return names - _split_months(names)
+
+    def _periods_holding(self, dates: Collection[date] | None) -> set[str]:
+        stored = self._stored_periods()
+        return stored if dates is None else stored & set().union(*map(self.layout.periods_of, dates))
+
+    def _months_by_day(self, changed: Collection[date]) -> set[str]:
+        """The months that are filed by day after a change to these dates."""
+        if self.layout.grain != "day":
+            return set()
+        days = Counter(map(_month_of, set(changed)))
+        return _split_months(self._stored_periods()) | {month for month in days if days[month] <= MAX_DAYS_TO_SPLIT}
+
+    def _period(self, by_day: set[str]) -> Column:
+        if self.layout.dated_by is None:
+            return F.lit(UNDATED)
+        if self.layout.grain == "week":
+            return F.trunc(self._date(), "week")
+        day = self._date().cast("string")
+        month = F.substring(day, 1, len("YYYY-MM"))
+        return F.when(month.isin(sorted(by_day)), day).otherwise(month)
 
     def _period_path(self, period: str) -> str:
         return f"{self.path}/{PERIOD}={period}"
 
-    def _read_periods(self, periods: set[str]) -> DataFrame:
+    def _read_periods(self, periods: set[str], notes: bool) -> DataFrame:
+        schema = self.layout.columns(notes)
         if not periods:
-            return empty_frame(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*map(self._period_path, sorted(periods)))
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._period_path, sorted(periods)))
 
-    def _overwrite(self, stored: set[str], rows: DataFrame, rebalance: bool) -> None:
+    def _overwrite(self, stored: set[str], rows: DataFrame, dates: Collection[date] | None, by_day: set[str]) -> None:
         """Write ``rows``, and empty those of the ``stored`` periods that get none and so keep their old files."""
         folders = [Folder(self.spark, self._period_path(period)) for period in stored]
         old_files = [folder.names() for folder in folders]
-        self._write(rows, rebalance)
+        filed = self._with_notes(rows).select(*self._schema.names, self._period(by_day).alias(PERIOD))
+        if self.layout.dated_by:
+            if dates is None or len(dates) > MAX_DATES_PER_TASK or stored & by_day:
+                # This gives a small period one file and splits a large one over many tasks.
+                filed = filed.hint("rebalance", PERIOD)
+            filed = filed.sortWithinPartitions(PERIOD, self.layout.dated_by)
+        writer = filed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
         for folder, files in zip(folders, old_files):
             if folder.names() == files:
-                empty_frame(self.spark, self.layout.schema).write.parquet(folder.path, mode="overwrite")
+                self._read_periods(set(), notes=True).write.parquet(folder.path, mode="overwrite")
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> None:
-        filed = rows.select(*self._schema.names, self._period().alias(PERIOD))
-        if rebalance:
-            # This gives a small period one file and splits a large one over many tasks.
-            filed = filed.hint("rebalance", PERIOD)
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
+
+def _month_of(day: date | str) -> str:
+    return str(day)[: len("YYYY-MM")]
+
+
+def _split_months(periods: set[str]) -> set[str]:
+    return {_month_of(period) for period in periods if period != _month_of(period)}

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.analytics.bars import BAR_KEY
-from wickline.analytics.signals import volume_alerts
+from wickline.analytics.bars import BAR_KEY, DAILY
+from wickline.analytics.signals import VOLUME_WINDOW, volume_alerts
 from wickline.sources.tables import Layout, Table
 from wickline.streaming.running import start_job
 from wickline.warehouse.loads import Arrivals, merge_agg_daily, merge_fact_prices, merge_stg_ohlcv
 from wickline.warehouse.store import Warehouse
+from wickline.warehouse.surroundings import bars_around
 
 VOLUME_ALERTS = Layout(
     "volume_alerts",
     "coin_id string, price_date date, volume double, avg_volume double, volume_spike double, volume_status string",
     keys=BAR_KEY,
     dated_by="price_date",
+    grain="day",
 )
+BAR_SPANS = Layout("bar_spans", "coin_id string, first_date date, last_date date")
+# So many days on either side of a bar nearly always hold its neighbours.
+NEAR_DAYS = 21
 
 
 def follow_candle_revisions(versions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,23 +35,43 @@ def follow_candle_revisions(versions: DataFrame, warehouse: Warehouse, every: st
 
 def follow_volume_alerts(versions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep staged candles, daily bars and ``VOLUME_ALERTS`` current. An alert that turns untrue is removed."""
-    alerts = Table(warehouse.spark, warehouse.root, VOLUME_ALERTS)
 
     def load(batch: DataFrame, _: int) -> None:
         candles = _merged_into_bars(warehouse, batch)
-        if not candles.dates:
-            return
-        touched = candles.touched_coins()
-        in_doubt = F.coalesce(F.col("price_date") >= F.col("since"), F.lit(False))
-        histories = warehouse.fact_prices.read().join(touched, "coin_id", "left_semi")
-        raised = volume_alerts(histories).join(touched, "coin_id").where(in_doubt)
+        if candles.dates:
+            reassess_alerts(warehouse, candles)
 
-        def reassess(stored: DataFrame) -> DataFrame:
-            return stored.join(touched, "coin_id", "left").where(~in_doubt).unionByName(raised)
+    return start_job("volume_alerts", versions, load, warehouse.root, every)
 
-        alerts.rewrite_since(min(candles.dates), reassess)
 
-    return start_job("volume_alerts", versions, load, warehouse.root, every)
+def reassess_alerts(warehouse: Warehouse, candles: Arrivals) -> None:
+    """Judge the bars of new candles again, and the six after them. Only their surroundings are read."""
+    day, neighbours = F.col("price_date"), VOLUME_WINDOW - 1
+    is_before, is_after = day < F.col("since"), day > F.col("until")
+    before, after = (F.count_if(side).over(DAILY.whole()) >= neighbours for side in (is_before, is_after))
+    suffices = (F.col("from_start") | before) & (F.col("to_end") | after)
+    span = min(candles.dates), max(candles.dates)
+    bars = bars_around(warehouse.fact_prices.read_between, _with_spans(warehouse, candles), span, NEAR_DAYS, suffices)
+
+    is_affected = ~is_before & (F.count_if(is_after).over(DAILY.so_far()) <= neighbours)
+    affected = bars.withColumn("is_affected", is_affected).where("is_affected").select(*BAR_KEY)
+    raised = volume_alerts(bars).join(affected, list(BAR_KEY), "left_semi")
+
+    def reassess(stored: DataFrame) -> DataFrame:
+        return stored.join(affected, list(BAR_KEY), "left_anti").unionByName(raised)
+
+    alerts = Table(warehouse.spark, warehouse.root, VOLUME_ALERTS)
+    alerts.rewrite(alerts.dates_of(affected), reassess)
+
+
+def _with_spans(warehouse: Warehouse, candles: Arrivals) -> DataFrame:
+    """The touched coins with the first and last date of all their bars, which ``BAR_SPANS`` keeps."""
+    spans, touched = Table(warehouse.spark, warehouse.root, BAR_SPANS), candles.touched_coins()
+    stored = spans.read()
+    added = warehouse.fact_prices.read().select("coin_id", "price_date", "price_date") if spans.is_new() else touched
+    ends = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    spans.replace(stored.union(added).groupBy("coin_id").agg(*ends))
+    return touched.join(spans.read(), "coin_id")
 
 
 def _merged_into_bars(warehouse: Warehouse, batch: DataFrame) -> Arrivals:

@@ -1,5 +1,7 @@
 """Streams over spot quotes: naming them, the live board, and sliding price ranges."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from wickline.functions.times import HOUR, floor_time, is_among, utc_date
 from wickline.operators.joins import look_up
 from wickline.session import cached
 from wickline.sources.payloads import decode_coin_metadata, parse_spot, records_of
+from wickline.sources.run_index import RunIndex
 from wickline.sources.tables import Layout, Table
 from wickline.streaming.running import start_job
 
@@ -19,7 +22,7 @@ COIN_METADATA = Layout(
     "fetched_at timestamp",
     keys=("payload_id",),
     dated_by="fetched_at",
-    grain="week",
+    grain="day",
 )
 NAMED_QUOTES = Layout(
     "named_quotes",
@@ -27,7 +30,7 @@ NAMED_QUOTES = Layout(
     "name string, circulating_supply double, fetched_at timestamp",
     keys=("payload_id", "coin_id"),
     dated_by="fetched_at",
-    grain="week",
+    grain="day",
 )
 QUOTE_BOARD = Layout(
     "quote_board",
@@ -51,19 +54,24 @@ def follow_named_quotes(spot: DataFrame, metadata: DataFrame, root: str, every:
 
     A stream-to-stream outer join would hold a quote back until a watermark gave up on its metadata. Here
     it is stored at once, under stand-in names if need be, and named again when metadata for it comes.
+    A batch reads only the dates on which its runs have responses.
     """
     known = Table(spot.sparkSession, root, COIN_METADATA)
     named = Table(spot.sparkSession, root, NAMED_QUOTES)
+    runs = RunIndex(spot.sparkSession, root, "run_dates")
     match = ["run_id", "coin_id"]
     quote = ["payload_id", *match, "price_usd", "fetched_at"]
 
     def load(responses: DataFrame, _: int) -> None:
+        runs.add(responses.withColumn("place", utc_date("fetched_at").cast("string")))
+        dates = set(map(date.fromisoformat, runs.places_of(responses)))
         with cached(decode_coin_metadata(responses.where(~F.col("is_spot")))) as described:
-            known.upsert(described.dropDuplicates(list(COIN_METADATA.keys)), dates=known.dates_of(described))
-            renamed = look_up(named.read(), described.select(match).distinct(), match, "left_semi")
+            known.upsert(described.dropDuplicates(list(COIN_METADATA.keys)), dates=dates)
+            renamed = look_up(named.read(dates), described.select(match).distinct(), match, "left_semi")
             arrived = records_of(parse_spot(responses.where("is_spot")))
-            of_these_runs = look_up(known.read(), responses.select("run_id").distinct(), ["run_id"], "left_semi")
-            named.upsert(enrich_prices(arrived.select(quote).union(renamed.select(quote)).distinct(), of_these_runs))
+            of_these_runs = look_up(known.read(dates), responses.select("run_id").distinct(), ["run_id"], "left_semi")
+            quotes = arrived.select(quote).union(renamed.select(quote)).distinct()
+            named.upsert(enrich_prices(quotes, of_these_runs), dates=dates)
 
     responses = spot.withColumn("is_spot", F.lit(True)).unionByName(metadata.withColumn("is_spot", F.lit(False)))
     return start_job("named_quotes", responses, load, root, every)

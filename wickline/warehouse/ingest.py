@@ -1,23 +1,48 @@
 """Appending landed responses to the raw logs."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.analytics.candles import map_symbols
-from wickline.analytics.quotes import enrich_prices
+from wickline.analytics.quotes import NAMING_KEY, enrich_prices
 from wickline.session import concurrently
-from wickline.sources.logs import RawLog, Receipt
-from wickline.sources.payloads import Landing, decode_coin_metadata, parse_klines, parse_sentiment, parse_spot
+from wickline.sources.logs import Ledger, RawLog, Receipt
+from wickline.sources.payloads import Landing, parse_klines, parse_metadata, parse_sentiment, parse_spot
 from wickline.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def append_quotes(warehouse: Warehouse, batch: str, spot: DataFrame, metadata: DataFrame) -> Receipt:
-    """Append the quotes of spot responses, named by the metadata responses of the same runs."""
-    log = warehouse.raw_prices
-    receipt = log.append(batch, spot, parse_spot, lambda quotes: enrich_prices(quotes, decode_coin_metadata(metadata)))
+    """Append the quotes of spot responses, named by the metadata of the same runs in whichever batch it comes.
+
+    Metadata is decoded once, into a log of its own. Only the batches that share a run with this one are read.
+    """
+    log, described, runs = warehouse.raw_prices, warehouse.raw_metadata, warehouse.run_batches
+    described.append(batch, metadata, parse_metadata)
+    indexed = Ledger(warehouse.spark, warehouse.root, "run_batches")
+    unindexed = described.ledger.batches() - indexed.batches()
+    new = {batch, *unindexed}
+
+    def named(quotes: DataFrame) -> DataFrame:
+        return enrich_prices(quotes, described.read(new | runs.places_of(quotes)))
+
+    receipt = log.append(batch, spot, parse_spot, named)
+    related = new | runs.places_of(described.read(new))
+    if earlier := related - {batch}:
+        late = log.read(earlier).select(*NAMING_KEY).distinct().intersect(described.read(new).select(*NAMING_KEY))
+        warehouse.late_names.upsert(enrich_prices(late, described.read(related)))
+    places = (
+        stored.read([one]).select("run_id", "fetched_at", F.lit(one).alias("place"))
+        for stored in (log, described)
+        for one in new
+    )
+    runs.add(reduce(DataFrame.union, places))
+    for one in unindexed:
+        indexed.record(one)
     return _reported(log, batch, receipt)
 
 

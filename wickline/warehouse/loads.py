@@ -10,14 +10,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.analytics.bars import DAILY, daily_bars
-from wickline.analytics.candles import coin_moves, current_candles, move_candles
-from wickline.analytics.indicators import daily_indicators
+from wickline.analytics.bars import daily_bars
+from wickline.analytics.candles import current_candles
 from wickline.analytics.market import market_summary, top_movers
 from wickline.analytics.quotes import coin_dimension, dedup_daily_prices, latest_prices
 from wickline.functions.times import utc_date
-from wickline.session import concurrently, materialize
+from wickline.operators.ranking import latest_row
+from wickline.session import concurrently
 from wickline.sources.logs import RECENCY, with_provenance
+from wickline.warehouse.indicators import continued_indicators, replace_indicators, upsert_indicators
 from wickline.warehouse.store import VERSION, Warehouse
 
 # What a newer version changes in a staged row. The rest stays as first loaded, so the high and low of a
@@ -35,7 +36,7 @@ class Arrivals:
 
     @classmethod
     def of_quotes(cls, rows: DataFrame) -> "Arrivals":
-        """Rows of the raw price log."""
+        """Rows of the raw price log, or of the sentiment log."""
         return cls(rows, "fetched_at")
 
     @classmethod
@@ -49,8 +50,8 @@ class Arrivals:
         return {day for (day,) in self.rows.select(self._date).distinct().collect()}
 
     def touched_coins(self) -> DataFrame:
-        """Each coin with its earliest date, ``since``."""
-        return self.rows.groupBy("coin_id").agg(F.min(self._date).alias("since"))
+        """Each coin with its earliest date, ``since``, and its latest, ``until``."""
+        return self.rows.groupBy("coin_id").agg(F.min(self._date).alias("since"), F.max(self._date).alias("until"))
 
 
 def staged_quotes(quotes: Arrivals) -> DataFrame:
@@ -78,51 +79,44 @@ def merge_stg_ohlcv(
 
 def merge_dim_coins(warehouse: Warehouse, quotes: Arrivals) -> None:
     """List the new coins among staged quotes. A known coin keeps its first symbol and name."""
-    coins = coin_dimension(warehouse.stg_prices.read(quotes.dates))
-    warehouse.dim_coins.upsert(coins, ["last_updated"], version="last_updated")
+    if quotes.dates:
+        coins = coin_dimension(warehouse.stg_prices.read(quotes.dates))
+        warehouse.dim_coins.upsert(coins, ["last_updated"], version="last_updated")
+
+
+def merge_latest_quotes(warehouse: Warehouse, quotes: Arrivals) -> None:
+    """Keep each coin's newest staged quote."""
+    if quotes.dates:
+        newest = latest_prices(warehouse.stg_prices.read(quotes.dates), ["fetched_date"])
+        warehouse.latest_quotes.upsert(newest, version="fetched_date")
+
+
+def merge_latest_sentiment(warehouse: Warehouse, readings: Arrivals) -> None:
+    """Keep the newest sentiment reading."""
+    kept = warehouse.latest_sentiment.read()
+    warehouse.latest_sentiment.replace(latest_row(kept.union(readings.rows.select(kept.columns)), RECENCY))
 
 
 def merge_fact_prices(warehouse: Warehouse, candles: Arrivals) -> None:
-    """Roll the staged candles of the touched dates up again, and replace their daily bars."""
-    warehouse.fact_prices.upsert(daily_bars(warehouse.stg_ohlcv.read(candles.dates)), dates=candles.dates)
+    """Roll the staged candles of the touched dates up again, and replace the measures of their daily bars."""
+    bars = daily_bars(warehouse.stg_ohlcv.read(candles.dates))
+    warehouse.fact_prices.upsert(bars, bars.columns, dates=candles.dates)
 
 
 def merge_agg_daily(warehouse: Warehouse, candles: Arrivals) -> None:
-    """Bring the indicators of the touched coins up to date with their stored bars.
-
-    Running averages depend on a coin's whole history, so all of it is read, but only the rows from the
-    first touched date on are written. The exception is a coin whose first close is among them: its bands
-    are also filled backwards. The first load covers all stored bars, touched or not.
-    """
-    if warehouse.agg_daily.is_new():
-        warehouse.agg_daily.upsert(daily_indicators(warehouse.fact_prices.read()))
-        return
-    history = warehouse.fact_prices.read().join(candles.touched_coins(), "coin_id")
-    day, since = F.col("price_date"), F.col("since")
-    has_earlier_close = F.bool_or((day < since) & F.isnotnull("close_price")).over(DAILY.whole())
-    indicators = daily_indicators(history, affected=(day >= since) | ~has_earlier_close)
-    warehouse.agg_daily.upsert(indicators.where("affected"))
-
-
-def replace_reports(warehouse: Warehouse, readings: DataFrame, as_of: datetime) -> None:
-    """Replace the top movers and the market summary from the stored tables and the sentiment log."""
-    movers = top_movers(warehouse.agg_daily.read(), warehouse.dim_coins.read(), as_of)
-    quotes = latest_prices(warehouse.stg_prices.read(), ["fetched_date"])
-    summary = market_summary(quotes, with_provenance(readings), as_of, RECENCY)
+    """Continue the indicators of the touched coins. The first load covers all stored bars, touched or not."""
+    if warehouse.latest_indicators.is_new():
+        replace_indicators(warehouse, warehouse.fact_prices.read(), live=candles.dates)
+    elif candles.dates:
+        upsert_indicators(warehouse, continued_indicators(warehouse, candles.touched_coins(), min(candles.dates)))
+
+
+def replace_reports(warehouse: Warehouse, as_of: datetime) -> None:
+    """Replace the top movers and the market summary from the newest row of each coin and of the sentiment."""
+    movers = top_movers(warehouse.latest_indicators.read(), warehouse.dim_coins.read(), as_of)
+    summary = market_summary(warehouse.latest_quotes.read(), warehouse.latest_sentiment.read(), as_of)
     concurrently(
         warehouse.spark,
         lambda: warehouse.rpt_top_movers.replace(movers),
         lambda: warehouse.rpt_market_summary.replace(summary),
     )
-
-
-def remap_staged_candles(warehouse: Warehouse, symbol_map: DataFrame) -> DataFrame:
-    """Move staged candles from lower-cased pairs to their coins, and return the moves that applied.
-
-    Only the periods with a moved candle are rewritten.
-    """
-    staging = warehouse.stg_ohlcv
-    moves = materialize(coin_moves(symbol_map).join(staging.read().select("coin_id").distinct(), "coin_id"))
-    dates = staging.dates_of(staging.read().join(moves, "coin_id", "left_semi"))
-    staging.rewrite(dates, lambda candles: move_candles(candles, moves, [VERSION]))
-    return moves

@@ -1,12 +1,14 @@
 """The tables of the warehouse, from raw logs through staging and analytics to reports."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline.analytics.bars import BAR_KEY
 from wickline.analytics.candles import CANDLE_KEY
 from wickline.analytics.indicators import MEASURES
+from wickline.analytics.quotes import NAMING_KEY, with_names
 from wickline.sources.inputs import CANDLE_FIELDS, QUOTE_FIELDS, SCHEMAS
 from wickline.sources.logs import RawLog
+from wickline.sources.run_index import RunIndex
 from wickline.sources.tables import Layout, Table
 
 # A staged row keeps its first fetch time, so the recency of its last update is stored beside it.
@@ -18,7 +20,7 @@ STG_PRICES = Layout(
     f"coin_id string, fetched_date date, {QUOTE_FIELDS}, fetched_at timestamp, {_VERSION_FIELD}",
     keys=("coin_id", "fetched_date"),
     dated_by="fetched_date",
-    grain="week",
+    grain="day",
 )
 STG_OHLCV = Layout(
     "stg_ohlcv",
@@ -26,19 +28,28 @@ STG_OHLCV = Layout(
     f"fetched_at timestamp, former_coin_id string, {_VERSION_FIELD}",
     keys=CANDLE_KEY,
     dated_by="candle_ts",
-    grain="week",
+    grain="day",
 )
 DIM_COINS = Layout(
     "dim_coins",
     "coin_id string, symbol string, name string, category string, rank int, last_updated timestamp",
     keys=("coin_id",),
 )
-FACT_PRICES = Layout("fact_prices", SCHEMAS["bar_history"], keys=BAR_KEY, dated_by="price_date")
+FACT_PRICES = Layout(
+    "fact_prices",
+    SCHEMAS["bar_history"],
+    keys=BAR_KEY,
+    dated_by="price_date",
+    grain="day",
+    notes="former_coin_id string",
+)
 AGG_DAILY = Layout(
     "agg_daily",
     ", ".join(["coin_id string", "price_date date", *(f"{measure} double" for measure in MEASURES)]),
     keys=BAR_KEY,
     dated_by="price_date",
+    grain="day",
+    notes="mean_gain double, mean_loss double, first_date date",
 )
 RPT_TOP_MOVERS = Layout(
     "rpt_top_movers",
@@ -58,14 +69,37 @@ RUN_AUDIT = Layout(
     dated_by="run_at",
 )
 
+# The newest rows, so that reports and panels need not scan the history.
+LATEST_QUOTES = Layout("latest_quotes", STG_PRICES.schema, keys=("coin_id",))
+LATEST_INDICATORS = Layout("latest_indicators", AGG_DAILY.schema, keys=("coin_id",), notes=AGG_DAILY.notes)
+LATEST_SENTIMENT = Layout("latest_sentiment", f"{SCHEMAS['raw_sentiment']}, payload_id bigint, position int")
+
+_NAME_FIELDS = "coin_id string, symbol string, name string, circulating_supply double"
+# The log of quotes is never rewritten. Names from metadata that came after its quotes are applied on reading.
+LATE_NAMES = Layout("late_names", f"run_id string, {_NAME_FIELDS}", keys=NAMING_KEY)
+
 
 class Warehouse:
-    """The eleven tables under one folder. Nothing is created until it is first written."""
+    """The eleven tables under one folder, and what their loads keep beside them. Each is created when first written."""
+
+    TABLES = (
+        "raw_prices",
+        "raw_ohlcv",
+        "raw_sentiment",
+        "stg_prices",
+        "stg_ohlcv",
+        "dim_coins",
+        "fact_prices",
+        "agg_daily",
+        "rpt_top_movers",
+        "rpt_market_summary",
+        "run_audit",
+    )
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.raw_prices = RawLog(spark, root, "raw_prices")
+        self.raw_prices = RawLog(spark, root, "raw_prices", amend=self._with_late_names)
         self.raw_ohlcv = RawLog(spark, root, "raw_ohlcv")
         self.raw_sentiment = RawLog(spark, root, "raw_sentiment")
         self.stg_prices = Table(spark, root, STG_PRICES)
@@ -77,6 +111,13 @@ class Warehouse:
         self.rpt_market_summary = Table(spark, root, RPT_MARKET_SUMMARY)
         self.run_audit = Table(spark, root, RUN_AUDIT)
 
+        self.raw_metadata = RawLog(spark, root, "raw_metadata", f"id bigint, {_NAME_FIELDS}, fetched_at timestamp")
+        self.run_batches = RunIndex(spark, root, "run_batches")
+        self.late_names = Table(spark, root, LATE_NAMES)
+        self.latest_quotes = Table(spark, root, LATEST_QUOTES)
+        self.latest_indicators = Table(spark, root, LATEST_INDICATORS)
+        self.latest_sentiment = Table(spark, root, LATEST_SENTIMENT)
+
     @property
     def logs(self) -> tuple[RawLog, ...]:
         """The three raw logs."""
@@ -84,10 +125,13 @@ class Warehouse:
 
     @property
     def tables(self) -> dict[str, RawLog | Table]:
-        """All tables by name."""
-        return {name: table for name, table in vars(self).items() if isinstance(table, RawLog | Table)}
+        """The eleven tables by name."""
+        return {name: getattr(self, name) for name in self.TABLES}
 
     def create_views(self) -> None:
         """Offer the tables to Spark SQL under their names, as they stand now."""
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
+
+    def _with_late_names(self, quotes: DataFrame) -> DataFrame:
+        return quotes if self.late_names.is_new() else with_names(quotes, self.late_names.read())

@@ -1,5 +1,6 @@
 """What readers see of a stored warehouse: the state of every coin, and the panels of the dashboard."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -10,44 +11,47 @@ from wickline.analytics import dashboard, runs
 from wickline.analytics.candles import opened_within
 from wickline.analytics.dashboard import CHART_DAYS, INDICATOR_DAYS
 from wickline.analytics.market import market_totals
-from wickline.analytics.quotes import in_rank_order, latest_prices
+from wickline.analytics.quotes import in_rank_order, select_coins
 from wickline.analytics.sentiment import resolve_sentiment
-from wickline.analytics.signals import latest_indicators
 from wickline.functions.times import in_utc
-from wickline.sources.logs import RECENCY
 from wickline.warehouse.store import Warehouse
 
 
 def coin_snapshot(warehouse: Warehouse) -> DataFrame:
     """Each listed coin with its newest staged quote, its last indicator row and its place among the movers."""
-    quotes = _latest_quotes(warehouse).select("coin_id", "price_usd", "market_cap_usd")
+    quotes = warehouse.latest_quotes.read().select("coin_id", "price_usd", "market_cap_usd")
     movers = warehouse.rpt_top_movers.read().select("coin_id", F.col("position").alias("mover_position"))
     return (
         warehouse.dim_coins.read()
         .join(quotes, "coin_id", "left")
-        .join(latest_indicators(warehouse.agg_daily.read()), "coin_id", "left")
+        .join(warehouse.latest_indicators.read(), "coin_id", "left")
         .join(movers, "coin_id", "left")
     )
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The panels of the market dashboard at a given time, read from the stored tables."""
+    """The panels of the market dashboard at a given time, read from the stored tables.
+
+    ``chosen_coins`` narrow the panels that show single coins, and ``days`` replaces the usual span of the charts.
+    """
 
     warehouse: Warehouse
     as_of: datetime
+    chosen_coins: Sequence[str] = ()
+    days: int | None = None
 
     def overview(self) -> DataFrame:
         """Total cap, bitcoin dominance, total volume and the time of the last update."""
-        return dashboard.overview_cards(market_totals(_latest_quotes(self.warehouse)))
+        return dashboard.overview_cards(market_totals(self.warehouse.latest_quotes.read()))
 
     def sentiment(self) -> DataFrame:
         """The fear-and-greed gauge."""
-        return resolve_sentiment(self.warehouse.raw_sentiment.read(), self.warehouse.rpt_market_summary.read(), RECENCY)
+        return resolve_sentiment(self.warehouse.latest_sentiment.read(), self.warehouse.rpt_market_summary.read())
 
     def quotes(self) -> DataFrame:
         """A card for each coin's latest quote."""
-        return dashboard.quote_cards(_latest_quotes(self.warehouse))
+        return dashboard.quote_cards(self._chosen(self.warehouse.latest_quotes.read()))
 
     def movers(self) -> DataFrame:
         """A card for each top mover."""
@@ -62,8 +66,8 @@ class Dashboard:
         return dashboard.price_chart(self._candles())
 
     def comparison(self) -> DataFrame:
-        """The last week of closes of the first three coins."""
-        return dashboard.comparison_chart(dashboard.of_first_coins(self._candles()))
+        """The last week of closes of the chosen coins, or else of the first three."""
+        return dashboard.comparison_chart(dashboard.of_first_coins(self._candles(), len(self.chosen_coins) or 3))
 
     def heatmap(self) -> DataFrame:
         """The last month of daily changes, with a column per date."""
@@ -71,7 +75,7 @@ class Dashboard:
 
     def volumes(self) -> DataFrame:
         """Each coin's 24-hour volume."""
-        return dashboard.volume_chart(_latest_quotes(self.warehouse))
+        return dashboard.volume_chart(self._chosen(self.warehouse.latest_quotes.read()))
 
     def technicals(self) -> DataFrame:
         """The last month of price, bands, RSI and volume spikes."""
@@ -90,10 +94,16 @@ class Dashboard:
         return runs.history_table(self._recent_runs(), per=())
 
     def _candles(self) -> DataFrame:
-        return opened_within(self.warehouse.stg_ohlcv.read_since(self._days_ago(CHART_DAYS)), self.as_of, CHART_DAYS)
+        days = CHART_DAYS if self.days is None else self.days
+        candles = self.warehouse.stg_ohlcv.read_between(self._days_ago(days))
+        return self._chosen(opened_within(candles, self.as_of, days))
 
     def _indicators(self) -> DataFrame:
-        return self.warehouse.agg_daily.read_since(self._days_ago(INDICATOR_DAYS))
+        days = INDICATOR_DAYS if self.days is None else self.days
+        return self._chosen(self.warehouse.agg_daily.read_between(self._days_ago(days)))
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return select_coins(rows, self.chosen_coins) if self.chosen_coins else rows
 
     def _recent_runs(self) -> DataFrame:
         return runs.recent_runs(self.warehouse.run_audit.read(), per=())
@@ -102,8 +112,4 @@ class Dashboard:
         return in_utc(self.as_of).date() - timedelta(days=days)
 
 
-PANELS = tuple(name for name in vars(Dashboard) if not name.startswith("_"))
-
-
-def _latest_quotes(warehouse: Warehouse) -> DataFrame:
-    return latest_prices(warehouse.stg_prices.read(), ["fetched_date"])
+PANELS = tuple(name for name, member in vars(Dashboard).items() if callable(member) and not name.startswith("_"))
