@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wickline.llm.arrays import bounded_slices, expand_ranges, offsets_of, owners_of, scrambled
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 SPACE = ord(" ")
 
 # Lower-cases A-Z and blanks all of ASCII but letters and digits. Other characters belong to words as they are.
@@ -36,10 +38,20 @@ def text_function(
         ]
         return pa.concat_arrays(results or [pa.array([], returns)])
 
+    bound_batches(SparkSession.active())
     # The mark keeps the optimizer from running the kernel a second time for a filter on its result.
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has a size of its own for them.
+
+    Spark's default suits short rows. Several copies of a batch lie outside the executor's heap at once.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
     """The texts as UTF-8, nulls being empty."""
     return texts.cast(pa.large_binary()).fill_null(b"")

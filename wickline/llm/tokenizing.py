@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,16 @@ from tokenizers import Tokenizer
 
 from wickline.llm.arrays import bounded_slices, offsets_of
 from wickline.llm.files import new_file
-from wickline.llm.texts import as_bytes, cut_bytes, decoded, flat_bytes
+from wickline.llm.texts import as_bytes, bound_batches, cut_bytes, decoded, flat_bytes
 from wickline.session import materialize
 from wickline.sources.folders import Folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The more text is encoded together, the more often its words repeat.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 1 << 20
+# An encoder stops learning new words once those that it remembers take this much room.
+REMEMBERED_BYTES = 8 << 20
 # The tokenizer needs about a hundred times the memory of the text that it is given.
-BYTES_PER_CALL = 256 << 10
+BYTES_PER_CALL = 32 << 10
 WORDS_PER_SEQUENCE = 512
 
 _ASCII_SPACES = b"\t\n\v\f\r "
@@ -50,6 +52,8 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = self._encode_words(self._known_words)
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many that makes for each text."""
@@ -77,9 +81,21 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._recall(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _recall(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """The ids of distinct words, of which the tokenizer sees only the new ones."""
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_words.nbytes < REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
         offsets, parts = flat_bytes(words)[1], [np.empty(0, self.dtype)]
         for rows in bounded_slices(offsets, BYTES_PER_CALL):
@@ -111,6 +127,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> DataFra
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
+        # A task has one core, and each further thread of the tokenizer would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         shard, documents, tokens = TaskContext.get().partitionId(), 0, 0
         with new_file(f"{location}/{shard_name(shard)}") as file:
             for batch in chain([first], batches):
@@ -129,6 +147,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> DataFra
                     )
                     documents, tokens = documents + len(counts), tokens + len(ids)
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return materialize(texts.mapInArrow(write, "doc_id long, shard int, ordinal long, offset long, n_tokens long"))
 
