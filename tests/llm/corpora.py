@@ -5,7 +5,6 @@ import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +63,6 @@ def stored_documents(data_dir: str) -> list[dict]:
     return pq.read_table(Path(data_dir, "documents.parquet")).to_pylist()
 
 
-def corpus_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a DuckDB statement over the corpus tables of a folder."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-        return pa.table(connection.sql(statement))
-
-
 def odd_corpus() -> dict[str, list[tuple]]:
     """Nulls in every column, repeated ids and rows, and texts that are empty, very long or full of rare characters."""
     texts = [

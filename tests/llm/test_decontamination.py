@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import corpus_sql, documents, frame, prose
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import documents, frame, prose
 from wickline.llm.decontamination import drop_contaminated, find_benchmark_matches
 from wickline.llm.queries import benchmark_contamination
 from wickline.llm.queries_sql import BENCHMARK_CONTAMINATION
@@ -26,7 +26,7 @@ def common_length(left, right):
 
 
 def test_report_matches_sql(spark, corpus_dir):
-    assert_same_rows(benchmark_contamination(spark, corpus_dir), corpus_sql(corpus_dir, BENCHMARK_CONTAMINATION))
+    assert_same_rows(benchmark_contamination(spark, corpus_dir), run_sql(corpus_dir, BENCHMARK_CONTAMINATION))
 
 
 @settings(deadline=None)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import by_id, corpus_sql, documents, plain_words, prose
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import by_id, documents, plain_words, prose
 from wickline.llm.license_templates import TEMPLATES, Template
 from wickline.llm.licenses import find_licenses
 from wickline.llm.queries import license_labels
@@ -15,7 +15,7 @@ HOUSE = Template("house", "You may [copy this recipe] for any kitchen or table,
 
 def test_mentions_match_sql(spark, corpus_dir):
     actual = license_labels(spark, corpus_dir).drop("labels", "score")
-    assert_same_rows(actual, corpus_sql(corpus_dir, LICENSE_MENTIONS))
+    assert_same_rows(actual, run_sql(corpus_dir, LICENSE_MENTIONS))
 
 
 def test_every_template_is_found_where_it_stands_and_hides_those_inside_it(spark):

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import NO_BROADCASTS, by_id, corpus_sql, documents, prose
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import NO_BROADCASTS, by_id, documents, prose
 from tests.sessions import configured
 from wickline.llm.quality import QualityRules, apply_quality_rules, keep_quality_documents
 from wickline.llm.queries import quality_verdicts
@@ -11,7 +11,7 @@ from wickline.llm.queries_sql import QUALITY_VERDICTS
 
 
 def test_verdicts_match_sql(spark, corpus_dir):
-    assert_same_rows(quality_verdicts(spark, corpus_dir), corpus_sql(corpus_dir, QUALITY_VERDICTS))
+    assert_same_rows(quality_verdicts(spark, corpus_dir), run_sql(corpus_dir, QUALITY_VERDICTS))
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
