@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import at, frame, kline, response
-from wickline.session import concurrently, scratch_folder
+from wickline.session import concurrently, scratch_folder, scratch_scope
 from wickline.sources.extracts import read_extract, write_extract
 from wickline.sources.folders import Folder
 from wickline.sources.logs import Ledger
@@ -186,6 +186,14 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(root)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = scratch_folder(spark, "step")
+    with scratch_scope(spark):
+        inside = [scratch_folder(spark, "step"), *concurrently(spark, lambda: scratch_folder(spark, "step"))]
+    folders = [before, *inside, scratch_folder(spark, "step")]
+    assert [Path(folder.removeprefix("file:")).exists() for folder in folders] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_checkpoint_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources.folders import Folder
+from wickline.sources.folders import TemporaryFolder
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +27,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The thread's property that names the folder of its scratch scope.
+_SCOPE = "wickline.scratch.scope"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session tuned for these jobs. Results do not depend on the tuning."""
@@ -35,10 +38,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``, which lasts until the application exits."""
-    folder = Folder(spark, f"{_checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    """Make a new folder under ``spark.checkpoint.dir``, which lasts until its scope or the application ends."""
+    root = _checkpoint_root(spark)
+    return _new_folder(spark, spark.sparkContext.getLocalProperty(_SCOPE) or root, label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block when it ends, so that a job that runs for months does not pile them up."""
+    context, folder = spark.sparkContext, _new_folder(spark, _checkpoint_root(spark), "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, root: str, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -48,14 +67,14 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-"))
+    context.setCheckpointDir(_new_folder(spark, f"file:{tempfile.gettempdir()}", "wickline").path)
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage. This cuts their lineage and outlives any executor."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder. This cuts their lineage and outlives any executor."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{folder or scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -36,13 +36,6 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, for as long as the application runs."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
-        self.create()
-        self._files.deleteOnExit(self._location)
-
     def publish(self, name: str, text: str) -> None:
         """Add a small text file, which becomes visible only once it is complete."""
         draft = self._hadoop_path(self._location, f".{name}.draft")
@@ -69,3 +62,19 @@ class Folder:
         """Move an entry into another folder on the same file system."""
         if not self._files.rename(self._hadoop_path(self._location, name), self._hadoop_path(destination, name)):
             raise OSError(f"could not move {name} from {self.path} to {destination}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object creates, and that goes when the application exits at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._files.exists(self._location):
+            raise FileExistsError(path)
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was put in it."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached, concurrently, scratch_folder
+from wickline.session import cached, concurrently, scratch_folder, scratch_scope
 from wickline.sources.folders import Folder
 from wickline.sources.inputs import read_input, stream_input
 
@@ -28,7 +28,7 @@ def start_job(
     """
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope(batch.sparkSession):
             apply_batch(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
