@@ -17,7 +17,7 @@ from wickline.llm.queries import END_ID, store_checksums
 from wickline.llm.tables import read_table
 from wickline.llm.token_store import TokenStore
 from wickline.llm.tokenizing import Encoder
-from wickline.session import materialize, scratch_folder
+from wickline.session import materialize, scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, each to the Parquet files of the one before. Tokens go to ``folder``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        output = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), output)
     return write_tokens(spark, docs, sf_dir, folder)
