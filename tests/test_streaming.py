@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import at, candle, kline, quote, response, write_tables
+from wickline.plans.ingestion_sql import INGEST_SPOT_PRICES
+from wickline.plans.streams import stream_refresh
 from wickline.sources.inputs import read_input, stream_input
 from wickline.sources.payloads import LANDING_TABLES, Landing
 from wickline.sources.tables import Table
@@ -69,6 +71,12 @@ def test_the_warehouse_follows_its_landing_folders(spark, job):
     assert {name: sorted(table.read().collect()) for name, table in warehouse.tables.items()} == before
 
 
+def test_the_streamed_log_of_quotes_equals_that_of_one_batch(job, small_dir):
+    stream_refresh(job.spark, small_dir, out_dir=job.root)
+    expected = run_sql(small_dir, INGEST_SPOT_PRICES)
+    assert_same_rows(job.warehouse.raw_prices.read().select(expected.column_names), expected)
+
+
 def test_an_old_revision_corrects_every_later_indicator(job):
     job.start = lambda: candles.follow_candle_revisions(job.stream("raw_ohlcv"), job.warehouse)
     old, new = "2023-01-01", "2024-03-01"
