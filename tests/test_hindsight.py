@@ -1,7 +1,7 @@
 """Indicators as they were known, against a full calculation for every hour, and a backtest worked by hand."""
 
 import random
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 

@@ -36,7 +36,12 @@ class Arrivals:
 
     @classmethod
     def of_quotes(cls, rows: DataFrame) -> "Arrivals":
-        """Rows of the raw price log, or of the sentiment log."""
+        """Rows of the raw price log."""
+        return cls(rows, "fetched_at")
+
+    @classmethod
+    def of_readings(cls, rows: DataFrame) -> "Arrivals":
+        """Rows of the raw sentiment log."""
         return cls(rows, "fetched_at")
 
     @classmethod
