@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few months of daily folders are listed sooner than a job could be started to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One load generates several hundred classes, and the next one uses the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans slower to build.
