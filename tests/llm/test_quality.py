@@ -5,6 +5,7 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import NO_BROADCASTS, by_id, documents, prose
 from tests.sessions import configured
+from wickline.llm import quality
 from wickline.llm.quality import QualityRules, apply_quality_rules, keep_quality_documents
 from wickline.llm.queries import quality_verdicts
 from wickline.llm.queries_sql import QUALITY_VERDICTS
@@ -14,10 +15,11 @@ def test_verdicts_match_sql(spark, corpus_dir):
     assert_same_rows(quality_verdicts(spark, corpus_dir), run_sql(corpus_dir, QUALITY_VERDICTS))
 
 
-@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
-def test_a_line_goes_only_where_its_host_repeats_it(spark, settings):
+@pytest.mark.parametrize("settings, common_lines", [({}, 10), (NO_BROADCASTS, 1)])
+def test_a_line_goes_only_where_its_host_repeats_it(spark, monkeypatch, settings, common_lines):
+    monkeypatch.setattr(quality, "COMMON_LINES", common_lines)
     footers = ["Page 1 of 9", "PAGE 2 OF 9.", " page 3  of 9", "Page 4 of 9!", "Page 5 of 9", "Page 6 of 9"]
-    texts = [f"{prose(number)}\n---\n{footer}" for number, footer in enumerate(footers + footers[:5])]
+    texts = [f"Menu\n{prose(number)}\n---\n{footer}" for number, footer in enumerate(footers + footers[:5])]
     with configured(spark, settings):
         kept = by_id(keep_quality_documents(documents(spark, texts, [None] * 6 + ["other"] * 5)), "text")
     assert kept == [f"{prose(number)}\n---" for number in range(6)] + texts[6:]

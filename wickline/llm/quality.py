@@ -1,7 +1,9 @@
 """Quality rules: lines that many documents of a host share are removed, and what is too thin is rejected."""
 
 import string
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from wickline.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
+# So many of the most frequent lines go to every task. Any others are joined to the documents that have them.
+COMMON_LINES = 250_000
 
 _SPACES = string.whitespace.encode()
 _IGNORED_IN_LINES = _SPACES.replace(b"\n", b"") + string.punctuation.encode()
@@ -61,9 +65,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     - ``clean_text``, which lacks ``n_removed_lines`` with ``n_removed_words``. It is null for a null text.
     - ``kept``, unless it has failed or lost too many of its words.
     """
-    row = text_hash("doc_id", host)
-    marked = _boilerplate(docs, row, host, rules).join(packed(docs, row=row), "row", "left")
-    measured = marked.select("doc", text_function(_measure, _MEASURES)("doc.text", "lines").alias("found"))
+    rows = packed(docs, row=text_hash("doc_id", host), host=F.xxhash64(host), text=text_hash())
+    common, others = _boilerplate(rows, rules)
+    measure = text_function(partial(_measure, common=common), _MEASURES)
+    measured = others.join(rows, "row", "left").select("doc", measure("doc.text", "host", "lines").alias("found"))
     counts = {name: F.col("found")[name] for name in _COUNTS}
     words = counts["n_words"]
     failed = (words < rules.min_words) | (100 * counts["n_repeat_words"] > rules.max_repeat_percent * words)
@@ -79,44 +84,41 @@ def keep_quality_documents(docs: DataFrame, host: str = "source", rules: Quality
     return kept.select(F.col("doc").withField("text", F.col("clean_text")).alias("doc")).select("doc.*")
 
 
-def _boilerplate(docs: DataFrame, row: Column, host: str, rules: QualityRules) -> Lookup:
-    """For each ``row`` that has any, the hashes of its ``lines`` that are above the limit. No text is shuffled."""
-    hashed = materialize(
-        docs.select(
-            row.alias("row"),
-            F.xxhash64(host).alias("host"),
-            text_hash().alias("text"),
-            text_function(_distinct_lines, pa.list_(pa.int64()))(docs["text"]).alias("lines"),
-        )
-    )
+def _boilerplate(rows: DataFrame, rules: QualityRules) -> tuple[frozenset[int], Lookup]:
+    """The hashes of the lines above the limit: the most common ones, and the other ``lines`` of each ``row``."""
+    own_lines = text_function(_distinct_lines, pa.list_(pa.int64()))("doc.text", "host")
+    hashed = materialize(rows.select("row", "host", "text", own_lines.alias("lines")))
     lines = hashed.select("row", "host", "text", F.explode("lines").alias("line"))
     hosts = Lookup(hashed.groupBy("host").agg(F.count_distinct("text").alias("host_texts")), ["host"])
     counted = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("texts"))
     repeated = materialize(counted.where(F.col("texts") > rules.line_floor))
     frequent = hosts.join(repeated, "line").where(F.col("texts") > rules.line_limit(F.col("host_texts")))
-    removed = Lookup(frequent.select("host", "line"), ["host", "line"]).join(lines, "row")
-    return Lookup(removed.groupBy("row").agg(F.collect_set("line").alias("lines")), ["row"], F.size("lines"))
 
+    common = frequent.orderBy(F.desc("texts"), "line").limit(COMMON_LINES).select("line")
+    others = Lookup(frequent.select("line").subtract(common), ["line"]).join(lines, "row")
+    by_row = Lookup(others.groupBy("row").agg(F.collect_set("line").alias("lines")), ["row"], F.size("lines"))
+    return frozenset(line for (line,) in common.collect()), by_row
 
-def _line_hashes(text: str) -> list[int | None]:
-    """The signed hash of each normalised line; None if nothing is left of it."""
+
+def _line_hashes(text: str, host: int) -> list[int | None]:
+    """The signed hash of each normalised line together with the host; None if nothing is left of the line."""
     lines = text.lower().encode().translate(_DIGITS_AS_ZERO, _IGNORED_IN_LINES).split(b"\n")
-    return [xxhash.xxh3_64_intdigest(line) - (1 << 63) if line else None for line in lines]
+    seed = host + (1 << 63)
+    return [xxhash.xxh3_64_intdigest(line, seed) - (1 << 63) if line else None for line in lines]
 
 
-def _distinct_lines(texts: pa.Array) -> list[list[int]]:
-    return [sorted(set(_line_hashes(text)) - {None}) for text in decoded(texts)]
+def _distinct_lines(texts: pa.Array, hosts: pa.Array) -> list[list[int]]:
+    return [sorted(set(hashes) - {None}) for hashes in map(_line_hashes, decoded(texts), hosts.to_pylist())]
 
 
-def _measure(texts: pa.Array, boilerplate: pa.Array) -> list[tuple]:
+def _measure(texts: pa.Array, hosts: pa.Array, others: pa.Array, common: frozenset[int]) -> list[tuple]:
     words = Words.between_spaces(texts)
-    rows = zip(texts.to_pylist(), words.counts.tolist(), _repeat_words(words).tolist(), boilerplate.to_pylist())
+    removals = map(partial(_without_lines, common), decoded(texts), hosts.to_pylist(), others.to_pylist())
     measures = []
-    for text, n_words, n_repeat_words, frequent in rows:
+    for text, n_words, n_repeat_words, removal in zip(texts.to_pylist(), words.counts, _repeat_words(words), removals):
         word_chars = len(text.translate(None, _SPACES + _CONTINUATIONS))
         n_symbols = len(text) - len(text.translate(None, SYMBOLS))
         lines = [line for line in text.split(b"\n") if line.strip()]
-        removal = _without_lines(text.decode(errors="replace"), set(frequent)) if frequent else (0, 0, None)
         measures.append((n_words, word_chars, n_symbols, len(lines) - len(set(lines)), n_repeat_words, *removal))
     return measures
 
@@ -134,9 +136,11 @@ def _repeat_words(words: Words) -> np.ndarray:
     return np.diff(offsets_of(is_repeated)[offsets_of(words.counts)])
 
 
-def _without_lines(text: str, frequent: set[int]) -> tuple[int, int, str]:
-    """How many lines and words go, and the text that stays."""
-    kept, removed = [], []
-    for line, line_hash in zip(text.split("\n"), _line_hashes(text)):
-        (removed if line_hash in frequent else kept).append(line)
-    return len(removed), len(" ".join(removed).encode().split()), "\n".join(kept)
+def _without_lines(
+    common: frozenset[int], text: str, host: int, others: Collection[int] | None
+) -> tuple[int, int, str | None]:
+    """How many lines and words go, and the text that stays if any do."""
+    kept, removed, others = [], [], set(others or ())
+    for line, line_hash in zip(text.split("\n"), _line_hashes(text, host)):
+        (removed if line_hash in common or line_hash in others else kept).append(line)
+    return len(removed), len(" ".join(removed).encode().split()), "\n".join(kept) if removed else None
