@@ -49,6 +49,7 @@ def plan_curriculum(
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     draw = text_hash("doc_id", F.lit(seed))
     # The leading bits of the draw cut each source's order into even slices, so no task sorts a whole source.
+    # Only rows that are equal in source, id and text cannot be parted.
     part = F.shiftright(draw, 63 - shuffle_partitions(docs).bit_length())
     rows = packed(docs, key=_source_key(), slice=part, draw=draw, size=size)
 
