@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from wickline.llm.arrays import bounded_slices, offsets_of
 from wickline.llm.files import new_file
-from wickline.llm.texts import as_bytes, bound_batches, cut_bytes, decoded, flat_bytes
+from wickline.llm.texts import SPACE, as_bytes, bound_batches, cut_bytes, decoded, flat_bytes
 from wickline.session import materialize
 from wickline.sources.folders import Folder
 
@@ -25,7 +25,7 @@ ENCODED_BYTES = 1 << 20
 REMEMBERED_BYTES = 8 << 20
 # The tokenizer needs about a hundred times the memory of the text that it is given.
 BYTES_PER_CALL = 32 << 10
-WORDS_PER_SEQUENCE = 512
+WORDS_PER_TEXT = 64
 
 _ASCII_SPACES = b"\t\n\v\f\r "
 # The first UTF-8 bytes of all other characters that a pattern may take for white space.
@@ -53,7 +53,7 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._known_words = pa.array([], pa.large_binary())
-        self._known_ids = self._encode_words(self._known_words)
+        self._known_ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.dtype)))
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many that makes for each text."""
@@ -68,16 +68,12 @@ class Encoder:
             for rows in bounded_slices(flat_bytes(texts)[1], BYTES_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(decoded(texts[rows]), add_special_tokens=False)
         ]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+        return np.concatenate([np.empty(0, self.dtype), *encoded]), offsets_of([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Cut the texts where the tokenizer would cut them too, and have it encode each distinct word once."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(_byte_set(_ASCII_SPACES)[data[:-1]])
-        is_cut[spaces[self._word_leads[data[spaces + 1]]]] = True
-        # What follows the last byte of a text belongs to the next one.
-        is_cut[offsets - 1] = False
+        is_cut = self._opens_word(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
@@ -96,14 +92,20 @@ class Encoder:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
         return ids.take(places)
 
+    def _opens_word(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether it is a space that its own text continues with a word."""
+        opens = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] <= SPACE)
+        opens[spaces[_byte_set(_ASCII_SPACES)[data[spaces]] & self._word_leads[data[spaces + 1]]]] = True
+        opens[offsets - 1] = False
+        return opens
+
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
-        offsets, parts = flat_bytes(words)[1], [np.empty(0, self.dtype)]
-        for rows in bounded_slices(offsets, BYTES_PER_CALL):
-            some = decoded(words[rows])
-            sequences = [some[start : start + WORDS_PER_SEQUENCE] for start in range(0, len(some), WORDS_PER_SEQUENCE)]
-            encodings = self._tokenizer.encode_batch_fast(sequences, is_pretokenized=True, add_special_tokens=False)
-            parts += [np.array(encoding.ids, self.dtype) for encoding in encodings]
-        ids = np.concatenate(parts)
+        """The tokenizer is quicker with many words to a text, and their bytes tell which ids are whose."""
+        data, offsets = flat_bytes(words)
+        is_joined = self._opens_word(data, offsets)[offsets]
+        is_joined[::WORDS_PER_TEXT] = False
+        ids, _ = self._by_text(cut_bytes(data, offsets[~is_joined]))
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
