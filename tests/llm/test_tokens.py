@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -118,6 +119,26 @@ def test_a_store_finds_its_keys_and_rejects_foreign_ones(spark, tmp_path, encode
     assert np.frombuffer(fetched[1].token_ids, "<u4").tolist() == store.get(7).tolist()
 
 
+def test_a_mass_of_equal_rows_is_split_over_shards_and_numbered(spark, tmp_path, encoder):
+    docs = spark.range(400, numPartitions=4).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "'same' AS text")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store = TokenStore.write(docs, str(tmp_path), encoder)
+    places = store.locate(store.keys(spark))
+    assert_same_rows(places.select("occurrence", "start"), [(number, 2 * number) for number in range(400)])
+    assert len(list(tmp_path.glob("shards/*.bin"))) > 1
+
+
+def test_token_files_survive_tasks_that_fail_halfway(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    docs = documents(spark, ["one", "one two", None])
+    write_token_files(docs.mapInArrow(fail_first_attempt, docs.schema), str(tmp_path), Encoder(END_OF_TEXT))
+    assert_same_rows(scan_token_files(spark, str(tmp_path), END_OF_TEXT).select("n_tokens"), [(0,), (1,), (2,)])
+
+
 def test_a_lost_attempt_leaves_no_visible_file(tmp_path):
     with pytest.raises(OSError), new_file(str(tmp_path / "tokens.bin")) as file:
         file.write(b"half")

@@ -67,7 +67,8 @@ class TokenStore:
         root = Folder(spark, folder)
         if root.names():
             raise FileExistsError(f"{folder} is not empty")
-        ranks = [*order, F.isnull("doc_id"), "doc_id", text_hash()]
+        # The last rank lets even a mass of equal rows, whose order cannot matter, be split over shards.
+        ranks = [*order, F.isnull("doc_id"), "doc_id", text_hash(), F.spark_partition_id()]
         names = [f"rank_{index}" for index in range(len(ranks))]
         ranked = docs.select(*ranks, "doc_id", "text").toDF(*names, "doc_id", "text")
         in_order = ranked.repartitionByRange(*names).sortWithinPartitions(*names)
