@@ -39,13 +39,6 @@ _SCORES_AT_ONCE = 1_000_000
 _BLOCK_SIDE = 2048
 
 
-class _Cells(NamedTuple):
-    """The pivot and the region of each cell."""
-
-    pivots: np.ndarray
-    regions: np.ndarray
-
-
 class _Matches(NamedTuple):
     """The similar pairs of a block, as row numbers in its two tables."""
 
@@ -111,11 +104,12 @@ def _search(
     )
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivots, _ = cells.value
         tile = pa.Table.from_batches(list(batches)).combine_chunks()
         guest_blocks = _blocks_by_cell(tile, tile["is_guest"])
         for cell, member_blocks in _blocks_by_cell(tile, pc.invert(tile["is_guest"])).items():
             for blocks in product(guest_blocks.get(cell, ()), member_blocks):
-                if matches := _match(*map(tile.drop_columns("cells").take, blocks), cells.value.pivots, threshold):
+                if matches := _match(*map(tile.drop_columns("cells").take, blocks), pivots, threshold):
                     yield from report(matches).to_batches()
 
     return (
@@ -126,14 +120,17 @@ def _search(
     )
 
 
-def _sample_cells(vectors: DataFrame, tile_side: int) -> _Cells:
-    """Pivots drawn from the vectors, so that cells are small where vectors are dense: 63,000 for a billion."""
+def _sample_cells(vectors: DataFrame, tile_side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pivot and the region of each cell, as plain arrays that executors can load without this package.
+
+    Pivots are drawn from the vectors, so that cells are small where vectors are dense: 63,000 for a billion.
+    """
     count = vectors.count()
     sample = vectors.orderBy(F.xxhash64("id")).select("vector").limit(math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)))
     pivots = np.unique(as_matrix(sample.toArrow()["vector"]), axis=0) if count else np.ones((1, 1))
     regions = math.ceil(max(REGIONS_PER_ROOT * math.sqrt(len(pivots)), 2 * count / tile_side))
     capitals = np.random.default_rng(0).permutation(pivots)[:regions]
-    return _Cells(pivots, np.array([(capitals @ pivot).argmax() for pivot in pivots], np.int32))
+    return pivots, np.array([(capitals @ pivot).argmax() for pivot in pivots], np.int32)
 
 
 def _place(vectors: DataFrame, cells: Broadcast, reach: float) -> DataFrame:
