@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.artifact.isolation.enabled": "false",
+        # As on a cluster, Python workers cannot import the package from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
