@@ -14,6 +14,8 @@ from wickline.llm.tables import SCHEMAS
 
 # With these, every lookup takes the way that it would take on a large corpus.
 NO_BROADCASTS = {BROADCAST_ENTRIES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With these, a sparse lookup of up to 512 keys is too large to broadcast, but its Bloom filter is not.
+TINY_BROADCASTS = NO_BROADCASTS | {BROADCAST_ENTRIES_SETTING: "4"}
 
 _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 

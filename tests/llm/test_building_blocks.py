@@ -7,12 +7,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import NO_BROADCASTS, by_id, documents, plain_words, prose
+from tests.llm.corpora import NO_BROADCASTS, TINY_BROADCASTS, by_id, documents, plain_words, prose
 from tests.sessions import configured, plan_of
 from wickline.llm import frames
+from wickline.llm.bloom_filter import BloomFilter
 from wickline.llm.curriculum import cycling_schedules, mix_sources, plan_curriculum
 from wickline.llm.decontamination import find_benchmark_matches
-from wickline.llm.frames import Lookup
+from wickline.llm.frames import Lookup, SparseLookup
 from wickline.llm.language_id import identify_languages
 from wickline.llm.licenses import find_licenses
 from wickline.llm.quality import apply_quality_rules
@@ -70,6 +71,27 @@ def test_a_large_lookup_salts_its_hot_key_and_gives_the_same_rows(spark, monkeyp
         assert salted.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct().count() > 1
 
 
+@pytest.mark.parametrize("max_blocks, least_missing", [(1000, 0.99), (10, 0.6), (1, 0)])
+def test_a_bloom_filter_passes_every_key_however_full_it_is(spark, max_blocks, least_missing):
+    keys, rows = spark.range(1280), spark.range(11_280).selectExpr("CAST(id AS INT) AS id")
+    likely, missing = BloomFilter(keys, 1280, max_blocks).split(rows)
+    assert_same_rows(likely.union(missing), rows)
+    assert missing.where("id < 1280").isEmpty() and missing.count() >= least_missing * 10_000
+    assert "hashpartitioning" not in plan_of(missing)
+
+
+@pytest.mark.parametrize("settings, is_filtered", [(TINY_BROADCASTS, True), (NO_BROADCASTS, False)])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sparse_lookup_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, settings, is_filtered):
+    monkeypatch.setattr(frames, "ROWS_PER_SALT", 50)
+    rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 100 != 1 THEN id END AS key")
+    table = spark.range(0, 4000, 10).selectExpr("id AS key", "-id AS value")
+    with configured(spark, settings):
+        joined = SparseLookup(table, ["key"]).join(rows, "id", how)
+        assert ("bit_get" in plan_of(joined)) == is_filtered
+        assert_same_rows(joined, rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_foreign_columns_pass_through_or_are_replaced(spark, name):
     docs = documents(spark, [prose(1), prose(2)])

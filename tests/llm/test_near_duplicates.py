@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import NO_BROADCASTS, by_id, documents, frame, plain_words, prose, stored_documents
+from tests.llm.corpora import (
+    NO_BROADCASTS,
+    TINY_BROADCASTS,
+    by_id,
+    documents,
+    frame,
+    plain_words,
+    prose,
+    stored_documents,
+)
 from tests.sessions import configured
 from wickline.llm.bag_minhash import signatures
 from wickline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -96,3 +105,12 @@ def test_exactly_one_row_of_each_class_stays(spark):
     docs = frame(spark, rows, "doc_id bigint, text string").withColumns(dict.fromkeys(["row", "bag", "doc"], F.lit(1)))
     kept = drop_near_duplicates(docs).fillna("", ["text"])
     assert_same_rows(kept, [(3, prose(1), 1, 1, 1), (3, prose(2), 1, 1, 1), (None, "", 1, 1, 1)])
+
+
+@pytest.mark.parametrize("settings", [TINY_BROADCASTS, NO_BROADCASTS])
+def test_the_same_rows_stay_when_the_findings_are_too_many_to_broadcast(spark, settings):
+    originals = [(number, prose(number)) for number in range(60)]
+    copies = [(100 + number, prose(number, 80 - number % 2)) for number in range(16)]
+    docs = frame(spark, originals + copies + originals[10:20] * 2, "doc_id bigint, text string")
+    with configured(spark, settings):
+        assert_same_rows(drop_near_duplicates(docs), originals)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.bloom_filter import MAX_KEYS_PER_BLOCK, BloomFilter
 from wickline.session import materialize
 
 # The session setting that bounds the entries of a broadcast lookup, and its default.
@@ -55,11 +56,13 @@ class Lookup:
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join the table to ``rows``: by broadcast if it is small, else by a shuffle in which hot keys are salted.
 
-        ``spread_by`` names a column that varies among the rows of a key.
+        ``spread_by`` names a column that varies among the rows of a key. ``how`` is inner, left or left_anti.
         """
-        if self.entries <= int(rows.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES))):
+        if self.entries <= _broadcast_entries(rows):
             return rows.join(F.broadcast(self.table), self.keys, how)
+        return self._shuffled_join(rows, spread_by, how)
 
+    def _shuffled_join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
         # Only the keys with more than a partition's share need salt, and they are fewer than the partitions.
         partitions = shuffle_partitions(rows)
         needed = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(partitions)).alias("_salts")
@@ -68,3 +71,22 @@ class Lookup:
         spread = rows.join(hot, self.keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
         copied = self.table.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.drop("_salts").join(copied.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+class SparseLookup(Lookup):
+    """A lookup that most rows miss. If it is too large to broadcast, a Bloom filter keeps those out of the shuffle.
+
+    The filter has no more blocks than a broadcast may have entries, and is left out once it would be too full to help.
+    """
+
+    def _shuffled_join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
+        count, max_blocks = self.table.count(), _broadcast_entries(rows)
+        if count > MAX_KEYS_PER_BLOCK * max_blocks:
+            return super()._shuffled_join(rows, spread_by, how)
+        likely, missing = BloomFilter(self.table.select(self.keys), count, max_blocks).split(rows)
+        joined = super()._shuffled_join(likely, spread_by, how)
+        return joined if how == "inner" else joined.unionByName(missing, allowMissingColumns=True)
+
+
+def _broadcast_entries(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))

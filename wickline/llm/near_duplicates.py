@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.frames import Lookup, packed, text_hash
+from wickline.llm.frames import Lookup, SparseLookup, packed, text_hash
 from wickline.llm.shingle_bags import SHINGLES, SKETCH, Resemblance, spanning_links
 from wickline.llm.texts import text_function
 from wickline.operators.components import connected_components
@@ -50,9 +50,12 @@ def drop_near_duplicates(
         .count()
         .where(~F.col("is_representative") | (F.col("count") > 1))
     )
-    marked = Lookup(fates, ["row"]).join(packed(docs, row=_row()), "row", "left")
-    repeated = marked.where("is_representative").dropDuplicates(["row"])
-    return marked.where(F.isnull("is_representative")).unionByName(repeated).select("doc.*")
+    rows, affected = packed(docs, row=_row()), SparseLookup(fates, ["row"])
+    kept = affected.join(rows, "row", "left_anti").select("doc")
+    repeated = SparseLookup(affected.table.where("is_representative"), ["row"])
+    if repeated.entries:
+        kept = kept.union(repeated.join(rows, "row").dropDuplicates(["row"]).select("doc"))
+    return kept.select("doc.*")
 
 
 def _row() -> Column:
@@ -81,7 +84,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     """The bags that share a bucket with another: those ``buckets``, their total rows, and a ``row`` with the bag."""
     banded = sketches.select("bag", "size", "row", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("rows"), _is_mixed("bag"))
-    members = Lookup(buckets.where("is_mixed"), ["bucket"]).join(banded, "row")
+    members = SparseLookup(buckets.where("is_mixed"), ["bucket"]).join(banded, "row")
     shared = F.collect_set(F.struct("bucket", "rows"))
     centrality = F.aggregate(shared["rows"], F.lit(0).cast("long"), lambda total, rows: total + rows)
     return materialize(
@@ -114,7 +117,7 @@ class _Comparison:
     def __init__(self, docs: DataFrame, candidates: DataFrame, resemblance: Resemblance, block_bags: int):
         self._threshold = resemblance.threshold
         self._block_share = F.col("size") / BLOCK_SHINGLES + 1 / block_bags
-        texts = Lookup(candidates.select("row", "bag"), ["row"]).join(docs.select(_row(), "text"), "row")
+        texts = SparseLookup(candidates.select("row", "bag"), ["row"]).join(docs.select(_row(), "text"), "row")
         shingles = text_function(resemblance.shingle_sets, SHINGLES)("text").alias("shingles")
         self._shingles = Lookup(texts.dropDuplicates(["bag"]).select("bag", shingles), ["bag"], F.size("shingles"))
 
