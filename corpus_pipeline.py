@@ -5,6 +5,10 @@ the last return the columns that they were given. Nulls, repeated rows and furth
 operator of each stage describes, and an empty table passes through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +18,11 @@ from wickline.llm.frames import packed
 from wickline.llm.near_duplicates import drop_near_duplicates
 from wickline.llm.quality import keep_quality_documents
 from wickline.llm.queries import END_ID, store_checksums
+from wickline.llm.stages import StageOutputs
 from wickline.llm.tables import read_table
 from wickline.llm.token_store import TokenStore
 from wickline.llm.tokenizing import Encoder
-from wickline.session import materialize, scratch_folder, scratch_scope
+from wickline.session import build_session, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +67,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, each to the Parquet files of the one before. Tokens go to ``folder``."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, stages_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the Parquet files of the one before. Tokens go to ``folder``.
+
+    With a ``stages_dir``, those files are kept there, and a run that is started again skips the stages that have
+    finished. It needs a new ``folder`` only if the earlier run had begun to write tokens.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    outputs = StageOutputs(spark, stages_dir or scratch_folder(spark, "stages"), sf_dir)
     for name, stage in STAGES[:-1]:
-        output = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            docs = materialize(stage(spark, docs, sf_dir), output)
+        docs = outputs.get_or_compute(name, partial(stage, spark, docs, sf_dir))
     return write_tokens(spark, docs, sf_dir, folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how much was read back from the store."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token store")
+    parser.add_argument("--stages", help="where to keep each stage's output, so that a killed run can be resumed")
+    arguments = parser.parse_args(argv)
+    stored = run(build_session(), arguments.input, arguments.output, arguments.stages)
+    documents, tokens = stored.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents, {tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()
