@@ -3,12 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import prose, write_corpus
 from tests.sessions import configured
 from wickline.llm.curriculum import cycling_schedules, mix_sources
+from wickline.llm.stages import StageOutputs
 from wickline.llm.tables import read_table
 from wickline.llm.token_store import TokenStore
 from wickline.session import materialize
@@ -52,6 +54,34 @@ def test_a_run_leaves_a_store_in_the_given_folder(spark, planted_dir, tmp_path,
         assert tokenizer.decode(ids[:-1].tolist()) == prose(row.doc_id, 80 + row.doc_id)
 
 
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, planted_dir, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def first_ten(spark, docs, data_dir):
+        calls.append("first_ten")
+        return docs.where("doc_id < 10")
+
+    def even(spark, docs, data_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0" if calls.count("even") > 1 else "assert_true(doc_id < 5) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("ten", first_ten), ("even", even), corpus_pipeline.STAGES[-1]])
+    command = ["--input", planted_dir, "--output", str(tmp_path / "tokens"), "--stages", str(tmp_path / "stages")]
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main(command)
+    store = TokenStore.open(str(tmp_path / "tokens"))
+    assert calls == ["first_ten", "even", "even"]
+    assert sorted(row.doc_id for row in store.keys(spark).collect()) == [0, 2, 4, 6, 8]
+    assert f"5 documents, {store.tokens} tokens" in capsys.readouterr().out
+
+
+def test_the_stages_of_another_corpus_are_refused(spark, planted_dir, empty_corpus_dir, tmp_path):
+    StageOutputs(spark, str(tmp_path), planted_dir).get_or_compute("stage", lambda: spark.range(1))
+    with pytest.raises(ValueError, match="holds the stages of"):
+        StageOutputs(spark, str(tmp_path), empty_corpus_dir).get_or_compute("stage", lambda: spark.range(1))
+
+
 def test_odd_rows_and_foreign_columns_pass_all_stages(spark, odd_corpus_dir):
     names = ["doc", "row", "kept", "n_words", "size", "position", "epoch", "count", "start", "clean_text"]
     docs = read_table(spark, odd_corpus_dir, "documents").withColumns(dict.fromkeys(names, F.lit("own")))
