@@ -3,13 +3,18 @@
 import random
 import statistics
 from collections import Counter
+from datetime import date
 from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame
+from tests.sessions import configured
+from wickline.analytics.market import daily_shares
+from wickline.operators import joins
 from wickline.operators.components import connected_components
 from wickline.operators.medians import group_medians, with_median_deviation
 from wickline.operators.merge import merge_upsert
@@ -116,7 +121,8 @@ def groups_of(edges) -> set[frozenset]:
 
 
 @pytest.mark.parametrize("max_edges_in_memory", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, max_edges_in_memory):
+def test_components_of_a_chain_a_star_and_pairs(spark, monkeypatch, max_edges_in_memory):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     edges = [(node, node + 1) for node in range(120)] + [(500, node) for node in range(501, 600)]
     edges += [(node, node + 1) for node in range(700, 720, 2)] + [(1, 0), (3, 3)]
     labelled = connected_components(frame(spark, "a int, b int", edges), max_edges_in_memory)
@@ -125,6 +131,17 @@ def test_components_of_a_chain_a_star_and_pairs(spark, max_edges_in_memory):
     assert len(labels) == len({node for edge in edges for node in edge})
 
 
+@pytest.mark.parametrize("key", ["id", "array(id / 2, -0.0D)"])
+def test_a_salted_join_deals_out_a_hot_key_without_adaptive_execution(spark, monkeypatch, key):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    rows = spark.range(900).selectExpr("id AS row", "if(id % 3 = 0, 0, id) AS id").selectExpr("row", f"{key} AS key")
+    lookup = spark.range(0, 900, 2).selectExpr(f"{key} AS key", "-id AS value")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.salted_join(rows, lookup, ["key"], "row", "left")
+        assert_same_rows(joined, rows.join(lookup, "key", "left"))
+        assert len({task for value, task in joined.select("value", F.spark_partition_id()).collect() if value == 0}) > 1
+
+
 @pytest.fixture(scope="module")
 def vectors() -> dict[str, np.ndarray]:
     """Scattered unit vectors, a dense cluster, and many exact copies of one."""
@@ -153,3 +170,18 @@ def test_similarity_groups(spark, vectors):
     groups = groups_of(links + [(name, name) for name in vectors])
     expected = [(name, min(group), len(group), degrees[name]) for group in groups for name in group]
     assert_same_rows(similarity_groups(vector_frame(spark, vectors), 0.92, tile_side=24), expected)
+
+
+def test_many_equal_vectors_keep_their_group_when_they_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    copies = {f"copy{number:02}": np.array([1.0, 0.0]) for number in range(30)}
+    groups = similarity_groups(vector_frame(spark, copies | {"lone": np.array([0.0, 1.0])}), 0.9)
+    assert_same_rows(groups, [*((name, "copy00", 30, 29) for name in copies), ("lone", "lone", 1, 0)])
+
+
+def test_ranks_by_cap_when_most_coins_tie_or_have_none(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    day, caps = date(2024, 3, 1), [40.0, *[2.0] * 30, *[None] * 30, 0.0, -0.0]
+    rows, ranks = [(str(number), day, cap) for number, cap in enumerate(caps)], {40: 1, 2: 2, 0: 32, None: None}
+    ranked = daily_shares(frame(spark, "coin_id string, fetched_date date, market_cap_usd double", rows))
+    assert_same_rows(ranked, [(coin, day, cap, cap, ranks[cap], None) for coin, _, cap in rows])

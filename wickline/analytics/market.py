@@ -1,5 +1,6 @@
 """The market as a whole: totals, shares, leaders, categories and an index."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,6 +15,7 @@ from wickline.analytics.sentiment import current_score, with_score_as_of
 from wickline.analytics.signals import latest_indicators
 from wickline.functions.numeric import ColumnOrName, or_zero, percent_change, percent_of, positive, weighted_mean
 from wickline.functions.times import instant
+from wickline.operators.joins import salted_join
 from wickline.operators.ranking import top_k
 from wickline.operators.slices import with_running_total
 from wickline.session import materialize
@@ -95,21 +97,17 @@ def daily_shares(daily_quotes: DataFrame) -> DataFrame:
     """Each coin's share of its date's total cap, its rank by cap, and the places gained since the day before.
 
     A date holds every coin, so ranks come from a sliced running count of distinct caps, not from a window
-    over the date.
+    over the date. Coins without a cap form a last level, which has no rank. Any level may hold most coins.
     """
-    caps = materialize(daily_quotes.select("coin_id", "fetched_date", CAP))
-    levels = (
-        caps.where(F.isnotnull(CAP))
-        .groupBy("fetched_date", CAP)
-        .agg(F.count("*").alias("tied"))
-        .withColumn("descending", -F.col(CAP))
-    )
-    ranks = with_running_total(levels, ["fetched_date"], ["descending"], "tied", "at_least").select(
-        "fetched_date", CAP, (F.col("at_least") - F.col("tied") + 1).alias("cap_rank")
+    level, level_key = F.coalesce(0 - F.col(CAP), F.lit(math.inf)).alias("level"), ["fetched_date", "level"]
+    caps = materialize(daily_quotes.select("coin_id", "fetched_date", CAP, level))
+    levels = caps.groupBy(level_key).count()
+    ranks = with_running_total(levels, ["fetched_date"], ["level"], "count", "at_least").select(
+        *level_key, F.when(F.col("level") < math.inf, F.col("at_least") - F.col("count") + 1).alias("cap_rank")
     )
     one_total_per_date = caps.groupBy("fetched_date").agg(F.sum(CAP).alias("total"))
     return (
-        caps.join(ranks, ["fetched_date", CAP], "left")
+        salted_join(caps, ranks, level_key, "coin_id", counts=levels)
         .join(F.broadcast(one_total_per_date), "fetched_date")
         .select(
             "coin_id",

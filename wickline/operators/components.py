@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.joins import salted_join
 from wickline.session import materialize
 
 # A graph that has shrunk to this many edges is finished in memory, which saves a dozen tiny shuffles.
@@ -18,19 +19,21 @@ def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_
 
     Each pass renames every node to the first of its neighbourhood in a pseudo-random order and drops the
     edges that collapse, which takes a logarithmic number of passes (Lacki, Mirrokni and Wlodarczyk, 2018).
-    Every pass is written to shared storage, so the lineage stays short.
+    Every pass is written to shared storage, so the lineage stays short. The edges of a hub go to many tasks.
     """
     renamings = []
     edges = materialize(_proper(edges))
     while edges.count() > max_edges_in_memory:
         renaming = materialize(_first_neighbours(edges, seed=len(renamings)))
         renamings.append(renaming)
-        renamed = edges.join(renaming.toDF("a", "new_a"), "a").join(renaming.toDF("b", "new_b"), "b")
-        edges = materialize(_proper(renamed.select("new_a", "new_b").toDF("a", "b")))
+        for end, other in ("ab", "ba"):
+            names = renaming.toDF(end, f"new_{end}", "count")
+            edges = salted_join(edges, names.drop("count"), [end], other, counts=names)
+        edges = materialize(_proper(edges.select("new_a", "new_b").toDF("a", "b")))
 
     labels = edges.coalesce(1).mapInPandas(_label_in_memory, edges.toDF("node", "component").schema)
     for renaming in reversed(renamings):
-        inherited = renaming.join(labels.toDF("name", "component"), "name", "left")
+        inherited = salted_join(renaming, labels.toDF("name", "component"), ["name"], "node", "left")
         labels = materialize(inherited.select("node", F.coalesce("component", "name").alias("component")))
     return labels
 
@@ -55,7 +58,7 @@ def _proper(edges: DataFrame) -> DataFrame:
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in "ab"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["name"].alias("name"))
+    return ends.groupBy("node").agg(F.min("first")["name"].alias("name"), F.count("*").alias("degree"))
 
 
 def _label_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

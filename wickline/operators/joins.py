@@ -1,10 +1,14 @@
-"""A lookup join that bears a hot key."""
+"""Lookup joins that bear a hot key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.session import materialize
+
+ROWS_PER_SALT = 50_000
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table that is unique on ``keys`` to rows among which one key may be hot. Keys must not be null.
@@ -16,3 +20,29 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     key = F.struct(*keys)
     entries = lookup.withColumn("_key", key).drop(*keys)
     return rows.join(entries, key == F.col("_key"), how).drop("_key")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join a table that is unique on ``keys``, and deal each hot key's rows over many tasks, whatever plan follows.
+
+    ``spread_by`` names a column that varies among the rows of a key. The rows are read once more to find the hot
+    keys, unless ``counts`` has the ``count`` of each key, or a bound on it. Keys must not be null.
+    """
+    keys, partitions = list(keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(keys).count() if counts is None else counts
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(partitions)).alias("_salts")
+    # Only the keys with more than a partition's share need salt, and they are fewer than the partitions.
+    hot = materialize(counts.select(*keys, needed).where("_salts > 1").orderBy(F.desc("_salts")).limit(partitions))
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
+    hot, salts = F.broadcast(hot), F.coalesce("_salts", F.lit(1))
+    spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.components import connected_components, least_reachable
-from wickline.operators.joins import look_up
+from wickline.operators.joins import look_up, salted_join
 from wickline.session import materialize
 
 TILE_SIDE = 131_072
@@ -73,7 +73,8 @@ def similarity_groups(vectors: DataFrame, threshold: float, tile_side: int = TIL
     )
     groups = labelled.groupBy("component").agg(F.min("id").alias("group_id"), F.sum("copies").alias("group_size"))
     by_vector = look_up(labelled, groups, ["component"]).select("vector", "group_id", "group_size", "links")
-    return vectors.join(by_vector, "vector").select("id", "group_id", "group_size", "links")
+    copies = points.withColumnRenamed("copies", "count")
+    return salted_join(vectors.select("id", "vector"), by_vector, ["vector"], "id", counts=copies).drop("vector")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
