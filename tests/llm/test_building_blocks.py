@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import NO_BROADCASTS, TINY_BROADCASTS, by_id, documents, plain_words, prose
 from tests.sessions import configured, plan_of
-from wickline.llm import frames
 from wickline.llm.bloom_filter import BloomFilter
 from wickline.llm.curriculum import cycling_schedules, mix_sources, plan_curriculum
 from wickline.llm.decontamination import find_benchmark_matches
@@ -20,6 +19,7 @@ from wickline.llm.quality import apply_quality_rules
 from wickline.llm.secret_scan import find_secrets
 from wickline.llm.texts import Words, as_bytes, text_function
 from wickline.llm.toxicity import score_toxicity
+from wickline.operators import joins
 
 SCANS = {
     "benchmark": lambda docs: find_benchmark_matches(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),
@@ -60,7 +60,7 @@ def test_kernels_get_bounded_slices_of_whole_texts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_salts_its_hot_key_and_gives_the_same_rows(spark, monkeypatch, how):
-    monkeypatch.setattr(frames, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     rows = spark.range(900).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     lookup = Lookup(spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value"), ["key"])
     expected = lookup.join(rows, "id", how)
@@ -83,7 +83,7 @@ def test_a_bloom_filter_passes_every_key_however_full_it_is(spark, max_blocks, l
 @pytest.mark.parametrize("settings, is_filtered", [(TINY_BROADCASTS, True), (NO_BROADCASTS, False)])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_sparse_lookup_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, settings, is_filtered):
-    monkeypatch.setattr(frames, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 100 != 1 THEN id END AS key")
     table = spark.range(0, 4000, 10).selectExpr("id AS key", "-id AS value")
     with configured(spark, settings):

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.bloom_filter import MAX_KEYS_PER_BLOCK, BloomFilter
+from wickline.operators.joins import salted_join
 from wickline.session import materialize
 
 # The session setting that bounds the entries of a broadcast lookup, and its default.
 BROADCAST_ENTRIES_SETTING = "spark.wickline.lookup.broadcastEntries"
 BROADCAST_ENTRIES = 500_000
-ROWS_PER_SALT = 50_000
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
@@ -63,14 +63,7 @@ class Lookup:
         return self._shuffled_join(rows, spread_by, how)
 
     def _shuffled_join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
-        # Only the keys with more than a partition's share need salt, and they are fewer than the partitions.
-        partitions = shuffle_partitions(rows)
-        needed = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(partitions)).alias("_salts")
-        hot = rows.groupBy(*self.keys).agg(needed).where("_salts > 1").orderBy(F.desc("_salts")).limit(partitions)
-        hot, salts = F.broadcast(materialize(hot)), F.coalesce("_salts", F.lit(1))
-        spread = rows.join(hot, self.keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-        copied = self.table.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.drop("_salts").join(copied.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, spread_by, how)
 
 
 class SparseLookup(Lookup):
