@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpora import NO_BROADCASTS, by_id, documents, prose
+from tests.llm.corpora import NO_BROADCASTS, TINY_BROADCASTS, by_id, documents, prose
 from tests.sessions import configured
 from wickline.llm import quality
 from wickline.llm.quality import QualityRules, apply_quality_rules, keep_quality_documents
@@ -15,7 +15,7 @@ def test_verdicts_match_sql(spark, corpus_dir):
     assert_same_rows(quality_verdicts(spark, corpus_dir), run_sql(corpus_dir, QUALITY_VERDICTS))
 
 
-@pytest.mark.parametrize("settings, common_lines", [({}, 10), (NO_BROADCASTS, 1)])
+@pytest.mark.parametrize("settings, common_lines", [({}, 10), (TINY_BROADCASTS, 1), (NO_BROADCASTS, 1)])
 def test_a_line_goes_only_where_its_host_repeats_it(spark, monkeypatch, settings, common_lines):
     monkeypatch.setattr(quality, "COMMON_LINES", common_lines)
     footers = ["Page 1 of 9", "PAGE 2 OF 9.", " page 3  of 9", "Page 4 of 9!", "Page 5 of 9", "Page 6 of 9"]

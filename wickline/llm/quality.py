@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import expand_ranges, offsets_of, opens_run, owners_of
-from wickline.llm.frames import Lookup, packed, text_hash, unpacked
+from wickline.llm.frames import Lookup, SparseLookup, packed, text_hash, unpacked
 from wickline.llm.texts import Words, decoded, text_function
 from wickline.session import materialize
 
@@ -95,8 +95,8 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> tuple[frozenset[int],
     frequent = hosts.join(repeated, "line").where(F.col("texts") > rules.line_limit(F.col("host_texts")))
 
     common = frequent.orderBy(F.desc("texts"), "line").limit(COMMON_LINES).select("line")
-    others = Lookup(frequent.select("line").subtract(common), ["line"]).join(lines, "row")
-    by_row = Lookup(others.groupBy("row").agg(F.collect_set("line").alias("lines")), ["row"], F.size("lines"))
+    others = SparseLookup(frequent.select("line").subtract(common), ["line"]).join(lines, "row")
+    by_row = SparseLookup(others.groupBy("row").agg(F.collect_set("line").alias("lines")), ["row"], F.size("lines"))
     return frozenset(line for (line,) in common.collect()), by_row
 
 
