@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import math
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -17,7 +18,7 @@ NO_BROADCASTS = {BROADCAST_ENTRIES_SETTING: "0", "spark.sql.autoBroadcastJoinThr
 # With these, a sparse lookup of up to 512 keys is too large to broadcast, but its Bloom filter is not.
 TINY_BROADCASTS = NO_BROADCASTS | {BROADCAST_ENTRIES_SETTING: "4"}
 
-_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<float>": pa.list_(pa.float32())}
 
 
 def prose(seed: int, words: int = 80, letters: str = "bcdfghkmnprstvwaeou") -> str:
@@ -94,4 +95,28 @@ def odd_corpus() -> dict[str, list[tuple]]:
     items = [(1, prose(90, 14)), (1, prose(90, 14)), (10, prose(90, 12))]
     items += [(2, "ONE"), (None, "a a"), (3, None), (4, "?")]
     labels = [(13, 1, 1), (13, 1, 0), (14, None, None), (None, 1, 1), (999, 0, 1), *((n, 1, n % 2) for n in range(12))]
-    return {"documents": rows, "benchmark": items, "labels": labels}
+    return {
+        "documents": rows,
+        "benchmark": items,
+        "labels": labels,
+        "embeddings": _odd_embeddings(),
+        "conversations": _odd_turns(texts),
+    }
+
+
+def _odd_embeddings() -> list[tuple]:
+    draw = random.Random(11)
+    vectors = [[draw.gauss(0, 0.02 * (1 + dimension)) for dimension in range(12)] for _ in range(40)]
+    vectors += [vectors[0]] * 20 + [None, *([*vectors[1][1:], entry] for entry in (None, math.nan, -math.inf))]
+    rows = [(number, vector, None) for number, vector in enumerate(vectors)]
+    return [*rows, (0, vectors[0], 1), (None, vectors[2], 1)]
+
+
+def _odd_turns(texts: Sequence[str | None]) -> list[tuple]:
+    draw = random.Random(13)
+    rows = [
+        (conv_id, draw.choice([turn] * 5 + [None, 0]), draw.choice(["user"] * 4 + [None, ""]), draw.choice(texts[:cut]))
+        for conv_id in (*range(-3, 60), None, 2**63 - 1)
+        for turn, cut in enumerate((3, 7, 7, 12, 12)[: draw.randint(1, 5)])
+    ]
+    return draw.sample(rows + rows[:9], len(rows) + 9)

@@ -22,6 +22,9 @@ REPORTS = {
     "toxicity": queries.toxicity_scores,
     "secrets": queries.secret_spans,
     "licenses": queries.license_labels,
+    "repeats": queries.repeated_bytes,
+    "components": queries.whitened_components,
+    "prefixes": queries.conversation_prefixes,
 }
 
 

@@ -1,4 +1,4 @@
-"""Ready-made reports of the corpus operators: functions of ``(spark, data_dir)`` with one row per document."""
+"""Ready-made reports of the corpus operators: functions of ``(spark, data_dir)``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +8,22 @@ from wickline.llm.decontamination import find_benchmark_matches
 from wickline.llm.language_id import identify_languages, learn_profiles
 from wickline.llm.licenses import find_licenses
 from wickline.llm.near_duplicates import find_near_duplicates
+from wickline.llm.prefix_trie import NODE_KEY, TOTALS, PrefixTrie, gather_turns
 from wickline.llm.quality import apply_quality_rules
+from wickline.llm.repeated_spans import remove_repeated_spans
 from wickline.llm.secret_scan import SHAPES, find_secrets
 from wickline.llm.tables import read_table
 from wickline.llm.token_store import TokenStore
 from wickline.llm.tokenizing import Encoder
 from wickline.llm.toxicity import learn_toxicity, score_toxicity
+from wickline.llm.whitening import quantized, whiten_embeddings
 from wickline.session import scratch_folder
 
 END_ID = 2
 TOXIC_FROM = 0.7
+# The steps per unit and the zero point of embeddings in fixed point, and how many components are reported.
+FIXED_POINT = (1024, 100_000)
+COMPONENTS = 8
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +125,53 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of each embedding in fixed point, with their shares of the variance.
+
+    ``deviation`` is the squared distance from the mean, times ``n`` squared so as to be an exact integer. It is null
+    if it needs more than 64 bits.
+    """
+    fixed_point = quantized("embedding", *FIXED_POINT).alias("x")
+    result = whiten_embeddings(read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point), "x", COMPONENTS)
+    n, sums = F.lit(result.model.moments.weight).cast("long"), F.lit(result.model.moments.sums).cast("array<long>")
+    offsets = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, 0 * n, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
+    rows = result.rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(result.model.explained), "index").alias("explained"),
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in long strings of an earlier one, and a digest of the rest."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", _count("removed").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sequence of turns with which conversations begin: how many share it, and the words that this saves."""
+    return trie_report(PrefixTrie.build(gather_turns(read_table(spark, data_dir, "conversations"))))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the ids of the conversations that end at it."""
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    nodes = trie.nodes.join(trie.ending_digests(), list(NODE_KEY), "left")
+    return nodes.select(*NODE_KEY, "parent_conv_id", *TOTALS, digest)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def _count(items: Column) -> Column:
+def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
 

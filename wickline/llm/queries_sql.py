@@ -82,3 +82,69 @@ SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS firs
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM docs LEFT JOIN places USING (doc) GROUP BY doc, doc_id, n_words
 """
+
+# Texts are spelled in hexadecimal, so that two characters are one byte.
+REPEATED_BYTES = """
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, hex(encode(coalesce(text, ''))) AS body, strlen(body) // 2 AS n_bytes
+    FROM documents),
+chunks AS (
+    SELECT doc, doc_id, first, substring(body, 2 * first + 1, 2 * 249) AS chunk
+    FROM (SELECT *, unnest(range(0, n_bytes - 49, 200)) AS first FROM docs)),
+repeated AS (
+    SELECT doc, first + step AS start
+    FROM (SELECT *, unnest(range(strlen(chunk) // 2 - 49)) AS step FROM chunks)
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY substring(chunk, 2 * step + 1, 100))),
+spans AS (
+    SELECT doc, min(start) AS start, max(start) + 50 AS stop
+    FROM (
+        SELECT doc, start, count(*) FILTER (opens) OVER (PARTITION BY doc ORDER BY start) AS span
+        FROM (SELECT *, start > 50 + lag(start) OVER (PARTITION BY doc ORDER BY start) AS opens FROM repeated))
+    GROUP BY doc, span
+    UNION ALL SELECT doc, n_bytes, n_bytes FROM docs),
+gaps AS (SELECT *, lag(stop, 1, 0) OVER (PARTITION BY doc ORDER BY start) AS kept_from FROM spans)
+SELECT doc_id, n_bytes, sum(stop - start)::BIGINT AS n_removed, count(*) - 1 AS n_spans,
+    sha256(unhex(string_agg(substring(body, 2 * kept_from + 1, 2 * (start - kept_from)), '' ORDER BY start)))
+        AS kept_sha256
+FROM docs JOIN gaps USING (doc) GROUP BY doc, doc_id, n_bytes
+"""
+
+# The columns of the report on whitened components that are exact, once for each vector.
+EMBEDDING_DEVIATIONS = """
+WITH entries AS (
+    SELECT vector, vec_id, unnest(range(len(embedding))) AS dimension,
+        floor(1024 * unnest(embedding)::DOUBLE)::BIGINT + 100000 AS x
+    FROM (SELECT row_number() OVER () AS vector, * FROM embeddings)
+    WHERE len([entry FOR entry IN embedding IF isfinite(entry)]) = len(embedding)),
+totals AS (SELECT dimension, count(*) AS n, sum(x) AS total FROM entries GROUP BY dimension)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM entries JOIN totals USING (dimension) GROUP BY vector, vec_id, n
+"""
+
+GATHERED_TURNS = """
+SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns
+FROM (SELECT conv_id, turn, [coalesce(role, ''), coalesce(text, '')] AS said FROM conversations)
+WHERE conv_id IS NOT NULL GROUP BY conv_id
+"""
+
+# The trie of a table or expression named ``gathered``, with the columns of ``GATHERED_TURNS``.
+TRIE_NODES = r"""
+WITH members AS (
+    SELECT conv_id, depth, turns[1 : depth] AS prefix, len(turns) = depth AS ends_here
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM gathered)),
+nodes AS MATERIALIZED (
+    SELECT prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (ends_here), '')) AS ends_sha256
+    FROM members GROUP BY prefix, depth),
+families AS (SELECT prefix[1 : depth - 1] AS prefix, count(*) AS n_children FROM nodes WHERE depth > 0 GROUP BY 1),
+subtrees AS (
+    SELECT prefix[1 : top] AS prefix, count(*) FILTER (n_children IS NULL) AS n_leaves,
+        sum((n_convs - 1) * len(regexp_extract_all(coalesce(prefix[-1][2], ''), '[^\x20\x09-\x0D]+'))) AS saved
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM nodes LEFT JOIN families USING (prefix)) GROUP BY 1)
+SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs, coalesce(n_children, 0) AS n_children,
+    n_leaves, saved::BIGINT AS saved_tokens, node.ends_sha256
+FROM nodes AS node JOIN subtrees USING (prefix) LEFT JOIN families USING (prefix)
+LEFT JOIN nodes AS parent ON parent.depth = node.depth - 1 AND parent.prefix = node.prefix[1 : node.depth - 1]
+"""
+
+CONVERSATION_PREFIXES = f"WITH gathered AS ({GATHERED_TURNS}) FROM ({TRIE_NODES})"
