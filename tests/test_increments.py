@@ -1,8 +1,6 @@
 """What a small load reads and rewrites. Files that it must not read are overwritten with made-up garbage."""
 
 import random
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,6 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at, bars, candle, frame, kline, quote, response, write_tables
 from tests.sessions import configured, plan_of
+from tests.storing import unreadable
 from wickline.analytics.indicators import daily_indicators
 from wickline.analytics.signals import latest_indicators, volume_alerts
 from wickline.sources.inputs import stream_input
@@ -32,17 +31,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@contextmanager
-def unreadable(warehouse: Warehouse, *folders: str) -> Iterator[None]:
-    files = {file: file.read_bytes() for folder in folders for file in Path(warehouse.root).glob(f"{folder}/*.parquet")}
-    assert len(files) >= len(folders)
-    for file in files:
-        file.write_bytes(b"garbage")
-    yield
-    for file, data in files.items():
-        file.write_bytes(data)
-
-
 def load_bars(warehouse: Warehouse, rows: list[tuple]) -> Arrivals:
     candles = Arrivals.of_candles(frame(warehouse.spark, "raw_ohlcv", rows))
     loads.merge_stg_ohlcv(warehouse, candles)
@@ -59,14 +47,15 @@ def test_one_new_candle_rewrites_its_day_and_reads_no_history(spark, warehouse,
         raw_sentiment=[(1, 40, "Fear", at("2024-03-05"))],
     )
     refresh(warehouse, history, at("2024-03-05"), history_dir=history)
-    before = set(Path(warehouse.root).glob("*/period=2*/*.parquet"))
+    before = set(Path(warehouse.root).glob("*/period=2*/*/*.parquet"))
 
     hour = write_tables(tmp_path / "hour", kline_payloads=[response(1, [kline("2024-03-05 01:00", 15)])])
-    with unreadable(warehouse, "fact_prices/period=2023*", "agg_daily/period=2023*", "stg_prices/*", "raw_*/*history"):
+    months = [f"{table}/period=202?-??" for table in ("fact_prices", "agg_daily")]
+    with unreadable(warehouse.root, *months, "stg_prices/*", "raw_*/*history"):
         refresh(warehouse, hour, at("2024-03-06"))
-    written = set(Path(warehouse.root).glob("[!r]*/period=2*/*.parquet")) - before
+    written = set(Path(warehouse.root).glob("[!r]*/period=2*/*/*.parquet")) - before
     tables = ("stg_ohlcv", "fact_prices", "agg_daily")
-    assert {file.parent.parts[-2:] for file in written} == {(table, "period=2024-03-05") for table in tables}
+    assert {file.parent.parts[-3:-1] for file in written} == {(table, "period=2024-03-05") for table in tables}
     assert rows_of(warehouse.agg_daily.read()) == rows_of(daily_indicators(warehouse.fact_prices.read()))
     assert rows_of(warehouse.rpt_top_movers.read().select("symbol", "price_change_24h_pct")) == [("ALP", 25)]
     assert rows_of(warehouse.rpt_market_summary.read().select("total_market_cap", "fear_greed_score")) == [(5, 40)]
@@ -100,7 +89,7 @@ def test_a_revised_bar_leaves_distant_bars_and_alerts_unread(spark, warehouse):
     days = [str(START + timedelta(days=day)) for day in range(182)]
     rows = [candle(index, day, day, (1, 1, 1, 1, 9 if index % 5 == 0 else 1)) for index, day in enumerate(days)]
     reassess_alerts(warehouse, load_bars(warehouse, rows))
-    with unreadable(warehouse, "*/period=2023-09*", "*/period=2024-0*"):
+    with unreadable(warehouse.root, "*/period=2023-09*", "*/period=2024-0*"):
         reassess_alerts(warehouse, load_bars(warehouse, [candle(900, "2023-11-28", "2024-03-05", (1, 1, 1, 1, 90))]))
     assert_same_rows(Table(spark, warehouse.root, VOLUME_ALERTS).read(), volume_alerts(warehouse.fact_prices.read()))
 
@@ -113,7 +102,7 @@ def test_naming_quotes_leaves_the_dates_of_other_runs_unread(spark, warehouse, t
         follow_named_quotes(*(stream_input(spark, folder, name) for name in tables), warehouse.root).awaitTermination()
 
     deliver(1, "2024-03-04")
-    with unreadable(warehouse, "named_quotes/*", "coin_metadata/*"):
+    with unreadable(warehouse.root, "named_quotes/*", "coin_metadata/*"):
         deliver(2, "2024-03-05")
     named = Table(spark, warehouse.root, NAMED_QUOTES).read()
     assert rows_of(named.select("payload_id", "symbol")) == [(1, "2024-03-04"), (2, "2024-03-05")]

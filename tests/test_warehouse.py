@@ -117,7 +117,7 @@ def test_the_next_run_finishes_a_failed_one_and_doubles_nothing(warehouse, landi
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse.fact_prices, "upsert", fail)
+        patch.setattr(warehouse.fact_prices, "rewrite", fail)
         refresh(warehouse, landing_dir, AS_OF, "first")
     refresh(warehouse, landing_dir, AS_OF, "second")
     audit = warehouse.run_audit.read().select("run_id", "status", "records_fetched")

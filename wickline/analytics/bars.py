@@ -10,10 +10,12 @@ from wickline.analytics.candles import CANDLE_ORDER, ohlcv_rollup, relabel
 from wickline.analytics.sentiment import scored, with_score_as_of
 from wickline.functions.numeric import percent_change
 from wickline.functions.times import utc_date
+from wickline.operators.merge import merge_upsert
 from wickline.operators.ranking import top_k_per_key
 from wickline.operators.series import Series
 
 BAR_KEY = ("coin_id", "price_date")
+BAR_MEASURES = ("open_price", "close_price", "high_price", "low_price", "avg_price", "volume")
 DAILY = Series(("coin_id",), "price_date")
 
 
@@ -32,6 +34,23 @@ def daily_bars(candles: DataFrame, interval: str | None = None, **others: Column
     )
 
 
+def overlay_bars(stored: DataFrame, derived: DataFrame) -> DataFrame:
+    """Upsert bars that were ``derived`` from candles, and mark them ``is_derived``.
+
+    A bar without that mark was adopted and cannot be made again, so the one that replaces it keeps it as ``adopted``.
+    """
+    kept = stored.withColumn("adopted", _adopted_measures())
+    marked = kept.limit(0).unionByName(derived.withColumn("is_derived", F.lit(True)), allowMissingColumns=True)
+    merged = merge_upsert(kept, marked, BAR_KEY, [*BAR_MEASURES, "is_derived"])
+    return merged.withColumn("adopted", F.when(F.col("is_derived"), F.col("adopted")))
+
+
+def adopted_bars(stored: DataFrame) -> DataFrame:
+    """The bars as they would stand without any :func:`overlay_bars`."""
+    adopted = stored.withColumn("adopted", _adopted_measures()).where(F.isnotnull("adopted"))
+    return adopted.select(*BAR_KEY, "adopted.*", "former_coin_id")
+
+
 def move_bars(bars: DataFrame, moves: DataFrame) -> DataFrame:
     """``relabel`` bars. Where several meet on a date, an unmoved one wins whole, else that of the least former id."""
     return top_k_per_key(relabel(bars, moves), BAR_KEY, [F.asc_nulls_first("former_coin_id")], 1).drop("position")
@@ -83,3 +102,7 @@ def with_market_context(bars: DataFrame, daily_quotes: DataFrame, readings: Data
         F.col("price_change_24h_pct").alias("price_change_pct"),
     )
     return with_score_as_of(bars.join(context, list(BAR_KEY), "left"), "price_date", scored(readings))
+
+
+def _adopted_measures() -> Column:
+    return F.when(F.col("is_derived"), F.col("adopted")).otherwise(F.struct(*BAR_MEASURES))

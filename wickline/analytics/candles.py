@@ -74,6 +74,21 @@ def move_candles(candles: DataFrame, moves: DataFrame, recency: Sequence[str] =
     return others.unionByName(current_candles(relabel(select_coins(candles, involved), moves), recency))
 
 
+def shifted_fetches(versions: DataFrame, offset: timedelta) -> DataFrame:
+    """Each ``fetched_at`` whose newest candle opens after it, by at most ``offset``: it was stamped in local time."""
+    lead = F.unix_micros(F.max("candle_ts")) - F.unix_micros("fetched_at")
+    fetches = versions.groupBy("fetched_at").agg(lead.alias("lead"))
+    return fetches.where(F.col("lead").between(1, offset // timedelta(microseconds=1))).select("fetched_at")
+
+
+def in_utc_time(versions: DataFrame, fetches: DataFrame, offset: timedelta) -> DataFrame:
+    """Move all candles of some :func:`shifted_fetches` back by the offset, and say which one ``is_moved``."""
+    marked = look_up(versions, fetches.withColumn("is_moved", F.lit(True)), ["fetched_at"])
+    shift = F.when(F.col("is_moved"), offset // timedelta(microseconds=1)).otherwise(0)
+    opened = F.timestamp_micros(F.unix_micros("candle_ts") - shift)
+    return marked.withColumns({"candle_ts": opened, "is_moved": F.isnotnull("is_moved")})
+
+
 def current_candles(versions: DataFrame, recency: Sequence[str] = LOG_ORDER) -> DataFrame:
     """The newest whole version of each candle."""
     return latest_per_key(versions, CANDLE_KEY, recency)

@@ -2,7 +2,8 @@
 
 Windows count bars, not days, include the current bar and are shorter at the start of a series. All
 indicators of a series share one shuffle and one sort. The windowed ones are native expressions; the
-recursive ones (EMA, RSI, MACD) follow in a single Arrow pass.
+recursive ones (EMA, RSI, MACD) follow in a single Arrow pass. On their own, those need neither the whole
+series in one task nor Python: see :func:`scan_indicators`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.bars import DAILY
 from wickline.functions.numeric import finite, or_zero, relative_change, safe_ratio
+from wickline.operators.scans import scan_exponential_means
 from wickline.operators.series import Series, Smoothing, with_exponential_means
 
 CLOSE = "close_price"
@@ -39,8 +41,8 @@ MEASURES = (
 VWAP_WINDOW = 14
 # The most earlier bars that a window of the measures covers.
 LONGEST_LOOKBACK = 30
-# What a row must remember for the measures to be continued from it.
-STATE = ("ema_7", "mean_gain", "mean_loss", "first_date")
+# The exponential means from which the measures can be continued at a bar with a close.
+STATE = ("ema_7", "mean_gain", "mean_loss")
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,19 @@ def select_indicators(
     return rows.select(*identity, *columns)
 
 
+def scan_indicators(bars: DataFrame, columns: Mapping[str, Indicator | Column], series: Series = DAILY) -> DataFrame:
+    """:func:`select_indicators` for recursive indicators of the close, by a scan that splits each series over tasks.
+
+    An indicator that takes a series must be given ``in_blocks(series)``.
+    """
+    indicators = {name: one if isinstance(one, Indicator) else Indicator(one) for name, one in columns.items()}
+    terms = {name: term for indicator in indicators.values() for name, term in indicator.terms.items()}
+    smoothings = dict.fromkeys(smoothing for indicator in indicators.values() for smoothing in indicator.smoothings)
+    identity = [*series.keys, series.time]
+    means = scan_exponential_means(bars.select(*identity, CLOSE), series, list(smoothings), terms)
+    return means.select(*identity, *(indicator.value.alias(name) for name, indicator in indicators.items()))
+
+
 def typical_price() -> Column:
     """The mean of a bar's high, low and close."""
     return (F.col("high_price") + F.col("low_price") + F.col(CLOSE)) / 3
@@ -108,11 +123,15 @@ def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> In
     return Indicator(F.col(mean) + deviations * F.col(spread) if deviations else F.col(mean), terms)
 
 
-def vwap(window: int = VWAP_WINDOW, series: Series = DAILY) -> Indicator:
-    """The volume-weighted typical price. Without volume it keeps its last value, or is 0 before any."""
+def vwap(window: int = VWAP_WINDOW, series: Series = DAILY, known: Column | None = None) -> Indicator:
+    """The volume-weighted typical price. Without volume it keeps its last value, or is 0 before any.
+
+    A bar takes its ``known`` value instead, if it has one.
+    """
     frame = series.last(window)
     turnover = or_zero(F.sum(typical_price() * F.col("volume")).over(frame))
-    return Indicator(or_zero(series.last_known(F.try_divide(turnover, F.sum("volume").over(frame)))))
+    weighted = F.try_divide(turnover, F.sum("volume").over(frame))
+    return Indicator(or_zero(series.last_known(weighted if known is None else F.coalesce(known, weighted))))
 
 
 def returns(periods: int = 1, series: Series = DAILY) -> Indicator:
@@ -200,16 +219,18 @@ def daily_indicators(bars: DataFrame, names: Sequence[str] = MEASURES, **others:
 
 
 def indicators_with_state(bars: DataFrame, **others: Column) -> DataFrame:
-    """All :func:`daily_indicators` and the ``STATE``. A coin resumes from the struct ``stored`` of its first bar."""
+    """All :func:`daily_indicators` and the ``STATE``.
+
+    Bars may bring what an earlier calculation gave: a coin's first one its state as a struct ``stored``, and any
+    their ``stored_vwap``.
+    """
     strength = rsi()
     means = dict(zip(STATE, (*ema().smoothings, *strength.smoothings)))
     state = {name: Indicator(F.col(mean.name), strength.terms, (mean,)) for name, mean in means.items()}
-    first_date, seeds = F.col("price_date"), None
-    if "stored" in bars.columns:
-        first_date = F.coalesce("stored.first_date", first_date)
-        seeds = {mean: F.col("stored")[name] for name, mean in means.items()}
-    state["first_date"] = F.min(first_date).over(DAILY.whole())
-    return select_indicators(bars, standard_indicators() | state | others, seeds=seeds)
+    if "stored" not in bars.columns:
+        return select_indicators(bars, standard_indicators() | state | others)
+    resumed = standard_indicators() | state | {"vwap": vwap(known=F.col("stored_vwap"))}
+    return select_indicators(bars, resumed | others, seeds={means[name]: F.col("stored")[name] for name in STATE})
 
 
 def _closes_apart(periods: int, series: Series) -> dict[str, Column]:

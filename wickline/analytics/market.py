@@ -49,12 +49,12 @@ def market_summary(
     )
 
 
-def top_movers(indicators: DataFrame, coins: DataFrame, as_of: datetime, k: int = 10) -> DataFrame:
-    """The ``k`` listed coins with the greatest signed change on their own last bar, however old that is.
+def top_movers(last_rows: DataFrame, coins: DataFrame, as_of: datetime, k: int = 10) -> DataFrame:
+    """The ``k`` listed coins with the greatest signed change in their own last indicator row, however old.
 
     ``price_change_24h_pct`` is here the change between daily closes, not the provider's figure.
     """
-    candidates = latest_indicators(indicators).join(coins.select("coin_id", "symbol"), "coin_id")
+    candidates = last_rows.join(coins.select("coin_id", "symbol"), "coin_id")
     return top_k(candidates, [F.desc("price_change_1d_pct"), "coin_id"], k).select(
         "position",
         "coin_id",
@@ -68,7 +68,7 @@ def top_movers(indicators: DataFrame, coins: DataFrame, as_of: datetime, k: int
 def top_movers_of_logs(candles: DataFrame, quotes: DataFrame, as_of: datetime) -> DataFrame:
     """:func:`top_movers` straight from the raw logs, without a warehouse in between."""
     indicators = daily_indicators(daily_bars(current_candles(candles)), ["price_change_1d_pct", "volume_spike"])
-    return top_movers(indicators, latest_prices(quotes), as_of)
+    return top_movers(latest_indicators(indicators), latest_prices(quotes), as_of)
 
 
 def summary_history(daily_quotes: DataFrame, readings: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wickline.analytics.candles import default_symbol_map
 from wickline.analytics.dashboard import CHART_DAYS, INDICATOR_DAYS
-from wickline.analytics.indicators import indicators_with_state
 from wickline.functions.times import in_utc, shifted
+from wickline.operators.profiling import control_totals
 from wickline.plans.catalog import all_queries
 from wickline.session import build_session
 from wickline.sources.folders import Folder
@@ -31,10 +31,15 @@ from wickline.streaming.quotes import (
 from wickline.streaming.refresh import follow_landing
 from wickline.streaming.uptime import follow_uptime, uptime_sessions
 from wickline.warehouse.indicators import upsert_indicators
+from wickline.warehouse.loads import replace_reports
+from wickline.warehouse.lookups import coin_history
+from wickline.warehouse.migration import REQUIRED, dumped_rows, export_dump, import_dump
 from wickline.warehouse.onboarding import onboard
 from wickline.warehouse.refresh import STAGES, RunStopped, rebuild, refresh
+from wickline.warehouse.repairs import undo_clock_shifts
 from wickline.warehouse.store import Warehouse
-from wickline.warehouse.views import PANELS, Dashboard
+from wickline.warehouse.verification import verify
+from wickline.warehouse.views import PANELS, Dashboard, report_rows
 from wickline.warehouse.watchlist import publish
 
 STREAMS = ("landing", "candle_revisions", "volume_alerts", "named_quotes", "quote_board", "price_panes", "uptime")
@@ -77,8 +82,46 @@ def run_rebuild(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(arguments)
     if not any(log.ledger.batches() for log in warehouse.logs):
         raise SystemExit(f"{warehouse.root} has no raw logs to rebuild from")
-    older_bars = read_input(warehouse.spark, arguments.history, "bar_history") if arguments.history else None
-    rebuild(warehouse, *(log.read() for log in warehouse.logs), arguments.as_of, older_bars, _symbol_map(arguments))
+    logs = (log.read() for log in warehouse.logs)
+    rebuild(warehouse, *logs, arguments.as_of, _older_bars(arguments), _symbol_map(arguments))
+
+
+def run_verify(arguments: argparse.Namespace) -> None:
+    """Show for each table and coin what a rebuild would change, add or lose, and store the keys concerned."""
+    summary = verify(_existing_warehouse(arguments), arguments.findings, _older_bars(arguments), _symbol_map(arguments))
+    _deliver(summary, arguments)
+
+
+def run_repair(arguments: argparse.Namespace) -> None:
+    """Move the candles that a collector stamped in its local time to UTC, and correct what was made from them."""
+    offset = timedelta(minutes=arguments.offset_minutes)
+    _deliver(undo_clock_shifts(_existing_warehouse(arguments), offset, arguments.as_of), arguments)
+
+
+def run_reports(arguments: argparse.Namespace) -> None:
+    """Publish both reports anew, as one change."""
+    warehouse = _existing_warehouse(arguments)
+    replace_reports(warehouse, arguments.as_of)
+    _deliver(report_rows(warehouse), arguments)
+
+
+def run_lookup(arguments: argparse.Namespace) -> None:
+    """Fetch one coin's rows for a range of time from the raw, staged and daily tables."""
+    history = coin_history(_existing_warehouse(arguments), arguments.coin, arguments.start, arguments.end)
+    _deliver_each(history, arguments)
+
+
+def run_import(arguments: argparse.Namespace) -> None:
+    """Start a warehouse from the text dump of a database, and give the control totals of what is stored."""
+    warehouse = _warehouse(arguments)
+    import_dump(warehouse, arguments.dump)
+    _deliver_each({name: control_totals(dumped_rows(warehouse, name)) for name in REQUIRED}, arguments)
+
+
+def run_export(arguments: argparse.Namespace) -> None:
+    """Write the tables of the warehouse as a text dump that a database can load."""
+    warehouse = _existing_warehouse(arguments)
+    export_dump({name: dumped_rows(warehouse, name) for name in REQUIRED}, arguments.dump)
 
 
 def run_onboard(arguments: argparse.Namespace) -> None:
@@ -110,7 +153,7 @@ def run_indicators(arguments: argparse.Namespace) -> None:
         bars = read_input(warehouse.spark, arguments.input, "bar_history")
     else:
         bars = warehouse.fact_prices.read()
-    upsert_indicators(warehouse, indicators_with_state(bars))
+    upsert_indicators(warehouse, bars)
 
 
 def run_stream(arguments: argparse.Namespace) -> None:
@@ -177,6 +220,10 @@ def _existing_warehouse(arguments: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _older_bars(arguments: argparse.Namespace) -> DataFrame | None:
+    return read_input(build_session(), arguments.history, "bar_history") if arguments.history else None
+
+
 def _symbol_map(arguments: argparse.Namespace) -> DataFrame | None:
     if arguments.default_pairs:
         return default_symbol_map(build_session())
@@ -190,6 +237,12 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
+def _deliver_each(results: Mapping[str, DataFrame], arguments: argparse.Namespace) -> None:
+    for name, result in results.items():
+        print(name)
+        _deliver(result, argparse.Namespace(save=arguments.save and f"{arguments.save}/{name}", show=arguments.show))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -222,11 +275,23 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--stop-after", choices=STAGES, help="stop, as a failed run, after this stage")
     hourly.add_argument("--history", help="start a new warehouse from the raw logs and bars in this folder")
 
-    anew = command("rebuild", run_rebuild, stores, stamps)
-    anew.add_argument("--history", help="keep the bar_history of this folder where the candle log has no bars")
-    offer_lookups(anew, required=False)
+    checked = command("verify", run_verify, stores, delivers)
+    checked.add_argument("--findings", required=True, help="the folder for the table of findings")
+    for anew in (command("rebuild", run_rebuild, stores, stamps), checked):
+        anew.add_argument("--history", help="keep the bar_history of this folder where the candle log has no bars")
+        offer_lookups(anew, required=False)
     offer_lookups(command("onboard", run_onboard, stores, stamps, delivers), required=True)
     command("compact", run_compact, stores)
+    command("reports", run_reports, stores, stamps, delivers)
+    repair = command("repair-clocks", run_repair, stores, stamps, delivers)
+    repair.add_argument("--offset-minutes", type=int, required=True, help="how far that local time is ahead of UTC")
+    for dumped in (command("import", run_import, stores, delivers), command("export", run_export, stores)):
+        dumped.add_argument("--dump", required=True, help="the folder with a file or folder for each table")
+
+    lookup = command("lookup", run_lookup, stores, delivers)
+    lookup.add_argument("coin", help="the coin id")
+    lookup.add_argument("--start", type=datetime.fromisoformat, required=True, help="the first time to include")
+    lookup.add_argument("--end", type=datetime.fromisoformat, required=True, help="the first time to leave out")
 
     indicators = command("indicators", run_indicators, stores)
     indicators.add_argument("--input", help="read the bar_history of this folder instead of the stored bars")

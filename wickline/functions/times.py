@@ -1,7 +1,7 @@
 """Calendar arithmetic in UTC, whatever the session's time zone is."""
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY))
 
 
+def midnight(day: ColumnOrName) -> Column:
+    """When a date begins."""
+    return slot_start(F.unix_date(day).cast("bigint"), DAY)
+
+
 def is_among(day: ColumnOrName, dates: Collection[date]) -> Column:
     """Whether a date is one of these. They are passed as day numbers, since ancient dates fail as literals."""
     return F.unix_date(day).isin(sorted(map(day_number, dates)))
@@ -52,6 +57,11 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
+def numbered_day(number: int) -> date:
+    """The reverse of :func:`day_number`."""
+    return date(1970, 1, 1) + timedelta(days=number)
+
+
 def shifted(day: date, days: int) -> date:
     """The date so many days later, or else the end of the calendar."""
     return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))

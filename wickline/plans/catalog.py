@@ -10,6 +10,7 @@ from wickline.plans import (
     indicators,
     ingestion,
     loading,
+    maintenance,
     markets,
     modelling,
     monitoring,
@@ -17,7 +18,7 @@ from wickline.plans import (
     streams,
 )
 
-AREAS = (ingestion, loading, refreshing, dashboard, indicators, monitoring, markets, modelling, streams)
+AREAS = (ingestion, loading, refreshing, maintenance, dashboard, indicators, monitoring, markets, modelling, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,6 +1,6 @@
 """The times and places that queries use unless they are given others."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,9 @@ SUMMARY_TIME = datetime(2024, 3, 4, tzinfo=UTC)
 LOAD_TIMES = (datetime(2024, 2, 10, 12, tzinfo=UTC), datetime(2024, 3, 1, 12, tzinfo=UTC))
 LAST_BAR_DAY = date(2024, 1, 26)
 FIRST_FORECAST_DAY = date(2024, 1, 1)
+LOOKUP_RANGE = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 3, 4, tzinfo=UTC))
+# How far the local time of a collector is ahead of UTC.
+CLOCK_OFFSET = timedelta(minutes=330)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

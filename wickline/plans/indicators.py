@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.analytics import hindsight, signals
+from wickline.analytics.bars import DAILY
 from wickline.analytics.candles import HOURLY, current_candles, hourly
 from wickline.analytics.indicators import (
     daily_indicators,
+    ema,
     macd,
     returns,
+    rsi,
+    scan_indicators,
     select_indicators,
     standard_indicators,
     typical_price,
     volatility,
     vwap,
 )
+from wickline.operators.scans import in_blocks
 from wickline.sources.inputs import read_input
 
 
@@ -26,12 +31,12 @@ def simple_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exponential_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 7-bar exponential mean close of every coin and day."""
-    return daily_indicators(read_input(spark, data_dir, "bar_history"), ["ema_7"])
+    return scan_indicators(read_input(spark, data_dir, "bar_history"), {"ema_7": ema(7)})
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index of every coin and day."""
-    return daily_indicators(read_input(spark, data_dir, "bar_history"), ["rsi_14"])
+    return scan_indicators(read_input(spark, data_dir, "bar_history"), {"rsi_14": rsi(14, in_blocks(DAILY))})
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MACD line, its signal line and their difference, over the bars that have a close."""
-    return select_indicators(read_input(spark, data_dir, "bar_history").where(F.isnotnull("close_price")), macd())
+    return scan_indicators(read_input(spark, data_dir, "bar_history").where(F.isnotnull("close_price")), macd())
 
 
 def hourly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

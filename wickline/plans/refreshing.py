@@ -11,12 +11,14 @@ from wickline.analytics.bars import BAR_KEY
 from wickline.analytics.indicators import MEASURES
 from wickline.analytics.market import market_summary, top_movers_of_logs
 from wickline.analytics.quotes import latest_prices, select_coins
-from wickline.plans.defaults import REPORT_TIME, open_warehouse
+from wickline.functions.times import instant
+from wickline.plans.defaults import LOAD_TIMES, REPORT_TIME, open_warehouse
 from wickline.sources.inputs import read_input
 from wickline.sources.logs import new_batch_name
 from wickline.warehouse.onboarding import onboard
 from wickline.warehouse.refresh import RunStopped, rebuild, refresh
-from wickline.warehouse.views import coin_snapshot
+from wickline.warehouse.store import RPT_MARKET_SUMMARY, RPT_TOP_MOVERS
+from wickline.warehouse.views import coin_snapshot, report_rows
 
 
 def refresh_top_movers(
@@ -39,6 +41,23 @@ def refresh_market_summary(
     return report.read()
 
 
+def publish_reports_together(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, out_dir: str | None = None
+) -> DataFrame:
+    """Publish both reports three times, with a failure between the two the second time, and read them after each."""
+    warehouse, seen = open_warehouse(spark, out_dir), []
+    for number, time in enumerate((*LOAD_TIMES, as_of), start=1):
+        is_known = F.col("fetched_at") < instant(time) if number <= len(LOAD_TIMES) else F.lit(True)
+        quotes, candles, readings = (read_input(spark, data_dir, log.name).where(is_known) for log in warehouse.logs)
+        with suppress(RunStopped), warehouse.reports.new_edition() as add:
+            add(RPT_TOP_MOVERS.name, top_movers_of_logs(candles, quotes, time))
+            if number == 2:
+                raise RunStopped("the publication stopped after the top movers")
+            add(RPT_MARKET_SUMMARY.name, market_summary(latest_prices(quotes), readings, time))
+        seen.append(report_rows(warehouse).select(F.lit(number).alias("publication"), "*"))
+    return reduce(DataFrame.union, seen)
+
+
 def hourly_refresh(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, out_dir: str | None = None
 ) -> DataFrame:

@@ -38,17 +38,40 @@ def _current_score(readings: str) -> str:
     return f"(SELECT value FROM {readings} ORDER BY fetched_at DESC, id DESC LIMIT 1)"
 
 
-REFRESH_TOP_MOVERS = f"""
-    WITH latest AS {last_indicators_of(BARS)}
+def _top_movers(candles: str, quotes: str, time: str) -> str:
+    return f"""
+    WITH latest AS {last_indicators_of(bars_of(newest(candles, CANDLE_KEY)))}
     SELECT mover_position AS position, coin_id, symbol, price_change_1d_pct AS price_change_24h_pct,
-           volume_spike AS volume_spike_ratio, {REPORT_TIME} AS calculated_at
-    FROM {movers_of("latest", "raw_prices")} JOIN latest USING (coin_id) JOIN {LATEST_QUOTES} USING (coin_id)"""
+           volume_spike AS volume_spike_ratio, {time} AS calculated_at
+    FROM {movers_of("latest", quotes)} JOIN latest USING (coin_id) JOIN {newest(quotes, "coin_id")} USING (coin_id)"""
 
-REFRESH_MARKET_SUMMARY = f"""
+
+def _market_summary(quotes: str, readings: str, time: str) -> str:
+    return f"""
     SELECT sum(market_cap_usd) AS total_market_cap, {BITCOIN_SHARE} AS btc_dominance_pct,
-           sum(volume_24h_usd) AS total_volume_24h, {_current_score("raw_sentiment")} AS fear_greed_score,
-           {REPORT_TIME} AS calculated_at
-    FROM {LATEST_QUOTES}"""
+           sum(volume_24h_usd) AS total_volume_24h, {_current_score(readings)} AS fear_greed_score,
+           {time} AS calculated_at
+    FROM {newest(quotes, "coin_id")}"""
+
+
+def _both_reports(publications: list[int], time: str, is_known: str) -> str:
+    quotes, candles, readings = (f"(FROM raw_{log} WHERE {is_known})" for log in ("prices", "ohlcv", "sentiment"))
+    return f"""
+    SELECT unnest({publications}) AS publication, * EXCLUDE (calculated_at), calculated_at FROM (
+        SELECT 'top_movers' AS report, * FROM ({_top_movers(candles, quotes, time)})
+        UNION ALL BY NAME
+        SELECT 'market_summary' AS report, 1 AS position, * FROM ({_market_summary(quotes, readings, time)}))"""
+
+
+REFRESH_TOP_MOVERS = _top_movers("raw_ohlcv", "raw_prices", REPORT_TIME)
+
+REFRESH_MARKET_SUMMARY = _market_summary("raw_prices", "raw_sentiment", REPORT_TIME)
+
+_FIRST_TIME = "TIMESTAMPTZ '2024-02-10 12:00:00+00'"
+
+PUBLISH_REPORTS_TOGETHER = f"""
+    {_both_reports([1, 2], _FIRST_TIME, f"fetched_at < {_FIRST_TIME}")}
+    UNION ALL {_both_reports([3], REPORT_TIME, "true")}"""
 
 HOURLY_REFRESH = f"""
     WITH quotes AS {newest(_extended("raw_prices", INGEST_SPOT_PRICES), "coin_id")},

@@ -6,7 +6,13 @@ written to be obviously right, not fast.
 
 CANDLE_KEY = "coin_id, exchange, candle_interval, candle_ts"
 OHLCV = "open_price, high_price, low_price, close_price, volume"
-QUOTE_COLUMNS = "symbol, name, price_usd, market_cap_usd, volume_24h_usd, price_change_24h_pct, circulating_supply"
+QUOTE_MEASURES = "price_usd, market_cap_usd, volume_24h_usd, price_change_24h_pct, circulating_supply"
+QUOTE_COLUMNS = f"symbol, name, {QUOTE_MEASURES}"
+BAR_MEASURES = "open_price, close_price, high_price, low_price, avg_price, volume"
+MEASURES = (
+    "avg_price, max_price, min_price, avg_volume, volatility, sma_7, ema_7, rsi_14, bb_upper, bb_middle, bb_lower, "
+    "vwap, volume_spike, price_change_1d_pct, price_change_7d_pct, price_change_30d_pct"
+)
 REPORT_TIME = "TIMESTAMPTZ '2024-03-05 00:00:00+00'"
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wickline.sources.folders import TemporaryFolder
 
@@ -81,6 +81,28 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with the aggregates that are :func:`observed` on the way."""
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    totals = observed(rows, lambda seen: seen.write.parquet(path), **aggregates)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), totals
+
+
+def observed(rows: DataFrame, action: Callable[[DataFrame], Any] | None = None, /, **aggregates: Column) -> dict:
+    """Run an action on ``rows``, or else only scan them, and return aggregates that cost no pass of their own.
+
+    The action must not shuffle the rows. Only in a job's last stage does Spark count each partition exactly once,
+    however often its task is run.
+    """
+    observation = Observation()
+    seen = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    if action is None:
+        seen.write.save(format="noop", mode="append")
+    else:
+        action(seen)
+    return observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost partitions are recomputed from lineage."""

@@ -1,8 +1,16 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it so as not to take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk, through Spark's own file system client."""
 
@@ -21,11 +29,14 @@ class Folder:
         """The visible entries, sorted. A folder that does not exist has none."""
         if not self._files.exists(self._location):
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
-        # Joined in the JVM, thousands of entries cost one call instead of several each.
-        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return self._visible(self._files.listStatus(self._location), depth=1)
+
+    def names_in(self, folders: Iterable[str]) -> list[str]:
+        """The visible entries of some equally deep folders below this one, as paths from here."""
+        if not (folders := list(folders)):
+            return []
+        pattern = self._hadoop_path(f"{self.path}/{{{','.join(f'{folder}/*' for folder in folders)}}}")
+        return self._visible(self._files.globStatus(pattern), depth=folders[0].count("/") + 2)
 
     def size(self) -> int:
         """The bytes of all files at or below the path, which may be a pattern."""
@@ -63,6 +74,13 @@ class Folder:
         if not self._files.rename(self._hadoop_path(self._location, name), self._hadoop_path(destination, name)):
             raise OSError(f"could not move {name} from {self.path} to {destination}")
 
+    def _visible(self, statuses, depth: int) -> list[str]:
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined in the JVM, thousands of entries cost one call instead of several each.
+        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        tails = (path.split("/")[-depth:] for path in listing.split("\0") if path)
+        return sorted("/".join(tail) for tail in tails if not tail[-1].startswith((".", "_")))
+
 
 class TemporaryFolder(Folder):
     """A folder that this object creates, and that goes when the application exits at the latest."""

@@ -4,10 +4,11 @@ A data folder holds each one as ``<name>.parquet``: a file, or a folder with fil
 """
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources.folders import Folder
+from wickline.sources.folders import Folder, literal_path
 
 QUOTE_FIELDS = (
     "symbol string, name string, price_usd double, market_cap_usd double, volume_24h_usd double, "
@@ -49,18 +50,22 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, so that nothing is inferred from the files.
+    """Read an input table with its declared schema, so that nothing is inferred from the files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
 
-    A landing table that is too small to give every core a split, as one hour's often is, is spread over
-    the cores before it is parsed. A larger one is not shuffled.
+
+def spread_responses(responses: DataFrame) -> DataFrame:
+    """Deal responses out for parsing if their files cannot give every core a split, as one hour's often cannot.
+
+    Larger inputs and streams are not shuffled.
     """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
-    if name.endswith("_payloads"):
-        size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
+    spark = responses.sparkSession
+    files, cores = [] if responses.isStreaming else responses.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) < cores:
+        size = sum(Folder(spark, literal_path(unquote(file))).size() for file in files)
         if RESPONSE_BYTES_PER_TASK < size < cores * SMALLEST_SPLIT_BYTES:
-            return rows.repartition(min(cores, math.ceil(size / RESPONSE_BYTES_PER_TASK)), "payload_id")
-    return rows
+            return responses.repartition(min(cores, math.ceil(size / RESPONSE_BYTES_PER_TASK)), "payload_id")
+    return responses
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -3,22 +3,22 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, fields
-from datetime import UTC, datetime
-from functools import cached_property
+from dataclasses import dataclass, fields
+from datetime import UTC, date, datetime
+from functools import cached_property, partial
 from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import or_zero
 from wickline.functions.times import HOUR, slot_number, utc_date
 from wickline.operators.slices import with_position
-from wickline.session import cached, concurrently, empty_frame
+from wickline.session import cached, empty_frame, observed
+from wickline.sources.clustering import Footprint, skipping_options, slots_of
 from wickline.sources.folders import Folder
 from wickline.sources.inputs import SCHEMAS
-from wickline.sources.payloads import records_of
 
 # The response and the place in it that a log row came from; null for rows logged elsewhere.
 PROVENANCE = {"payload_id": "bigint", "position": "int", "run_id": "string"}
@@ -28,6 +28,8 @@ RECENCY = ("fetched_at", "payload_id", "position", "id")
 
 # Payload ids further apart than this, on average, are renumbered before they go into row ids.
 MAX_PAYLOAD_SPACING = 1024
+# Providers give no more records than this in one response. A batch that proves to have more is written again.
+IDS_PER_RESPONSE = 1024
 
 # A compacted file has at least about this many rows, unless its date has fewer. Their ids alone fill 32 MB.
 ROWS_PER_FILE = 10_000_000
@@ -55,6 +57,12 @@ class Ledger:
             return None
         return {name: fact for name, fact in json.loads(text).items() if name != "batch"}
 
+    def entries(self, schema: str) -> DataFrame:
+        """Some facts of all batches, and their ``batch``, read by tasks."""
+        if not self.batches():
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).json(self.path, mode="FAILFAST")
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -62,10 +70,11 @@ class Ledger:
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a batch added to a raw log, and what it had to drop."""
+    """What a batch added to a raw log, where, and what it had to drop. The write itself takes these figures."""
 
     rows: int
     last_id: int
+    footprint: Footprint
     dropped_payloads: int = 0
     dropped_records: int = 0
     first_payload_id: int | None = None
@@ -75,7 +84,8 @@ class Receipt:
 class RawLog:
     """A log with a Parquet folder per batch. A batch counts once its receipt is in the log's ledger.
 
-    ``columns`` default to those of the input table of that name. ``amend`` is applied to whatever is read.
+    ``columns`` default to those of the input table of that name. Files are sorted by the columns ``clustered_by``, if
+    there is one, and ``dated_by``, which also make the footprints. ``amend`` is applied to whatever is read.
     """
 
     def __init__(
@@ -84,58 +94,69 @@ class RawLog:
         root: str,
         name: str,
         columns: str | None = None,
+        dated_by: str = "fetched_at",
+        clustered_by: str | None = None,
         amend: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.name = name
         self.path = f"{root}/{name}"
         self.schema = ", ".join([columns or SCHEMAS[name], *map(" ".join, PROVENANCE.items())])
+        self.dated_by = dated_by
         self.ledger = Ledger(spark, root, name)
+        self._clustered_by = clustered_by
         self._compactions = Ledger(spark, root, f"{name}_compacted")
         self._amend = amend
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The rows of all complete batches, or of those among ``batches``."""
-        chosen = self.ledger.batches()
-        if batches is not None:
-            chosen &= set(batches)
-        compacted, days = self._compacted()
-        rows = self._read_folders(map(self._batch_path, chosen - compacted), self.schema)
-        if wanted := chosen & compacted:
-            merged = self._read_days(days)
-            if wanted != compacted:
-                merged = merged.where(F.col("batch").isin(list(map(_as_partition_value, wanted))))
-            rows = merged.drop("batch") if wanted == chosen else rows.union(merged.drop("batch"))
-        return self._amend(rows)
+        complete = self.ledger.batches()
+        return self._read_batches(complete if batches is None else complete & set(batches), *self._compacted())
+
+    def read_keys(self, keys: Collection[str], first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of a few keys, at least those dated from ``first`` to ``last``.
+
+        Batches are skipped by their footprints, and within files the row groups and pages of other keys.
+        """
+        slots, (compacted, days) = slots_of(keys), self._compacted()
+
+        def may_hold(batch: str) -> bool:
+            return any(first <= day <= last and held & slots for day, held in self.receipt(batch).footprint.items())
+
+        if self.dated_by == "fetched_at":
+            days = {day: number for day, number in days.items() if str(first) <= day <= str(last)}
+        chosen = compacted | set(filter(may_hold, self.ledger.batches() - compacted))
+        return self._read_batches(chosen, compacted, days).where(F.col(self._clustered_by).isin(*keys))
 
     def receipt(self, batch: str) -> Receipt | None:
         """The receipt of a batch, if it is complete."""
         facts = self.ledger.entry(batch)
-        return Receipt(**facts) if facts else None
+        return Receipt(**facts | {"footprint": Footprint.from_json(facts["footprint"])}) if facts else None
 
     def receipts(self) -> DataFrame:
-        """Each ``batch`` with the fields of its receipt."""
-        schema = ", ".join(["batch string", *(f"{field.name} bigint" for field in fields(Receipt))])
-        if not self.ledger.batches():
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).json(self.ledger.path, mode="FAILFAST")
+        """Each ``batch`` with the numbers of its receipt."""
+        numbers = (f"{field.name} bigint" for field in fields(Receipt) if field.type is not Footprint)
+        return self.ledger.entries(", ".join(["batch string", *numbers]))
+
+    def footprint(self, batches: Iterable[str]) -> Footprint:
+        """Where the rows of some complete batches lie, from their receipts alone."""
+        return Footprint.union(self.receipt(batch).footprint for batch in batches)
 
     def adopt(self, batch: str, rows: DataFrame) -> None:
         """Start an empty log from rows that were logged elsewhere. They keep their ids."""
         if batch not in self.ledger.batches():
-            self._write(batch, with_provenance(rows))
-            self.ledger.record(batch, **asdict(Receipt(*rows.agg(F.count("*"), or_zero(F.max("id"))).first())))
+            self._record(batch, **observed(with_provenance(rows), partial(self._write, batch), **self._totals()))
 
     def adopt_by_hour(self, rows: DataFrame) -> None:
         """Like :meth:`adopt`, with a batch for each clock hour of ``fetched_at``, as hourly runs would have left."""
         day, hour = utc_date("fetched_at").cast("string"), F.pmod(slot_number("fetched_at", HOUR), 24)
         batched = with_provenance(rows).withColumn("batch", F.format_string("%sT%02d", day, hour))
-        writer = batched.hint("rebalance", "batch").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="batch")
-        known = self.ledger.batches()
-        for batch, *totals in batched.groupBy("batch").agg(F.count("*"), F.max("id")).collect():
-            if batch not in known:
-                self.ledger.record(batch, **asdict(Receipt(*totals)))
+        writer = self._writer(batched.hint("rebalance", "batch"), "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        known, totals = self.ledger.batches(), (total.alias(name) for name, total in self._totals().items())
+        for of_batch in batched.groupBy("batch").agg(*totals).toLocalIterator():
+            if of_batch.batch not in known:
+                self._record(**of_batch.asDict())
 
     def append(
         self,
@@ -144,23 +165,50 @@ class RawLog:
         parse: Callable[[DataFrame], DataFrame],
         complete: Callable[[DataFrame], DataFrame] = lambda records: records,
     ) -> Receipt:
-        """Append the records of landed responses, which ``parse`` decodes and ``complete`` makes log rows.
+        """Append the records of landed responses, which ``parse`` decodes and ``complete`` gives further columns.
 
-        Their ids lie above all stored ones and rise with payload id and position. Nothing is appended or
-        counted twice: a known batch is skipped, and so is a response that another batch has brought.
+        Every response gets a block of ids above all stored ones, so ids rise with payload id and position, and bodies
+        are parsed, counted and written in one pass. Nothing is appended or counted twice: a known batch is skipped,
+        and so is a response that another batch has brought.
         """
         if receipt := self.receipt(batch):
             return receipt
-        last_id, unseen = self._unseen(responses)
-        with cached(parse(unseen)) as parsed:
-            records, receipt = _numbered_records(parsed, last_id + 1)
-            dropped = parsed.where(F.size("records") == 0).select("payload_id").hint("rebalance")
-            writes = [lambda: self._write(batch, complete(records))]
-            if receipt.dropped_payloads:
-                writes.append(lambda: dropped.write.parquet(self._dropped_path(batch), mode="overwrite"))
-            concurrently(self.spark, *writes)
-        self.ledger.record(batch, **asdict(receipt))
-        return receipt
+        offered = observed(
+            responses.select("payload_id"),
+            lambda ids: ids.write.parquet(self._offered_path(batch), mode="overwrite"),
+            count=F.count("*"),
+            first_payload_id=F.min("payload_id"),
+            last_payload_id=F.max("payload_id"),
+        )
+        count, lowest, highest = offered.pop("count"), *(payload_id or 0 for payload_id in offered.values())
+        last_id, overlapping = self._last_id_and_overlaps(*offered.values())
+        unseen = responses.join(self._offered_ids(overlapping), "payload_id", "left_anti") if overlapping else responses
+
+        parsed, blocks, ordinal = parse(unseen), highest - lowest + 1, F.col("payload_id") - lowest
+        if highest - lowest > count * MAX_PAYLOAD_SPACING:
+            places = with_position(self._offered_ids([batch]), [], ["payload_id"], "_place")
+            parsed, blocks, ordinal = parsed.join(places, "payload_id"), count, F.col("_place") - 1
+        # A response without records keeps one row, without an id, until it has been counted.
+        records = parsed.select("*", F.posexplode_outer("records").alias("_index", "_record")).select("*", "_record.*")
+
+        def write(block: int) -> dict[str, Any]:
+            rows = complete(records.withColumn("id", ordinal * block + F.col("position") + (last_id + 1)))
+            held = F.when(or_zero("_index") == 0, F.col("offered"))
+            return observed(
+                rows.select(*self._columns, held.alias("held")),
+                partial(self._write, batch),
+                **self._totals(last_id),
+                dropped_payloads=F.count_if(F.isnull("id")),
+                dropped_records=or_zero(F.sum("held")) - F.count("id"),
+                longest=or_zero(F.max("held")),
+            )
+
+        totals = write(IDS_PER_RESPONSE)
+        if totals["longest"] > IDS_PER_RESPONSE:
+            totals = write(totals["longest"])
+        del totals["longest"]
+        self._record(batch, **totals, **offered)
+        return self.receipt(batch)
 
     def compact(self) -> list[str]:
         """Merge the batch folders into a few large files for each date, without changing a row.
@@ -182,7 +230,7 @@ class RawLog:
             files = old.groupBy(day).agg(F.greatest(F.floor(F.count("*") / ROWS_PER_FILE), F.lit(1)).alias("files"))
             sized = old.select("*", day).join(F.broadcast(files), "day")
             filed = sized.repartition("day", F.pmod(F.hash("id"), "files")).drop("files")
-            filed.write.parquet(f"{self.path}_compacted/{number}", mode="overwrite", partitionBy="day")
+            self._writer(filed, "day").parquet(f"{self.path}_compacted/{number}", mode="overwrite")
             new = self._read_days(changed)
             if new.count() != old.count() or not old.exceptAll(new).isEmpty():
                 raise OSError(f"the compacted files of {self.name} differ from its batches")
@@ -199,23 +247,32 @@ class RawLog:
         newest = self._compactions.entry(str(number)) if number else {"batches": (), "days": {}}
         return set(newest["batches"]), newest["days"]
 
-    def _unseen(self, responses: DataFrame) -> tuple[int, DataFrame]:
-        """The last id given out, and the responses that no batch has brought.
-
-        The receipts are summed up in tasks, and only batches with overlapping payload ids are searched.
-        """
+    def _last_id_and_overlaps(self, lowest: int | None, highest: int | None) -> tuple[int, list[str]]:
+        """The last id given out, and the batches that were offered payload ids in this range."""
         if not self.ledger.batches():
-            return 0, responses
-        first, last = responses.agg(F.min("payload_id"), F.max("payload_id")).first()
-        overlaps = (F.col("first_payload_id") <= last) & (F.col("last_payload_id") >= first)
-        last_id, overlapping, dropping = self.receipts().agg(
-            F.max("last_id"),
-            F.collect_list(F.when(overlaps, F.col("batch"))),
-            F.collect_list(F.when(overlaps & (F.col("dropped_payloads") > 0), F.col("batch"))),
-        ).first()
-        dropped = self._read_folders(map(self._dropped_path, dropping), "payload_id bigint")
-        seen = self.read(overlapping).select("payload_id").union(dropped)
-        return last_id, responses.join(seen, "payload_id", "left_anti")
+            return 0, []
+        overlaps = (F.col("first_payload_id") <= highest) & (F.col("last_payload_id") >= lowest)
+        totals = {"last_id": F.max("last_id"), "batches": F.collect_list(F.when(overlaps, F.col("batch")))}
+        return tuple(observed(self.receipts(), **totals).values())
+
+    def _totals(self, last_id: int = 0) -> dict[str, Column]:
+        places = F.collect_set(Footprint.place(F.when(F.isnotnull("id"), utc_date(self.dated_by)), self._clustered_by))
+        return {"rows": F.count("id"), "last_id": F.coalesce(F.max("id"), F.lit(last_id)), "places": places}
+
+    def _record(self, batch: str, places: list[int], **numbers: int | None) -> None:
+        self.ledger.record(batch, footprint=Footprint.of_places(places).to_json(), **numbers)
+
+    def _read_batches(self, chosen: set[str], compacted: set[str], days: Mapping[str, int]) -> DataFrame:
+        rows = self._read_folders(map(self._batch_path, chosen - compacted), self.schema)
+        if wanted := chosen & compacted:
+            merged = self._read_days(days)
+            if wanted != compacted:
+                merged = merged.where(F.col("batch").isin(list(map(_as_partition_value, wanted))))
+            rows = merged.drop("batch") if wanted == chosen else rows.union(merged.drop("batch"))
+        return self._amend(rows)
+
+    def _offered_ids(self, batches: Iterable[str]) -> DataFrame:
+        return self._read_folders(map(self._offered_path, batches), "payload_id bigint")
 
     def _read_folders(self, folders: Iterable[str], schema: str, **options: str) -> DataFrame:
         if paths := sorted(folders):
@@ -225,15 +282,25 @@ class RawLog:
     def _read_days(self, days: Mapping[str, int]) -> DataFrame:
         return self._read_folders(self._day_paths(days), f"{self.schema}, batch string")
 
+    @cached_property
+    def _columns(self) -> list[str]:
+        return empty_frame(self.spark, self.schema).columns
+
     def _write(self, batch: str, rows: DataFrame) -> None:
-        columns = empty_frame(self.spark, self.schema).columns
-        rows.select(columns).write.parquet(self._batch_path(batch), mode="overwrite")
+        logged = rows.where(F.isnotnull("id")).select(self._columns)
+        self._writer(logged).parquet(self._batch_path(batch), mode="overwrite")
+
+    def _writer(self, rows: DataFrame, *folders_by: str) -> DataFrameWriter:
+        if self._clustered_by is None:
+            return rows.write.partitionBy(*folders_by)
+        clustered = rows.sortWithinPartitions(*folders_by, self._clustered_by, self.dated_by)
+        return clustered.write.partitionBy(*folders_by).options(**skipping_options(self._clustered_by))
 
     def _batch_path(self, batch: str) -> str:
         return f"{self.path}/{_entry_of(batch)}"
 
-    def _dropped_path(self, batch: str) -> str:
-        return f"{self.path}_dropped/{_entry_of(batch)}"
+    def _offered_path(self, batch: str) -> str:
+        return f"{self.path}_offered/{_entry_of(batch)}"
 
     def _day_paths(self, days: Mapping[str, int]) -> list[str]:
         return [f"{self.path}_compacted/{number}/day={day}" for day, number in days.items()]
@@ -250,31 +317,6 @@ def with_provenance(rows: DataFrame) -> DataFrame:
     return rows.withColumns(missing) if missing else rows
 
 
-def _numbered_records(parsed: DataFrame, first_id: int) -> tuple[DataFrame, Receipt]:
-    """The records with their ids. Every response gets a block of ids, so no sort or shuffle is needed."""
-    usable = F.size("records")
-    totals = parsed.agg(
-        F.count("*").alias("responses"),
-        or_zero(F.max("offered")).alias("block"),
-        or_zero(F.sum(usable)).alias("rows"),
-        F.count_if(usable == 0).alias("dropped_payloads"),
-        or_zero(F.sum(F.col("offered") - usable)).alias("dropped_records"),
-        F.min("payload_id").alias("first_payload_id"),
-        F.max("payload_id").alias("last_payload_id"),
-    )
-    tally = totals.first().asDict()
-    responses, block = tally.pop("responses"), tally.pop("block")
-    lowest, highest = tally["first_payload_id"] or 0, tally["last_payload_id"] or 0
-
-    if highest - lowest <= responses * MAX_PAYLOAD_SPACING:
-        blocks, ordinal = highest - lowest + 1, F.col("payload_id") - lowest
-    else:
-        parsed = with_position(parsed, [], ["payload_id"], "_place")
-        blocks, ordinal = responses, F.col("_place") - 1
-    records = records_of(parsed).withColumn("id", ordinal * block + F.col("position") + first_id)
-    return records, Receipt(last_id=first_id + blocks * block - 1, **tally)
-
-
 def _entry_of(batch: str) -> str:
     return f"batch={quote(batch, safe='')}"
 

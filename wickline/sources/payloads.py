@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import all_finite, or_zero, to_numbers
-from wickline.sources.inputs import read_input
+from wickline.sources.inputs import read_input, spread_responses
 
 # Declared shapes of the four kinds of body.
 SPOT_BODY = "map<string, struct<usd double, usd_market_cap double, usd_24h_vol double, usd_24h_change double>>"
@@ -111,7 +111,7 @@ def parse_klines(responses: DataFrame) -> DataFrame:
     # in as a last inner list.
     seal = F.xxhash64("payload").cast("string")
     sealed_text = F.regexp_replace("payload", r"\][ \t\r\n]*\z", F.concat(F.lit(",["), seal, F.lit("]]")))
-    lists = _with_costly(responses, "body", F.from_json(sealed_text, KLINE_BODY, STRICT_JSON))
+    lists = _with_costly(spread_responses(responses), "body", F.from_json(sealed_text, KLINE_BODY, STRICT_JSON))
     klines = F.when(F.try_element_at("body", F.lit(-1)) == F.array(seal), F.slice("body", 1, F.size("body") - 1))
     numbers = F.transform(klines, lambda kline: to_numbers(F.slice(kline, 1, needed)))
     return _with_records(lists, F.transform(numbers, candle))
@@ -143,7 +143,7 @@ def with_defect(responses: DataFrame) -> DataFrame:
         .when(~_is_intact(_sealed_body()), "malformed")
         .when(opening != expected, "wrong_shape")
     )
-    return _with_costly(responses, "defect", defect)
+    return _with_costly(spread_responses(responses), "defect", defect)
 
 
 def _description() -> list[Column]:
@@ -174,7 +174,8 @@ def _with_body(responses: DataFrame, shape: str, path: str = "") -> DataFrame:
     """Add ``body``: the part of the response at ``path``, or null if it is malformed or of another shape."""
     sealed = F.col("_sealed")
     body = F.when(_is_intact(sealed), F.try_variant_get(sealed, f"$[0]{path}", shape))
-    return _with_costly(_with_costly(responses, "_sealed", _sealed_body()), "body", body).drop("_sealed")
+    parsed = _with_costly(spread_responses(responses), "_sealed", _sealed_body())
+    return _with_costly(parsed, "body", body).drop("_sealed")
 
 
 def _with_records(bodies: DataFrame, candidates: Column) -> DataFrame:

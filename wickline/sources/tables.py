@@ -1,29 +1,38 @@
-"""Keyed Parquet tables that are changed one period at a time.
+"""Keyed Parquet tables that are changed one partition at a time.
 
-A table is an ordinary partitioned Parquet folder. A change rewrites only the periods that it touches,
-through Spark's dynamic partition overwrite: the old files stay in place until every task has succeeded, so
-lost executors and failed jobs leave the table as it was. A table has one writer at a time.
+A table is an ordinary Parquet folder, partitioned by period and, if it is clustered, by buckets of a key below that.
+A change rewrites only the partitions that it touches, through Spark's dynamic partition overwrite: the old files stay
+in place until every task has succeeded, so lost executors and failed jobs leave the table as it was. A table has one
+writer at a time.
 """
 
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from wickline.functions.times import DAY, day_number, is_among, utc_date
+from wickline.operators.joins import look_up
 from wickline.operators.merge import merge_upsert
 from wickline.session import cached, empty_frame
+from wickline.sources.clustering import ALL_SLOTS, SLOTS, Footprint, buckets_of, skipping_options, slot, slots_of
 from wickline.sources.folders import Folder
 
 PERIOD = "period"
+BUCKET = "bucket"
 UNDATED = "all"
 
+# Session settings for the buckets of a new period, and their defaults. A stored period keeps the number that it has.
+# The second is for the whole months of a table at the grain of a day: history, which loads seldom touch.
+BUCKETS_SETTING, BUCKETS = "spark.wickline.table.buckets", 4
+HISTORY_BUCKETS_SETTING, HISTORY_BUCKETS = "spark.wickline.table.historyBuckets", 1
+
 # A change to no more dates than this lets each task write a file for each, which saves a shuffle.
 MAX_DATES_PER_TASK = 8
 # A change to more days of a month than this is a bulk load, for which the month need not be split.
@@ -35,7 +44,8 @@ class Layout:
     """A table's name, DDL schema and key, and the date or time column by which it is partitioned.
 
     At the grain of a day, history that is loaded in bulk stays in whole months until a load touches a few of
-    their days. ``notes`` are further columns that only the table's own load reads. Other writers leave them null.
+    their days. ``clustered_by`` names a text column of the key (see :mod:`wickline.sources.clustering`). ``notes``
+    are further columns that only the table's own load reads. Other writers leave them null.
     """
 
     name: str
@@ -43,10 +53,13 @@ class Layout:
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
     grain: Literal["day", "week", "month"] = "month"
+    clustered_by: str | None = None
     notes: str = ""
 
     def periods_of(self, day: date) -> set[str]:
-        """The partitions that may hold a date: its month, and its day or the Monday of its week."""
+        """The periods that may hold a date: its month, and its day or the Monday of its week."""
+        if self.dated_by is None:
+            return {UNDATED}
         return {_month_of(day), (day - timedelta(days=day.weekday() if self.grain == "week" else 0)).isoformat()}
 
     def columns(self, notes: bool) -> str:
@@ -54,8 +67,28 @@ class Layout:
         return f"{self.schema}, {self.notes}" if notes and self.notes else self.schema
 
 
+class _Partition(NamedTuple):
+    """A whole period, or one of its ``buckets``."""
+
+    period: str
+    bucket: int = 0
+    buckets: int | None = None
+
+    @classmethod
+    def at(cls, folder: str) -> "_Partition":
+        period, _, bucket = folder.removeprefix(f"{PERIOD}=").partition(f"/{BUCKET}=")
+        return cls(period, *map(int, bucket.split("of"))) if bucket else cls(period)
+
+    @property
+    def folder(self) -> str:
+        return f"{PERIOD}={self.period}" + (f"/{BUCKET}={self.bucket}of{self.buckets}" if self.buckets else "")
+
+
 class Table:
-    """The table of a layout under a root folder. It reads as empty until something is written."""
+    """The table of a layout under a root folder. It reads as empty until something is written.
+
+    Wherever a method takes ``dates``, a ``Footprint`` narrows them to some keys of a clustered table.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
@@ -68,18 +101,34 @@ class Table:
 
     def read(self, dates: Collection[date] | None = None, notes: bool = False) -> DataFrame:
         """The rows as they are now: all, or those of some dates. Read again after each change."""
-        rows = self._read_periods(self._periods_holding(dates), notes)
-        return rows.where(self._within(min(dates), max(dates)) & is_among(self._date(), dates)) if dates else rows
-
-    def read_between(self, first: date, last: date = date.max, notes: bool = False) -> DataFrame:
-        """The rows dated from ``first`` to ``last``. Other periods are not even listed."""
+        if dates is None:
+            return self.read_between(notes=notes)
+        rows = self._read(self._partitions_holding(dates), notes)
+        return rows.where(self._within(min(dates), max(dates)) & self._is_in(dates)) if dates else rows
+
+    def read_between(
+        self, first: date = date.min, last: date = date.max, notes: bool = False, slots: int = ALL_SLOTS
+    ) -> DataFrame:
+        """The rows dated from ``first`` to ``last`` in the buckets of some slots. Others are not even listed."""
         begun = self.layout.periods_of(first)
         periods = {name for name in self._stored_periods() if name in begun or str(first) < name <= str(last)}
-        return self._read_periods(periods, notes).where(self._within(first, last))
+        whole = slots == ALL_SLOTS
+        rows = self._read(map(_Partition, periods) if whole else self._partitions(dict.fromkeys(periods, slots)), notes)
+        return rows if (first, last) == (date.min, date.max) else rows.where(self._within(first, last))
+
+    def read_keys(self, keys: Collection[str], first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of a few values of the clustering column, from their own buckets, row groups and pages."""
+        return self.read_between(first, last, slots=slots_of(keys)).where(F.col(self.layout.clustered_by).isin(*keys))
+
+    def read_like(self, rows: DataFrame, notes: bool = False) -> DataFrame:
+        """Like :meth:`read_keys`, for any number of keys: those that some rows have."""
+        keys = rows.select(self.layout.clustered_by)
+        slots = Footprint.of_rows(keys, _any_date(), *keys.columns).slots()
+        return look_up(self.read_between(notes=notes, slots=slots), keys.distinct(), keys.columns, "left_semi")
 
-    def dates_of(self, rows: DataFrame) -> set[date]:
-        """The dates under which this table would file ``rows``; the calendar bounds their number."""
-        return {day for (day,) in rows.select(self._date()).distinct().collect()}
+    def dates_of(self, rows: DataFrame) -> Footprint:
+        """Where this table would file ``rows``."""
+        return Footprint.of_rows(rows, self._date(), self.layout.clustered_by)
 
     def upsert(
         self,
@@ -87,40 +136,63 @@ class Table:
         update_cols: Sequence[str] | None = None,
         version: str | None = None,
         dates: Collection[date] | None = None,
-    ) -> Collection[date] | None:
+    ) -> None:
         """Merge rows that are unique on the key, by the rules of ``merge_upsert``.
 
         ``dates`` must cover the source rows and the stored rows that they match. By default they are
-        looked up in the source, at the cost of caching it. They are returned; None stands for all.
+        looked up in the source, at the cost of caching it.
         """
         if dates is None and self.layout.dated_by and not self.is_new():
             with cached(source):
-                return self.upsert(source, update_cols, version, self.dates_of(source))
-        if dates is None or dates:
-            if stored := self._periods_holding(dates):
-                target = self._read_periods(stored, notes=True)
-                source = merge_upsert(target, self._with_notes(source), self.layout.keys, update_cols, version)
+                self.upsert(source, update_cols, version, self.dates_of(source))
+        elif dates is None or dates:
+            if stored := self._partitions_holding(dates):
+                target = self._read(stored, notes=True)
+                source = merge_upsert(target, self.with_notes(source), self.layout.keys, update_cols, version)
             # An upsert drops no row, so only a month that it splits can be left without any.
-            by_day = self._months_by_day(dates or ())
-            self._overwrite(stored & by_day, source, dates, by_day)
-        return dates
+            by_day = self._months_by_day(dates or (), stored)
+            self._overwrite({partition for partition in stored if partition.period in by_day}, source, dates, by_day)
 
     def replace(self, rows: DataFrame, live: Collection[date] = ()) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are computed.
 
         Months are split into days as a change to the ``live`` dates would split them.
         """
-        self._overwrite(self._stored_periods(), rows, None, self._months_by_day(live))
+        stored = self._partitions_holding(None)
+        self._overwrite(stored, rows, None, self._months_by_day(live, stored))
 
     def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame], splits: bool = True) -> None:
-        """Replace the periods that hold ``dates`` by ``change`` of their rows, notes included.
+        """Replace the partitions that hold ``dates`` by ``change`` of their rows, notes included.
 
-        It may add, alter and drop rows, but must keep them within those periods. A one-off job should
-        turn ``splits`` off, so that old months stay whole.
+        It may alter and drop rows, and add some within those dates. A one-off job should turn ``splits``
+        off, so that old months stay whole.
         """
         if dates:
-            stored, by_day = self._periods_holding(dates), self._months_by_day(dates if splits else ())
-            self._overwrite(stored, change(self._read_periods(stored, notes=True)), dates, by_day)
+            stored = self._partitions_holding(dates)
+            by_day = self._months_by_day(dates if splits else (), stored)
+            self._overwrite(stored, change(self._read(stored, notes=True)), dates, by_day)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only ones of some values of the clustering column. Both are read more than once.
+
+        Only the partitions in which that makes a difference are rewritten.
+        """
+        rows, keys = self.with_notes(rows).select(self._schema.names), keys.select(self.layout.clustered_by).distinct()
+        both = self.read_like(keys, notes=True).withColumn("_side", F.lit(-1)).union(rows.withColumn("_side", F.lit(1)))
+        dates = self.dates_of(both.groupBy(rows.columns).agg(F.sum("_side").alias("_balance")).where("_balance <> 0"))
+
+        def change(stored: DataFrame) -> DataFrame:
+            marked = look_up(stored, keys.withColumn("_is_listed", F.lit(True)), keys.columns)
+            others = marked.where(F.isnull("_is_listed") | ~self._is_in(dates)).drop("_is_listed")
+            return others.union(rows.where(self._is_in(dates)))
+
+        self.rewrite(dates, change, splits=False)
+
+    def with_notes(self, rows: DataFrame) -> DataFrame:
+        """Add the notes that ``rows`` lack, as nulls."""
+        notes = empty_frame(self.spark, self.layout.notes).schema if self.layout.notes else ()
+        missing = {note.name: F.lit(None).cast(note.dataType) for note in notes if note.name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
 
     @cached_property
     def _schema(self) -> StructType:
@@ -130,6 +202,8 @@ class Table:
         return self._schema[self.layout.dated_by].dataType != DateType()
 
     def _date(self) -> Column:
+        if self.layout.dated_by is None:
+            return _any_date()
         return utc_date(self.layout.dated_by) if self._is_timed() else F.col(self.layout.dated_by)
 
     def _within(self, first: date, last: date) -> Column:
@@ -140,60 +214,104 @@ class Table:
         )
         return (F.col(self.layout.dated_by) >= start) & (F.col(self.layout.dated_by) < end)
 
-    def _with_notes(self, rows: DataFrame) -> DataFrame:
-        notes = empty_frame(self.spark, self.layout.notes).schema if self.layout.notes else ()
-        missing = {note.name: F.lit(None).cast(note.dataType) for note in notes if note.name not in rows.columns}
-        return rows.withColumns(missing) if missing else rows
+    def _is_in(self, dates: Collection[date]) -> Column:
+        if self.layout.clustered_by and isinstance(dates, Footprint):
+            return dates.covers(self._date(), self.layout.clustered_by)
+        return is_among(self._date(), dates)
 
     def _stored_periods(self) -> set[str]:
-        """The partitions that count. A month that has been split does not."""
+        """The periods that count. A month that has been split does not."""
         names = {name.removeprefix(f"{PERIOD}=") for name in Folder(self.spark, self.path).names()}
         return names - _split_months(names)
 
-    def _periods_holding(self, dates: Collection[date] | None) -> set[str]:
-        stored = self._stored_periods()
-        return stored if dates is None else stored & set().union(*map(self.layout.periods_of, dates))
-
-    def _months_by_day(self, changed: Collection[date]) -> set[str]:
-        """The months that are filed by day after a change to these dates."""
+    def _partitions(self, slots: dict[str, int]) -> set[_Partition]:
+        """The partitions of some stored periods that hold any of the slots given for each."""
+        periods = set(map(_Partition, slots))
+        if not self.layout.clustered_by:
+            return periods
+        found = map(_Partition.at, Folder(self.spark, self.path).names_in(period.folder for period in periods))
+        return {one for one in found if one.bucket in buckets_of(slots[one.period], one.buckets)}
+
+    def _partitions_holding(self, dates: Collection[date] | None) -> set[_Partition]:
+        stored, slots = self._stored_periods(), defaultdict(int)
+        for day, of_day in Footprint.of_dates(dates or ()).items():
+            for period in self.layout.periods_of(day) & stored:
+                slots[period] |= of_day
+        return self._partitions(dict.fromkeys(stored, ALL_SLOTS) if dates is None else slots)
+
+    def _new_buckets(self, of_history: bool = False) -> int:
+        setting, default = (HISTORY_BUCKETS_SETTING, HISTORY_BUCKETS) if of_history else (BUCKETS_SETTING, BUCKETS)
+        buckets = int(self.spark.conf.get(setting, str(default))) if self.layout.clustered_by else 1
+        if not 1 <= buckets <= SLOTS:
+            raise ValueError(f"{setting} must be from 1 to {SLOTS}")
+        return buckets
+
+    def _months_by_day(self, changed: Collection[date], rewritten: set[_Partition]) -> set[str]:
+        """The months that are filed by day after a change to these dates.
+
+        A month is split if the change is small, counted in whole days, and yet has all of it rewritten. A bulk load
+        splits only its last month, which later loads will continue.
+        """
         if self.layout.grain != "day":
             return set()
-        days = Counter(map(_month_of, set(changed)))
-        return _split_months(self._stored_periods()) | {month for month in days if days[month] <= MAX_DAYS_TO_SPLIT}
+        stored, buckets, days = self._stored_periods(), self._new_buckets(), Counter()
+        for day, slots in Footprint.of_dates(changed).items():
+            days[_month_of(day)] += len(buckets_of(slots, buckets)) / buckets
+        small = {month for month in days if days[month] <= MAX_DAYS_TO_SPLIT}
+        if small != days.keys():
+            small &= {max(days)}
+        untouched = self._partitions(dict.fromkeys(small & stored, ALL_SLOTS)) - rewritten
+        return _split_months(stored) | (small - {partition.period for partition in untouched})
 
     def _period(self, by_day: set[str]) -> Column:
         if self.layout.dated_by is None:
             return F.lit(UNDATED)
         if self.layout.grain == "week":
-            return F.trunc(self._date(), "week")
+            return F.trunc(self._date(), "week").cast("string")
         day = self._date().cast("string")
         month = F.substring(day, 1, len("YYYY-MM"))
         return F.when(month.isin(sorted(by_day)), day).otherwise(month)
 
-    def _period_path(self, period: str) -> str:
-        return f"{self.path}/{PERIOD}={period}"
-
-    def _read_periods(self, periods: set[str], notes: bool) -> DataFrame:
-        schema = self.layout.columns(notes)
-        if not periods:
+    def _bucket(self, dates: Collection[date] | None) -> Column:
+        """The bucket of each row among those that its ``PERIOD`` has, or gets if it is new."""
+        is_history = F.lit(self.layout.grain == "day") & (F.length(PERIOD) == len("YYYY-MM"))
+        buckets = F.when(is_history, self._new_buckets(of_history=True)).otherwise(self._new_buckets())
+        stored = self._partitions_holding(dates and set(dates))
+        for number in {partition.buckets for partition in stored}:
+            periods = sorted({partition.period for partition in stored if partition.buckets == number})
+            buckets = F.when(F.col(PERIOD).isin(periods), number).otherwise(buckets)
+        return F.concat_ws("of", slot(self.layout.clustered_by) % buckets, buckets)
+
+    def _read(self, partitions: Iterable[_Partition], notes: bool) -> DataFrame:
+        schema, paths = self.layout.columns(notes), sorted(f"{self.path}/{one.folder}" for one in partitions)
+        if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._period_path, sorted(periods)))
-
-    def _overwrite(self, stored: set[str], rows: DataFrame, dates: Collection[date] | None, by_day: set[str]) -> None:
-        """Write ``rows``, and empty those of the ``stored`` periods that get none and so keep their old files."""
-        folders = [Folder(self.spark, self._period_path(period)) for period in stored]
-        old_files = [folder.names() for folder in folders]
-        filed = self._with_notes(rows).select(*self._schema.names, self._period(by_day).alias(PERIOD))
-        if self.layout.dated_by:
-            if dates is None or len(dates) > MAX_DATES_PER_TASK or stored & by_day:
-                # This gives a small period one file and splits a large one over many tasks.
-                filed = filed.hint("rebalance", PERIOD)
-            filed = filed.sortWithinPartitions(PERIOD, self.layout.dated_by)
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
-        for folder, files in zip(folders, old_files):
-            if folder.names() == files:
-                self._read_periods(set(), notes=True).write.parquet(folder.path, mode="overwrite")
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _overwrite(
+        self, stored: set[_Partition], rows: DataFrame, dates: Collection[date] | None, by_day: set[str]
+    ) -> None:
+        """Write ``rows``, and empty those of the ``stored`` partitions that get none and so keep their old files."""
+        key, time = self.layout.clustered_by, self.layout.dated_by
+        table, folders = Folder(self.spark, self.path), [partition.folder for partition in stored]
+        old_files = set(table.names_in(folders))
+        filed = self.with_notes(rows).select(*self._schema.names, self._period(by_day).alias(PERIOD))
+        if key:
+            filed = filed.withColumn(BUCKET, self._bucket(dates))
+        levels = [PERIOD, BUCKET] if key else [PERIOD]
+        is_spread = dates is None or len(dates) > MAX_DATES_PER_TASK or any(one.period in by_day for one in stored)
+        if key or (time and is_spread):
+            # This gives a small partition one file, and splits a large one over many tasks even if it is all one key.
+            filed = filed.hint("rebalance", *levels)
+        writer = filed.sortWithinPartitions(*levels, *filter(None, (key, time))).write
+        writer = writer.options(partitionOverwriteMode="dynamic", **(skipping_options(key) if key else {}))
+        writer.parquet(self.path, mode="overwrite", partitionBy=levels)
+        for folder in {file.rpartition("/")[0] for file in old_files.intersection(table.names_in(folders))}:
+            self._read((), notes=True).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+
+
+def _any_date() -> Column:
+    return F.date_from_unix_date(F.lit(0))
 
 
 def _month_of(day: date | str) -> str:

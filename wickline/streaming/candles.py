@@ -1,13 +1,18 @@
 """Streams over the candle log, in which revisions and late candles of any age correct what follows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.analytics.bars import BAR_KEY, DAILY
 from wickline.analytics.signals import VOLUME_WINDOW, volume_alerts
+from wickline.session import materialize_observing
+from wickline.sources.clustering import Footprint
 from wickline.sources.tables import Layout, Table
 from wickline.streaming.running import start_job
+from wickline.warehouse import rings
 from wickline.warehouse.loads import Arrivals, merge_agg_daily, merge_fact_prices, merge_stg_ohlcv
 from wickline.warehouse.store import Warehouse
 from wickline.warehouse.surroundings import bars_around
@@ -18,8 +23,11 @@ VOLUME_ALERTS = Layout(
     keys=BAR_KEY,
     dated_by="price_date",
     grain="day",
+    clustered_by="coin_id",
 )
-BAR_SPANS = Layout("bar_spans", "coin_id string, first_date date, last_date date")
+VOLUME_RINGS = Layout("volume_rings", f"coin_id string, {rings.RING}", keys=("coin_id",), clustered_by="coin_id")
+# The bars before a bar that its mean volume covers, and so the bars after it that it bears on.
+NEIGHBOURS = VOLUME_WINDOW - 1
 # So many days on either side of a bar nearly always hold its neighbours.
 NEAR_DAYS = 21
 
@@ -45,33 +53,46 @@ def follow_volume_alerts(versions: DataFrame, warehouse: Warehouse, every: str |
 
 
 def reassess_alerts(warehouse: Warehouse, candles: Arrivals) -> None:
-    """Judge the bars of new candles again, and the six after them. Only their surroundings are read."""
-    day, neighbours = F.col("price_date"), VOLUME_WINDOW - 1
-    is_before, is_after = day < F.col("since"), day > F.col("until")
-    before, after = (F.count_if(side).over(DAILY.whole()) >= neighbours for side in (is_before, is_after))
-    suffices = (F.col("from_start") | before) & (F.col("to_end") | after)
-    span = min(candles.dates), max(candles.dates)
-    bars = bars_around(warehouse.fact_prices.read_between, _with_spans(warehouse, candles), span, NEAR_DAYS, suffices)
-
-    is_affected = ~is_before & (F.count_if(is_after).over(DAILY.so_far()) <= neighbours)
+    """Judge the bars of new candles again, and the six after them.
+
+    Their neighbours come from ``VOLUME_RINGS``. Only for a coin whose change is older are stored bars read around it.
+    """
+    facts = warehouse.fact_prices
+    alerts, kept = (Table(warehouse.spark, warehouse.root, layout) for layout in (VOLUME_ALERTS, VOLUME_RINGS))
+    if kept.is_new():
+        entries = facts.read().withColumn("entry", rings.ring_entry())
+        kept.replace(entries.groupBy("coin_id").agg(*rings.ring_of("entry", "price_date")))
+    stored = kept.read_between(slots=candles.dates.slots())
+    revised = rings.revised_rings(stored, candles.touched_coins(), facts.read(candles.dates))
+    judged = revised.withColumn("is_deep", (F.col("since") <= rings.settled_until(NEIGHBOURS)).eqNullSafe(True))
+    ends = {day: rings.places_of_coins(F.col("is_deep"), day) for day in ("since", "until")}
+    coins, found = materialize_observing(judged.drop("old_bars"), **ends)
+
+    bars = coins.where("NOT is_deep").select("coin_id", "since", "until", F.inline("bars"))
+    if deep := Footprint.of_places(found["since"] + found["until"]):
+        bars = bars.union(_stored_surroundings(facts, coins.where("is_deep"), deep).select(bars.columns))
+    bars_after = F.count_if(F.col("price_date") > F.col("until")).over(DAILY.so_far())
+    is_affected = (F.col("price_date") >= F.col("since")) & (bars_after <= NEIGHBOURS)
     affected = bars.withColumn("is_affected", is_affected).where("is_affected").select(*BAR_KEY)
     raised = volume_alerts(bars).join(affected, list(BAR_KEY), "left_semi")
 
-    def reassess(stored: DataFrame) -> DataFrame:
-        return stored.join(affected, list(BAR_KEY), "left_anti").unionByName(raised)
+    def reassess(standing: DataFrame) -> DataFrame:
+        return standing.join(affected, list(BAR_KEY), "left_anti").unionByName(raised)
 
-    alerts = Table(warehouse.spark, warehouse.root, VOLUME_ALERTS)
     alerts.rewrite(alerts.dates_of(affected), reassess)
+    last_bars = F.slice("bars", -F.least(F.size("bars"), F.lit(rings.RING_BARS)), rings.RING_BARS)
+    kept.upsert(coins.withColumn("bars", last_bars), dates=candles.dates)
 
 
-def _with_spans(warehouse: Warehouse, candles: Arrivals) -> DataFrame:
-    """The touched coins with the first and last date of all their bars, which ``BAR_SPANS`` keeps."""
-    spans, touched = Table(warehouse.spark, warehouse.root, BAR_SPANS), candles.touched_coins()
-    stored = spans.read()
-    added = warehouse.fact_prices.read().select("coin_id", "price_date", "price_date") if spans.is_new() else touched
-    ends = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
-    spans.replace(stored.union(added).groupBy("coin_id").agg(*ends))
-    return touched.join(spans.read(), "coin_id")
+def _stored_surroundings(facts: Table, coins: DataFrame, changed: Footprint) -> DataFrame:
+    """The stored bars from ``NEIGHBOURS`` before each coin's change to as many after it."""
+    day = F.col("price_date")
+    sides = day < F.col("since"), day > F.col("until")
+    before, after = (F.count_if(side).over(DAILY.whole()) >= NEIGHBOURS for side in sides)
+    suffices = (F.col("from_start") | before) & (F.col("to_end") | after)
+    spans = coins.select("coin_id", "since", "until", "first_date", F.array_max("bars.price_date").alias("last_date"))
+    read = partial(facts.read_between, slots=changed.slots())
+    return bars_around(read, spans, (min(changed), max(changed)), NEAR_DAYS, suffices)
 
 
 def _merged_into_bars(warehouse: Warehouse, batch: DataFrame) -> Arrivals:

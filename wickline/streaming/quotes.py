@@ -117,9 +117,9 @@ def follow_price_panes(quotes: DataFrame, root: str, every: str | None = None) -
             F.struct(*LOG_ORDER, "price_usd").alias("newest"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        dates = panes.dates_of(singles)
+        dates = set(panes.dates_of(singles))
         # A date's panes are written together, so one of them with this batch means that all have it.
-        dates -= panes.dates_of(panes.read(dates).where(F.col("batch_id") == batch_id))
+        dates -= panes.dates_of(panes.read(dates).where(F.col("batch_id") == batch_id)).keys()
         uncounted = singles.where(is_among(utc_date("pane_start"), dates))
         panes.rewrite(dates, lambda stored: _combined(stored.unionByName(uncounted), list(PRICE_PANES.keys)))
 

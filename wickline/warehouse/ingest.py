@@ -19,29 +19,33 @@ logger = logging.getLogger(__name__)
 def append_quotes(warehouse: Warehouse, batch: str, spot: DataFrame, metadata: DataFrame) -> Receipt:
     """Append the quotes of spot responses, named by the metadata of the same runs in whichever batch it comes.
 
-    Metadata is decoded once, into a log of its own. Only the batches that share a run with this one are read.
+    Metadata is decoded once, into a log of its own, while the runs are looked up. Only the batches that share a run
+    with this one are read.
     """
     log, described, runs = warehouse.raw_prices, warehouse.raw_metadata, warehouse.run_batches
-    described.append(batch, metadata, parse_metadata)
     indexed = Ledger(warehouse.spark, warehouse.root, "run_batches")
+    if batch in indexed.batches():
+        return log.receipt(batch)
+    # An attempt that failed may have logged responses whose runs it did not get to note.
     unindexed = described.ledger.batches() - indexed.batches()
-    new = {batch, *unindexed}
+    sources = [(batch, spot), (batch, metadata)]
+    sources += [(one, stored.read([one])) for one in unindexed for stored in (log, described)]
 
-    def named(quotes: DataFrame) -> DataFrame:
-        return enrich_prices(quotes, described.read(new | runs.places_of(quotes)))
+    def related_batches() -> set[str]:
+        parts = (rows.select("run_id", "fetched_at", F.lit(one).alias("place")) for one, rows in sources)
+        places = reduce(DataFrame.union, parts)
+        noted = runs.places_of(places)
+        runs.add(places)
+        return noted
 
-    receipt = log.append(batch, spot, parse_spot, named)
-    related = new | runs.places_of(described.read(new))
-    if earlier := related - {batch}:
+    noted, _ = concurrently(warehouse.spark, related_batches, lambda: described.append(batch, metadata, parse_metadata))
+    new = {batch, *unindexed}
+    names = described.read(new | noted)
+    receipt = log.append(batch, spot, parse_spot, lambda quotes: enrich_prices(quotes, names))
+    if earlier := (new | noted) - {batch}:
         late = log.read(earlier).select(*NAMING_KEY).distinct().intersect(described.read(new).select(*NAMING_KEY))
-        warehouse.late_names.upsert(enrich_prices(late, described.read(related)))
-    places = (
-        stored.read([one]).select("run_id", "fetched_at", F.lit(one).alias("place"))
-        for stored in (log, described)
-        for one in new
-    )
-    runs.add(reduce(DataFrame.union, places))
-    for one in unindexed:
+        warehouse.late_names.upsert(enrich_prices(late, names))
+    for one in (*unindexed - {batch}, batch):
         indexed.record(one)
     return _reported(log, batch, receipt)
 

@@ -3,23 +3,23 @@
 Each load reads only what the new rows can affect and may be repeated: a second time changes nothing.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
-from functools import cached_property
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.analytics.bars import daily_bars
+from wickline.analytics.bars import daily_bars, overlay_bars
 from wickline.analytics.candles import current_candles
 from wickline.analytics.market import market_summary, top_movers
 from wickline.analytics.quotes import coin_dimension, dedup_daily_prices, latest_prices
 from wickline.functions.times import utc_date
 from wickline.operators.ranking import latest_row
-from wickline.session import concurrently
-from wickline.sources.logs import RECENCY, with_provenance
-from wickline.warehouse.indicators import continued_indicators, replace_indicators, upsert_indicators
-from wickline.warehouse.store import VERSION, Warehouse
+from wickline.session import materialize
+from wickline.sources.clustering import Footprint
+from wickline.sources.logs import RECENCY, RawLog, with_provenance
+from wickline.warehouse.indicators import calculated, continue_indicators, last_rows, replace_indicators
+from wickline.warehouse.store import RPT_MARKET_SUMMARY, RPT_TOP_MOVERS, VERSION, Warehouse
 
 # What a newer version changes in a staged row. The rest stays as first loaded, so the high and low of a
 # candle that was still open stay frozen; pass ``update_cols=None`` to take newer versions whole instead.
@@ -28,11 +28,17 @@ CANDLE_UPDATES = ("close_price", "volume")
 
 
 class Arrivals:
-    """Rows of a raw log that are to be loaded, and the dates that they concern."""
+    """Rows of a raw log that are to be loaded, and the dates and coins that they concern."""
 
-    def __init__(self, rows: DataFrame, dated_by: str):
+    def __init__(self, rows: DataFrame, dated_by: str, dates: Footprint | None = None):
         self.rows = with_provenance(rows)
         self._date = utc_date(dated_by)
+        self._dates = dates
+
+    @classmethod
+    def of_batches(cls, log: RawLog, batches: Collection[str]) -> "Arrivals":
+        """Whole batches of a log, whose receipts already say what they concern."""
+        return cls(log.read(batches), log.dated_by, log.footprint(batches))
 
     @classmethod
     def of_quotes(cls, rows: DataFrame) -> "Arrivals":
@@ -49,10 +55,12 @@ class Arrivals:
         """Rows of the raw candle log."""
         return cls(rows, "candle_ts")
 
-    @cached_property
-    def dates(self) -> set[date]:
-        """The distinct dates; the calendar bounds their number."""
-        return {day for (day,) in self.rows.select(self._date).distinct().collect()}
+    @property
+    def dates(self) -> Footprint:
+        """The distinct dates, each with the slots of its coins."""
+        if self._dates is None:
+            self._dates = Footprint.of_rows(self.rows, self._date, "coin_id")
+        return self._dates
 
     def touched_coins(self) -> DataFrame:
         """Each coin with its earliest date, ``since``, and its latest, ``until``."""
@@ -105,7 +113,7 @@ def merge_latest_sentiment(warehouse: Warehouse, readings: Arrivals) -> None:
 def merge_fact_prices(warehouse: Warehouse, candles: Arrivals) -> None:
     """Roll the staged candles of the touched dates up again, and replace the measures of their daily bars."""
     bars = daily_bars(warehouse.stg_ohlcv.read(candles.dates))
-    warehouse.fact_prices.upsert(bars, bars.columns, dates=candles.dates)
+    warehouse.fact_prices.rewrite(candles.dates, lambda stored: overlay_bars(stored, bars))
 
 
 def merge_agg_daily(warehouse: Warehouse, candles: Arrivals) -> None:
@@ -113,15 +121,27 @@ def merge_agg_daily(warehouse: Warehouse, candles: Arrivals) -> None:
     if warehouse.latest_indicators.is_new():
         replace_indicators(warehouse, warehouse.fact_prices.read(), live=candles.dates)
     elif candles.dates:
-        upsert_indicators(warehouse, continued_indicators(warehouse, candles.touched_coins(), min(candles.dates)))
+        continue_indicators(warehouse, candles.touched_coins(), candles.dates)
+
+
+def replace_histories(warehouse: Warehouse, coins: DataFrame, candles: DataFrame, adopted: DataFrame) -> None:
+    """Give some coins the bars and indicators that follow from all their staged candles and adopted bars."""
+    facts, latest = warehouse.fact_prices, warehouse.latest_indicators
+    bars = materialize(overlay_bars(facts.with_notes(adopted), daily_bars(candles)))
+    indicators = materialize(calculated(bars))
+    warehouse.agg_daily.replace_keys(coins, indicators)
+    if not latest.is_new():
+        latest.replace_keys(coins, materialize(last_rows(indicators)))
+    # The bars go last, since a job that is started again finds its work by them.
+    facts.replace_keys(coins, bars)
 
 
 def replace_reports(warehouse: Warehouse, as_of: datetime) -> None:
-    """Replace the top movers and the market summary from the newest row of each coin and of the sentiment."""
-    movers = top_movers(warehouse.latest_indicators.read(), warehouse.dim_coins.read(), as_of)
-    summary = market_summary(warehouse.latest_quotes.read(), warehouse.latest_sentiment.read(), as_of)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.rpt_top_movers.replace(movers),
-        lambda: warehouse.rpt_market_summary.replace(summary),
-    )
+    """Publish the top movers and the market summary from the newest row of each coin and of the sentiment.
+
+    They are replaced as one change. If a calculation or a write fails, readers still get both earlier reports.
+    """
+    quotes, readings = warehouse.latest_quotes.read(), warehouse.latest_sentiment.read()
+    with warehouse.reports.new_edition() as add:
+        add(RPT_TOP_MOVERS.name, top_movers(warehouse.latest_indicators.read(), warehouse.dim_coins.read(), as_of))
+        add(RPT_MARKET_SUMMARY.name, market_summary(quotes, readings, as_of))

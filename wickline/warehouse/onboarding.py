@@ -5,53 +5,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.analytics.bars import BAR_KEY, daily_bars, move_bars
-from wickline.analytics.candles import coin_moves, involved_coins, move_candles
-from wickline.analytics.indicators import indicators_with_state
+from wickline.analytics.bars import adopted_bars, move_bars
+from wickline.analytics.candles import coin_moves, involved_coins, move_candles, relabel
 from wickline.analytics.quotes import select_coins
-from wickline.analytics.signals import latest_indicators
-from wickline.operators.joins import look_up
-from wickline.operators.merge import merge_upsert
 from wickline.session import materialize
-from wickline.warehouse.loads import replace_reports
+from wickline.warehouse.loads import replace_histories, replace_reports
 from wickline.warehouse.store import VERSION, Warehouse
 
 
 def onboard(warehouse: Warehouse, symbol_map: DataFrame, as_of: datetime) -> DataFrame:
     """Move candles and bars from lower-cased pairs to their coins, and bring indicators and reports in line.
 
-    A row moves once at most, so the job can be repeated, or started again after a failure. Only the periods in
-    which a coin that gives or receives has rows are rewritten. Returns the moves that have ever applied.
+    A row moves once at most, so the job can be repeated, or started again after a failure. Only the partitions in
+    which a coin that gives or receives changes are rewritten. Returns the moves that have ever applied.
     """
     facts, origins = warehouse.fact_prices, ["coin_id", "former_coin_id"]
-    remap_staged_candles(warehouse, symbol_map)
     stored = warehouse.stg_ohlcv.read().select(origins).union(facts.read(notes=True).select(origins))
     moves = _moves_of(stored, symbol_map)
-    involved = involved_coins(moves)
-
-    moved = move_bars(select_coins(facts.read(notes=True), involved), moves)
-    derived = daily_bars(select_coins(warehouse.stg_ohlcv.read(), involved))
-    unmoved = F.lit(None).cast("string")
-    bars = materialize(merge_upsert(moved, derived.withColumn("former_coin_id", unmoved), BAR_KEY, derived.columns))
-    indicators, dates = materialize(indicators_with_state(bars)), facts.dates_of(bars)
-
-    def others(rows: DataFrame) -> DataFrame:
-        return look_up(rows, involved, ["coin_id"], "left_anti")
+    remap_staged_candles(warehouse, symbol_map)
 
-    facts.rewrite(dates, lambda rows: others(rows).unionByName(bars), splits=False)
-    warehouse.agg_daily.rewrite(dates, lambda rows: others(rows).unionByName(indicators), splits=False)
-    latest = warehouse.latest_indicators
-    if not latest.is_new():
-        latest.replace(others(latest.read(notes=True)).unionByName(latest_indicators(indicators)))
+    involved = involved_coins(moves)
+    adopted = move_bars(adopted_bars(facts.read_like(involved, notes=True)), moves)
+    replace_histories(warehouse, involved, warehouse.stg_ohlcv.read_like(involved), adopted)
     replace_reports(warehouse, as_of)
     return moves
 
 
 def remap_staged_candles(warehouse: Warehouse, symbol_map: DataFrame) -> DataFrame:
-    """The first step of :func:`onboard`, for staging alone. Only the periods with a candle to move are rewritten."""
+    """The first step of :func:`onboard`, for staging alone. It rewrites the partitions that candles leave or enter."""
     staging = warehouse.stg_ohlcv
     moves = _moves_of(staging.read(), symbol_map)
-    dates = staging.dates_of(select_coins(staging.read().where(F.isnull("former_coin_id")), moves))
+    moving = select_coins(staging.read().where(F.isnull("former_coin_id")), moves)
+    dates = staging.dates_of(moving.union(relabel(moving, moves)))
     staging.rewrite(dates, lambda candles: move_candles(candles, moves, [VERSION]), splits=False)
     return moves
 

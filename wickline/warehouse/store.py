@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.analytics.bars import BAR_KEY
+from wickline.analytics.bars import BAR_KEY, BAR_MEASURES
 from wickline.analytics.candles import CANDLE_KEY
-from wickline.analytics.indicators import MEASURES
+from wickline.analytics.indicators import MEASURES, STATE
 from wickline.analytics.quotes import NAMING_KEY, with_names
+from wickline.sources.editions import Editions, Report
 from wickline.sources.inputs import CANDLE_FIELDS, QUOTE_FIELDS, SCHEMAS
 from wickline.sources.logs import RawLog
+from wickline.sources.payloads import LANDING_TABLES
 from wickline.sources.run_index import RunIndex
 from wickline.sources.tables import Layout, Table
+from wickline.warehouse.rings import RING
+
+
+def _doubles(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} double" for name in names)
+
 
 # A staged row keeps its first fetch time, so the recency of its last update is stored beside it.
 VERSION = "version"
@@ -21,6 +29,7 @@ STG_PRICES = Layout(
     keys=("coin_id", "fetched_date"),
     dated_by="fetched_date",
     grain="day",
+    clustered_by="coin_id",
 )
 STG_OHLCV = Layout(
     "stg_ohlcv",
@@ -29,11 +38,13 @@ STG_OHLCV = Layout(
     keys=CANDLE_KEY,
     dated_by="candle_ts",
     grain="day",
+    clustered_by="coin_id",
 )
 DIM_COINS = Layout(
     "dim_coins",
     "coin_id string, symbol string, name string, category string, rank int, last_updated timestamp",
     keys=("coin_id",),
+    clustered_by="coin_id",
 )
 FACT_PRICES = Layout(
     "fact_prices",
@@ -41,15 +52,16 @@ FACT_PRICES = Layout(
     keys=BAR_KEY,
     dated_by="price_date",
     grain="day",
-    notes="former_coin_id string",
+    clustered_by="coin_id",
+    notes=f"former_coin_id string, is_derived boolean, adopted struct<{_doubles(BAR_MEASURES)}>",
 )
 AGG_DAILY = Layout(
     "agg_daily",
-    ", ".join(["coin_id string", "price_date date", *(f"{measure} double" for measure in MEASURES)]),
+    f"coin_id string, price_date date, {_doubles(MEASURES)}",
     keys=BAR_KEY,
     dated_by="price_date",
     grain="day",
-    notes="mean_gain double, mean_loss double, first_date date",
+    clustered_by="coin_id",
 )
 RPT_TOP_MOVERS = Layout(
     "rpt_top_movers",
@@ -67,11 +79,21 @@ RUN_AUDIT = Layout(
     "duration_seconds double, attempt int",
     keys=("run_id",),
     dated_by="run_at",
+    clustered_by="run_id",
 )
 
 # The newest rows, so that reports and panels need not scan the history.
-LATEST_QUOTES = Layout("latest_quotes", STG_PRICES.schema, keys=("coin_id",))
-LATEST_INDICATORS = Layout("latest_indicators", AGG_DAILY.schema, keys=("coin_id",), notes=AGG_DAILY.notes)
+LATEST_QUOTES = Layout("latest_quotes", STG_PRICES.schema, keys=("coin_id",), clustered_by="coin_id")
+LATEST_INDICATORS = Layout(
+    "latest_indicators",
+    AGG_DAILY.schema,
+    keys=("coin_id",),
+    clustered_by="coin_id",
+    notes=(
+        f"{RING}, carried struct<vwap double, "
+        f"last_close struct<price_date date, close_price double, state struct<{_doubles(STATE)}>, blanks bigint>>"
+    ),
+)
 LATEST_SENTIMENT = Layout("latest_sentiment", f"{SCHEMAS['raw_sentiment']}, payload_id bigint, position int")
 
 _NAME_FIELDS = "coin_id string, symbol string, name string, circulating_supply double"
@@ -99,16 +121,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.raw_prices = RawLog(spark, root, "raw_prices", amend=self._with_late_names)
-        self.raw_ohlcv = RawLog(spark, root, "raw_ohlcv")
+        self.raw_prices = RawLog(spark, root, "raw_prices", clustered_by="coin_id", amend=self._with_late_names)
+        self.raw_ohlcv = RawLog(spark, root, "raw_ohlcv", dated_by="candle_ts", clustered_by="coin_id")
         self.raw_sentiment = RawLog(spark, root, "raw_sentiment")
         self.stg_prices = Table(spark, root, STG_PRICES)
         self.stg_ohlcv = Table(spark, root, STG_OHLCV)
         self.dim_coins = Table(spark, root, DIM_COINS)
         self.fact_prices = Table(spark, root, FACT_PRICES)
         self.agg_daily = Table(spark, root, AGG_DAILY)
-        self.rpt_top_movers = Table(spark, root, RPT_TOP_MOVERS)
-        self.rpt_market_summary = Table(spark, root, RPT_MARKET_SUMMARY)
+        self.reports = Editions(spark, f"{root}/reports", [RPT_TOP_MOVERS, RPT_MARKET_SUMMARY])
+        self.rpt_top_movers = Report(self.reports, RPT_TOP_MOVERS.name)
+        self.rpt_market_summary = Report(self.reports, RPT_MARKET_SUMMARY.name)
         self.run_audit = Table(spark, root, RUN_AUDIT)
 
         self.raw_metadata = RawLog(spark, root, "raw_metadata", f"id bigint, {_NAME_FIELDS}, fetched_at timestamp")
@@ -123,15 +146,20 @@ class Warehouse:
         """The three raw logs."""
         return self.raw_prices, self.raw_ohlcv, self.raw_sentiment
 
+    def log_of(self, landing_table: str) -> RawLog:
+        """The log that takes the responses of a landing table."""
+        logs = self.raw_prices, self.raw_metadata, self.raw_sentiment, self.raw_ohlcv
+        return logs[LANDING_TABLES.index(landing_table)]
+
     @property
-    def tables(self) -> dict[str, RawLog | Table]:
+    def tables(self) -> dict[str, RawLog | Table | Report]:
         """The eleven tables by name."""
         return {name: getattr(self, name) for name in self.TABLES}
 
     def create_views(self) -> None:
         """Offer the tables to Spark SQL under their names, as they stand now."""
-        for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name)
+        for name, rows in ({name: table.read() for name, table in self.tables.items()} | self.reports.read()).items():
+            rows.createOrReplaceTempView(name)
 
     def _with_late_names(self, quotes: DataFrame) -> DataFrame:
         return quotes if self.late_names.is_new() else with_names(quotes, self.late_names.read())

@@ -29,6 +29,16 @@ def coin_snapshot(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def report_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of both reports, of one and the same edition, each with the name of its ``report``."""
+    movers, summary = (
+        rows.select(F.lit(name.removeprefix("rpt_")).alias("report"), "*")
+        for name, rows in warehouse.reports.read().items()
+    )
+    rows = movers.unionByName(summary.withColumn("position", F.lit(1)), allowMissingColumns=True)
+    return rows.select(*rows.drop("calculated_at").columns, "calculated_at")
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """The panels of the market dashboard at a given time, read from the stored tables.
