@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ class Series:
     keys: tuple[str, ...]
     time: str
 
+    @cache
     def ordered(self) -> WindowSpec:
         """The window for ``lag``, ``lead`` and ``row_number``."""
         return Window.partitionBy(*self.keys).orderBy(self.time)

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot coin costs more than the extra shuffle that splitting its join partition may cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hour's load is small but writes a file for each of its buckets, which one task would do in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few months of daily folders are listed sooner than a job could be started to list them.
