@@ -1,6 +1,7 @@
 """Folding, lexicon matching and learning. The insults and their disguises are made up for the tests."""
 
 import random
+import re
 import zlib
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.corpora import by_id, documents, frame, prose, stored_documents, write_corpus
 from wickline.llm.lexicon import Lexicon, fold
 from wickline.llm.queries import toxicity_scores
-from wickline.llm.toxicity import SEED_TERMS, learn_toxicity, score_toxicity
+from wickline.llm.toxicity import SEED_TERMS, ToxicityModel, learn_toxicity, score_toxicity
 
 INSULTS = ("zyx", "qujo", "jizax", "xyqi")
 
@@ -25,6 +26,10 @@ INSULTS = ("zyx", "qujo", "jizax", "xyqi")
         ("ass 455 a55", 10),
         ("Go, \n away", 7),
         ("trash in the trash can, tr4sh c4n, trash", 2),
+        ("idiot!you idiot1 loser123 7idiot7", 2 + 2 + 3 + 2),
+        ("You are trash. Can you leave?", 1),
+        ('"Go." Away with you', 0),
+        ("trash can4", 0),
         ("", 0),
     ],
 )
@@ -33,6 +38,33 @@ def test_terms_are_found_through_disguises_but_not_in_exceptions(text, weight):
     assert lexicon.weigh(fold(text)) == weight
 
 
+def test_a_place_counts_once_if_both_readings_are_terms():
+    assert Lexicon({"idiot": 2, "idiots": 3}).weigh(fold("idiot5")) == 3
+
+
+def test_the_automaton_equals_a_search_at_every_word(spark, corpus_dir):
+    def brute_force(text: str | None) -> float:
+        words = fold(text or "").split(" ")
+        places = ((one, start, start + len(one)) for start in range(len(words)) for one in phrases)
+        spans = [(one, start, end) for one, start, end in places if words[start:end] == one]
+        excepted = [(start, end) for one, start, end in spans if " ".join(one) in model.exceptions]
+        counted = (one for one, start, end in spans if not any(low <= start and end <= high for low, high in excepted))
+        return sum(model.weights[" ".join(one)] for one in counted)
+
+    model = ToxicityModel({"the": 1, "of the": 0.5, "a a": 2, "and": 4, "same": 8}, ["in the", "and again and"])
+    phrases = [phrase.split() for phrase in (*model.weights, *model.exceptions)]
+    texts = [doc["text"] and re.sub("[0-9@$]", " ", doc["text"]) for doc in stored_documents(corpus_dir)]
+    assert by_id(score_toxicity(documents(spark, texts), model), "toxic_weight") == list(map(brute_force, texts))
+
+
+def test_only_the_examples_bound_the_lexicon(spark):
+    words = sorted(set(prose(1, 30_000).split()))
+    docs = documents(spark, [" ".join(words) + "." * n if n < 9 else prose(n, 30_000, "xyzjq") for n in range(40)])
+    labels = frame(spark, [(number, int(number < 9)) for number in range(40)], "doc_id bigint, toxic int")
+    assert sorted(learn_toxicity(docs, labels, seeds=()).weights) == words
+    assert learn_toxicity(docs, labels, seeds=(), max_examples=1).weights == {}
+
+
 def test_the_same_terms_count_less_in_a_longer_text(spark):
     texts = [f"{prose(1, words)} you stupid idiot" for words in (5, 2000, 100_000)]
     short, middling, long, *harmless = by_id(score_toxicity(documents(spark, [*texts, prose(1), "", None])), "score")

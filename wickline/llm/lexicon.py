@@ -21,46 +21,61 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 _UNDISGUISED = {ord(glyph): letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _UNDISGUISED |= dict.fromkeys(map(ord, INVISIBLE))
-_SPELLED_OUT = {ord(sign): letter for letter, signs in STAND_INS.items() for sign in signs}
+_SPELLED_OUT = {ord(sign): letter.upper() for letter, signs in STAND_INS.items() for sign in signs}
 _DISGUISES = re.compile(f"[{''.join(map(chr, _UNDISGUISED))}]+")
 _STAND_INS = re.compile(f"[{''.join(STAND_INS.values())}]+")
+_SUBSTITUTES = re.compile("[A-Z]+")
+_SENTENCE_END = re.compile(r"[.!?][\"')]*\s")
 
 
 def fold(text: str) -> str:
     """The text's words in plain lower case, with one space before, between and after them.
 
-    Look-alike letters become Latin ones, and stand-ins become letters where they touch one. As a 1 may mean either,
-    every l becomes an i. Accents stay, since they tell words apart.
+    Look-alike letters become Latin ones, and stand-ins that touch a letter become capital ones. As a 1 may mean
+    either, every l becomes an i. Accents stay, since they tell words apart. A sentence ends with a further space.
     """
     text = unicodedata.normalize("NFKC", text).lower()
     text = _DISGUISES.sub(lambda run: run[0].translate(_UNDISGUISED), text)
-    text = _STAND_INS.sub(_spell_out, text).replace("l", "i")
-    return letters_of(text).tobytes().decode("utf-32-le")
+    text = _STAND_INS.sub(_spell_out, _SENTENCE_END.sub(" X ", text)).replace("l", "i")
+    return letters_of(text).tobytes().decode("utf-32-le").replace("X", "")
 
 
 class Lexicon:
-    """An Aho-Corasick automaton of whole words and phrases. A term inside an exception phrase does not count."""
+    """An Aho-Corasick automaton of whole words and phrases, none of which reaches across the end of a sentence.
+
+    A term inside an exception phrase does not count.
+    """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = ()):
         self._automaton = ahocorasick.Automaton()
         for phrase, weight in (*weights.items(), *dict.fromkeys(exceptions).items()):
-            if (folded := fold(phrase)).strip():
+            if (folded := fold(phrase).lower()).strip():
                 self._automaton.add_word(folded, (len(folded), weight))
         self._automaton.make_automaton()
 
     def weigh(self, folded: str) -> float:
-        """The total weight of all occurrences of terms in a folded text."""
+        """The total weight of all occurrences of terms in a folded text.
+
+        A stand-in is read as its letter or, where that makes no term, as the end of a word.
+        """
         if not len(self._automaton):
             return 0.0
-        found = self._automaton.iter(folded)
+        found = self._matches(folded.lower())
+        if (plain := _SUBSTITUTES.sub(lambda run: " " * len(run[0]), folded)) != folded:
+            taken = {place for start, _, end, _ in found for place in range(start + 2, end)}
+            found += [match for match in self._matches(plain) if not (match[1] and match[0] + 2 in taken)]
         total, excepted_until = 0.0, -1
-        for _, is_term, end, weight in sorted((end - size, w is not None, end, w) for end, (size, w) in found):
+        for _, is_term, end, weight in sorted(found):
             if not is_term:
                 excepted_until = max(excepted_until, end)
             elif end > excepted_until:
                 total += weight
         return total
 
+    def _matches(self, reading: str) -> list[tuple[int, bool, int, float | None]]:
+        """The place before each match, whether it is a term, the place of its closing space, and its weight."""
+        return [(end - size, weight is not None, end, weight) for end, (size, weight) in self._automaton.iter(reading)]
+
 
 def _spell_out(run: re.Match) -> str:
     """Signs after a word are punctuation, as are @ and ! before one."""

@@ -61,9 +61,9 @@ def store_checksums(spark: SparkSession, store: TokenStore) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of each document, by a lexicon that has not seen a third of the labels."""
+    """The toxicity of each document, by a lexicon that is learned from two thirds of the labels alone."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _fold(3) == 1
-    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out), seeds=())
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_weight")
 

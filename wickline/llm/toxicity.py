@@ -27,7 +27,6 @@ EXCEPTIONS = (
     "take out the trash", "trash bag", "trash bin", "trash can", "winners and losers",
 )
 MAX_EXAMPLES = 200_000
-MAX_TERMS = 20_000
 MAX_WEIGHT = 5.0
 MIN_WEIGHT = 0.05
 # Every text counts as this many words longer, so that one term in a few words is no certainty.
@@ -64,17 +63,19 @@ def learn_toxicity(
     seeds: Sequence[str] = SEED_TERMS,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Fit a model to the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    It learns from at most ``max_examples`` ids, drawn by their hash, and adds at most ``max_terms`` words to the
-    seeds. Null ids and null labels are ignored. Copies of a text are one example, which is toxic if any label says
-    so. Without examples of both kinds, the model has the seeds alone.
+    It learns from at most ``max_examples`` ids, drawn by their hash, and adds to the seeds every word of theirs that
+    reaches ``MIN_WEIGHT``. Null ids and null labels are ignored. Copies of a text are one example, which is toxic if
+    any label says so. Without examples of both kinds, the model has the seeds alone.
     """
     is_toxic = F.max(F.col("toxic").cast("int") == 1).alias("toxic")
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(is_toxic)
-    sample = Lookup(known.orderBy(F.xxhash64("doc_id")).limit(max_examples), ["doc_id"])
+    # Every partition offers its least draws, so those that are sure not to be among the least of all go first.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = known.where(draw * known.count() <= 2 * max_examples + 100)
+    sample = Lookup(likely.orderBy(draw).limit(max_examples), ["doc_id"])
     examples = materialize(sample.join(docs.select("doc_id", "text"), "text").groupBy("text").agg(is_toxic))
 
     words = text_function(_distinct_words, pa.list_(pa.string()))("text")
@@ -84,28 +85,32 @@ def learn_toxicity(
     if share in (None, 0, 1):
         return ToxicityModel(dict.fromkeys(seeds, MAX_WEIGHT), exceptions)
 
-    terms, toxic, clean = _suspects(counts, share, seeds, max_terms)
+    terms, toxic, clean = _suspects(counts, share, seeds)
     # The scale is fitted as if each example were new: by a lexicon whose counts leave that example out.
     left_out = [_weights(terms, toxic, clean - 1, share), _weights(terms, toxic - 1, clean, share)]
     scale = _fit_scale(examples, [Lexicon(weights, exceptions) for weights in left_out])
     return ToxicityModel(_weights(terms, toxic, clean, share), exceptions, *scale)
 
 
-def _suspects(
-    counts: DataFrame, share: float, seeds: Sequence[str], max_terms: int
-) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The seeds and the words most in excess among toxic examples, with their numbers of toxic and clean ones."""
-    seeds = [fold(seed).strip() for seed in seeds]
-    is_seed = F.col("term").isin(seeds)
-    excess = (F.col("toxic") - share * F.col("total")) / F.sqrt("total")
-    ranked = counts.where(is_seed | ((F.col("toxic") > 1) & (excess > 0))).orderBy(~is_seed, -excess, "term")
+def _suspects(counts: DataFrame, share: float, seeds: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The seeds and the words that weigh enough with one clean example less, with their toxic and clean examples."""
+
+    def greatest_weight(toxic: pa.Array, total: pa.Array) -> pa.Array:
+        return pa.array(_odds(toxic.to_numpy(), total.to_numpy() - toxic.to_numpy() - 1, share))
+
+    seeds = [fold(seed).lower().strip() for seed in seeds]
+    is_suspect = (F.col("toxic") > 1) & (F.arrow_udf(greatest_weight, "double")("toxic", "total") >= MIN_WEIGHT)
     found = dict.fromkeys(seeds, (SEED_EXAMPLES, 0))
-    for term, toxic, total in ranked.take(max_terms + len(seeds)):
+    for term, toxic, total in sorted(counts.where(F.col("term").isin(seeds) | is_suspect).collect()):
         found[term] = (toxic + SEED_EXAMPLES * (term in seeds), total - toxic)
     return list(found), *np.array(list(found.values()), float).reshape(-1, 2).T
 
 
 def _weights(terms: list[str], toxic: np.ndarray, clean: np.ndarray, share: float) -> dict[str, float]:
+    return {term: weight for term, weight in zip(terms, _odds(toxic, clean, share).tolist()) if weight >= MIN_WEIGHT}
+
+
+def _odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """The log odds ratio of each term, times the probability that its excess is no accident.
 
     ``share`` is the part of a harmless word's examples that would be toxic.
@@ -113,8 +118,7 @@ def _weights(terms: list[str], toxic: np.ndarray, clean: np.ndarray, share: floa
     toxic, clean = toxic + share, np.maximum(clean, 0) + 1 - share
     lift, drop = np.log(toxic / (toxic + clean) / share), np.log(clean / (toxic + clean) / (1 - share))
     evidence = toxic * lift + clean * drop
-    weights = np.minimum(lift - drop, MAX_WEIGHT) * _logistic(evidence - PRIOR_EVIDENCE)
-    return {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= MIN_WEIGHT}
+    return np.minimum(lift - drop, MAX_WEIGHT) * _logistic(evidence - PRIOR_EVIDENCE)
 
 
 def _fit_scale(examples: DataFrame, lexicons: Sequence[Lexicon]) -> tuple[float, float]:
@@ -141,13 +145,13 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _distinct_words(texts: pa.Array) -> list[list[str]]:
-    return [list(set(fold(text).split())) for text in decoded(texts)]
+    return [list(set(fold(text).lower().split())) for text in decoded(texts)]
 
 
 def _weight_and_rate(text: str, lexicon: Lexicon) -> tuple[float, float]:
     folded = fold(text)
     weight = lexicon.weigh(folded)
-    return weight, weight / (folded.count(" ") - 1 + PADDING_WORDS)
+    return weight, weight / (len(folded.split()) + PADDING_WORDS)
 
 
 def _rates_by_label(texts: pa.Array, is_toxic: pa.Array, lexicons: Sequence[Lexicon]) -> list[float]:
