@@ -14,42 +14,60 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import by_id, documents, prose, stored_documents, write_corpus
 from wickline.llm.queries import secret_spans
-from wickline.llm.secret_scan import AllowList, find_secrets, peak_entropy
+from wickline.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, AllowList, find_secrets, peak_entropy
 
 RANDOM_KEY = "q7Zk2PwX9mLc4RtB8vNy3HdJ6sFg"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def shape_report(doc):
+def full_report(doc):
     text = doc["text"] or ""
     kinds = {
         "assign": [match.span() for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 8],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32],
     }
+    counts, digest = list(map(len, kinds.values())), hashlib.sha256(joined(kinds).encode()).hexdigest()
+    for characters in CHARACTER_CLASSES:
+        covered = {place for spans in kinds.values() for span in spans for place in range(*span)}
+        kinds[characters.kind] = [
+            run.span()
+            for run in re.finditer(f"{characters.alphabet}+", text)
+            if max(entropies(run[0], characters.window), default=0) >= characters.min_bits
+            and not covered.issuperset(range(*run.span()))
+            and all(re.search(mix, run[0]) for mix in characters.mixes)
+            and not any(re.search(f"(?i){value}", run[0]) for value in ALLOW_LIST.values)
+            and not any(re.search(rf"(?i){prefix}\Z", text[: run.start()]) for prefix in ALLOW_LIST.prefixes)
+        ]
+    return doc["doc_id"], *counts, digest, joined(kinds)
+
+
+def joined(kinds):
     spans = sorted((span[0], rank, kind, span[1]) for rank, kind in enumerate(kinds) for span in kinds[kind])
-    joined = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    return doc["doc_id"], *map(len, kinds.values()), hashlib.sha256(joined.encode()).hexdigest()
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
 
 
-def test_shapes_equal_brute_force(spark, corpus_dir):
-    assert_same_rows(secret_spans(spark, corpus_dir).drop("spans"), map(shape_report, stored_documents(corpus_dir)))
+def entropies(value, window):
+    windows = [Counter(value[start : start + window]) for start in range(len(value) - window + 1)]
+    return [-sum(count / window * math.log2(count / window) for count in own.values()) for own in windows]
+
+
+def test_spans_equal_brute_force(spark, corpus_dir):
+    assert_same_rows(secret_spans(spark, corpus_dir), map(full_report, stored_documents(corpus_dir)))
 
 
 def test_crowded_and_failing_shapes_equal_brute_force(spark, tmp_path):
     parts = ["token", "API_KEY", "pa\N{LATIN SMALL LETTER LONG S}swd", "=", ":", " ", '"', "😀"]
-    parts += ["AKIA", "09af" * 4, "B2" * 3]
+    parts += ["AKIA", "09af" * 4, "B2" * 3, RANDOM_KEY[:15], RANDOM_KEY[15:], " md5", "/"]
     draw = random.Random(1)
     rows = [(number, "".join(draw.choices(parts, k=120)), None, None, None) for number in range(200)]
     folder = write_corpus(tmp_path, documents=rows)
-    assert_same_rows(secret_spans(spark, folder).drop("spans"), map(shape_report, stored_documents(folder)))
+    assert_same_rows(secret_spans(spark, folder), map(full_report, stored_documents(folder)))
 
 
 @given(st.text("abcdef", min_size=8, max_size=60), st.integers(1, 8))
 def test_incremental_entropy_equals_counting_each_window(value, window):
-    windows = [Counter(value[start : start + window]) for start in range(len(value) - window + 1)]
-    entropies = [-sum(count / window * math.log2(count / window) for count in own.values()) for own in windows]
-    assert peak_entropy(value, window) == pytest.approx(max(entropies), abs=1e-9)
+    assert peak_entropy(value, window) == pytest.approx(max(entropies(value, window)), abs=1e-9)
 
 
 def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
@@ -61,12 +79,19 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
         f"token=example{RANDOM_KEY}": [("assign", 0, 41)],
         f"example{RANDOM_KEY} data:image/png;base64,{RANDOM_KEY}": [],
         "123e4567-e89b-12d3-a456-426614174000 Donaudampfschifffahrtsgesellschaft " + "A1" * 30: [],
+        "https://docs.host.org/reports/2024/Q3/quarterly-budget-overview": [],
+        f"https://host.org/hooks/{RANDOM_KEY}": [("entropy_base64", 13, 51)],
     }
     found = by_id(find_secrets(documents(spark, cases)), "secrets")
     assert [[tuple(secret.values()) for secret in own] for own in found] == list(cases.values())
     assert by_id(find_secrets(documents(spark, [RANDOM_KEY]), allow_list=AllowList(("^q7z",))), "secrets") == [[]]
 
 
+def test_an_allowed_prefix_may_be_of_any_length(spark):
+    docs = documents(spark, [f"{label}:{' ' * 500}{RANDOM_KEY}" for label in ("checksum", "key")])
+    assert list(map(len, by_id(find_secrets(docs), "secrets"))) == [0, 1]
+
+
 def test_nearly_all_random_keys_are_found_in_a_long_text(spark):
     draw = random.Random(2)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(300)]

@@ -45,12 +45,13 @@ class AllowList:
     values: tuple[str, ...] = ()
     prefixes: tuple[str, ...] = ()
 
-    def allows(self, text: str, start: int, end: int) -> bool:
-        """Whether the string between these positions is known to be harmless. Case does not count."""
-        value, before = text[start:end], text[max(0, start - PREFIX_CHARACTERS) : start]
-        return any(re.search(pattern, value, re.IGNORECASE) for pattern in self.values) or any(
-            re.search(rf"(?:{pattern})\Z", before, re.IGNORECASE) for pattern in self.prefixes
-        )
+    def allows(self, value: str) -> bool:
+        """Whether a string is known to be harmless. Case does not count."""
+        return any(re.search(pattern, value, re.IGNORECASE) for pattern in self.values)
+
+    def allowed_starts(self, text: str) -> set[int]:
+        """The positions at which a match of a prefix ends. Case does not count."""
+        return {match.end() for pattern in self.prefixes for match in re.finditer(pattern, text, re.IGNORECASE)}
 
 
 SHAPES = (
@@ -70,17 +71,17 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "[0-9A-Fa-f]", 24, 3.1, ("[A-Fa-f]", "[0-9]")),
 )
 ALLOW_LIST = AllowList(
-    # Placeholders, spelled-out alphabets, UUIDs and integrity hashes.
+    # Placeholders, spelled-out alphabets, UUIDs, integrity hashes, and paths of words, numbers and short codes.
     values=(
         "example|sample|placeholder|changeme|dummy",
         "0123456789|abcdefghij",
         "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
         "^sha(1|256|384|512)-",
+        "^(?=.*/)(?!.*(?<![a-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{4})",
     ),
     # Published digests and embedded files.
     prefixes=(r"\b(commit|checksum|digest|md5|sha-?(1|256|512))[ :=]+", ";base64,"),
 )
-PREFIX_CHARACTERS = 64
 
 _RESULT = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -126,7 +127,7 @@ def _scan(texts: pa.Array, shapes: Sequence[Shape], classes: Sequence[CharacterC
             finds[row] += [(shape.kind, *m.span()) for m in matches if len(m[shape.group]) >= shape.min_length]
     for characters in classes:
         for row, text, matches in _matches(texts, f"{characters.alphabet}{{{characters.window},}}"):
-            is_found = bytearray(len(text))
+            is_found, allowed_starts = bytearray(len(text)), allow_list.allowed_starts(text)
             for _, start, end in finds[row]:
                 is_found[start:end] = b"\1" * (end - start)
             finds[row] += [
@@ -134,7 +135,7 @@ def _scan(texts: pa.Array, shapes: Sequence[Shape], classes: Sequence[CharacterC
                 for match in matches
                 if is_found.find(0, *match.span()) >= 0
                 and all(re.search(pattern, match[0]) for pattern in characters.mixes)
-                and not allow_list.allows(text, *match.span())
+                and not (match.start() in allowed_starts or allow_list.allows(match[0]))
                 and peak_entropy(match[0], characters.window) >= characters.min_bits
             ]
     return [(sorted(own, key=lambda find: find[1]),) for own in finds]
