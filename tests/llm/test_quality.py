@@ -2,13 +2,14 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpora import NO_BROADCASTS, TINY_BROADCASTS, by_id, documents, prose
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.llm.corpora import NO_BROADCASTS, TINY_BROADCASTS, by_id, documents, prose, write_corpus
 from tests.sessions import configured
 from wickline.llm import quality
 from wickline.llm.quality import QualityRules, apply_quality_rules, keep_quality_documents
 from wickline.llm.queries import quality_verdicts
 from wickline.llm.queries_sql import QUALITY_VERDICTS
+from wickline.llm.tables import read_table
 
 
 def test_verdicts_match_sql(spark, corpus_dir):
@@ -29,6 +30,23 @@ def test_copies_do_not_deplete_each_other(spark):
     assert by_id(keep_quality_documents(documents(spark, [prose(1)] * 40)), "text") == [prose(1)] * 40
 
 
+@pytest.mark.parametrize("settings, common_lines", [({}, 100), (TINY_BROADCASTS, 5)])
+def test_a_family_of_near_copies_keeps_its_first_member_but_not_the_banner(
+    spark, monkeypatch, tmp_path, settings, common_lines
+):
+    def member(family: int, number: int) -> str:
+        edits = {number % (family // 4): f" {prose(number, 1)}"}
+        return "\n".join(prose(100 * family + line, 20) + edits.get(line, "") for line in range(10))
+
+    monkeypatch.setattr(quality, "COMMON_LINES", common_lines)
+    texts = [member(size, number) for size in (6, 40) for number in range(size)] + [prose(1)]
+    rows = [(number, f"Accept cookies\n{text}", "en", "web", 0) for number, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=rows)
+    with configured(spark, settings):
+        assert by_id(keep_quality_documents(read_table(spark, folder, "documents")), "text") == [*texts[:7:6], prose(1)]
+    assert [row[0] for row in rows_of(run_sql(folder, QUALITY_VERDICTS)) if row[-1]] == [0, 6, 46]
+
+
 def test_a_document_may_lose_half_of_its_words_but_no_more(spark):
     texts = [f"{prose(0, 60)}\n{prose(seed, words)}" for seed, words in enumerate((59, 60, 61, 1, 90_000, 70), 1)]
     assert by_id(apply_quality_rules(documents(spark, texts)), "kept") == [False, True, True, False, True, True]

@@ -1,6 +1,7 @@
 """Quality rules: lines that many documents of a host share are removed, and what is too thin is rejected."""
 
 import string
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -8,7 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import expand_ranges, offsets_of, opens_run, owners_of
@@ -18,7 +19,7 @@ from wickline.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
-# So many of the most frequent lines go to every task. Any others are joined to the documents that have them.
+# At most so many of the most frequent lines go to every task. Any others are joined to their documents.
 COMMON_LINES = 250_000
 
 _SPACES = string.whitespace.encode()
@@ -28,6 +29,7 @@ _DIGITS_AS_ZERO = bytes.maketrans(string.digits.encode(), b"0" * 10)
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_removed_lines", "n_removed_words")
+_LINES = pa.struct({"n_words": pa.int64(), "lines": pa.list_(pa.struct({"line": pa.int64(), "words": pa.int64()}))})
 _MEASURES = pa.struct([*((name, pa.int64()) for name in _COUNTS), ("changed_text", pa.string())])
 
 
@@ -57,6 +59,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
 
     Lines are compared without case, white space and ASCII punctuation, and with all digits alike. One that has
     nothing else always stays. Copies of a text count as one document, so they do not make each other boilerplate.
+    Near copies do, so a line whose holders would all lose too many words stays in the one with the least id.
     Documents without a host form a host of their own. Adds these columns:
 
     - Of the original text: ``n_words`` between white space, their ``word_chars``, ``n_symbols``, ``n_dup_lines``
@@ -66,9 +69,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     - ``kept``, unless it has failed or lost too many of its words.
     """
     rows = packed(docs, row=text_hash("doc_id", host), host=F.xxhash64(host), text=text_hash())
-    common, others = _boilerplate(rows, rules)
-    measure = text_function(partial(_measure, common=common), _MEASURES)
-    measured = others.join(rows, "row", "left").select("doc", measure("doc.text", "host", "lines").alias("found"))
+    common, exceptions = _boilerplate(rows, rules)
+    found = text_function(partial(_measure, common=common), _MEASURES)("doc.text", "host", "lines")
+    measured = exceptions.join(rows, "row", "left").select("doc", found.alias("found"))
     counts = {name: F.col("found")[name] for name in _COUNTS}
     words = counts["n_words"]
     failed = (words < rules.min_words) | (100 * counts["n_repeat_words"] > rules.max_repeat_percent * words)
@@ -85,19 +88,35 @@ def keep_quality_documents(docs: DataFrame, host: str = "source", rules: Quality
 
 
 def _boilerplate(rows: DataFrame, rules: QualityRules) -> tuple[frozenset[int], Lookup]:
-    """The hashes of the lines above the limit: the most common ones, and the other ``lines`` of each ``row``."""
-    own_lines = text_function(_distinct_lines, pa.list_(pa.int64()))("doc.text", "host")
-    hashed = materialize(rows.select("row", "host", "text", own_lines.alias("lines")))
-    lines = hashed.select("row", "host", "text", F.explode("lines").alias("line"))
+    """The hashes of the most common lines that go, and for each ``row`` the ``lines`` about which that set is wrong."""
+    own = text_function(_distinct_lines, _LINES)("doc.text", "host")
+    hashed = materialize(rows.select("row", "host", "text", "doc.doc_id", own.alias("own")))
+    lines = hashed.select("row", "host", "text", "doc_id", "own.n_words", F.inline("own.lines"))
     hosts = Lookup(hashed.groupBy("host").agg(F.count_distinct("text").alias("host_texts")), ["host"])
     counted = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("texts"))
     repeated = materialize(counted.where(F.col("texts") > rules.line_floor))
-    frequent = hosts.join(repeated, "line").where(F.col("texts") > rules.line_limit(F.col("host_texts")))
+    above_limit = hosts.join(repeated, "line").where(F.col("texts") > rules.line_limit(F.col("host_texts")))
+    frequent = SparseLookup(above_limit.select("line", F.floor(8 * F.log2("texts")).alias("level")), ["line"])
 
-    common = frequent.orderBy(F.desc("texts"), "line").limit(COMMON_LINES).select("line")
-    others = SparseLookup(frequent.select("line").subtract(common), ["line"]).join(lines, "row")
-    by_row = SparseLookup(others.groupBy("row").agg(F.collect_set("line").alias("lines")), ["row"], F.size("lines"))
-    return frozenset(line for (line,) in common.collect()), by_row
+    held = materialize(frequent.join(lines.drop("host", "text"), "row").distinct())
+    removed_words = F.sum("words").over(Window.partitionBy("row"))
+    holders = held.withColumn("is_depleted", 100 * removed_words > rules.max_removed_percent * F.col("n_words"))
+    keeper = F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row")
+    spared = holders.groupBy("line").agg(keeper, F.bool_and("is_depleted").alias("is_spared")).where("is_spared")
+
+    is_common = F.col("level") > _greatest_uncommon_level(frequent.table)
+    exceptions = held.join(spared, ["line", "row"], "left").where(is_common == F.isnotnull("is_spared"))
+    by_row = SparseLookup(exceptions.groupBy("row").agg(F.collect_set("line").alias("lines")), ["row"], F.size("lines"))
+    return frozenset(line for (line,) in frequent.table.where(is_common).select("line").collect()), by_row
+
+
+def _greatest_uncommon_level(frequent: DataFrame) -> int:
+    """The level of frequency above which there are no more than ``COMMON_LINES``."""
+    lines = 0
+    for level, count in sorted(frequent.groupBy("level").count().collect(), reverse=True):
+        if (lines := lines + count) > COMMON_LINES:
+            return level
+    return -1
 
 
 def _line_hashes(text: str, host: int) -> list[int | None]:
@@ -107,13 +126,20 @@ def _line_hashes(text: str, host: int) -> list[int | None]:
     return [xxhash.xxh3_64_intdigest(line, seed) - (1 << 63) if line else None for line in lines]
 
 
-def _distinct_lines(texts: pa.Array, hosts: pa.Array) -> list[list[int]]:
-    return [sorted(set(hashes) - {None}) for hashes in map(_line_hashes, decoded(texts), hosts.to_pylist())]
+def _distinct_lines(texts: pa.Array, hosts: pa.Array) -> list[tuple[int, list[tuple[int, int]]]]:
+    """The words of each text, and its lines with the words of all their occurrences."""
+    results = []
+    for text, host in zip(decoded(texts), hosts.to_pylist()):
+        words = Counter()
+        for line, line_hash in zip(text.encode().split(b"\n"), _line_hashes(text, host)):
+            words[line_hash] += len(line.split())
+        results.append((words.total(), [line for line in words.items() if line[0] is not None]))
+    return results
 
 
-def _measure(texts: pa.Array, hosts: pa.Array, others: pa.Array, common: frozenset[int]) -> list[tuple]:
+def _measure(texts: pa.Array, hosts: pa.Array, exceptions: pa.Array, common: frozenset[int]) -> list[tuple]:
     words = Words.between_spaces(texts)
-    removals = map(partial(_without_lines, common), decoded(texts), hosts.to_pylist(), others.to_pylist())
+    removals = map(partial(_without_lines, common), decoded(texts), hosts.to_pylist(), exceptions.to_pylist())
     measures = []
     for text, n_words, n_repeat_words, removal in zip(texts.to_pylist(), words.counts, _repeat_words(words), removals):
         word_chars = len(text.translate(None, _SPACES + _CONTINUATIONS))
@@ -137,10 +163,10 @@ def _repeat_words(words: Words) -> np.ndarray:
 
 
 def _without_lines(
-    common: frozenset[int], text: str, host: int, others: Collection[int] | None
+    common: frozenset[int], text: str, host: int, exceptions: Collection[int] | None
 ) -> tuple[int, int, str | None]:
     """How many lines and words go, and the text that stays if any do."""
-    kept, removed, others = [], [], set(others or ())
+    kept, removed, exceptions = [], [], set(exceptions or ())
     for line, line_hash in zip(text.split("\n"), _line_hashes(text, host)):
-        (removed if line_hash in common or line_hash in others else kept).append(line)
+        (removed if (line_hash in common) != (line_hash in exceptions) else kept).append(line)
     return len(removed), len(" ".join(removed).encode().split()), "\n".join(kept) if removed else None

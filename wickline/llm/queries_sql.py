@@ -45,15 +45,22 @@ lines AS MATERIALIZED (
         regexp_replace(regexp_replace(lower(line), '[\x09-\x0D -/:-@\[-`{-~]', '', 'g'), '[0-9]', '0', 'g') AS form
     FROM (SELECT doc, host, body, unnest(string_split(body, chr(10))) AS line FROM docs)),
 frequent AS (
-    SELECT host, form, true AS is_removed
+    SELECT host, form
     FROM lines JOIN (SELECT host, count(DISTINCT body) AS host_texts FROM docs GROUP BY host) USING (host)
     WHERE form <> '' GROUP BY host, form, host_texts
     HAVING count(DISTINCT digest) > greatest(5, least(10000, 0.005 * host_texts))),
+holders AS (
+    SELECT DISTINCT doc, doc_id, host, form, 100 * sum(line_words) OVER (PARTITION BY doc) > 50 * len(words) AS depleted
+    FROM lines JOIN frequent USING (host, form) JOIN docs USING (doc, host)),
+removed AS (
+    SELECT doc, form, true AS is_removed FROM holders
+    QUALIFY NOT bool_and(depleted) OVER (PARTITION BY host, form)
+        OR rank() OVER (PARTITION BY host, form ORDER BY doc_id NULLS LAST) > 1),
 by_line AS (
     SELECT doc, count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,
         count(is_removed) AS n_removed_lines,
         coalesce(sum(line_words) FILTER (is_removed), 0)::BIGINT AS n_removed_words
-    FROM lines LEFT JOIN frequent USING (host, form) GROUP BY doc),
+    FROM lines LEFT JOIN removed USING (doc, form) GROUP BY doc),
 repeated AS (
     SELECT doc, start
     FROM (SELECT doc, unnest(range(len(words) - 2)) AS start,
