@@ -1,5 +1,8 @@
 """Licence mentions against SQL, and whole notices with and without their key phrases."""
 
+import random
+import re
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -19,12 +22,41 @@ def test_mentions_match_sql(spark, corpus_dir):
 
 
 def test_every_template_is_found_where_it_stands_and_hides_those_inside_it(spark):
-    texts = [f"{prose(number, 30)} /* {template.text} */ {prose(1, 9)}" for number, template in enumerate(TEMPLATES)]
-    for template, found in zip(TEMPLATES, by_id(find_licenses(documents(spark, texts)), "licenses"), strict=True):
+    templates = [template for template in TEMPLATES if not template.is_operand]
+    texts = [f"{prose(number, 30)} /* {template.text} */ {prose(1, 9)}" for number, template in enumerate(templates)]
+    for template, found in zip(templates, by_id(find_licenses(documents(spark, texts)), "licenses"), strict=True):
         own = [(one["label"], one["start"], one["end"]) for one in found if one["is_mention"] == template.is_mention]
         assert own == [(template.label, 30, 30 + len(plain_words(template.text)))]
 
 
+def test_titles_and_all_identifiers_of_an_expression_get_their_labels(spark):
+    tag = "SPDX-License-Identifier:"
+    cases = {
+        f"{tag} Apache-2.0 AND AGPL-3.0-only": ["apache-2.0", "agpl-3.0"],
+        f"{tag} (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0) AND ISC": ["mit", "gpl-2.0", "isc"],
+        f"{tag} MIT-0": ["mit-0"],
+        f"{tag} LicenseRef-House OR MIT-0 {prose(1, 20)} or MIT": ["unlisted", "mit-0"],
+        "Harvard or MIT": [],
+        'BSD 3-Clause "New" or "Revised" License': ["bsd-3-clause"],
+        "Mozilla Public License Version 2.0": ["mpl-2.0"],
+        "GNU Lesser General Public License": ["lgpl"],
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": ["cc-by-nc-nd-3.0"],
+    }
+    found = by_id(find_licenses(documents(spark, cases)), "licenses")
+    assert [[statement["label"] for statement in own] for own in found] == list(cases.values())
+
+
+def test_the_index_finds_what_a_scan_of_every_phrase_at_every_word_finds(spark):
+    phrases = sorted({tuple(plain_words(key)) for one in TEMPLATES for key in re.findall(r"\[(.*?)]", one.text)})
+    draw = random.Random(4)
+    texts = [[word for key in draw.choices(phrases, k=12) for word in key if draw.random() < 0.9] for _ in range(60)]
+    templates = [Template(" ".join(phrase), f"[{' '.join(phrase)}]", is_mention=True) for phrase in phrases]
+    found = by_id(find_licenses(documents(spark, map(" ".join, texts)), templates), "licenses")
+    for words, own in zip(texts, found, strict=True):
+        places = [(at, key) for at in range(len(words)) for key in phrases if tuple(words[at : at + len(key)]) == key]
+        assert sorted((one["start"], tuple(one["label"].split())) for one in own) == places
+
+
 def test_a_notice_may_be_edited_but_not_in_its_key_phrases(spark):
     texts = [
         f"{prose(1, 100_000)} You may copy this recipe for any kitchen or table, provided that you name the cook",

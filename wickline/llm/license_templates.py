@@ -5,11 +5,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording that earns a ``label``. A mention only names a family of licences, and is reported wherever it is."""
+    """A wording that earns a ``label``. A mention only names a family of licences, and is reported wherever it is.
+
+    A tag opens an expression of licence identifiers. An operand counts only shortly after a tag or another operand.
+    """
 
     label: str
     text: str
     is_mention: bool = False
+    is_tag: bool = False
+    is_operand: bool = False
 
 
 MENTIONS = (
@@ -44,6 +49,8 @@ _NOTICES = (
         "Licensed under the [Apache License, Version 2.0] (the License); you may not use this file except in "
         "[compliance with the License]. You may obtain a copy of the License at",
     ),
+    *(Template(f"bsd-{count}-clause", f"[BSD {count}-Clause] [License]") for count in (2, 3)),
+    *(Template(f"bsd-{count}-clause", f"[{count}-Clause BSD License]") for count in (2, 3)),
     Template("bsd-2-clause", _BSD),
     Template(
         "bsd-3-clause",
@@ -65,6 +72,8 @@ _NOTICES = (
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
         "copies of the Software",
     ),
+    Template("mit-0", "[MIT No Attribution]"),
+    *(Template("mpl-2.0", f"[Mozilla Public License {version}]") for version in ("2.0", "v. 2.0", "Version 2.0")),
     Template(
         "mpl-2.0",
         "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL "
@@ -75,7 +84,7 @@ _NOTICES = (
 
 
 def _gnu_notices() -> list[Template]:
-    notices = []
+    notices = [Template(family, f"[GNU {_GNU[family][0]} General Public License]") for family in ("lgpl", "agpl")]
     for family, (qualifier, versions) in _GNU.items():
         for version in versions:
             label, name = f"{family}-{float(version)}", f"GNU {qualifier} General Public License"
@@ -94,13 +103,17 @@ def _creative_commons_notices() -> list[Template]:
         for version in _CC_VERSIONS:
             label = "-".join(("cc-by", *conditions, version))
             name = " ".join(("Creative Commons Attribution", *map(_CC_CONDITIONS.get, conditions), version))
-            notices += [Template(label, f"[{label}]"), Template(label, f"[{name}]")]
+            wordings = dict.fromkeys((label, name, name.replace("NoDerivatives", "NoDerivs")))
+            notices += [Template(label, f"[{text}]") for text in wordings]
     return notices
 
 
 def _with_identifiers(notices: list[Template]) -> list[Template]:
     labels = sorted({notice.label for notice in notices} - {"all-rights-reserved"})
-    return notices + [Template(label, f"[SPDX-License-Identifier: {label}]") for label in labels]
+    tags = [Template(label, f"[SPDX-License-Identifier: {label}]", is_tag=True) for label in labels]
+    tags.append(Template("unlisted", "[SPDX-License-Identifier:]", is_tag=True))
+    operands = [Template(label, f"[{word} {label}]", is_operand=True) for label in labels for word in ("AND", "OR")]
+    return notices + tags + operands
 
 
 TEMPLATES = (*MENTIONS, *_with_identifiers([*_NOTICES, *_gnu_notices(), *_creative_commons_notices()]))

@@ -91,7 +91,7 @@ class _TemplateIndex:
             if start >= 0 and np.array_equal(ids[start : min(start + len(phrase), bounds[row + 1])], phrase):
                 places[row][number].append(start - int(bounds[row]))
         return [
-            (int(end - start), _outermost(self._statements(ids[start:end], own)))
+            (int(end - start), _outermost(self._statements(ids[start:end], self._without_stray_operands(own))))
             for start, end, own in zip(bounds, bounds[1:], places)
         ]
 
@@ -114,6 +114,17 @@ class _TemplateIndex:
         is_aligned = votes == self._votes_needed[numbers]
         return zip(starts[is_aligned].tolist(), numbers[is_aligned].tolist())
 
+    def _without_stray_operands(self, places: dict[int, list[int]]) -> dict[int, list[int]]:
+        """Suffixes, exceptions and unlisted identifiers may part an operand from the last by ``MAX_DRIFT`` words."""
+        kept, reach = defaultdict(list), -1
+        for start, number in sorted((start, number) for number, starts in places.items() for start in starts):
+            template = self._templates[self._phrases[number].template]
+            if start <= reach or not template.is_operand:
+                kept[number].append(start)
+                if template.is_tag or template.is_operand:
+                    reach = max(reach, start + len(self._phrases[number].words) + MAX_DRIFT)
+        return kept
+
     def _statements(self, text: np.ndarray, places: dict[int, list[int]]) -> Iterator[_Statement]:
         """Verify a template wherever its first key phrase stands."""
         for first, starts in places.items():
