@@ -52,34 +52,37 @@ class RunLengthIndex:
 
         # One step back in the text takes the runs, in the order of their symbols, to consecutive ranges of rows.
         by_symbol = np.argsort(self.heads, kind="stable")
-        self._targets, self._runs_above = np.empty_like(self.starts), np.empty_like(self.starts)
+        self._targets, self._samples_above = np.empty_like(self.starts), np.empty_like(self.starts)
         self._targets[by_symbol] = offsets_of(run_lengths[by_symbol])[:-1]
-        self._runs_above[by_symbol] = np.roll(by_symbol, 1)
+        self._samples_above[by_symbol] = self.samples[np.roll(by_symbol, 1)]
 
         self._sizes = np.diff(offsets)
         self._ends = offsets[1:] + np.arange(len(strings))
         self._end_rows = rows[self._ends]
         self._words = np.ndarray(len(symbols) + 1, "<u8", np.pad(symbols, (0, 4)), strides=2)
 
-    def matching_statistics(self) -> Iterator[Matches]:
-        """Stream all strings through the index from their ends, a byte at a time.
+    def matching_statistics(self, min_size: int = 1) -> Iterator[Matches]:
+        """Stream all strings through the index from their ends, a byte at a time, and report from ``min_size`` on.
 
         Inside a run, the row above steps back along with a suffix, and their match grows by one. At the top of a
         run it does not: the new row above is then the sampled end of another run, and the match is measured anew.
         """
         strings = np.argsort(self._end_rows)
-        rows, lengths = self._end_rows[strings], np.zeros(len(strings), np.int64)
+        # Until a suffix meets the top of a run, the row above equals it, so its own position can stand in for that one.
+        rows, above, lengths = self._end_rows[strings], self._ends[strings], np.zeros_like(strings)
         for size in range(1, self._sizes.max() + 1):
             runs = np.searchsorted(self.starts, rows, "right") - 1
             symbols = self.heads[runs]
             # This drops the strings that are used up, and keeps the rows sorted for the next search.
             going = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == _END) :]
-            strings, runs, lengths = strings[going], runs[going], lengths[going] + 1
+            strings, runs, above, lengths = strings[going], runs[going], above[going] - 1, lengths[going] + 1
             below_top = rows[going] - self.starts[runs]
             rows, tops = self._targets[runs] + below_top, np.flatnonzero(below_top == 0)
-            above = self.samples[self._runs_above[runs[tops]]] - 1
-            lengths[tops] = self._common_lengths(self._ends[strings[tops]] - size, above, size)
-            yield Matches(size, strings, rows, lengths)
+            above[tops] = self._samples_above[runs[tops]] - 1
+            if size >= min_size:
+                unknown = tops if size > min_size else slice(None)
+                lengths[unknown] = self._common_lengths(self._ends[strings[unknown]] - size, above[unknown], size)
+                yield Matches(size, strings, rows, lengths)
 
     def least_owners(self, owners: np.ndarray, width: int) -> np.ndarray:
         """For each window of ``width`` bytes, string by string, the least owner of a string that contains it.
@@ -89,11 +92,10 @@ class RunLengthIndex:
         window_ends = offsets_of(np.maximum(self._sizes - width + 1, 0))[1:]
         rows, window_owners = np.empty(window_ends[-1], np.int64), np.empty(window_ends[-1], owners.dtype)
         is_long = np.empty(window_ends[-1], bool)
-        for matches in self.matching_statistics():
-            if matches.size >= width:
-                windows = window_ends[matches.strings] - 1 - (matches.size - width)
-                rows[windows], window_owners[windows] = matches.rows, owners[matches.strings]
-                is_long[windows] = matches.lengths >= width
+        for matches in self.matching_statistics(width):
+            windows = window_ends[matches.strings] - 1 - (matches.size - width)
+            rows[windows], window_owners[windows] = matches.rows, owners[matches.strings]
+            is_long[windows] = matches.lengths >= width
         by_row = _sort_by(rows, np.arange(len(rows)))[1]
         firsts, counts = runs_of(~is_long[by_row])
         window_owners[by_row] = np.repeat(np.minimum.reduceat(window_owners[by_row], firsts), counts)
@@ -101,13 +103,14 @@ class RunLengthIndex:
 
     def _common_lengths(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
         """How many symbols the text has in common from each pair of positions, up to a limit."""
-        lengths, pending = np.zeros(len(left), np.int64), np.arange(len(left))
-        for offset in range(0, limit, len(_LEADING_SYMBOLS)):
-            differences = self._words[left[pending] + offset] ^ self._words[right[pending] + offset]
-            lengths[pending] += sum(((differences & mask) == 0).view(np.uint8) for mask in _LEADING_SYMBOLS)
-            if not len(pending := pending[differences == 0]):
+        lengths, differences = np.zeros_like(left), self._words[left] ^ self._words[right]
+        pending = np.flatnonzero(differences == 0)
+        for offset in range(len(_LEADING_SYMBOLS), limit, len(_LEADING_SYMBOLS)):
+            further = self._words[left[pending] + offset] ^ self._words[right[pending] + offset]
+            lengths[pending], differences[pending] = offset, further
+            if not len(pending := pending[further == 0]):
                 break
-        return np.minimum(lengths, limit)
+        return np.minimum(lengths + sum(((differences & mask) == 0).view(np.uint8) for mask in _LEADING_SYMBOLS), limit)
 
 
 def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
