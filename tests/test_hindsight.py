@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -16,13 +17,16 @@ from wickline.functions.times import HOUR, slot_number, slot_start, utc_date
 from wickline.operators.merge import merge_upsert
 
 
-def test_each_hour_equals_a_full_calculation_on_what_was_known(spark):
+@pytest.mark.parametrize("pace", [1, 9])
+def test_each_hour_equals_a_full_calculation_on_what_was_known(spark, pace):
+    """At the slower pace, the log is long enough for epochs to resume from bars that it has itself revised."""
     draw, start, rows, history = random.Random(8), at("2024-02-05"), [], []
     closes = {"alpha": [None, 0, 3, 4, 5.5, 9], "quiet": [None], "zeros": [0, 0, 2]}
     for coin, choices in closes.items():
-        history += bars([7, 6, *draw.choices(choices, k=38)], draw.choices([None, 0, 5, 40], k=40), coin)
+        history += bars([7, 6, *draw.choices(choices, k=38 * pace)], draw.choices([None, 0, 5, 40], k=40 * pace), coin)
         for _ in range(70):
             opened, fetched = (start + timedelta(minutes=30 * draw.randrange(0, 480, step)) for step in (16, 5))
+            opened, fetched = (time + (opened - start) * (pace - 1) for time in (opened, fetched))
             ohlcv = (1, 1, 1, draw.choice(choices), draw.choice([None, 0, 3, 50]))
             rows.append(candle(len(rows), str(opened), str(fetched), ohlcv, draw.choice([coin, f"new {coin}"])))
     versions, history = frame(spark, "raw_ohlcv", rows), frame(spark, "bar_history", history)

@@ -1,53 +1,41 @@
 """Research without hindsight: the indicators as they stood after each past hour, and trading on past signals."""
 
-import math
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
-from statistics import fmean
-from typing import NamedTuple
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.analytics import indicators
 from wickline.analytics.bars import BAR_KEY, DAILY
 from wickline.analytics.candles import CANDLE_KEY, CANDLE_ORDER
-from wickline.analytics.indicators import CLOSE, daily_indicators
+from wickline.analytics.indicators import CLOSE, LONGEST_LOOKBACK, STATE, daily_indicators
 from wickline.analytics.quotes import LOG_ORDER
 from wickline.functions.labels import rsi_signal
 from wickline.functions.numeric import or_zero
 from wickline.functions.times import HOUR, slot_number, slot_start, utc_date
 from wickline.operators.ranking import latest_per_key
+from wickline.operators.series import Series, TentativeSeries
+from wickline.session import materialize
 
 _MEASURES = ("sma_7", "ema_7", "rsi_14", "bb_upper", "bb_lower", "volatility", "volume_spike", "price_change_1d_pct")
-_DOUBLES = (CLOSE, "volume", *_MEASURES)
-_REPLAYED = pa.struct(
-    {"coin_id": pa.string(), "hour": pa.int64(), "day": pa.int32()} | dict.fromkeys(_DOUBLES, pa.float64())
-)
+_BAR = ("price_date", CLOSE, "volume")
+_EPOCHS = Series(("coin_id", "epoch"), "price_date")
+_HOURS = TentativeSeries(_EPOCHS.keys, "place")
 
 
 def indicators_as_known(versions: DataFrame, history: DataFrame) -> DataFrame:
     """Each coin's latest bar and its indicators ``as_of`` the end of every hour in which a candle was fetched.
 
-    A bar of ``history`` is known from the next day on, until candles of its date replace it. Spark works out the
-    successive versions of each bar; the calendar bounds their number per coin. A task then plays a coin's versions
-    in order, and after each hour recalculates only from the earliest bar that changed.
+    A bar of ``history`` is known from the next day on, until candles of its date replace it. Most hours only change or
+    add a coin's latest bar. One that revises an earlier bar opens an epoch, so all hours of an epoch agree on the bars
+    before their latest. Those are calculated once for each epoch, and each hour takes a single step from them.
     """
-    known_from = ((F.unix_date("price_date") + 1) * 24).cast("bigint").alias("hour")
-    stored = history.select(*BAR_KEY, known_from, CLOSE, "volume", F.lit(False).alias("is_fetched"))
-    changes = stored.union(_bar_versions(versions).withColumn("is_fetched", F.lit(True)))
-
-    def replay(coin: pa.Table) -> pa.Table:
-        in_order = coin.sort_by([("hour", "ascending"), ("day", "ascending")]).to_pylist()
-        return pa.Table.from_struct_array(pa.array(_replayed(in_order), _REPLAYED))
-
-    schema = ", ".join(["coin_id string, hour bigint, day int", *(f"{name} double" for name in _DOUBLES)])
-    numbered = changes.withColumn("day", F.unix_date("price_date")).drop("price_date")
-    as_of, price_date = slot_start(F.col("hour") + 1, HOUR), F.date_from_unix_date("day")
-    replayed = numbered.groupBy("coin_id").applyInArrow(replay, schema)
-    return replayed.select("coin_id", as_of.alias("as_of"), price_date.alias("price_date"), *_DOUBLES)
+    changes = materialize(_in_epochs(_bar_changes(versions, history)))
+    settled = indicators.resume_state(_bars_of_epochs(changes), {name: F.col(name) for name in _BAR[1:]}, _EPOCHS)
+    hours = changes.where("is_reported").select(*_EPOCHS.keys, "hour", "latest.*")
+    places = {_HOURS.time: F.dense_rank().over(_EPOCHS.ordered()), _HOURS.is_settled: F.isnull("hour")}
+    bars = settled.unionByName(hours, allowMissingColumns=True).withColumns(places)
+    known = {"coin_id": F.col("coin_id"), "as_of": slot_start(F.col("hour") + 1, HOUR)}
+    known |= {name: F.col(name) for name in _BAR}
+    return indicators.tentative_indicators(bars, known | indicators.standard_indicators(_MEASURES, _HOURS), _HOURS)
 
 
 def rsi_backtest(bars: DataFrame) -> DataFrame:
@@ -95,67 +83,51 @@ def _bar_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-class _Running(NamedTuple):
-    """What the recursive indicators carry from one bar to the next."""
-
-    close: float | None = None
-    last_close: float | None = None
-    ema: float | None = None
-    ema_weight: float = 0.75
-    gain: float = 0.0
-    loss: float = 0.0
-
-    def after(self, close: float | None) -> "_Running":
-        move = 0.0 if None in (close, self.close) else close - self.close
-        gain, loss = (13 * self.gain + max(move, 0)) / 14, (13 * self.loss + max(-move, 0)) / 14
-        if close is None:
-            return _Running(None, self.last_close, self.ema, 0.75 * self.ema_weight, gain, loss)
-        ema = close if self.ema is None else (self.ema_weight * self.ema + 0.25 * close) / (self.ema_weight + 0.25)
-        return _Running(close, close, ema, 0.75, gain, loss)
-
-
-def _replayed(changes: Iterable[dict]) -> Iterator[tuple]:
-    bars, running = [], [_Running()]
-    for hour, of_hour in groupby(changes, itemgetter("hour")):
-        is_reported = False
-        for change in of_hour:
-            place = bisect_left(bars, change["day"], key=itemgetter("day"))
-            is_known = place < len(bars) and bars[place]["day"] == change["day"]
-            if change["is_fetched"] or not is_known:
-                bars[place : place + is_known] = [change]
-                del running[place + 1 :]
-            is_reported |= change["is_fetched"]
-        if is_reported:
-            for bar in bars[len(running) - 1 :]:
-                running.append(running[-1].after(bar[CLOSE]))
-            last, volumes = bars[-1], [bar["volume"] for bar in bars[-7:]]
-            yield last["coin_id"], hour, last["day"], last[CLOSE], last["volume"], *_measures(running[-25:], volumes)
-
-
-def _measures(recent: Sequence[_Running], volumes: Sequence[float | None]) -> tuple:
-    """The ``_MEASURES`` of the last bar, by the rules of :mod:`wickline.analytics.indicators`."""
-    now, before = recent[-1], recent[-2].last_close
-    week = _present(state.close for state in recent[-7:])
-    banded = _present(state.close for state in recent[-20:]) or _present([now.last_close])
-    width = 2 * _deviation(banded, len(banded))
-    returns = [b.last_close / a.last_close - 1 for a, b in pairwise(recent) if a.last_close]
-    returns = list(filter(math.isfinite, returns))
-    mean_volume = volumes[-1] is not None and fmean(_present(volumes))
-    from_zero = math.copysign(math.inf, now.last_close) if before == 0 and now.last_close else 0.0
-    return (
-        fmean(week) if week else None,
-        now.ema,
-        100 * now.gain / (now.gain + now.loss) if now.loss else 100.0,
-        *((fmean(banded) + width, fmean(banded) - width) if banded else (None, None)),
-        _deviation(returns, len(returns) - 1),
-        volumes[-1] / mean_volume if mean_volume else 1.0,
-        100 * (now.last_close / before - 1) if before else from_zero,
-    )
+def _bar_changes(versions: DataFrame, history: DataFrame) -> DataFrame:
+    """The :func:`_bar_versions`, and the bars of the history that became known before any candle of their date."""
+    known_from = ((F.unix_date("price_date") + 1) * 24).cast("bigint").alias("hour")
+    stored = history.select(*BAR_KEY, known_from, CLOSE, "volume", F.lit(False).alias("is_fetched"))
+    first_fetch = F.min(F.when(F.col("is_fetched"), F.col("hour"))).over(Window.partitionBy(*BAR_KEY))
+    changes = stored.union(_bar_versions(versions).withColumn("is_fetched", F.lit(True)))
+    is_too_late = ~F.col("is_fetched") & (first_fetch <= F.col("hour")).eqNullSafe(True)
+    return changes.withColumn("is_too_late", is_too_late).where("NOT is_too_late").drop("is_too_late")
 
 
-def _present(values: Iterable[float | None]) -> list[float]:
-    return [value for value in values if value is not None]
+def _in_epochs(changes: DataFrame) -> DataFrame:
+    """Add each change's ``epoch`` and the ``latest`` bar after its hour. One in each fetched hour ``is_reported``."""
+    by_hour, of_hour = Window.partitionBy("coin_id").orderBy("hour"), Window.partitionBy("coin_id", "hour")
+    latest_before = F.max("price_date").over(by_hour.rangeBetween(Window.unboundedPreceding, -1))
+    is_first = F.row_number().over(of_hour.orderBy("price_date")) == 1
+    marks = {
+        "opens": is_first & (F.col("price_date") < latest_before),
+        "is_reported": is_first & F.bool_or("is_fetched").over(of_hour),
+    }
+    latest = F.max_by(F.struct(*_BAR), F.struct("price_date", "hour")).over(by_hour)
+    return changes.withColumns(marks).withColumns({"epoch": F.count_if("opens").over(by_hour), "latest": latest})
 
 
-def _deviation(values: Sequence[float], degrees: int) -> float:
-    return math.dist(values, [fmean(values)] * len(values)) / math.sqrt(degrees) if degrees > 0 else 0.0
+def _bars_of_epochs(changes: DataFrame) -> DataFrame:
+    """The bars as they stand at the end of each epoch, back to the last one from which it can resume.
+
+    That is a bar with a close which, like all earlier ones and a look-back of later ones, has had its last change
+    before the epoch. It comes with the state that the coin's final history has ``stored`` for it.
+    """
+    epoch = F.col("epoch")
+    final = latest_per_key(changes, BAR_KEY, ["hour"])
+    all_final_in = F.lead(F.max(epoch).over(DAILY.so_far()), LONGEST_LOOKBACK).over(DAILY.ordered())
+    spans = {"resumes_after": F.when(F.isnotnull(CLOSE), all_final_in), "last_epoch": F.max(epoch).over(DAILY.whole())}
+    later_bars = Window.partitionBy("coin_id").orderBy(F.desc("price_date")).rowsBetween(Window.unboundedPreceding, -1)
+    needs = indicators.select_indicators(final, indicators.running_state() | spans).select(
+        *BAR_KEY,
+        "resumes_after",
+        F.struct(*STATE).alias("state"),
+        F.coalesce(F.min("resumes_after").over(later_bars), "last_epoch").alias("needed_until"),
+    )
+    replaced_in = F.lead(epoch).over(Window.partitionBy(*BAR_KEY).orderBy("hour"))
+    return (
+        changes.join(needs, list(BAR_KEY))
+        .withColumn("until", F.least(replaced_in - 1, "needed_until"))
+        .where(epoch <= F.col("until"))
+        .withColumn("epoch", F.explode(F.sequence(epoch, "until")))
+        .select(*_EPOCHS.keys, *_BAR, F.when(epoch > F.col("resumes_after"), F.col("state")).alias("stored"))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wickline.analytics.bars import DAILY
 from wickline.functions.numeric import finite, or_zero, relative_change, safe_ratio
 from wickline.operators.scans import scan_exponential_means
-from wickline.operators.series import Series, Smoothing, with_exponential_means
+from wickline.operators.series import Series, Smoothing, TentativeSeries, with_exponential_means
 
 CLOSE = "close_price"
 
@@ -90,12 +90,19 @@ def scan_indicators(bars: DataFrame, columns: Mapping[str, Indicator | Column],
 
     An indicator that takes a series must be given ``in_blocks(series)``.
     """
-    indicators = {name: one if isinstance(one, Indicator) else Indicator(one) for name, one in columns.items()}
-    terms = {name: term for indicator in indicators.values() for name, term in indicator.terms.items()}
-    smoothings = dict.fromkeys(smoothing for indicator in indicators.values() for smoothing in indicator.smoothings)
+    values, terms, smoothings = _parts_of(columns)
     identity = [*series.keys, series.time]
-    means = scan_exponential_means(bars.select(*identity, CLOSE), series, list(smoothings), terms)
-    return means.select(*identity, *(indicator.value.alias(name) for name, indicator in indicators.items()))
+    return scan_exponential_means(bars.select(*identity, CLOSE), series, smoothings, terms).select(*identity, *values)
+
+
+def tentative_indicators(
+    bars: DataFrame, columns: Mapping[str, Indicator | Column], series: TentativeSeries
+) -> DataFrame:
+    """The given columns of the tentative bars of a series, whose settled bars have their :func:`running_state`."""
+    values, terms, smoothings = _parts_of(columns)
+    means = {state.smoothings[0].name: F.col(name) for name, state in running_state(series).items()}
+    stepped = bars.withColumns(terms | means).withColumns({one.name: series.smoothed(one) for one in smoothings})
+    return stepped.select(series.is_settled, *values).where(~F.col(series.is_settled)).drop(series.is_settled)
 
 
 def typical_price() -> Column:
@@ -105,7 +112,7 @@ def typical_price() -> Column:
 
 def sma(window: int = 7, series: Series = DAILY) -> Indicator:
     """The mean of the closes among the last ``window`` bars."""
-    return Indicator(F.avg(CLOSE).over(series.last(window)))
+    return Indicator(series.mean(CLOSE, window))
 
 
 def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> Indicator:
@@ -114,12 +121,11 @@ def bollinger(deviations: float, window: int = 20, series: Series = DAILY) -> In
     A window without a close takes the last defined band or, before any, the first.
     """
 
-    def filled(aggregate: Column) -> Column:
-        statistic = aggregate.over(series.last(window))
-        return F.coalesce(series.last_known(statistic), F.first(statistic, ignorenulls=True).over(series.whole()))
+    def filled(statistic: Column) -> Column:
+        return F.coalesce(series.last_known(statistic), series.first_known(statistic))
 
     mean, spread = f"_mean_{window}", f"_spread_{window}"
-    terms = {mean: filled(F.avg(CLOSE)), spread: filled(F.stddev_pop(CLOSE))}
+    terms = {mean: filled(series.mean(CLOSE, window)), spread: filled(series.deviation(CLOSE, window))}
     return Indicator(F.col(mean) + deviations * F.col(spread) if deviations else F.col(mean), terms)
 
 
@@ -149,13 +155,13 @@ def price_change(periods: int, series: Series = DAILY) -> Indicator:
 def volatility(window: int = 24, series: Series = DAILY) -> Indicator:
     """The sample standard deviation of the finite one-bar returns; 0 with fewer than two."""
     change = F.try_divide(*_closes_apart(1, series).values()) - 1
-    return Indicator(or_zero(F.stddev_samp(finite(change)).over(series.last(window))))
+    return Indicator(or_zero(series.deviation(finite(change), window, sample=True)))
 
 
 def avg_volume(window: int = 7, series: Series = DAILY) -> Indicator:
     """The mean volume; null if it is 0."""
     mean = f"_volume_{window}"
-    return Indicator(F.nullifzero(mean), {mean: F.avg("volume").over(series.last(window))})
+    return Indicator(F.nullifzero(mean), {mean: series.mean("volume", window)})
 
 
 def volume_spike(window: int = 7, series: Series = DAILY) -> Indicator:
@@ -172,7 +178,7 @@ def ema(window: int = 7) -> Indicator:
 
 def rsi(window: int = 14, series: Series = DAILY) -> Indicator:
     """Wilder's relative strength index. It is 100 until the first fall, so also on the first bar."""
-    move = F.col(CLOSE) - F.lag(CLOSE).over(series.ordered())
+    move = F.col(CLOSE) - series.lagged(CLOSE)
     terms = {"_gain": F.greatest(move, F.lit(0.0)), "_loss": F.greatest(-move, F.lit(0.0))}
     gains, losses = (Smoothing(f"{term}_{window}", term, 1 / window) for term in terms)
     up, down = F.col(gains.name), F.col(losses.name)
@@ -224,19 +230,37 @@ def indicators_with_state(bars: DataFrame, **others: Column) -> DataFrame:
     Bars may bring what an earlier calculation gave: a coin's first one its state as a struct ``stored``, and any
     their ``stored_vwap``.
     """
-    strength = rsi()
-    means = dict(zip(STATE, (*ema().smoothings, *strength.smoothings)))
-    state = {name: Indicator(F.col(mean.name), strength.terms, (mean,)) for name, mean in means.items()}
     if "stored" not in bars.columns:
-        return select_indicators(bars, standard_indicators() | state | others)
-    resumed = standard_indicators() | state | {"vwap": vwap(known=F.col("stored_vwap"))}
-    return select_indicators(bars, resumed | others, seeds={means[name]: F.col("stored")[name] for name in STATE})
+        return select_indicators(bars, standard_indicators() | running_state() | others)
+    return resume_state(bars, standard_indicators() | {"vwap": vwap(known=F.col("stored_vwap"))} | others)
+
+
+def running_state(series: Series = DAILY) -> dict[str, Indicator]:
+    """The ``STATE``, by name."""
+    strength = rsi(series=series)
+    means = (*ema().smoothings, *strength.smoothings)
+    return {name: Indicator(F.col(mean.name), strength.terms, (mean,)) for name, mean in zip(STATE, means)}
+
+
+def resume_state(bars: DataFrame, columns: Mapping[str, Indicator | Column], series: Series = DAILY) -> DataFrame:
+    """:func:`select_indicators` with the ``STATE``, which goes on from the struct ``stored`` of a series' first bar."""
+    state = running_state(series)
+    seeds = {indicator.smoothings[0]: F.col("stored")[name] for name, indicator in state.items()}
+    return select_indicators(bars, {**columns, **state}, series, seeds)
+
+
+def _parts_of(columns: Mapping[str, Indicator | Column]) -> tuple[list[Column], dict[str, Column], list[Smoothing]]:
+    """The named values of some indicators, and all their terms and smoothings."""
+    indicators = {name: one if isinstance(one, Indicator) else Indicator(one) for name, one in columns.items()}
+    terms = {name: term for indicator in indicators.values() for name, term in indicator.terms.items()}
+    smoothings = dict.fromkeys(smoothing for indicator in indicators.values() for smoothing in indicator.smoothings)
+    return [indicator.value.alias(name) for name, indicator in indicators.items()], terms, list(smoothings)
 
 
 def _closes_apart(periods: int, series: Series) -> dict[str, Column]:
     """Terms for the last known close, now and ``periods`` bars earlier."""
     close = series.last_known(CLOSE)
-    return {"_close": close, f"_close_{periods}_earlier": F.lag(close, periods).over(series.ordered())}
+    return {"_close": close, f"_close_{periods}_earlier": series.lagged(close, periods)}
 
 
 def _span_mean(source: str, window: int) -> Smoothing:

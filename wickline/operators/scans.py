@@ -77,18 +77,12 @@ def _with_means(rows: DataFrame, series: Series, smoothings: Sequence[Smoothing]
     return joined.withColumns({one.name: true_mean(one.name) for one in smoothings}).drop("_place", "_carries")
 
 
-def _kept_share(smoothing: Smoothing, steps: Column) -> Column:
-    """How much of its distance from a new value a mean keeps, if its last value came so many rows earlier."""
-    remaining = F.pow(F.lit(1 - smoothing.weight), steps)
-    return remaining / (remaining + smoothing.weight)
-
-
 def _moves(smoothing: Smoothing, block: Series) -> Column:
     """At each value but a block's first: the logarithm of the share ``kept``, and that share of its ``move``."""
     value = F.col(smoothing.source)
     seen = F.when(value.isNotNull(), F.struct(value.alias("value"), "_place"))
     before = F.last(seen, ignorenulls=True).over(block.earlier())
-    share = _kept_share(smoothing, seen["_place"] - before["_place"])
+    share = smoothing.kept_share(seen["_place"] - before["_place"])
     return F.struct(F.log(share).alias("kept"), (share * (value - before["value"])).alias("move"))
 
 
@@ -122,7 +116,7 @@ def _carry(smoothing: Smoothing, blocks: Series) -> Column:
     """For each summary, the true ``mean`` before the block, and its ``miss`` once it has taken the first value."""
 
     def miss(state: Column, summary: Column) -> Column:
-        share = _kept_share(smoothing, state["blanks"] + summary["first_place"])
+        share = smoothing.kept_share(state["blanks"] + summary["first_place"])
         return or_zero(share * (state["mean"] - summary["first"]))
 
     def advance(state: Column, summary: Column) -> Column:

@@ -1,6 +1,6 @@
 """Windows and exponential smoothing over many time series in one table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wickline.functions.numeric import ColumnOrName
+from wickline.functions.numeric import ColumnOrName, as_column, or_zero
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,22 @@ class Series:
         """The latest non-null value up to the current row."""
         return F.last(value, ignorenulls=True).over(self.so_far())
 
+    def first_known(self, value: ColumnOrName) -> Column:
+        """The first non-null value of the whole series."""
+        return F.first(value, ignorenulls=True).over(self.whole())
+
+    def lagged(self, value: ColumnOrName, rows: int = 1) -> Column:
+        """The value so many rows earlier."""
+        return F.lag(value, rows).over(self.ordered())
+
+    def mean(self, value: ColumnOrName, rows: int) -> Column:
+        """The mean of the values in the :meth:`last` rows."""
+        return F.avg(value).over(self.last(rows))
+
+    def deviation(self, value: ColumnOrName, rows: int, sample: bool = False) -> Column:
+        """Their standard deviation, as a population or as a sample."""
+        return (F.stddev_samp if sample else F.stddev_pop)(value).over(self.last(rows))
+
     def day_before(self, value: ColumnOrName) -> Column:
         """The value on the previous calendar day of a daily series; null if that day has no row."""
         adjacent = F.datediff(self.time, F.lag(self.time).over(self.ordered())) == 1
@@ -72,6 +88,56 @@ class Smoothing(NamedTuple):
     source: str
     weight: float
 
+    def kept_share(self, steps: Column) -> Column:
+        """How much of its distance from a new value the mean keeps, if its last value came so many rows earlier."""
+        remaining = F.pow(F.lit(1 - self.weight), steps)
+        return remaining / (remaining + self.weight)
+
+
+@dataclass(frozen=True)
+class TentativeSeries(Series):
+    """A series whose ``time`` numbers its places. A place has one row that ``is_settled``, and any tentative ones.
+
+    To each row the series consists of the settled rows of earlier places and of that row itself. This holds for the
+    methods that give a column, so formulas that are made of those serve both kinds of series.
+    """
+
+    is_settled: str = "is_settled"
+
+    def last_known(self, value: ColumnOrName) -> Column:
+        earlier = self.ordered().rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(value, F.last(self._settled(value), ignorenulls=True).over(earlier))
+
+    def first_known(self, value: ColumnOrName) -> Column:
+        earlier = self.ordered().rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.first(self._settled(value), ignorenulls=True).over(earlier), value)
+
+    def lagged(self, value: ColumnOrName, rows: int = 1) -> Column:
+        return F.max(self._settled(value)).over(self.ordered().rangeBetween(-rows, -rows))
+
+    def mean(self, value: ColumnOrName, rows: int) -> Column:
+        count, total = self._of_earlier(value, rows, F.count, F.sum)
+        return F.try_divide(or_zero(total) + or_zero(value), count + F.isnotnull(value).cast("int"))
+
+    def deviation(self, value: ColumnOrName, rows: int, sample: bool = False) -> Column:
+        count, mean, variance = self._of_earlier(value, rows, F.count, F.avg, F.var_pop)
+        squares = or_zero(variance * count) + or_zero((as_column(value) - mean) ** 2 * count / (count + 1))
+        degrees = count + F.isnotnull(value).cast("int") - int(sample)
+        return F.when(degrees > 0, F.sqrt(squares / degrees))
+
+    def smoothed(self, smoothing: Smoothing) -> Column:
+        """One step of an exponential mean that the settled rows already have under its name."""
+        value, before = F.col(smoothing.source), self.lagged(smoothing.name)
+        steps = F.col(self.time) - self.lagged(self.last_known(F.when(value.isNotNull(), F.col(self.time))))
+        return F.coalesce(value + smoothing.kept_share(steps) * (before - value), before, value)
+
+    def _settled(self, value: ColumnOrName) -> Column:
+        return F.when(F.col(self.is_settled), as_column(value))
+
+    def _of_earlier(self, value: ColumnOrName, rows: int, *aggregates: Callable[[Column], Column]) -> list[Column]:
+        earlier = self.ordered().rangeBetween(1 - rows, -1)
+        return [aggregate(self._settled(value)).over(earlier) for aggregate in aggregates]
+
 
 def with_exponential_means(rows: DataFrame, series: Series, smoothings: Sequence[Smoothing]) -> DataFrame:
     """Add exponential means over each series' whole history. One may smooth an earlier one.
