@@ -101,7 +101,9 @@ def test_replacing_keys_rewrites_only_what_differs_and_drops_what_is_gone(spark,
     assert rows_of(table.read()) == rows + [("b", day, "old") for day in days[:3]]
 
 
-def test_a_run_is_looked_up_in_its_own_buckets(spark, tmp_path):
+@pytest.mark.parametrize("pushed_keys", [0, 5])
+def test_a_run_is_looked_up_in_its_own_buckets(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr("wickline.sources.tables.MAX_PUSHED_KEYS", pushed_keys)
     warehouse, index = Warehouse(spark, str(tmp_path)), RunIndex(spark, str(tmp_path), "index")
     attempts = [(key, "c", at(f"2024-0{1 + n % 2}-09"), "FAILED", 0, 1.0, 1) for n, key in enumerate(KEYS)]
     runs = frame(spark, RUN_AUDIT.schema, attempts)

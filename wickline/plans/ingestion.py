@@ -12,9 +12,10 @@ from wickline.plans.defaults import open_warehouse, output_folder
 from wickline.session import concurrently
 from wickline.sources import payloads
 from wickline.sources.inputs import read_input
+from wickline.sources.landing import deliver
 from wickline.sources.logs import PROVENANCE, RawLog, new_batch_name
 from wickline.sources.tables import Layout, Table
-from wickline.warehouse.ingest import append_candles, append_quotes, append_sentiment
+from wickline.warehouse.ingest import append_candles, append_new_files, append_quotes, append_sentiment
 
 PAYLOAD_QUARANTINE = Layout(
     "payload_quarantine",
@@ -57,6 +58,28 @@ def ingest_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_records(payloads.Landing.read(spark, data_dir))
 
 
+def landing_receipts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Load a landing folder as it grows by three deliveries, and give what each run's writes counted for each log.
+
+    ``responses`` are those in the files that the run opened; ``dates`` are the ones that later loads must touch.
+    """
+    warehouse, symbol_map = open_warehouse(spark, out_dir), read_input(spark, data_dir, "symbol_map")
+    for number, landing_dir in enumerate(deliver(spark, data_dir, payloads.LANDING_TABLES, F.col("payload_id"), 3)):
+        append_new_files(warehouse, f"delivery-{number}", landing_dir, symbol_map)
+    receipts = (log.receipts().withColumn("table_name", F.lit(log.name)) for log in warehouse.logs)
+    dates = F.map_keys("footprint").cast("array<date>")
+    return reduce(DataFrame.union, receipts).select(
+        "table_name",
+        "batch",
+        "responses",
+        "dropped_payloads",
+        F.col("rows").alias("row_count"),
+        F.size(dates).cast("bigint").alias("dates"),
+        F.array_min(dates).alias("first_date"),
+        F.array_max(dates).alias("last_date"),
+    )
+
+
 def payload_rejects(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Quarantine the unusable responses, and count them per feed and day."""
     responses = payloads.Landing.read(spark, data_dir).union()

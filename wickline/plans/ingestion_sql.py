@@ -99,3 +99,18 @@ COMPACT_RAW_LOGS = " UNION ALL ".join(
         GROUP BY fetched_date"""
     for log, value in {"raw_ohlcv": "close_price", "raw_prices": "price_usd", "raw_sentiment": "value"}.items()
 )
+
+
+def _receipts_of(log: str, responses: str, rows: str, time: str) -> str:
+    return f"""
+    SELECT '{log}' AS table_name, 'delivery-' || delivery AS batch, count(DISTINCT payload_id) AS responses,
+           count(payload_id) FILTER (day IS NULL) AS dropped_payloads, count(day) AS row_count,
+           count(DISTINCT day) AS dates, min(day) AS first_date, max(day) AS last_date
+    FROM range(3) deliveries(delivery) LEFT JOIN {responses} ON (payload_id % 3 + 3) % 3 = delivery
+    LEFT JOIN (SELECT payload_id, {time}::DATE AS day FROM ({rows})) USING (payload_id) GROUP BY delivery"""
+
+
+LANDING_RECEIPTS = f"""
+    {_receipts_of("raw_prices", "spot_payloads", INGEST_SPOT_PRICES, "fetched_at")}
+    UNION ALL {_receipts_of("raw_ohlcv", "kline_payloads", INGEST_CANDLES, "candle_ts")}
+    UNION ALL {_receipts_of("raw_sentiment", "sentiment_payloads", INGEST_SENTIMENT, "fetched_at")}"""

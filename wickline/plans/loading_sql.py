@@ -9,6 +9,7 @@ from wickline.plans.shared_sql import (
     OHLCV,
     QUOTE_COLUMNS,
     dated,
+    indicators_of,
     measures_of,
     merged_into_history,
     newest,
@@ -51,6 +52,19 @@ INCREMENTAL_INDICATORS = f"""
     SELECT * FROM {measures_of(merged_into_history(BARS))} bar
     WHERE price_date >= (SELECT min(candle_ts)::DATE FROM raw_ohlcv WHERE coin_id = bar.coin_id)"""
 
+INDICATOR_RINGS = f"""
+    WITH aged AS (
+        SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY price_date DESC) - 1 AS age
+        FROM {indicators_of(merged_into_history(BARS))}),
+    rings AS (
+        SELECT coin_id, min(price_date) AS first_date, min(price_date) FILTER (age < 64) AS ring_start,
+               CASE WHEN count(*) > 64 THEN min(price_date) FILTER (age = 33) END AS settled_until,
+               max(price_date) AS last_date, least(count(*), 64)::INT AS ring_bars, min(vwap) FILTER (age = 33) AS vwap
+        FROM aged GROUP BY coin_id)
+    SELECT rings.* EXCLUDE (vwap), price_date AS carried_date, age - 64 AS carried_blanks, close_price AS carried_close,
+           ema_7 AS carried_ema, rings.vwap AS carried_vwap
+    FROM rings LEFT JOIN {newest("aged WHERE age >= 64 AND close_price NOT NULL", "coin_id", "age")} USING (coin_id)"""
+
 LOG_RUN_AUDIT = f"SELECT run_id, collector, run_at, status, records_fetched, duration_seconds FROM {RUNS}"
 
 REMAP_COIN_IDS = f"""

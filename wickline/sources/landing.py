@@ -1,14 +1,14 @@
 """Finding the new files in landing folders that keep growing."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.session import empty_frame
-from wickline.sources.folders import literal_path
-from wickline.sources.inputs import SCHEMAS
+from wickline.session import concurrently, empty_frame, scratch_folder
+from wickline.sources.folders import Folder, literal_path
+from wickline.sources.inputs import SCHEMAS, read_input
 from wickline.sources.logs import Ledger
 from wickline.sources.payloads import LANDING_TABLES, Landing
 
@@ -52,3 +52,25 @@ class LandedFiles:
         """Note that all responses in these files are now logged."""
         if files and batch not in self._ledger.batches():
             self._ledger.record(batch, files=[file.asDict() for file in files])
+
+
+def deliver(spark: SparkSession, data_dir: str, tables: Sequence[str], deal_by: Column, count: int) -> Iterator[str]:
+    """Let whole input tables land in so many deliveries, and give the growing landing folder after each.
+
+    A row comes, unchanged, with the delivery that is its ``deal_by`` modulo their number.
+    """
+    waiting, landing = scratch_folder(spark, "waiting"), scratch_folder(spark, "landing")
+
+    def deal(table: str) -> None:
+        dealt = read_input(spark, data_dir, table).withColumn("delivery", F.pmod(deal_by, count))
+        dealt.write.parquet(f"{waiting}/{table}", partitionBy="delivery")
+        Folder(spark, f"{landing}/{table}.parquet").create()
+
+    concurrently(spark, *(partial(deal, table) for table in tables))
+    for number in range(count):
+        delivery = f"delivery={number}"
+        for table in tables:
+            folder = Folder(spark, f"{waiting}/{table}")
+            if delivery in folder.names():
+                folder.hand_over(delivery, f"{landing}/{table}.parquet")
+        yield landing

@@ -75,6 +75,7 @@ class Receipt:
     rows: int
     last_id: int
     footprint: Footprint
+    responses: int = 0
     dropped_payloads: int = 0
     dropped_records: int = 0
     first_payload_id: int | None = None
@@ -134,9 +135,9 @@ class RawLog:
         return Receipt(**facts | {"footprint": Footprint.from_json(facts["footprint"])}) if facts else None
 
     def receipts(self) -> DataFrame:
-        """Each ``batch`` with the numbers of its receipt."""
+        """Each ``batch`` with the fields of its receipt, the footprint as in ``Footprint.to_json``."""
         numbers = (f"{field.name} bigint" for field in fields(Receipt) if field.type is not Footprint)
-        return self.ledger.entries(", ".join(["batch string", *numbers]))
+        return self.ledger.entries(", ".join(["batch string, footprint map<string, string>", *numbers]))
 
     def footprint(self, batches: Iterable[str]) -> Footprint:
         """Where the rows of some complete batches lie, from their receipts alone."""
@@ -176,12 +177,12 @@ class RawLog:
         offered = observed(
             responses.select("payload_id"),
             lambda ids: ids.write.parquet(self._offered_path(batch), mode="overwrite"),
-            count=F.count("*"),
+            responses=F.count("*"),
             first_payload_id=F.min("payload_id"),
             last_payload_id=F.max("payload_id"),
         )
-        count, lowest, highest = offered.pop("count"), *(payload_id or 0 for payload_id in offered.values())
-        last_id, overlapping = self._last_id_and_overlaps(*offered.values())
+        count, lowest, highest = (number or 0 for number in offered.values())
+        last_id, overlapping = self._last_id_and_overlaps(lowest, highest)
         unseen = responses.join(self._offered_ids(overlapping), "payload_id", "left_anti") if overlapping else responses
 
         parsed, blocks, ordinal = parse(unseen), highest - lowest + 1, F.col("payload_id") - lowest
@@ -247,7 +248,7 @@ class RawLog:
         newest = self._compactions.entry(str(number)) if number else {"batches": (), "days": {}}
         return set(newest["batches"]), newest["days"]
 
-    def _last_id_and_overlaps(self, lowest: int | None, highest: int | None) -> tuple[int, list[str]]:
+    def _last_id_and_overlaps(self, lowest: int, highest: int) -> tuple[int, list[str]]:
         """The last id given out, and the batches that were offered payload ids in this range."""
         if not self.ledger.batches():
             return 0, []

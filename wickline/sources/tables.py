@@ -37,6 +37,8 @@ HISTORY_BUCKETS_SETTING, HISTORY_BUCKETS = "spark.wickline.table.historyBuckets"
 MAX_DATES_PER_TASK = 8
 # A change to more days of a month than this is a bulk load, for which the month need not be split.
 MAX_DAYS_TO_SPLIT = 15
+# So many keys can be handed to the Parquet reader as a filter. More are joined to what it reads.
+MAX_PUSHED_KEYS = 256
 
 
 @dataclass(frozen=True)
@@ -121,10 +123,13 @@ class Table:
         return self.read_between(first, last, slots=slots_of(keys)).where(F.col(self.layout.clustered_by).isin(*keys))
 
     def read_like(self, rows: DataFrame, notes: bool = False) -> DataFrame:
-        """Like :meth:`read_keys`, for any number of keys: those that some rows have."""
-        keys = rows.select(self.layout.clustered_by)
-        slots = Footprint.of_rows(keys, _any_date(), *keys.columns).slots()
-        return look_up(self.read_between(notes=notes, slots=slots), keys.distinct(), keys.columns, "left_semi")
+        """Like :meth:`read_keys`, for the keys of some rows. Beyond ``MAX_PUSHED_KEYS``, it reads whole buckets."""
+        key = self.layout.clustered_by
+        keys = rows.select(key).distinct()
+        if len(few := [value for (value,) in keys.take(MAX_PUSHED_KEYS + 1)]) <= MAX_PUSHED_KEYS:
+            return self.read_between(notes=notes, slots=slots_of(few)).where(F.col(key).isin(few))
+        slots = Footprint.of_rows(rows, _any_date(), key).slots()
+        return look_up(self.read_between(notes=notes, slots=slots), keys, [key], "left_semi")
 
     def dates_of(self, rows: DataFrame) -> Footprint:
         """Where this table would file ``rows``."""

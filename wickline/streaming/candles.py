@@ -62,11 +62,11 @@ def reassess_alerts(warehouse: Warehouse, candles: Arrivals) -> None:
     if kept.is_new():
         entries = facts.read().withColumn("entry", rings.ring_entry())
         kept.replace(entries.groupBy("coin_id").agg(*rings.ring_of("entry", "price_date")))
-    stored = kept.read_between(slots=candles.dates.slots())
+    stored = kept.read_between(slots=candles.dates.slots()).withColumn("settled", rings.settled_until(NEIGHBOURS))
     revised = rings.revised_rings(stored, candles.touched_coins(), facts.read(candles.dates))
-    judged = revised.withColumn("is_deep", (F.col("since") <= rings.settled_until(NEIGHBOURS)).eqNullSafe(True))
-    ends = {day: rings.places_of_coins(F.col("is_deep"), day) for day in ("since", "until")}
-    coins, found = materialize_observing(judged.drop("old_bars"), **ends)
+    is_deep = (F.col("since") <= F.col("settled")).eqNullSafe(True)
+    ends = {day: F.collect_set(F.when(is_deep, Footprint.place(day, "coin_id"))) for day in ("since", "until")}
+    coins, found = materialize_observing(revised.withColumn("is_deep", is_deep), **ends)
 
     bars = coins.where("NOT is_deep").select("coin_id", "since", "until", F.inline("bars"))
     if deep := Footprint.of_places(found["since"] + found["until"]):

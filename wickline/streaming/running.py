@@ -2,15 +2,15 @@
 
 import json
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached, concurrently, scratch_folder, scratch_scope
+from wickline.session import cached, scratch_scope
 from wickline.sources.folders import Folder
-from wickline.sources.inputs import read_input, stream_input
+from wickline.sources.inputs import stream_input
+from wickline.sources.landing import deliver
 
 
 def start_job(
@@ -55,20 +55,7 @@ def replay(
     of order. ``job`` takes one stream per table. It is started for each delivery and ends after it, so from
     the second on it restarts from its checkpoint.
     """
-    waiting, landing = scratch_folder(spark, "waiting"), scratch_folder(spark, "landing")
-
-    def deal(table: str) -> None:
-        dealt = read_input(spark, data_dir, table).withColumn("delivery", F.pmod(F.xxhash64(deal_by), deliveries))
-        dealt.write.parquet(f"{waiting}/{table}", partitionBy="delivery")
-        Folder(spark, f"{landing}/{table}.parquet").create()
-
-    concurrently(spark, *(partial(deal, table) for table in tables))
-    for number in range(deliveries):
-        delivery = f"delivery={number}"
-        for table in tables:
-            folder = Folder(spark, f"{waiting}/{table}")
-            if delivery in folder.names():
-                folder.hand_over(delivery, f"{landing}/{table}.parquet")
+    for landing in deliver(spark, data_dir, tables, F.xxhash64(deal_by), deliveries):
         job(*(stream_input(spark, landing, table) for table in tables)).awaitTermination()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wickline.analytics.candles import map_symbols
 from wickline.analytics.quotes import NAMING_KEY, enrich_prices
 from wickline.session import concurrently
+from wickline.sources.landing import LandedFiles
 from wickline.sources.logs import Ledger, RawLog, Receipt
 from wickline.sources.payloads import Landing, parse_klines, parse_metadata, parse_sentiment, parse_spot
 from wickline.warehouse.store import Warehouse
@@ -73,6 +74,16 @@ def append_landing(warehouse: Warehouse, batch: str, landing: Landing, symbol_ma
     )
 
 
+def append_new_files(warehouse: Warehouse, batch: str, landing_dir: str, symbol_map: DataFrame) -> None:
+    """Append the landing files that no batch has loaded, without opening any other."""
+    landed = LandedFiles(warehouse.spark, warehouse.root)
+    files = landed.find_new(landing_dir)
+    # A feed that an earlier attempt has appended takes nothing more in this batch, so its files stay new.
+    taken = [file for table in files if not warehouse.log_of(table).receipt(batch) for file in files[table]]
+    append_landing(warehouse, batch, landed.read(files), symbol_map)
+    landed.record(batch, taken)
+
+
 def _reported(log: RawLog, batch: str, receipt: Receipt) -> Receipt:
     logger.info(
         "%s, batch %s: %d rows; dropped %d responses and %d single records",

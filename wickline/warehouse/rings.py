@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.bars import DAILY
 from wickline.analytics.indicators import LONGEST_LOOKBACK
-from wickline.sources.clustering import Footprint
 
 SETTLED_BARS = LONGEST_LOOKBACK + 1
 # More days than one backfill of hourly candles covers.
@@ -38,10 +37,16 @@ def ring_of(entry: str, first_date: str) -> list[Column]:
     return [F.min(first_date).alias("first_date"), F.sort_array(F.collect_list(entry)).alias("bars")]
 
 
+def settled_until(settled_bars: int = SETTLED_BARS) -> Column:
+    """The date of the last of so many settled bars of a ring; null if the ring has all of its coin's bars."""
+    dates = F.col("bars.price_date")
+    return F.when(F.get(dates, 0) > F.col("first_date"), F.get(dates, settled_bars - 1))
+
+
 def revised_rings(rings: DataFrame, touched: DataFrame, changed_bars: DataFrame) -> DataFrame:
     """Each ``touched`` coin with its row of ``rings``, if any, and the changed bars from its date ``since`` merged in.
 
-    No bar is dropped yet. The ``old_bars`` stay beside them, and ``is_whole`` says whether they were all of the coin's.
+    No bar is dropped yet.
     """
     changes = (
         changed_bars.join(touched, "coin_id")
@@ -53,17 +58,5 @@ def revised_rings(rings: DataFrame, touched: DataFrame, changed_bars: DataFrame)
     revised = {
         "first_date": F.least("first_date", "since"),
         "bars": F.sort_array(F.concat(F.coalesce(unchanged, F.array()), "changed")),
-        "old_bars": F.col("bars"),
-        "is_whole": F.get("bars.price_date", 0).eqNullSafe(F.col("first_date")),
     }
     return changes.join(rings, "coin_id", "left").withColumns(revised).drop("changed")
-
-
-def settled_until(settled_bars: int) -> Column:
-    """The date of the last of so many settled bars of a revised ring. A whole history has none."""
-    return F.when(~F.col("is_whole"), F.get("old_bars.price_date", settled_bars - 1))
-
-
-def places_of_coins(chosen: Column, day: str) -> Column:
-    """Aggregate of revised rings: the ``Footprint`` places of the chosen coins on one of their dates."""
-    return F.collect_set(F.when(chosen, Footprint.place(day, "coin_id")))
