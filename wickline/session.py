@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One load generates several hundred classes, and the next one uses the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every revision of a plan is put into words for Spark's listeners, and the long form takes a while.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -94,14 +94,14 @@ def merge_dim_coins(warehouse: Warehouse, quotes: Arrivals) -> None:
     """List the new coins among staged quotes. A known coin keeps its first symbol and name."""
     if quotes.dates:
         coins = coin_dimension(warehouse.stg_prices.read(quotes.dates))
-        warehouse.dim_coins.upsert(coins, ["last_updated"], version="last_updated")
+        warehouse.dim_coins.upsert(coins, ["last_updated"], version="last_updated", dates=quotes.dates)
 
 
 def merge_latest_quotes(warehouse: Warehouse, quotes: Arrivals) -> None:
     """Keep each coin's newest staged quote."""
     if quotes.dates:
         newest = latest_prices(warehouse.stg_prices.read(quotes.dates), ["fetched_date"])
-        warehouse.latest_quotes.upsert(newest, version="fetched_date")
+        warehouse.latest_quotes.upsert(newest, version="fetched_date", dates=quotes.dates)
 
 
 def merge_latest_sentiment(warehouse: Warehouse, readings: Arrivals) -> None:
