@@ -127,7 +127,9 @@ def _sample_cells(vectors: DataFrame, tile_side: int) -> tuple[np.ndarray, np.nd
     Pivots are drawn from the vectors, so that cells are small where vectors are dense: 63,000 for a billion.
     """
     count = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("id")).select("vector").limit(math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)))
+    wanted, draw = math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)), F.xxhash64("id") / 2.0**64 + 0.5
+    # Every partition offers its least draws, so those that are sure not to be among the least of all go first.
+    sample = vectors.where(draw * count <= 2 * wanted + 100).orderBy(draw).select("vector").limit(wanted)
     pivots = np.unique(as_matrix(sample.toArrow()["vector"]), axis=0) if count else np.ones((1, 1))
     regions = math.ceil(max(REGIONS_PER_ROOT * math.sqrt(len(pivots)), 2 * count / tile_side))
     capitals = np.random.default_rng(0).permutation(pivots)[:regions]
