@@ -79,3 +79,18 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitions(spark):
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(PySparkException, match="zero or more"):
         plan_curriculum(documents(spark, ["one"]), schedules_of(spark, web=[1, -1]))
+
+
+def test_a_repeated_schedule_is_refused(spark):
+    with pytest.raises(ValueError, match="more than one schedule"):
+        plan_curriculum(documents(spark, ["one"]), schedules_of(spark, web=[1]).union(schedules_of(spark, web=[1])))
+
+
+def test_no_shuffle_of_a_mix_carries_a_text_twice(spark):
+    def texts_by_exchange(node) -> list[int]:
+        own = [node.schema().catalogString().count("text:")] if node.nodeName() == "Exchange" else []
+        return sum((texts_by_exchange(node.children().apply(number)) for number in range(node.children().size())), own)
+
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        mixed = mix_sources(documents(spark, ["one", "two"]), schedules_of(spark, web=[1]), added=())
+        assert texts_by_exchange(mixed._jdf.queryExecution().executedPlan()) == [1, 1]

@@ -46,6 +46,29 @@ def plan_curriculum(
     Adds ``size`` and ``source_size`` in words, the source's ``target``, the words ``taken``, and ``positions``:
     the moments from 0 to 1 at which the document is due.
     """
+    planned = _planned(docs, schedules, budget, max_epochs, seed)
+    return unpacked(planned, {name: F.col(name) for name in ("size", "source_size", "target", "taken", "positions")})
+
+
+def mix_sources(
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget: float = 1.0,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+    added: Sequence[str] = ("epoch", "position"),
+) -> DataFrame:
+    """The documents that ``plan_curriculum`` takes, once for each ``epoch``, range-sorted by their ``position``.
+
+    ``added`` says which of these two columns they get.
+    """
+    uses = F.posexplode("positions").alias("epoch", "position")
+    due = _planned(docs, schedules, budget, max_epochs, seed).select("doc", "key", uses).orderBy("position", "key")
+    return unpacked(due, {name: F.col(name) for name in added})
+
+
+def _planned(docs: DataFrame, schedules: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
+    """The ``packed`` documents with the columns of ``plan_curriculum``."""
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     draw = text_hash("doc_id", F.lit(seed))
     # The leading bits of the draw cut each source's order into even slices, so no task sorts a whole source.
@@ -67,17 +90,7 @@ def plan_curriculum(
         "taken": F.size(taken) * F.col("size"),
         "positions": F.transform(taken, lambda supplied: _moment(supplied / F.col("target"))),
     }
-    return unpacked(queued, {name: F.col(name) for name in ("size", "source_size", "target")} | planned)
-
-
-def mix_sources(
-    docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
-) -> DataFrame:
-    """The documents that ``plan_curriculum`` takes, once for each ``epoch``, range-sorted by their ``position``."""
-    rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    plan = plan_curriculum(rows, schedules, budget, max_epochs, seed)
-    due = plan.select("doc", F.posexplode("positions").alias("epoch", "position")).orderBy("position", "doc.source")
-    return unpacked(due, {name: F.col(name) for name in ("epoch", "position")})
+    return queued.withColumns(planned)
 
 
 def _source_key() -> Column:
@@ -87,6 +100,8 @@ def _source_key() -> Column:
 
 def _with_targets(slices: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> Lookup:
     """Each source with its size, its ``weights``, the ``demand`` up to each of them, and its ``target``."""
+    if not schedules.groupBy("source").count().where("count > 1").isEmpty():
+        raise ValueError("a source must not have more than one schedule")
     weights = F.col("weights").cast("array<double>")
     knots = F.when(F.size(weights) == 1, F.concat(weights, weights)).otherwise(weights)
     is_valid = F.forall(knots, lambda weight: weight.between(0, 1e300))
