@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wickline.llm.curriculum import cycling_schedules, mix_sources
 from wickline.llm.decontamination import drop_contaminated
-from wickline.llm.frames import packed
 from wickline.llm.near_duplicates import drop_near_duplicates
 from wickline.llm.quality import keep_quality_documents
 from wickline.llm.queries import END_ID, store_checksums
@@ -42,8 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as the curriculum takes it: from never to three times."""
-    rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    return mix_sources(rows, cycling_schedules(docs)).select("doc.*")
+    return mix_sources(docs, cycling_schedules(docs), added=())
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
