@@ -133,14 +133,11 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fixed_point = quantized("embedding", *FIXED_POINT).alias("x")
     result = whiten_embeddings(read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point), "x", COMPONENTS)
-    n, sums = F.lit(result.model.moments.weight).cast("long"), F.lit(result.model.moments.sums).cast("array<long>")
-    offsets = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
-    deviation = F.aggregate(offsets, 0 * n, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
-    rows = result.rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    rows = result.rows.withColumn("deviation", result.model.moments.scaled_deviation("x"))
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
         "vec_id",
         (F.col("index") + 1).alias("component"),
-        n.alias("n"),
+        F.lit(result.model.moments.weight).cast("long").alias("n"),
         "deviation",
         "whitened",
         F.get(F.lit(result.model.explained), "index").alias("explained"),

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.numeric import all_finite
 from wickline.llm.frames import Lookup, packed, unpacked
 from wickline.session import materialize
 
@@ -55,6 +56,20 @@ class Moments:
         """The weighted mean."""
         return self.sums / max(self.weight, 1)
 
+    def scaled_deviation(self, vector: Column | str) -> Column:
+        """For integer vectors: the squared distance from the mean, times the weight squared so as to be exact.
+
+        It is null if it needs more than 64 bits.
+        """
+        weight, sums = self.weight, self.sums
+
+        def deviation(vectors: pa.Array) -> pa.Array:
+            entries = _matrix(vectors, len(sums))
+            exact = ((weight * entries - sums.astype(np.int64)) ** 2).sum(axis=1)
+            return pa.array(exact, mask=(exact < 0) | (((float(weight) * entries - sums) ** 2).sum(axis=1) > 2.0**63))
+
+        return F.arrow_udf(deviation, "bigint")(vector)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -118,9 +133,7 @@ def whiten_embeddings(
     """
     if weighting not in ("count", "one"):
         raise ValueError("weighting must be 'count' or 'one'")
-    # Adding zero makes a negative zero positive, so that equal vectors have equal hashes.
-    entries = F.transform(F.col(vector).cast("array<double>"), lambda entry: entry + 0.0)
-    usable = packed(rows.where(is_finite_vector(vector)), vector=entries)
+    usable = packed(rows, vector=F.col(vector).cast("array<double>")).where(_is_usable("vector"))
     counted = materialize(usable.groupBy("vector").count())
     lengths = counted.groupBy(F.size("vector").alias("length")).agg(F.sum("count").alias("rows"))
     dimensions = lengths.agg(F.max_by("length", F.struct("rows", "length"))).first()[0] or 0
@@ -137,19 +150,22 @@ def whiten_embeddings(
     return Whitened(unpacked(joined, {"whitened": F.col("whitened")}), model, lookup.table)
 
 
-def is_finite_vector(vector: Column | str) -> Column:
-    """Whether a list has entries, all of them finite numbers; null or false otherwise."""
-    return (F.size(vector) > 0) & F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
-
-
 def quantized(vector: Column | str, scale: int, zero_point: int = 0) -> Column:
     """A vector in fixed point, so that those which differ only by noise become equal. Null beyond 64 bits."""
 
-    def level(entry: Column) -> Column:
-        scaled = entry.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(zero_point)))
+    def levels(vectors: pa.Array) -> pa.Array:
+        scaled = np.floor(vectors.values.cast(pa.float64()).to_numpy(zero_copy_only=False) * scale)
+        fits = np.abs(scaled) + abs(zero_point) < 2.0**63
+        entries = pa.array(np.where(fits, scaled, 0).astype(np.int64) + zero_point, mask=~fits)
+        return pa.ListArray.from_arrays(vectors.offsets, entries, mask=vectors.is_null())
+
+    # The mark keeps the optimizer from computing the levels a second time for a filter on them.
+    return F.arrow_udf(levels, "array<bigint>").asNondeterministic()(vector)
+
 
-    return F.transform(vector, level)
+def _is_usable(vector: str) -> Column:
+    """Whether a list has entries, all finite. Looking for an absent number gives null if any entry is null."""
+    return all_finite(vector) & ~F.array_contains(vector, math.inf)
 
 
 def _sums(lists: str, length: int) -> Column:
