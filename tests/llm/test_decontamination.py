@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -41,7 +42,7 @@ def test_suffixes_are_sorted(letters):
 def test_longest_matches_and_spans_equal_brute_force(spark, options):
     draw = random.Random(3)
     texts = [draw.choices("abc", k=draw.randint(0, 40)) for _ in range(60)]
-    items = [draw.choices("abc", k=draw.randint(3, 14)) for _ in range(9)]
+    items = [draw.choices("abc", k=draw.randint(3, 14)) for _ in range(9)] + [["c"], ["b", "a"], texts[7] * 2]
     docs = documents(spark, map(" ".join, texts))
     found = find_benchmark_matches(docs, benchmark(spark, map(" ".join, items)), window=5, **options)
     for text, row in zip(texts, sorted(found.collect()), strict=True):
@@ -62,6 +63,13 @@ def test_a_very_long_repetitive_text_is_searched_to_its_end(spark):
     assert list(map(tuple, row.matches)) == [("0", 0, 0, 300), ("1", 0, 200_000, 10)]
 
 
+def test_a_long_match_takes_as_few_steps_as_a_short_one():
+    words = Words.alphanumeric(as_bytes(pa.array([prose(1, 50_000)] * 2)))
+    query = np.append(words.ids[:50_000], -1)
+    steps = [lengths for _, lengths, _, _ in SuffixArray(words).search(query, np.full(len(query), 10))]
+    assert len(steps) <= 4 and np.concatenate(steps).tolist() == list(range(50_000, 9, -1))
+
+
 def test_only_documents_with_a_whole_window_are_dropped(spark):
     item = prose(1, 20).split()
     texts = [" ".join(item[3:13]), " ".join(item[:9]), " ".join(item[9:18]), None, "; ".join(item).upper()]

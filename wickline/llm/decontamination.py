@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickline.llm.arrays import bounded_slices, expand_ranges, offsets_of, opens_run, owners_of, runs_of
 from wickline.llm.files import open_file
@@ -20,8 +21,15 @@ from wickline.session import materialize
 WINDOW = 10
 SHARD_BYTES = 4 << 20
 BROADCAST_BYTES = 32 << 20
-ITEMS_PER_READ = 4096
 
+_BLOCK = pa.schema(
+    {
+        "item_ids": pa.list_(pa.string()),
+        "ids": pa.list_(pa.int32()),
+        "vocabulary": pa.list_(pa.binary()),
+        "counts": pa.list_(pa.int64()),
+    }
+)
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _MATCH = pa.struct([("item_id", pa.string()), *((name, pa.int64()) for name in ("item_start", "start", "length"))])
 _RESULT = pa.struct(
@@ -57,18 +65,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def _item_blocks(benchmark: DataFrame, broadcast_bytes: int) -> Callable[[], Iterable[pa.RecordBatch]]:
-    """How tasks get the items: with the job if they are small enough, else streamed from shared storage."""
+    """How tasks get the items, split into words once for all of them, in blocks of one row each.
+
+    They come with the job if they are small enough, and are otherwise streamed from shared storage.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    blocks = items.mapInArrow(_encode_items, from_arrow_schema(_BLOCK))
     if size <= broadcast_bytes:
-        return partial(iter, items.toArrow().combine_chunks().to_batches())
-    return partial(_read_items, [unquote(file) for file in materialize(items).inputFiles()])
+        return partial(iter, [block.take([0]) for block in blocks.toArrow().to_batches(1)])
+    return partial(_read_blocks, [unquote(file) for file in materialize(blocks).inputFiles()])
+
+
+def _encode_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = as_bytes(batch["text"])
+        for rows in bounded_slices(flat_bytes(texts)[1], SHARD_BYTES):
+            words = Words.alphanumeric(texts[rows])
+            lists = batch["item_id"][rows], words.ids, words.vocabulary, words.counts
+            yield pa.record_batch([pa.ListArray.from_arrays([0, len(one)], one) for one in lists], schema=_BLOCK)
 
 
-def _read_items(locations: list[str]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(locations: list[str]) -> Iterator[pa.RecordBatch]:
     for location in locations:
         with open_file(location) as file:
-            yield from pq.ParquetFile(file).iter_batches(ITEMS_PER_READ, use_threads=False)
+            yield from pq.ParquetFile(file).iter_batches(1, use_threads=False)
 
 
 def _search_shard(texts: pa.Array, item_blocks: Callable[[], Iterable[pa.RecordBatch]], window: int) -> list[tuple]:
@@ -77,16 +98,15 @@ def _search_shard(texts: pa.Array, item_blocks: Callable[[], Iterable[pa.RecordB
     reach = np.zeros(len(shard.order), np.int64)
     matches = [[] for _ in range(len(texts))]
     for block in item_blocks():
-        item_texts = as_bytes(block["text"])
-        for rows in bounded_slices(flat_bytes(item_texts)[1], SHARD_BYTES):
-            items, item_ids = Words.alphanumeric(item_texts[rows]), block["item_id"][rows].to_pylist()
-            for item, positions, lengths, item_starts in _occurrences(shard, _ranges(shard, words, items, window)):
-                reach[positions] = np.maximum(reach[positions], positions + lengths)
-                owners = np.searchsorted(shard.starts, positions, "right") - 1
-                best = np.lexsort((positions, -lengths, owners))
-                for index in best[opens_run(owners[best])]:
-                    start = positions[index] - shard.starts[owners[index]]
-                    matches[owners[index]].append((item_ids[item], item_starts[index], start, lengths[index]))
+        item_ids, ids, vocabulary, counts = (column.flatten() for column in block.columns)
+        items = Words(ids.to_numpy(), as_bytes(vocabulary), counts.to_numpy())
+        for item, positions, lengths, item_starts in _occurrences(shard, _ranges(shard, words, items, window)):
+            reach[positions] = np.maximum(reach[positions], positions + lengths)
+            owners = np.searchsorted(shard.starts, positions, "right") - 1
+            best, item_id = np.lexsort((positions, -lengths, owners)), item_ids[item].as_py()
+            for index in best[opens_run(owners[best])]:
+                start = positions[index] - shard.starts[owners[index]]
+                matches[owners[index]].append((item_id, item_starts[index], start, lengths[index]))
     return [
         (count, sum(end - start for start, end in spans), spans, sorted(set(found), key=_in_text_order))
         for count, spans, found in zip(words.counts.tolist(), _hit_spans(shard, reach), matches)
@@ -100,14 +120,13 @@ def _ranges(shard: SuffixArray, words: Words, items: Words, window: int) -> np.n
     """
     query = np.insert(items.ids_in(words.vocabulary), offsets_of(items.counts)[1:], -1)
     item_of, item_starts = owners_of(items.counts + 1), offsets_of(items.counts + 1)
-    found = [np.empty((0, 5), np.int64)]
-    for length, suffixes, low, high in shard.search(query):
+    found = []
+    for suffixes, lengths, low, high in shard.search(query, np.clip(items.counts, 1, window)[item_of]):
         item = item_of[suffixes]
-        rows = np.column_stack((item, low, high, np.full_like(item, length), suffixes - item_starts[item]))
-        rows = rows[length >= np.minimum(items.counts[item], window)]
-        found.append(rows[np.unique((rows[:, 0] << 32) | rows[:, 1], return_index=True)[1]])
+        rows = np.column_stack((item, low, high, lengths, suffixes - item_starts[item]))
+        found.append(rows[np.unique(rows[:, :4], axis=0, return_index=True)[1]])
     ranges = np.concatenate(found)
-    return ranges[np.argsort(ranges[:, 0], kind="stable")]
+    return ranges[np.lexsort((ranges[:, 3], ranges[:, 0]))]
 
 
 def _occurrences(shard: SuffixArray, ranges: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

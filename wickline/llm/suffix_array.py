@@ -1,12 +1,16 @@
 """A suffix array over the words of a shard of documents, searched for many suffixes at once."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
-from wickline.llm.arrays import offsets_of, opens_run
+from wickline.llm.arrays import offsets_of, opens_run, runs_of
 from wickline.llm.texts import Words
 
+# The prefixes of up to so many words are listed, so that most searches end after a few steps of compiled code.
+LISTED_WORDS = 3
+
 
 class SuffixArray:
     """All word suffixes of some texts in sorted ``order``.
@@ -21,29 +25,72 @@ class SuffixArray:
         self.starts = offsets_of(words.counts + 1)
         self.order = _sorted_suffixes(self._symbols)
 
-    def search(self, query: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Binary-search every suffix of ``query``, a word at a time. It ends in -1, which matches nothing.
+    def search(self, query: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Binary-search every suffix of ``query``. It ends in -1, which matches nothing.
 
-        For each length in turn, yields the length, the suffixes with a match that cannot be extended beyond it, and
+        Yields suffixes with a match that cannot be extended and has at least their ``least`` words, its lengths, and
         the first and the end slot of ``order`` between which all their matches of at least that length lie.
         """
-        suffixes = np.arange(len(query))
-        low, high, length = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order)), 0
+        # A suffix has its answer at once if the shard lacks one of the words that it needs.
+        lacking = np.flatnonzero(query < 0)
+        suffixes = np.flatnonzero(np.repeat(lacking, np.diff(lacking, prepend=-1)) - np.arange(len(query)) >= least)
+        prefixes, bounds = query[suffixes].astype(np.int64), offsets_of(np.bincount(self._symbols))
+        for length, (keys, next_bounds) in enumerate(self._prefixes, start=1):
+            wanted = (prefixes << 32) | query[suffixes + length]
+            found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            goes_on, short = keys[found] == wanted, np.flatnonzero(least[suffixes] <= length)
+            low, high = bounds[prefixes[short]], bounds[prefixes[short] + 1]
+            ends = goes_on[short] * (next_bounds[found[short] + 1] - next_bounds[found[short]]) < high - low
+            yield suffixes[short[ends]], np.full(ends.sum(), length), low[ends], high[ends]
+            suffixes, prefixes, bounds = suffixes[goes_on], found[goes_on], next_bounds
+
+        low, high, lengths = bounds[prefixes], bounds[prefixes + 1], np.full_like(suffixes, LISTED_WORDS)
         while len(suffixes):
-            wanted = query[suffixes + length]
-            next_low = self._first_at_least(wanted, low, high, length)
-            next_high = self._first_at_least(wanted + 1, next_low, high, length)
-            narrowed = next_high - next_low < high - low
-            if length and narrowed.any():
-                yield length, suffixes[narrowed], low[narrowed], high[narrowed]
-            goes_on = next_low < next_high
-            suffixes, low, high, length = suffixes[goes_on], next_low[goes_on], next_high[goes_on], length + 1
-
-    def _first_at_least(self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> np.ndarray:
+            # What a suffix has in common with both ends of its range, it has with all between them.
+            lengths = np.minimum(*(self._common_lengths(query, suffixes, end, lengths) for end in (low, high - 1)))
+            wanted = query[suffixes + lengths]
+            next_low = self._first_at_least(wanted, low, high, lengths)
+            next_high = self._first_at_least(wanted + 1, next_low, high, lengths)
+            is_long, goes_on = lengths >= least[suffixes], next_low < next_high
+            yield suffixes[is_long], lengths[is_long], low[is_long], high[is_long]
+            suffixes, low, high, lengths = (part[goes_on] for part in (suffixes, next_low, next_high, lengths + 1))
+
+    @cached_property
+    def _prefixes(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """From two words on: the distinct prefixes, as a shorter one's number and a word, and their first slots."""
+        listed, numbers = [], self._symbols[self.order].astype(np.int64)
+        for depth in range(1, LISTED_WORDS):
+            keys = (numbers << 32) | self._symbols.take(self.order + depth, mode="clip")
+            opens = opens_run(keys)
+            listed.append((keys[opens], np.flatnonzero(np.append(opens, True))))
+            numbers = np.cumsum(opens) - 1
+        return listed
+
+    def _common_lengths(
+        self, query: np.ndarray, suffixes: np.ndarray, slots: np.ndarray, known: np.ndarray
+    ) -> np.ndarray:
+        """How many words some ascending suffixes have in common with those at their slots, ``known`` being certain.
+
+        Consecutive suffixes that lie along one match end with it, so only the last of them is compared.
+        """
+        shifts = self.order[slots] - suffixes
+        firsts, counts = runs_of(opens_run(shifts) | opens_run(suffixes - np.arange(len(suffixes))))
+        lasts = firsts + counts - 1
+        ends, pending, step = (suffixes + known)[lasts], np.arange(len(lasts)), 1
+        while len(pending):
+            places = ends[pending, None] + np.arange(step)
+            own = self._symbols.take(places + shifts[lasts[pending], None], mode="clip")
+            equal = np.logical_and.accumulate(query.take(places, mode="clip") == own, axis=1)
+            ends[pending] += equal.sum(axis=1)
+            pending = pending[equal[:, -1]]
+            step = min(2 * step, len(query) // max(len(pending), 1))
+        return np.repeat(ends, counts) - suffixes
+
+    def _first_at_least(self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depths: np.ndarray) -> np.ndarray:
         low, high = low.copy(), high.copy()
         while len(undecided := np.flatnonzero(low < high)):
             middle = (low[undecided] + high[undecided]) // 2
-            is_below = self._symbols[self.order[middle] + depth] < wanted[undecided]
+            is_below = self._symbols[self.order[middle] + depths[undecided]] < wanted[undecided]
             low[undecided[is_below]] = middle[is_below] + 1
             high[undecided[~is_below]] = middle[~is_below]
         return low
