@@ -61,6 +61,11 @@ class Passages(NamedTuple):
         starts = self.windows()
         return Passages(starts, np.ones_like(starts), scrambled(_hashes(data, width, starts)))
 
+    def hashes(self, data: np.ndarray, width: int) -> np.ndarray:
+        """A hash of each passage, from its first and last window, which between them have all its bytes."""
+        first, last = (_hashes(data, width, starts) for starts in (self.starts, self.starts + self.counts - 1))
+        return scrambled(scrambled(first + self.counts.astype(np.uint64)) ^ last)
+
     def texts(self, data: np.ndarray, width: int) -> pa.LargeBinaryArray:
         """The bytes of each passage."""
         sizes = self.counts + width - 1

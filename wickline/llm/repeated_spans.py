@@ -35,14 +35,16 @@ SHARD_BYTES = 1 << 18
 
 RESULTS = "n_bytes bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
-_COUNTED = "bucket int, block int, fingerprints array<int>, counts array<int>"
-_SHARED = "block int, anchors array<bigint>, is_hot array<boolean>"
+_COUNTED = "bucket int, block int, fingerprints array<int>, variants array<smallint>, counts array<int>"
+_SHARED = "block int, bucket int, fingerprints array<int>, is_hot array<boolean>"
 _OFFERED = (
     "bucket int, block int, fingerprints array<int>, starts array<bigint>, counts array<int>, owners array<bigint>, "
     "texts binary"
 )
 _MATCHED = "block int, starts array<bigint>, counts array<int>"
 _CODEC = "zstd"
+# The different passages of an anchor are counted by 16 bits of their hashes, which is nearly exact up to this many.
+_MAX_VARIANTS = 1 << 14
 
 
 def remove_repeated_spans(
@@ -57,13 +59,13 @@ def remove_repeated_spans(
 
     A task holds about ``block_bytes`` of text at a time; only rows that are equal in both id and text cannot be
     parted. A string of any frequency leaves a block once. The windows of an anchor with more than ``hot_count``
-    passages, by default what half an index holds, are spread singly over all buckets.
+    different passages, by default what half an index holds, are spread singly over all buckets.
     """
     if not 0 < min_bytes <= SHARD_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {SHARD_BYTES}")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, fitting = max(math.ceil(size / block_bytes), shuffle_partitions(docs)), MAX_SYMBOLS // (4 * min_bytes)
-    search = _Search(min_bytes, blocks, min(hot_count or fitting, fitting))
+    search = _Search(min_bytes, blocks, min(hot_count or fitting, fitting, _MAX_VARIANTS))
 
     def dealt(rows: DataFrame, by: str) -> GroupedData:
         return rows.repartitionById(shuffle_partitions(docs), by).groupBy(by)
@@ -113,8 +115,8 @@ class _Block:
 
     def distinct(self, passages: Passages) -> tuple[Passages, _Copies]:
         """The first passage of each text, and the others."""
-        codes = passages.texts(self.data, self.width).dictionary_encode().indices.to_numpy()
-        is_first = opens_run(np.maximum.accumulate(codes))
+        codes = _codes(passages.texts(self.data, self.width))
+        is_first = _is_first(codes)
         firsts = passages.take(is_first)
         return firsts, _Copies(passages.take(~is_first), firsts.starts[codes[~is_first]])
 
@@ -129,29 +131,36 @@ class _Search:
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         block = _Block(docs, self.width)
-        anchors, counts = np.unique(self._addressed(block.passages()).anchors, return_counts=True)
-        lists = {"fingerprints": anchors.astype(np.int32), "counts": counts.astype(np.int32)}
-        return _from_block(block, _by_receiver("bucket", anchors >> 32, lists))
+        passages = block.passages()
+        variants = passages.hashes(block.data, self.width).astype(np.int16)
+        anchors = self._addressed(passages).anchors
+        codes = _codes(_codes(anchors).astype(np.int64) << 16 | variants.view(np.uint16))
+        firsts = np.flatnonzero(_is_first(codes))
+        firsts = firsts[_by_bucket(anchors[firsts])]
+        counts = np.bincount(codes)[codes[firsts]].astype(np.int32)
+        lists = {"fingerprints": anchors[firsts].astype(np.int32), "variants": variants[firsts], "counts": counts}
+        return _letters({"bucket": anchors[firsts] >> 32}, {"block": block.number}, lists)
 
     def shared_anchors(self, counted: pa.Table) -> pa.Table:
-        fingerprints = pc.list_flatten(counted["fingerprints"]).combine_chunks()
-        codes = fingerprints.dictionary_encode().indices.to_numpy()
-        totals = np.bincount(codes, _flat(counted, "counts"))[codes]
-        anchors = (counted["bucket"][0].as_py() << 32) | fingerprints.to_numpy().view(np.uint32).astype(np.int64)
-        lists = {"anchors": anchors[totals > 1], "is_hot": totals[totals > 1] > self.hot_count}
-        return _by_receiver("block", _senders(counted)[totals > 1], lists)
+        fingerprints = _flat(counted, "fingerprints")
+        codes = _codes(fingerprints).astype(np.int64)
+        is_shared = np.bincount(codes, _flat(counted, "counts"))[codes] > 1
+        codes, variants = codes[is_shared], _flat(counted, "variants")[is_shared].view(np.uint16)
+        is_hot = np.bincount(np.unique(codes << 16 | variants) >> 16)[codes] > self.hot_count
+        receivers, sender = {"block": _repeated(counted, "block")[is_shared]}, {"bucket": counted["bucket"][0].as_py()}
+        return _letters(receivers, sender, {"fingerprints": fingerprints[is_shared], "is_hot": is_hot})
 
     def offer_passages(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
         block = _Block(docs, self.width)
         passages = self._candidates(block, shared)[0]
-        passages = passages.take(np.argsort(passages.anchors >> 32, kind="stable"))
+        passages = passages.take(_by_bucket(passages.anchors))
         lists = {
             "fingerprints": passages.anchors.astype(np.int32),
             "starts": passages.starts,
             "counts": passages.counts.astype(np.int32),
             "owners": block.owners(passages.starts),
         }
-        offers = _from_block(block, _by_receiver("bucket", passages.anchors >> 32, lists))
+        offers = _letters({"bucket": passages.anchors >> 32}, {"block": block.number}, lists)
         data, offsets = flat_bytes(passages.texts(block.data, self.width))
         texts = cut_bytes(data, offsets[offsets_of(pc.list_value_length(offers["starts"]).to_numpy())])
         packed = [pa.compress(text, _CODEC, asbytes=True) for text in texts.to_pylist()]
@@ -167,7 +176,7 @@ class _Search:
         first_windows = offsets_of(counts)
         passages, starts, ends = _true_spans(least < np.repeat(owners, counts), first_windows)
         lists = {"starts": _flat(offers, "starts")[passages] + starts, "counts": (ends - starts).astype(np.int32)}
-        return _by_receiver("block", _senders(offers)[passages], lists)
+        return _letters({"block": _repeated(offers, "block")[passages]}, {}, lists)
 
     def cut_out(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(docs, self.width)
@@ -202,9 +211,10 @@ class _Search:
     def _candidates(self, block: _Block, shared: pa.Table) -> tuple[Passages, list[_Copies]]:
         """The passages that a block sends to the indexes, and those that get their answers from them."""
         passages = self._addressed(block.passages())
-        found = pc.index_in(passages.anchors, pc.list_flatten(shared["anchors"])).fill_null(-1).to_numpy()
-        passages, copies = block.distinct(passages.take(found >= 0))
-        is_hot = np.isin(passages.anchors, _flat(shared, "anchors")[_flat(shared, "is_hot")])
+        anchors = _repeated(shared, "bucket").astype(np.int64) << 32 | _flat(shared, "fingerprints").view(np.uint32)
+        is_shared = pc.is_in(passages.anchors, pa.array(anchors)).to_numpy(zero_copy_only=False)
+        passages, copies = block.distinct(passages.take(is_shared))
+        is_hot = np.isin(passages.anchors, anchors[_flat(shared, "is_hot")])
         windows, window_copies = block.distinct(self._addressed(passages.take(is_hot).singly(block.data, self.width)))
         return Passages.joined(passages.take(~is_hot), windows), [copies, window_copies]
 
@@ -213,7 +223,7 @@ class _Search:
         by_anchor = np.lexsort((owners, anchors))
         coded = texts.take(by_anchor).dictionary_encode()
         codes = coded.indices.to_numpy()
-        firsts = by_anchor[opens_run(np.maximum.accumulate(codes))]
+        firsts = by_anchor[_is_first(codes)]
         sizes = np.diff(flat_bytes(coded.dictionary)[1])
         groups = np.append(np.flatnonzero(opens_run(anchors[firsts])), len(firsts))
         least = []
@@ -235,19 +245,32 @@ def _true_spans(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return lists, starts - offsets[lists], starts + lengths - offsets[lists]
 
 
-def _by_receiver(name: str, receivers: np.ndarray, lists: dict[str, np.ndarray]) -> pa.Table:
-    """One row for each run of equal ``receivers``, with its part of the lists."""
-    starts, lengths = runs_of(opens_run(receivers))
-    parts = {column: pa.ListArray.from_arrays(offsets_of(lengths), values) for column, values in lists.items()}
-    return pa.table({name: receivers[starts].astype(np.int32)} | parts)
+def _codes(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the distinct values as they first occur."""
+    return pc.dictionary_encode(values).indices.to_numpy()
+
+
+def _is_first(codes: np.ndarray) -> np.ndarray:
+    return opens_run(np.maximum.accumulate(codes))
 
 
-def _from_block(block: _Block, rows: pa.Table) -> pa.Table:
-    return rows.add_column(1, "block", pa.array(np.full(len(rows), block.number, np.int32)))
+def _by_bucket(anchors: np.ndarray) -> np.ndarray:
+    """The stable order of some anchors by their upper halves."""
+    return np.sort(anchors >> 32 << 32 | np.arange(len(anchors))) & 0xFFFF_FFFF
+
+
+def _letters(receivers: dict[str, np.ndarray], sender: dict[str, int], lists: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each run of equal receivers, with the sender and that run's part of the lists."""
+    ((name, numbers),) = receivers.items()
+    starts, lengths = runs_of(opens_run(numbers))
+    address = {name: numbers[starts]} | {column: np.full(len(starts), number) for column, number in sender.items()}
+    parts = {column: pa.ListArray.from_arrays(offsets_of(lengths), values) for column, values in lists.items()}
+    return pa.table({column: values.astype(np.int32) for column, values in address.items()} | parts)
 
 
-def _senders(rows: pa.Table) -> np.ndarray:
-    return np.repeat(rows["block"].to_numpy(), pc.list_value_length(rows["counts"]).to_numpy())
+def _repeated(rows: pa.Table, name: str) -> np.ndarray:
+    """A column's value for each of the fingerprints of its row."""
+    return rows[name].take(pc.list_parent_indices(rows["fingerprints"])).to_numpy()
 
 
 def _flat(rows: pa.Table, name: str) -> np.ndarray:
