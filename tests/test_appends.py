@@ -8,7 +8,6 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tests.comparing import rows_of
 from tests.samples import at, frame, kline, response, write_tables
 from tests.storing import started_jobs
 from wickline.analytics.candles import map_symbols
