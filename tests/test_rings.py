@@ -6,12 +6,15 @@ from datetime import date, timedelta
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import bars, candle, frame
+from tests.samples import bars, candle, frame, kline, response, write_tables
 from tests.storing import unreadable
 from wickline.analytics.indicators import daily_indicators
 from wickline.analytics.signals import volume_alerts
+from wickline.sources.inputs import stream_input
+from wickline.sources.payloads import LANDING_TABLES, Landing
 from wickline.sources.tables import Table
 from wickline.streaming.candles import VOLUME_ALERTS, reassess_alerts
+from wickline.streaming.refresh import follow_landing
 from wickline.warehouse import loads
 from wickline.warehouse.indicators import calculated, last_rows, replace_indicators
 from wickline.warehouse.loads import Arrivals
@@ -79,6 +82,19 @@ def test_dormant_unpriced_and_halted_coins_go_on_without_any_stored_bar(spark, t
     assert warehouse.latest_indicators.read(notes=True).selectExpr("max(size(bars))").first()[0] == RING_BARS
 
 
+def test_a_stream_batch_needs_no_stored_bar_either(spark, tmp_path):
+    histories = awkward_histories()
+    warehouse = started(spark, tmp_path / "warehouse", histories)
+    # Made-up responses, which wake every coin without any volume.
+    responses = [response(number, [kline(str(NEXT_DAY), 7, 0)], coin) for number, coin in enumerate(histories)]
+    folder = write_tables(tmp_path / "landing", kline_payloads=responses)
+    landing = Landing(*(stream_input(spark, folder, table) for table in LANDING_TABLES))
+    with unreadable(warehouse.root, "fact_prices/period=2023*", "agg_daily/period=2023*"):
+        follow_landing(landing, lambda: frame(spark, "symbol_map", []), warehouse).awaitTermination()
+    assert warehouse.agg_daily.read([NEXT_DAY]).count() == len(histories)
+    assert_equals_a_full_calculation(warehouse)
+
+
 def test_a_revision_of_any_age_equals_a_full_calculation(spark, tmp_path):
     ages = (0, OPEN_BARS - 1, OPEN_BARS, RING_BARS - 1, RING_BARS, DAYS - 1, DAYS + 5)
     kinds = {kind: rows for kind, rows in awkward_histories().items() if len(rows) == DAYS}
