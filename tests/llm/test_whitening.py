@@ -13,7 +13,7 @@ from tests.llm.corpora import NO_BROADCASTS
 from tests.sessions import configured
 from wickline.llm.queries import whitened_components
 from wickline.llm.queries_sql import EMBEDDING_DEVIATIONS
-from wickline.llm.whitening import quantized, whiten_embeddings
+from wickline.llm.whitening import Whitening, quantized, whiten_embeddings
 from wickline.operators import joins
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -69,8 +69,22 @@ def test_unusable_vectors_are_dropped_and_flat_directions_give_no_component(spar
 def test_equal_vectors_have_no_components(spark):
     result = whiten_embeddings(spark.createDataFrame([(1, [0.1, 0.7])] * 3, VECTORS))
     assert rows_of(result.rows.select("whitened")) == [([],)] * 3 and result.identity_error() == 0
+    assert Whitening.from_json(result.model.to_json()).components.shape == (2, 0)
 
 
 def test_fixed_point_rounds_down_and_gives_null_for_what_does_not_fit(spark):
     entries = F.lit([0.26, -0.01, 1e300, math.nan, None])
     assert spark.range(1).select(quantized(entries, 4, 10)).first()[0] == [11, 9, None, None, None]
+
+
+def test_a_stored_model_whitens_and_restores_new_vectors_and_gives_null_for_unusable_ones(spark):
+    fitted, new = np.split(np.random.default_rng(2).normal(50, [1, 2, 3], size=(44, 3)), [40])
+    stored = whiten_embeddings(spark.createDataFrame(enumerate(fitted.tolist()), VECTORS)).model.to_json()
+    model, unusable = Whitening.from_json(stored), [None, [], [1.0], [None, 1.0, 2.0], [math.inf, 1.0, 2.0]]
+    rows = spark.createDataFrame(enumerate([*unusable, *new.tolist(), None]), VECTORS)
+    for batched in (rows, rows.coalesce(1)):
+        whitened = batched.withColumn("whitened", model.transform("embedding"))
+        results = whitened.withColumn("restored", model.restore("whitened")).toArrow().sort_by("vec_id").to_pydict()
+        for name, expected in (("whitened", brute_force(new, fitted, 3)[0]), ("restored", new)):
+            assert [*results[name][: len(unusable)], results[name][-1]] == [None] * (len(unusable) + 1)
+            np.testing.assert_allclose(results[name][len(unusable) : -1], expected, atol=1e-9)

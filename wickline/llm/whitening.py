@@ -5,9 +5,10 @@ then the covariance, as matrix products of centred batches. Each is whitened onc
 Only sums of the size of the covariance reach the driver.
 """
 
+import json
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
 from typing import Literal
 
 import numpy as np
@@ -88,19 +89,36 @@ class Whitening:
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
         return cls(moments, axes[:, kept] * signs, variances[kept])
 
+    @classmethod
+    def from_json(cls, text: str) -> "Whitening":
+        """The exact reverse of :meth:`to_json`."""
+        parts = json.loads(text)
+        weight, sums, covariance = (parts["moments"][name] for name in ("weight", "sums", "covariance"))
+        moments = Moments(weight, np.array(sums), np.reshape(covariance, (len(sums), len(sums))))
+        variances = np.array(parts["variances"])
+        return cls(moments, np.reshape(parts["components"], (len(sums), len(variances))), variances)
+
+    def to_json(self) -> str:
+        """The model as text, with which a later job can bring new embeddings into the same space."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
         return self.variances / np.trace(self.moments.covariance)
 
     def transform(self, vector: Column | str) -> Column:
-        """Centre vectors of the fitted length, project them on the components and scale those to unit variance."""
-        mean, projection = self.moments.mean, self.components / np.sqrt(self.variances)
+        """Centre vectors, project them on the components and scale those to unit variance.
 
-        def whiten(vectors: pa.Array) -> pa.Array:
-            return _lists((_matrix(vectors, len(mean)) - mean) @ projection)
+        A vector gives null if it is null, is not of the fitted length, or has a null or non-finite entry.
+        """
+        mean, projection = self.moments.mean, self.components / np.sqrt(self.variances)
+        return _mapped(vector, len(mean), lambda vectors: (vectors - mean) @ projection)
 
-        return F.arrow_udf(whiten, "array<double>")(vector)
+    def restore(self, whitened: Column | str) -> Column:
+        """The reverse of :meth:`transform`, but for what lay outside the components. It gives null likewise."""
+        mean, axes = self.moments.mean, (self.components * np.sqrt(self.variances)).T
+        return _mapped(whitened, len(axes), lambda vectors: vectors @ axes + mean)
 
 
 @dataclass(frozen=True)
@@ -168,6 +186,19 @@ def _is_usable(vector: str) -> Column:
     return all_finite(vector) & ~F.array_contains(vector, math.inf)
 
 
+def _mapped(vector: Column | str, length: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function of a matrix to the finite vectors of one length, a batch at a time. The others give null."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        is_usable = vectors.value_lengths().fill_null(-1).to_numpy() == length
+        entries = _matrix(vectors.filter(is_usable), length)
+        is_finite = np.isfinite(entries).all(axis=1)
+        is_usable[np.flatnonzero(is_usable)] = is_finite
+        return _lists(function(entries[is_finite])).take(pa.array(np.cumsum(is_usable) - 1, mask=~is_usable))
+
+    return F.arrow_udf(apply, "array<double>")(vector)
+
+
 def _sums(lists: str, length: int) -> Column:
     """Aggregate: the sum of each entry of an SQL expression that ends in a list."""
     return F.expr(f"array({', '.join(f'sum({lists}[{index}])' for index in range(length))})")
