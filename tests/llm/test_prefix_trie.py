@@ -77,3 +77,27 @@ def test_turns_are_gathered_in_a_defined_order_whatever_else_the_table_has(spark
     schema = "conv_id int, turn int, role string, text string, said string"
     (gathered,) = gather_turns(frame(spark, [(7, *turn, "x") for turn in turns], schema)).collect()
     assert gathered == (7, [("", "first"), ("a", "tied"), ("a", "tied"), ("b", ""), ("b", "last")])
+
+
+def test_members_are_intervals_and_the_turns_of_the_nodes_give_back_every_conversation(spark):
+    draw, said = random.Random(5), [("system", "be brief"), ("user", "hi"), ("", "")]
+    conversations = {conv_id: tuple(draw.choices(said, k=draw.randrange(5))) for conv_id in range(-9, 70)}
+    rows = spark.createDataFrame(conversations.items(), CONVERSATIONS).selectExpr("*", "'own' depth", "'own' text")
+    trie = PrefixTrie.build(rows, block_conversations=6)
+    ranks, in_order = zip(*sorted(trie.order.select("rank", "conv_id").collect()))
+    nodes = {(node.conv_id, node.depth): node for node in trie.with_turns(rows).collect()}
+
+    def prefix(conv_id: int, depth: int) -> tuple:
+        node = nodes[conv_id, depth]
+        return (*prefix(node.parent_conv_id, depth - 1), (node.role, node.text)) if depth else ()
+
+    def members(conv_id: int, depth: int) -> list[int]:
+        return [other for other, turns in conversations.items() if turns[:depth] == prefix(conv_id, depth)]
+
+    assert list(ranks) == list(range(len(conversations)))
+    for name, node in nodes.items():
+        assert sorted(in_order[node.first_rank : node.first_rank + node.n_convs]) == members(*name)
+    assert {conv_id: prefix(*name) for *name, ends in trie.endings.collect() for conv_id in ends} == conversations
+    opening = min(name for name in nodes if name[1] == 1)
+    assert sorted(row.conv_id for row in trie.members(*opening).collect()) == members(*opening)
+    assert trie.members(1000, 1).isEmpty()

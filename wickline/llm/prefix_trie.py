@@ -30,12 +30,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 NODE_KEY = ("conv_id", "depth")
 TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+_DETAILS = ("n_tokens", "first_rank")
 
 # A path has a 128-bit hash of each turn.
 _TURN = np.dtype("V16")
 _PIECES = ", ".join(
     [
-        *(f"{name} bigint" for name in (*NODE_KEY, "parent_conv_id", *TOTALS, "n_tokens")),
+        *(f"{name} bigint" for name in (*NODE_KEY, "parent_conv_id", *TOTALS, *_DETAILS)),
         "ends array<bigint>, seam binary, parent_seam binary",
     ]
 )
@@ -62,10 +63,14 @@ class PrefixTrie:
     turn and, over its subtree, the ``n_leaves`` and the ``saved_tokens`` of storing each node once.
 
     ``endings`` lists in ``ends`` the conversations that end at a node, ascending, in rows of bounded length.
+
+    ``order`` gives each ``conv_id`` a ``rank`` from 0, such that the members of a node are the ``n_convs`` from its
+    ``first_rank`` on. Whoever serves conversations in that order needs to cache only one path of the trie at a time.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    order: DataFrame
 
     @classmethod
     def build(cls, conversations: DataFrame, block_conversations: int = BLOCK_CONVERSATIONS) -> "PrefixTrie":
@@ -79,12 +84,14 @@ class PrefixTrie:
         blocks = materialize(in_order.withColumn("block", block)).groupBy("block")
         by_block = Window.orderBy("block")
         neighbours = blocks.agg(
-            F.lag(F.max("path")).over(by_block).alias("before"), F.lead(F.min("path")).over(by_block).alias("after")
+            F.lag(F.max("path")).over(by_block).alias("before"),
+            F.lead(F.min("path")).over(by_block).alias("after"),
+            (F.sum(F.count("*")).over(by_block) - F.count("*")).alias("first_rank"),
         )
         pieces = materialize(blocks.cogroup(neighbours.groupBy("block")).applyInArrow(_pieces, _PIECES))
 
         is_whole = F.isnull("seam")
-        alike = (F.min(name).alias(name) for name in (*NODE_KEY, "parent_conv_id", "n_tokens", "parent_seam"))
+        alike = (F.min(name).alias(name) for name in (*NODE_KEY, "parent_conv_id", *_DETAILS, "parent_seam"))
         sums = (F.sum(name).alias(name) for name in TOTALS)
         spanning = materialize(pieces.where(~is_whole).groupBy("seam").agg(*alike, *sums))
         names = Lookup(spanning.selectExpr("seam AS wanted", "conv_id AS name"), ["wanted"])
@@ -95,7 +102,29 @@ class PrefixTrie:
 
         nodes = named(pieces.where(is_whole).drop("ends").unionByName(spanning), "parent_seam", "parent_conv_id")
         endings = named(pieces.where(F.size("ends") > 0), "seam", "conv_id")
-        return cls(nodes.select(*NODE_KEY, "parent_conv_id", *TOTALS, "n_tokens"), endings.select(*NODE_KEY, "ends"))
+        # The conversations that end at a node come first in each of its pieces.
+        ended = pieces.select("first_rank", F.posexplode("ends").alias("offset", "conv_id"))
+        return cls(
+            nodes.select(*NODE_KEY, "parent_conv_id", *TOTALS, *_DETAILS),
+            endings.select(*NODE_KEY, "ends"),
+            ended.select("conv_id", (F.col("first_rank") + F.col("offset")).alias("rank")),
+        )
+
+    def members(self, conv_id: int, depth: int) -> DataFrame:
+        """The interval of ``order`` that belongs to the node of this name. It is empty if there is no such node."""
+        node = self.nodes.where((F.col("conv_id") == conv_id) & (F.col("depth") == depth))
+        first, count = node.select("first_rank", "n_convs").first() or (0, 0)
+        return self.order.where(F.col("rank").between(first, first + count - 1))
+
+    def with_turns(self, conversations: DataFrame) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn, from the conversations that they were built of.
+
+        Both are null at the root. With ``endings``, this holds all conversations, and each shared turn only once.
+        """
+        turns = conversations.select("conv_id", F.posexplode("turns").alias("index", "turn"))
+        said = (_or_empty(F.col("turn")[name]).alias(name) for name in ("role", "text"))
+        numbered = turns.select("conv_id", (F.col("index") + 1).alias("depth"), *said)
+        return self.nodes.join(numbered, list(NODE_KEY), "left")
 
     def ending_digests(self) -> DataFrame:
         """For each node at which conversations end, the SHA-256 ``ends_sha256`` of their ids, joined by commas.
@@ -182,6 +211,7 @@ def _pieces(block: pa.Table, neighbours: pa.Table) -> pa.Table:
         "n_leaves": leaves[stops] - leaves[starts],
         "saved_tokens": saved[stops] - saved[follower] - (stops - follower) * opening_tokens(rows, depths - 1),
         "n_tokens": opening_tokens(rows, depths) - opening_tokens(rows, depths - 1),
+        "first_rank": starts + neighbours["first_rank"][0].as_py(),
     }
     links = {
         "parent_conv_id": pa.array(least[new - 1], mask=~has_parent),
