@@ -17,7 +17,7 @@ from tests.llm.corpora import by_id, documents, frame, prose
 from wickline.llm.passages import Passages
 from wickline.llm.queries import repeated_bytes
 from wickline.llm.queries_sql import REPEATED_BYTES
-from wickline.llm.repeated_spans import remove_repeated_spans
+from wickline.llm.repeated_spans import remove_repeated_spans, without_repeated_spans
 from wickline.llm.run_length_index import RunLengthIndex
 from wickline.llm.texts import flat_bytes
 
@@ -113,3 +113,15 @@ def test_further_columns_pass_through_whatever_their_names(spark):
     assert cut.columns == "doc_id text source block own_0 a.b n_bytes n_removed removed kept".split()
     expected = [("b", [1], 2.5, removed) for removed in (0, len(prose(1)))]
     assert rows_of(cut.select("block", "own_0", "`a.b`", "n_removed")) == expected
+
+
+def test_cleaned_texts_lose_whole_characters_and_keep_their_other_columns(spark):
+    # The letters before the passage end in the same byte, and those after it begin with the same one.
+    passage = prose(1, 20)
+    texts = [f"é{passage}ä", f"one ũ{passage}ö two", passage, None, "", "日本語"]
+    docs = documents(spark, texts).withColumns({"kept": F.lit("own"), "own_0": F.lit(1)})
+    expected = [texts[0], "one  two", "", None, "", "日本語"]
+    cleaned = without_repeated_spans(docs)
+    assert cleaned.dtypes == docs.dtypes
+    assert sorted(cleaned.drop("source").collect()) == [(*row, "own", 1) for row in enumerate(expected)]
+    assert without_repeated_spans(docs.where("text IS NULL")).select("text").collect() == [(None,)]

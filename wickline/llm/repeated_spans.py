@@ -48,14 +48,18 @@ _MAX_VARIANTS = 1 << 14
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, hot_count: int | None = None
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    hot_count: int | None = None,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut from each ``text`` every byte in a string of ``min_bytes`` that a document with a smaller ``doc_id`` has too.
 
     Adds ``n_bytes``, ``n_removed``, the maximal ``removed`` spans with exclusive ends, and the ``kept`` bytes. Texts
-    are UTF-8, and a cut may fall inside a character. Strings are judged on the input and never cross documents.
-    Repeats within a document, or among documents of one id, stay. A document without an id neither loses bytes nor
-    makes another lose any.
+    are UTF-8, and a cut may fall inside a character, unless ``whole_characters`` takes the rest of that one too.
+    Strings are judged on the input and never cross documents. Repeats within a document, or among documents of one
+    id, stay. A document without an id neither loses bytes nor makes another lose any.
 
     A task holds about ``block_bytes`` of text at a time; only rows that are equal in both id and text cannot be
     parted. A string of any frequency leaves a block once. The windows of an anchor with more than ``hot_count``
@@ -65,7 +69,7 @@ def remove_repeated_spans(
         raise ValueError(f"min_bytes must be from 1 to {SHARD_BYTES}")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, fitting = max(math.ceil(size / block_bytes), shuffle_partitions(docs)), MAX_SYMBOLS // (4 * min_bytes)
-    search = _Search(min_bytes, blocks, min(hot_count or fitting, fitting, _MAX_VARIANTS))
+    search = _Search(min_bytes, blocks, min(hot_count or fitting, fitting, _MAX_VARIANTS), whole_characters)
 
     def dealt(rows: DataFrame, by: str) -> GroupedData:
         return rows.repartitionById(shuffle_partitions(docs), by).groupBy(by)
@@ -88,6 +92,18 @@ def remove_repeated_spans(
     return cut.select(*own.values(), *results.names).toDF(*own, *results.names)
 
 
+def without_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """The documents with their own columns, each ``text`` being what :func:`remove_repeated_spans` keeps of it.
+
+    A character goes if any of its bytes does, so that the halves of two cannot join into a third. A null text stays
+    null, and one that is repeated in full becomes empty.
+    """
+    names = [name if name in ("doc_id", "text") else f"own_{n}" for n, name in enumerate(map(str.lower, docs.columns))]
+    cut = remove_repeated_spans(docs.toDF(*names), min_bytes, whole_characters=True)
+    text = F.when(F.isnotnull("text"), F.col("kept").cast("string"))
+    return cut.withColumn("text", text).select(names).toDF(*docs.columns)
+
+
 class _Copies(NamedTuple):
     """Passages that equal an earlier one of their block, which starts at ``sources``."""
 
@@ -113,6 +129,13 @@ class _Block:
         """The id of the document at each position."""
         return self._ids[np.searchsorted(self.offsets, starts, "right") - 1]
 
+    def by_character(self, flags: np.ndarray) -> np.ndarray:
+        """For each byte, whether any byte of its character is flagged."""
+        opens = (self.data & 0b1100_0000) != 0b1000_0000
+        opens[self.offsets[self.offsets < len(opens)]] = True
+        starts, lengths = runs_of(opens)
+        return np.repeat(np.logical_or.reduceat(flags, starts), lengths)
+
     def distinct(self, passages: Passages) -> tuple[Passages, _Copies]:
         """The first passage of each text, and the others."""
         codes = _codes(passages.texts(self.data, self.width))
@@ -128,6 +151,7 @@ class _Search:
     width: int
     buckets: int
     hot_count: int
+    whole_characters: bool
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         block = _Block(docs, self.width)
@@ -190,6 +214,8 @@ class _Search:
         while step := min(covered, self.width - covered):
             is_removed[step:] |= is_removed[:-step]
             covered += step
+        if self.whole_characters:
+            is_removed = block.by_character(is_removed)
 
         holders, starts, ends = _true_spans(is_removed, block.offsets)
         span_offsets = np.searchsorted(holders, np.arange(len(block.offsets)))
