@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import documents, frame, prose
-from wickline.llm.decontamination import drop_contaminated, find_benchmark_matches
+from tests.sessions import configured
+from wickline.llm.decontamination import MAX_SHARD_BYTES, drop_contaminated, find_benchmark_matches
 from wickline.llm.queries import benchmark_contamination
 from wickline.llm.queries_sql import BENCHMARK_CONTAMINATION
 from wickline.llm.suffix_array import SuffixArray
 from wickline.llm.tables import SCHEMAS
-from wickline.llm.texts import Words, as_bytes
+from wickline.llm.texts import BATCH_BYTES, Words, as_bytes, shard_function
 
 
 def benchmark(spark, texts):
@@ -38,7 +39,7 @@ def test_suffixes_are_sorted(letters):
     assert SuffixArray(words).order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_bytes": 100, "broadcast_bytes": 0}])
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 100, "broadcast_bytes": 0}, {"shard_bytes": MAX_SHARD_BYTES}])
 def test_longest_matches_and_spans_equal_brute_force(spark, options):
     draw = random.Random(3)
     texts = [draw.choices("abc", k=draw.randint(0, 40)) for _ in range(60)]
@@ -75,3 +76,15 @@ def test_only_documents_with_a_whole_window_are_dropped(spark):
     texts = [" ".join(item[3:13]), " ".join(item[:9]), " ".join(item[9:18]), None, "; ".join(item).upper()]
     kept = drop_contaminated(documents(spark, texts).coalesce(1), benchmark(spark, [" ".join(item)]))
     assert_same_rows(kept, [(number, texts[number], "web") for number in (1, 2, 3)])
+
+
+def test_a_large_shard_spans_batches_and_each_text_still_gets_its_own_result(spark):
+    def measure(texts: pa.Array) -> list[list[int]]:
+        return [[len(text), len(texts)] for text in texts.to_pylist()]
+
+    docs = spark.range(0, 9, 1, 1).selectExpr(f"IF(id = 1, NULL, repeat('a', {BATCH_BYTES // 2} + int(id))) AS text")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        measured = docs.select(shard_function(measure, pa.list_(pa.int64()), 2 * BATCH_BYTES)("text")).collect()
+    sizes, shards = zip(*(result for (result,) in measured))
+    assert list(sizes) == [(BATCH_BYTES // 2 + number) * (number != 1) for number in range(9)]
+    assert list(shards) == [4] * 4 + [3] * 3 + [2] * 2

@@ -15,11 +15,12 @@ from wickline.llm.arrays import bounded_slices, expand_ranges, offsets_of, opens
 from wickline.llm.files import open_file
 from wickline.llm.frames import packed, with_fields
 from wickline.llm.suffix_array import SuffixArray
-from wickline.llm.texts import Words, as_bytes, flat_bytes, text_function
+from wickline.llm.texts import Words, as_bytes, flat_bytes, shard_function
 from wickline.session import materialize
 
 WINDOW = 10
-SHARD_BYTES = 4 << 20
+# The least and the greatest size that a shard gets by default.
+SHARD_BYTES, MAX_SHARD_BYTES = 4 << 20, 32 << 20
 BROADCAST_BYTES = 32 << 20
 
 _BLOCK = pa.schema(
@@ -41,7 +42,7 @@ def find_benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Find where documents repeat ``window`` or more consecutive words of a benchmark item, or all of a shorter one.
@@ -53,9 +54,15 @@ def find_benchmark_matches(
     Adds ``n_words``, the ``hit_spans`` of words inside a match, their total ``n_hit``, and ``matches``: for each
     item found, its longest match, the earliest among equals, as ``item_id``, ``item_start``, ``start`` and
     ``length``. Positions count words from 0, and ends are exclusive.
+
+    Every shard pays for a search of the whole benchmark. So by default shards are twice its size, within bounds that
+    keep a task's memory small. Their size changes no result.
     """
-    kernel = partial(_search_shard, item_blocks=_item_blocks(benchmark, broadcast_bytes), window=window)
-    return with_fields(docs, text_function(kernel, _RESULT, shard_bytes)("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''")
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    shard_bytes = shard_bytes or min(max(2 * size, SHARD_BYTES), MAX_SHARD_BYTES)
+    kernel = partial(_search_shard, item_blocks=_item_blocks(items, size <= broadcast_bytes), window=window)
+    return with_fields(docs, shard_function(kernel, _RESULT, shard_bytes)("text"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -64,15 +71,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return searched.where("n_hit = 0").select("doc.*")
 
 
-def _item_blocks(benchmark: DataFrame, broadcast_bytes: int) -> Callable[[], Iterable[pa.RecordBatch]]:
+def _item_blocks(items: DataFrame, are_small: bool) -> Callable[[], Iterable[pa.RecordBatch]]:
     """How tasks get the items, split into words once for all of them, in blocks of one row each.
 
     They come with the job if they are small enough, and are otherwise streamed from shared storage.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     blocks = items.mapInArrow(_encode_items, from_arrow_schema(_BLOCK))
-    if size <= broadcast_bytes:
+    if are_small:
         return partial(iter, [block.take([0]) for block in blocks.toArrow().to_batches(1)])
     return partial(_read_blocks, [unquote(file) for file in materialize(blocks).inputFiles()])
 

@@ -1,6 +1,6 @@
 """Texts inside tasks: slices of bounded size, and their bytes, letters, words and shingles."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,18 +31,43 @@ def text_function(
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        texts = as_bytes(columns[0])
-        results = [
-            pa.array(kernel(texts[rows], *(column[rows] for column in columns[1:])), returns)
-            for rows in bounded_slices(flat_bytes(texts)[1], slice_bytes)
-        ]
-        return pa.concat_arrays(results or [pa.array([], returns)])
+        return _in_slices(kernel, returns, slice_bytes, as_bytes(columns[0]), *columns[1:])
 
     bound_batches(SparkSession.active())
     # The mark keeps the optimizer from running the kernel a second time for a filter on its result.
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()
 
 
+def shard_function(
+    kernel: Callable[[pa.Array], pa.Array | list], returns: pa.DataType, shard_bytes: int
+) -> Callable[[Column | str], Column]:
+    """:func:`text_function` of the texts alone, for slices so large that they must be gathered from several batches."""
+    if shard_bytes < 2 * BATCH_BYTES:
+        return text_function(kernel, returns, shard_bytes)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held, size = [], 0
+        for texts in map(as_bytes, batches):
+            if held and size + texts.nbytes > shard_bytes:
+                yield _in_slices(kernel, returns, shard_bytes, pa.concat_arrays(held))
+                held, size = [], 0
+            held.append(texts)
+            size += texts.nbytes
+        if held:
+            yield _in_slices(kernel, returns, shard_bytes, pa.concat_arrays(held))
+
+    bound_batches(SparkSession.active())
+    return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()
+
+
+def _in_slices(kernel: Callable, returns: pa.DataType, limit: int, texts: pa.Array, *others: pa.Array) -> pa.Array:
+    results = [
+        pa.array(kernel(texts[rows], *(column[rows] for column in others)), returns)
+        for rows in bounded_slices(flat_bytes(texts)[1], limit)
+    ]
+    return pa.concat_arrays(results or [pa.array([], returns)])
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Have texts sent to Python in small batches, unless the session has a size of its own for them.
 
