@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import prose, write_corpus
 from wickline.llm.cli import main
 from wickline.llm.queries import license_labels
+from wickline.llm.whitening import Whitening
 
 
 def test_a_report_is_written_and_never_overwritten(spark, odd_corpus_dir, tmp_path):
@@ -25,3 +26,24 @@ def test_the_shards_of_a_store_can_be_counted_without_its_index(spark, tmp_path,
     expected = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
     assert [row.n_tokens for row in spark.read.parquet(counts).orderBy("file", "ordinal").collect()] == expected
     assert f"3 documents, {sum(expected) + 3} tokens" in capsys.readouterr().out
+
+
+def test_cleaned_texts_whitened_embeddings_and_a_trie_are_stored(spark, tmp_path):
+    # The chat turns are made up.
+    corpus = write_corpus(
+        tmp_path,
+        documents=[(1, "a shared passage"), (2, "then: a shared passage")],
+        embeddings=[(1, [0.0, 3.0]), (2, [4.0, 3.0])],
+        conversations=[(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "hello")],
+    )
+    for name, *options in (["cut-repeats", "--min-bytes", "10"], ["whiten"], ["store-trie"]):
+        main([name, "--input", corpus, "--output", str(tmp_path / name), *options])
+
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path / name)).select(*columns))
+
+    assert stored("cut-repeats", "doc_id", "text", "n_chars") == [(1, "a shared passage", 16), (2, "then: ", 6)]
+    assert stored("whiten", "vec_id", "whitened") == [(1, [-1]), (2, [1])]
+    assert Whitening.from_json((tmp_path / "whiten/_model.json").read_text()).variances.tolist() == [4]
+    assert stored("store-trie/nodes", "depth", "text", "n_convs") == [(0, None, 2), (1, "hi", 2), (2, "hello", 1)]
+    assert stored("store-trie/order", "conv_id", "rank") == [(1, 0), (2, 1)]

@@ -23,6 +23,7 @@ from tests.sessions import configured
 from wickline.llm.bag_minhash import signatures
 from wickline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from wickline.llm.queries import near_duplicate_classes
+from wickline.llm.shingle_bags import Resemblance
 
 
 def signatures_of(bags, size):
@@ -114,3 +115,14 @@ def test_the_same_rows_stay_when_the_findings_are_too_many_to_broadcast(spark, s
     docs = frame(spark, originals + copies + originals[10:20] * 2, "doc_id bigint, text string")
     with configured(spark, settings):
         assert_same_rows(drop_near_duplicates(docs), originals)
+
+
+@pytest.mark.parametrize(("resemblance", "tolerated"), [(Resemblance(), 2), (Resemblance(0.7, width=3), 5)])
+def test_scattered_edits_are_caught_up_to_the_share_that_the_shingles_allow(spark, resemblance, tolerated):
+    percents, texts = [1, 2, 3, 4, 5] * 4, []
+    for seed, percent in enumerate(percents):
+        words, step = prose(seed, 200).split(), 100 // percent
+        texts += [" ".join(words), " ".join("edited" if at % step == 9 else word for at, word in enumerate(words))]
+    classes = dict(find_near_duplicates(documents(spark, texts), resemblance).select("doc_id", "class_id").collect())
+    for original, percent in zip(range(0, len(texts), 2), percents):
+        assert (classes[original], classes[original + 1]) == (original, original + (percent > tolerated))

@@ -54,6 +54,14 @@ def test_a_run_leaves_a_store_in_the_given_folder(spark, planted_dir, tmp_path,
         assert tokenizer.decode(ids[:-1].tolist()) == prose(row.doc_id, 80 + row.doc_id)
 
 
+def test_a_run_keeps_the_training_order_however_the_mix_is_filed(spark, planted_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    monkeypatch.setattr(StageOutputs, "get_or_compute", lambda _, name, compute: materialize(compute().sort("text")))
+    docs, tokens = read_table(spark, planted_dir, "documents"), corpus_pipeline.run(spark, planted_dir)
+    curriculum = mix_sources(docs, cycling_schedules(docs)).collect()
+    assert [row.doc_id for row in tokens.orderBy("start").collect()] == [row.doc_id for row in curriculum]
+
+
 def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, planted_dir, tmp_path, monkeypatch, capsys):
     calls = []
 

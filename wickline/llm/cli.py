@@ -1,17 +1,22 @@
-"""Report on a text corpus, store its token ids, or count the tokens in flat files."""
+"""Report on a text corpus, write it in a cleaned or encoded form, or count the tokens in flat files."""
 
 import argparse
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.llm import queries
+from wickline.llm.prefix_trie import PrefixTrie, gather_turns
+from wickline.llm.repeated_spans import MIN_BYTES, without_repeated_spans
 from wickline.llm.separator_scan import scan_token_files
 from wickline.llm.tables import read_table
 from wickline.llm.token_store import TokenStore
 from wickline.llm.tokenizing import Encoder
-from wickline.session import build_session
+from wickline.llm.whitening import whiten_embeddings
+from wickline.session import build_session, materialize
+from wickline.sources.folders import Folder
 
 REPORTS = {
     "quality": queries.quality_verdicts,
@@ -54,6 +59,28 @@ def count_tokens(spark: SparkSession, arguments: argparse.Namespace) -> None:
     counts.write.parquet(arguments.output)
 
 
+def cut_repeats(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the documents without the long strings that they repeat from earlier ones."""
+    cleaned = without_repeated_spans(read_table(spark, arguments.input, "documents"), arguments.min_bytes)
+    cleaned.withColumn("n_chars", F.length("text").cast("long")).write.parquet(arguments.output)
+
+
+def store_whitened(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the whitened embeddings, and beside them their model as _model.json."""
+    embeddings = read_table(spark, arguments.input, "embeddings")
+    result = whiten_embeddings(embeddings, components=arguments.components, weighting=arguments.weighting)
+    result.rows.drop("embedding").write.parquet(arguments.output)
+    Folder(spark, arguments.output).publish("_model.json", result.model.to_json())
+
+
+def store_trie(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the conversations as a tree that has each shared turn once: its nodes, endings and order."""
+    conversations = materialize(gather_turns(read_table(spark, arguments.input, "conversations")))
+    trie = PrefixTrie.build(conversations)
+    for name, rows in {"nodes": trie.with_turns(conversations), "endings": trie.endings, "order": trie.order}.items():
+        rows.write.parquet(f"{arguments.output}/{name}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m wickline.llm", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -67,6 +94,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, report in REPORTS.items():
         command(name, partial(write_report, report), report.__doc__)
+    cutting = command("cut-repeats", cut_repeats, cut_repeats.__doc__)
+    cutting.add_argument("--min-bytes", type=int, default=MIN_BYTES, help="the length of the shortest string to cut")
+    whitening = command("whiten", store_whitened, store_whitened.__doc__)
+    whitening.add_argument("--components", type=int, help="how many to keep; by default all that have any variance")
+    whitening.add_argument("--weighting", choices=("count", "one"), default="count", help="what equal vectors weigh")
+    command("store-trie", store_trie, store_trie.__doc__)
     storing = command("store-tokens", store_tokens, store_tokens.__doc__)
     storing.add_argument("--tokenizer", help="a tokenizer file; by default the byte-level one in $TOKENIZER_DIR")
     counting = command("count-tokens", count_tokens, count_tokens.__doc__, reads="token files")
