@@ -9,7 +9,7 @@ import argparse
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.curriculum import cycling_schedules, mix_sources
@@ -39,20 +39,22 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, added: Sequence[str] = ()) -> DataFrame:
     """Put the documents in training order, each as often as the curriculum takes it: from never to three times."""
-    return mix_sources(docs, cycling_schedules(docs), added=())
+    return mix_sources(docs, cycling_schedules(docs), added=added)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write a token store in the order in which ``docs`` are stored, and return checksums of what is read back.
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Write a token store by some ``order``, or else as ``docs`` are stored. Returns checksums of what is read back.
 
     Without a ``folder``, the store lies under ``spark.checkpoint.dir`` until the application exits.
     """
     # Spark numbers the files of a sorted table in order, but does not read them in order.
     file = F.input_file_name()
     stored_order = (F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
-    store = TokenStore.write(docs, folder or scratch_folder(spark, "tokens"), Encoder(END_ID), stored_order)
+    store = TokenStore.write(docs, folder or scratch_folder(spark, "tokens"), Encoder(END_ID), order or stored_order)
     return store_checksums(spark, store)
 
 
@@ -70,12 +72,16 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None, stages_dir:
 
     With a ``stages_dir``, those files are kept there, and a run that is started again skips the stages that have
     finished. It needs a new ``folder`` only if the earlier run had begun to write tokens.
+
+    The mix is stored with each document's ``position``, so the training order survives any rewriting of its files.
     """
     docs = read_table(spark, sf_dir, "documents")
     outputs = StageOutputs(spark, stages_dir or scratch_folder(spark, "stages"), sf_dir)
     for name, stage in STAGES[:-1]:
-        docs = outputs.get_or_compute(name, partial(stage, spark, docs, sf_dir))
-    return write_tokens(spark, docs, sf_dir, folder)
+        options = {"added": ["position"]} if stage is mix else {}
+        docs = outputs.get_or_compute(name, partial(stage, spark, docs, sf_dir, **options))
+    order = [F.col("position"), F.isnull("source"), F.col("source")] if "position" in docs.columns else ()
+    return write_tokens(spark, docs, sf_dir, folder, order)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
