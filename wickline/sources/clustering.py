@@ -11,7 +11,7 @@ from datetime import date
 from functools import lru_cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import ColumnOrName, or_zero
@@ -24,6 +24,9 @@ ALL_SLOTS = (1 << SLOTS) - 1
 ROWS_PER_GROUP = 50_000
 ROWS_PER_PAGE = 2_000
 
+# The column, and so the level of folders, that names the first and the last slot of a file.
+SLOT_RANGE = "slots"
+
 
 def slot(key: str) -> Column:
     """The slot of each value of a text column."""
@@ -51,6 +54,48 @@ def skipping_options(key: str) -> dict[str, str]:
     }
 
 
+def deal_into_files(rows: DataFrame, day: str, key: str | None, spread_by: str, rows_per_file: int) -> DataFrame:
+    """Shuffle the rows of each day into equal files of at least about so many, and add the ``SLOT_RANGE`` of each.
+
+    A day's slots are laid end to end and cut into equal lengths. So an ordinary key lies in one file or two, while a
+    hot one fills as many as it needs. ``spread_by`` names a column that varies among the rows of a key.
+    """
+
+    def file_at(place: str) -> Column:
+        return F.expr(f"(_start + {place}) DIV _file_rows")
+
+    slotted = rows.withColumn("_slot", slot(key) if key else F.lit(0))
+    of_day, of_file = Window.partitionBy(day), Window.partitionBy(day, "_file")
+    total, first_file, last_file = F.sum("_rows").over(of_day), file_at("0"), file_at("_rows - 1")
+    cuts = {
+        "_start": F.sum("_rows").over(of_day.orderBy("_slot")) - F.col("_rows"),
+        "_file_rows": F.ceil(total / F.greatest(F.floor(total / rows_per_file), F.lit(1))),
+    }
+    laid = slotted.groupBy(day, "_slot").agg(F.count("*").alias("_rows")).withColumns(cuts)
+    plan = (
+        laid.withColumn("_file", F.explode(F.sequence(first_file, last_file)))
+        .withColumns({"_low": F.min("_slot").over(of_file), "_high": F.max("_slot").over(of_file)})
+        .groupBy(laid.columns)
+        .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    )
+    # The plan has at most ``SLOTS`` rows a day. A slot shares only its first and its last file with others.
+    file = file_at(f"pmod(xxhash64(`{spread_by}`), _rows)")
+    low = F.when(file == first_file, F.col("_low")).otherwise(F.col("_slot"))
+    high = F.when(file == last_file, F.col("_high")).otherwise(F.col("_slot"))
+    placed = slotted.join(F.broadcast(plan), [day, "_slot"])
+    filed = placed.select(*rows.columns, F.concat_ws("to", low, high).alias(SLOT_RANGE), file.alias("_file"))
+    return filed.repartition(day, "_file").drop("_file")
+
+
+def slots_below(folder: str) -> int:
+    """The slots that a folder may hold: those of its ``SLOT_RANGE``, or all if it is not named for one."""
+    name, _, ends = folder.rpartition("/")[2].partition("=")
+    if name != SLOT_RANGE:
+        return ALL_SLOTS
+    low, high = map(int, ends.split("to"))
+    return (2 << high) - (1 << low)
+
+
 class Footprint(dict[date, int]):
     """The dates that some rows have, each with the slots of their keys. The calendar bounds its size."""
 

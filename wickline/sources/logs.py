@@ -16,7 +16,15 @@ from wickline.functions.numeric import or_zero
 from wickline.functions.times import HOUR, slot_number, utc_date
 from wickline.operators.slices import with_position
 from wickline.session import cached, empty_frame, observed
-from wickline.sources.clustering import Footprint, skipping_options, slots_of
+from wickline.sources.clustering import (
+    ALL_SLOTS,
+    SLOT_RANGE,
+    Footprint,
+    deal_into_files,
+    skipping_options,
+    slots_below,
+    slots_of,
+)
 from wickline.sources.folders import Folder
 from wickline.sources.inputs import SCHEMAS
 
@@ -117,7 +125,8 @@ class RawLog:
     def read_keys(self, keys: Collection[str], first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows of a few keys, at least those dated from ``first`` to ``last``.
 
-        Batches are skipped by their footprints, and within files the row groups and pages of other keys.
+        Batches are skipped by their footprints, compacted files by their slots, and within the remaining files the row
+        groups and pages of other keys.
         """
         slots, (compacted, days) = slots_of(keys), self._compacted()
 
@@ -127,7 +136,7 @@ class RawLog:
         if self.dated_by == "fetched_at":
             days = {day: number for day, number in days.items() if str(first) <= day <= str(last)}
         chosen = compacted | set(filter(may_hold, self.ledger.batches() - compacted))
-        return self._read_batches(chosen, compacted, days).where(F.col(self._clustered_by).isin(*keys))
+        return self._read_batches(chosen, compacted, days, slots).where(F.col(self._clustered_by).isin(*keys))
 
     def receipt(self, batch: str) -> Receipt | None:
         """The receipt of a batch, if it is complete."""
@@ -228,10 +237,8 @@ class RawLog:
         earlier = {name: days[name] for name in changed if name in days}
 
         with cached(rows.union(self._read_days(earlier))) as old:
-            files = old.groupBy(day).agg(F.greatest(F.floor(F.count("*") / ROWS_PER_FILE), F.lit(1)).alias("files"))
-            sized = old.select("*", day).join(F.broadcast(files), "day")
-            filed = sized.repartition("day", F.pmod(F.hash("id"), "files")).drop("files")
-            self._writer(filed, "day").parquet(f"{self.path}_compacted/{number}", mode="overwrite")
+            filed = deal_into_files(old.select("*", day), "day", self._clustered_by, "id", ROWS_PER_FILE)
+            self._writer(filed, "day", SLOT_RANGE).parquet(f"{self.path}_compacted/{number}", mode="overwrite")
             new = self._read_days(changed)
             if new.count() != old.count() or not old.exceptAll(new).isEmpty():
                 raise OSError(f"the compacted files of {self.name} differ from its batches")
@@ -263,10 +270,12 @@ class RawLog:
     def _record(self, batch: str, places: list[int], **numbers: int | None) -> None:
         self.ledger.record(batch, footprint=Footprint.of_places(places).to_json(), **numbers)
 
-    def _read_batches(self, chosen: set[str], compacted: set[str], days: Mapping[str, int]) -> DataFrame:
+    def _read_batches(
+        self, chosen: set[str], compacted: set[str], days: Mapping[str, int], slots: int = ALL_SLOTS
+    ) -> DataFrame:
         rows = self._read_folders(map(self._batch_path, chosen - compacted), self.schema)
         if wanted := chosen & compacted:
-            merged = self._read_days(days)
+            merged = self._read_days(days, slots)
             if wanted != compacted:
                 merged = merged.where(F.col("batch").isin(list(map(_as_partition_value, wanted))))
             rows = merged.drop("batch") if wanted == chosen else rows.union(merged.drop("batch"))
@@ -280,8 +289,12 @@ class RawLog:
             return self.spark.read.schema(schema).options(**options).parquet(*paths)
         return empty_frame(self.spark, schema)
 
-    def _read_days(self, days: Mapping[str, int]) -> DataFrame:
-        return self._read_folders(self._day_paths(days), f"{self.schema}, batch string")
+    def _read_days(self, days: Mapping[str, int], slots: int = ALL_SLOTS) -> DataFrame:
+        folders, root = self._day_paths(days), f"{self.path}_compacted"
+        if slots != ALL_SLOTS:
+            below = Folder(self.spark, root).names_in(folder.removeprefix(f"{root}/") for folder in folders)
+            folders = [f"{root}/{folder}" for folder in below if slots_below(folder) & slots]
+        return self._read_folders(folders, f"{self.schema}, batch string", recursiveFileLookup="true")
 
     @cached_property
     def _columns(self) -> list[str]:
