@@ -18,7 +18,7 @@ from wickline.session import build_session
 from wickline.sources.folders import Folder
 from wickline.sources.inputs import read_input, stream_input
 from wickline.sources.payloads import LANDING_TABLES, Landing
-from wickline.sources.tables import Table
+from wickline.sources.tables import BUCKET_BYTES, Table
 from wickline.streaming.candles import VOLUME_ALERTS, follow_candle_revisions, follow_volume_alerts
 from wickline.streaming.quotes import (
     NAMED_QUOTES,
@@ -138,6 +138,13 @@ def run_compact(arguments: argparse.Namespace) -> None:
             print(folder)
 
 
+def run_split(arguments: argparse.Namespace) -> None:
+    """Divide the periods that have outgrown their buckets into more, and print each with its new number."""
+    for table, periods in _existing_warehouse(arguments).split_buckets(arguments.bucket_bytes).items():
+        for period, buckets in sorted(periods.items()):
+            print(table, period, buckets)
+
+
 def run_publish(arguments: argparse.Namespace) -> None:
     """Publish the price and technical series of chosen coins from the warehouse."""
     warehouse, today = _existing_warehouse(arguments), in_utc(arguments.as_of).date()
@@ -282,6 +289,8 @@ def _parser() -> argparse.ArgumentParser:
         offer_lookups(anew, required=False)
     offer_lookups(command("onboard", run_onboard, stores, stamps, delivers), required=True)
     command("compact", run_compact, stores)
+    split = command("split-buckets", run_split, stores)
+    split.add_argument("--bucket-bytes", type=int, default=BUCKET_BYTES, help="the greatest mean size of a bucket")
     command("reports", run_reports, stores, stamps, delivers)
     repair = command("repair-clocks", run_repair, stores, stamps, delivers)
     repair.add_argument("--offset-minutes", type=int, required=True, help="how far that local time is ahead of UTC")

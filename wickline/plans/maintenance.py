@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.analytics.bars import BAR_KEY, BAR_MEASURES
@@ -20,6 +20,9 @@ from wickline.warehouse.repairs import undo_clock_shifts
 from wickline.warehouse.store import Warehouse
 from wickline.warehouse.verification import verify
 
+# Buckets so small that even the tables of a sample market outgrow them.
+SMALL_BUCKET_BYTES = 64 << 10
+
 
 def lookup_coin_history(
     spark: SparkSession,
@@ -42,19 +45,41 @@ def lookup_coin_history(
     def found_in(name: str) -> DataFrame:
         rows = reduce(DataFrame.union, (history[name] for history in histories))
         blanks = {"id": F.lit(0).cast("bigint"), "exchange": F.lit(""), "candle_interval": F.lit("")}
-        value = next(column for column in ("price_usd", "ema_7", "close_price") if column in rows.columns)
         return rows.select(
             F.lit(name).alias("table_name"),
             "coin_id",
             "row_time",
             *(column if column in rows.columns else blank.alias(column) for column, blank in blanks.items()),
-            F.col(value).alias("value"),
+            _value_of(rows).alias("value"),
             warehouse.tables[name].read().agg(F.count("*")).scalar().alias("table_rows"),
         )
 
     return reduce(DataFrame.union, map(found_in, histories[0]))
 
 
+def split_table_buckets(
+    spark: SparkSession, data_dir: str, *, bucket_bytes: int = SMALL_BUCKET_BYTES, out_dir: str | None = None
+) -> DataFrame:
+    """Divide the outgrown periods of a stored warehouse into more buckets, and give each coin's control totals after.
+
+    A row has the number of the coin's rows in a staged or daily table, and the least and greatest of their values.
+    """
+    warehouse = open_warehouse(spark, out_dir)
+    adopt_history(warehouse, data_dir)
+    load_backlog(warehouse, REPORT_TIME)
+    warehouse.split_buckets(bucket_bytes)
+
+    def totals(name: str) -> DataFrame:
+        rows = warehouse.tables[name].read()
+        return rows.groupBy(F.lit(name).alias("table_name"), "coin_id").agg(
+            F.count("*").alias("row_count"),
+            F.min(_value_of(rows)).alias("least_value"),
+            F.max(_value_of(rows)).alias("greatest_value"),
+        )
+
+    return reduce(DataFrame.union, map(totals, ("stg_prices", "stg_ohlcv", "fact_prices", "agg_daily")))
+
+
 def verify_warehouse(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Per table and coin, what a rebuild would change, add or lose in a warehouse that was loaded in steps."""
     warehouse = open_warehouse(spark, out_dir)
@@ -90,6 +115,10 @@ def repair_clock_shifts(
     )
 
 
+def _value_of(rows: DataFrame) -> Column:
+    return F.col(next(column for column in ("price_usd", "ema_7", "close_price") if column in rows.columns))
+
+
 def _end_coins(warehouse: Warehouse) -> set[str]:
     in_both = warehouse.raw_prices.read().select("coin_id").intersect(warehouse.raw_ohlcv.read().select("coin_id"))
     return set(in_both.agg(F.min("coin_id"), F.max("coin_id")).first()) - {None}

@@ -17,15 +17,23 @@ from wickline.plans.shared_sql import (
     newest,
 )
 
-LOOKUP_COIN_HISTORY = f"""
-    WITH bars AS {merged_into_history(BARS)},
+_STORED_ROWS = f"""
+    bars AS {merged_into_history(BARS)},
     stored(table_name, coin_id, row_time, id, exchange, candle_interval, value) AS (
         SELECT 'raw_prices', coin_id, fetched_at, id, '', '', price_usd FROM raw_prices
         UNION ALL SELECT 'raw_ohlcv', coin_id, candle_ts, id, exchange, candle_interval, close_price FROM raw_ohlcv
         UNION ALL SELECT 'stg_prices', coin_id, fetched_date, 0, '', '', price_usd FROM {DAILY_QUOTES}
         UNION ALL SELECT 'stg_ohlcv', coin_id, candle_ts, 0, exchange, candle_interval, close_price FROM {CANDLES}
         UNION ALL SELECT 'fact_prices', coin_id, price_date, 0, '', '', close_price FROM bars
-        UNION ALL SELECT 'agg_daily', coin_id, price_date, 0, '', '', ema_7 FROM {measures_of("bars")}),
+        UNION ALL SELECT 'agg_daily', coin_id, price_date, 0, '', '', ema_7 FROM {measures_of("bars")})"""
+
+SPLIT_TABLE_BUCKETS = f"""
+    WITH {_STORED_ROWS}
+    SELECT table_name, coin_id, count(*) AS row_count, min(value) AS least_value, max(value) AS greatest_value
+    FROM stored WHERE table_name NOT IN ('raw_prices', 'raw_ohlcv') GROUP BY ALL"""
+
+LOOKUP_COIN_HISTORY = f"""
+    WITH {_STORED_ROWS},
     in_both AS (SELECT coin_id FROM raw_prices INTERSECT SELECT coin_id FROM raw_ohlcv)
     SELECT *, count(*) OVER (PARTITION BY table_name) AS table_rows FROM stored
     QUALIFY coin_id IN (SELECT unnest(['bitcoin', min(coin_id), max(coin_id)]) FROM in_both)

@@ -12,15 +12,15 @@ class RunIndex:
     def __init__(self, spark: SparkSession, root: str, name: str):
         schema = "run_id string, place string, fetched_at timestamp"
         layout = Layout(name, schema, ("run_id", "place"), "fetched_at", grain="week", clustered_by="run_id")
-        self._table = Table(spark, root, layout)
+        self.table = Table(spark, root, layout)
 
     def add(self, rows: DataFrame) -> None:
         """Note the ``place`` of the ``run_id`` of some fetched rows."""
         runs = rows.groupBy("run_id", "place").agg(F.min("fetched_at").alias("fetched_at"))
-        self._table.upsert(runs, dates=None if self._table.is_new() else self._table.dates_of(rows))
+        self.table.upsert(runs, dates=None if self.table.is_new() else self.table.dates_of(rows))
 
     def places_of(self, rows: DataFrame) -> set[str]:
         """The places noted for the runs of some rows. Only the buckets of those runs are opened."""
-        if self._table.is_new():
+        if self.table.is_new():
             return set()
-        return {place for (place,) in self._table.read_like(rows).select("place").distinct().collect()}
+        return {place for (place,) in self.table.read_like(rows).select("place").distinct().collect()}

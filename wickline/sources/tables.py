@@ -7,7 +7,7 @@ writer at a time.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -28,10 +28,12 @@ PERIOD = "period"
 BUCKET = "bucket"
 UNDATED = "all"
 
-# Session settings for the buckets of a new period, and their defaults. A stored period keeps the number that it has.
+# Session settings for the buckets of a new period, and their defaults. It gets no fewer than the last two have.
 # The second is for the whole months of a table at the grain of a day: history, which loads seldom touch.
 BUCKETS_SETTING, BUCKETS = "spark.wickline.table.buckets", 4
 HISTORY_BUCKETS_SETTING, HISTORY_BUCKETS = "spark.wickline.table.historyBuckets", 1
+# A stored period keeps its buckets until ``Table.split_buckets`` finds them larger than this on average.
+BUCKET_BYTES = 128 << 20
 
 # A change to no more dates than this lets each task write a file for each, which saves a shuffle.
 MAX_DATES_PER_TASK = 8
@@ -115,7 +117,7 @@ class Table:
         begun = self.layout.periods_of(first)
         periods = {name for name in self._stored_periods() if name in begun or str(first) < name <= str(last)}
         whole = slots == ALL_SLOTS
-        rows = self._read(map(_Partition, periods) if whole else self._partitions(dict.fromkeys(periods, slots)), notes)
+        rows = self._read(self._whole(periods) if whole else self._partitions(dict.fromkeys(periods, slots)), notes)
         return rows if (first, last) == (date.min, date.max) else rows.where(self._within(first, last))
 
     def read_keys(self, keys: Collection[str], first: date = date.min, last: date = date.max) -> DataFrame:
@@ -193,6 +195,32 @@ class Table:
 
         self.rewrite(dates, change, splits=False)
 
+    def split_buckets(self, bucket_bytes: int = BUCKET_BYTES) -> dict[str, int]:
+        """Divide the periods that have outgrown their buckets anew, so that a change to one key stays cheap.
+
+        Returns the periods that were rewritten, each with its new number of buckets: a power of two, up to ``SLOTS``.
+        The new buckets are written beside the old ones and count only once all of them exist. So if the job is stopped,
+        readers and loads still find each row once, and it can be started again.
+        """
+        if bucket_bytes < 1:
+            raise ValueError("bucket_bytes must be positive")
+        current, idle = self._buckets(self._stored_periods())
+        folder_of_row = F.regexp_extract(F.input_file_name(), f"({PERIOD}=[^/]+/{BUCKET}=[^/]+)/[^/]+$", 1)
+        self._empty(folder for (folder,) in self._read(idle, notes=False).select(folder_of_row).distinct().collect())
+
+        grown = {}
+        for period, buckets in {one.period: one.buckets for one in current}.items():
+            size = Folder(self.spark, f"{self.path}/{PERIOD}={period}/{BUCKET}=*of{buckets}").size()
+            if (needed := min(1 << (max(size - 1, 0) // bucket_bytes).bit_length(), SLOTS)) > buckets:
+                grown[period] = needed
+        if old := {one for one in current if one.period in grown}:
+            self._write(self._read(old, notes=True), self._months_by_day((), old), grown, is_spread=True)
+            new = {_Partition(period, bucket, grown[period]) for period in grown for bucket in range(grown[period])}
+            for without_rows in new.difference(*self._buckets(grown)):
+                Folder(self.spark, f"{self.path}/{without_rows.folder}").create()
+            self._empty(one.folder for one in old)
+        return grown
+
     def with_notes(self, rows: DataFrame) -> DataFrame:
         """Add the notes that ``rows`` lack, as nulls."""
         notes = empty_frame(self.spark, self.layout.notes).schema if self.layout.notes else ()
@@ -231,11 +259,25 @@ class Table:
 
     def _partitions(self, slots: dict[str, int]) -> set[_Partition]:
         """The partitions of some stored periods that hold any of the slots given for each."""
-        periods = set(map(_Partition, slots))
         if not self.layout.clustered_by:
-            return periods
-        found = map(_Partition.at, Folder(self.spark, self.path).names_in(period.folder for period in periods))
-        return {one for one in found if one.bucket in buckets_of(slots[one.period], one.buckets)}
+            return set(map(_Partition, slots))
+        return {one for one in self._buckets(slots)[0] if one.bucket in buckets_of(slots[one.period], one.buckets)}
+
+    def _buckets(self, periods: Iterable[str]) -> tuple[set[_Partition], set[_Partition]]:
+        """The buckets of some periods that count, and the idle ones that a split has superseded or left unfinished."""
+        folders = [_Partition(period).folder for period in periods if self.layout.clustered_by]
+        found, counting = set(map(_Partition.at, Folder(self.spark, self.path).names_in(folders))), {}
+        for (period, buckets), present in sorted(Counter((one.period, one.buckets) for one in found).items()):
+            if period not in counting or present == buckets:
+                counting[period] = buckets
+        current = {one for one in found if one.buckets == counting[one.period]}
+        return current, found - current
+
+    def _whole(self, periods: set[str]) -> set[_Partition]:
+        """The fewest folders that hold all rows of some stored periods."""
+        current, idle = self._buckets(periods)
+        mixed = {one.period for one in idle}
+        return set(map(_Partition, periods - mixed)) | {one for one in current if one.period in mixed}
 
     def _partitions_holding(self, dates: Collection[date] | None) -> set[_Partition]:
         stored, slots = self._stored_periods(), defaultdict(int)
@@ -277,13 +319,16 @@ class Table:
         month = F.substring(day, 1, len("YYYY-MM"))
         return F.when(month.isin(sorted(by_day)), day).otherwise(month)
 
-    def _bucket(self, dates: Collection[date] | None) -> Column:
-        """The bucket of each row among those that its ``PERIOD`` has, or gets if it is new."""
-        is_history = F.lit(self.layout.grain == "day") & (F.length(PERIOD) == len("YYYY-MM"))
-        buckets = F.when(is_history, self._new_buckets(of_history=True)).otherwise(self._new_buckets())
-        stored = self._partitions_holding(dates and set(dates))
-        for number in {partition.buckets for partition in stored}:
-            periods = sorted({partition.period for partition in stored if partition.buckets == number})
+    def _bucket(self, known: Mapping[str, int]) -> Column:
+        """The bucket of each row among the ``known`` number for its ``PERIOD``, or among those of a new period."""
+        has_history = self.layout.grain == "day"
+        live = sorted(name for name in self._stored_periods() if not (has_history and name == _month_of(name)))
+        # The last period may have only just begun, so the one before it counts too.
+        inherited = max([self._new_buckets(), *(one.buckets for one in self._buckets(live[-2:])[0])])
+        is_history = F.lit(has_history) & (F.length(PERIOD) == len("YYYY-MM"))
+        buckets = F.when(is_history, self._new_buckets(of_history=True)).otherwise(inherited)
+        for number in sorted(set(known.values())):
+            periods = sorted(period for period in known if known[period] == number)
             buckets = F.when(F.col(PERIOD).isin(periods), number).otherwise(buckets)
         return F.concat_ws("of", slot(self.layout.clustered_by) % buckets, buckets)
 
@@ -297,21 +342,28 @@ class Table:
         self, stored: set[_Partition], rows: DataFrame, dates: Collection[date] | None, by_day: set[str]
     ) -> None:
         """Write ``rows``, and empty those of the ``stored`` partitions that get none and so keep their old files."""
-        key, time = self.layout.clustered_by, self.layout.dated_by
         table, folders = Folder(self.spark, self.path), [partition.folder for partition in stored]
         old_files = set(table.names_in(folders))
+        buckets = {one.period: one.buckets for one in self._partitions_holding(dates and set(dates))}
+        is_spread = dates is None or len(dates) > MAX_DATES_PER_TASK or any(one.period in by_day for one in stored)
+        self._write(rows, by_day, buckets, is_spread)
+        self._empty({file.rpartition("/")[0] for file in old_files.intersection(table.names_in(folders))})
+
+    def _write(self, rows: DataFrame, by_day: set[str], buckets: Mapping[str, int], is_spread: bool) -> None:
+        key, time = self.layout.clustered_by, self.layout.dated_by
         filed = self.with_notes(rows).select(*self._schema.names, self._period(by_day).alias(PERIOD))
         if key:
-            filed = filed.withColumn(BUCKET, self._bucket(dates))
+            filed = filed.withColumn(BUCKET, self._bucket(buckets))
         levels = [PERIOD, BUCKET] if key else [PERIOD]
-        is_spread = dates is None or len(dates) > MAX_DATES_PER_TASK or any(one.period in by_day for one in stored)
         if key or (time and is_spread):
             # This gives a small partition one file, and splits a large one over many tasks even if it is all one key.
             filed = filed.hint("rebalance", *levels)
         writer = filed.sortWithinPartitions(*levels, *filter(None, (key, time))).write
         writer = writer.options(partitionOverwriteMode="dynamic", **(skipping_options(key) if key else {}))
         writer.parquet(self.path, mode="overwrite", partitionBy=levels)
-        for folder in {file.rpartition("/")[0] for file in old_files.intersection(table.names_in(folders))}:
+
+    def _empty(self, folders: Iterable[str]) -> None:
+        for folder in folders:
             self._read((), notes=True).write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
 

@@ -1,17 +1,20 @@
 """The tables of the warehouse, from raw logs through staging and analytics to reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.analytics.bars import BAR_KEY, BAR_MEASURES
 from wickline.analytics.candles import CANDLE_KEY
 from wickline.analytics.indicators import MEASURES, STATE
 from wickline.analytics.quotes import NAMING_KEY, with_names
+from wickline.session import concurrently
 from wickline.sources.editions import Editions, Report
 from wickline.sources.inputs import CANDLE_FIELDS, QUOTE_FIELDS, SCHEMAS
 from wickline.sources.logs import RawLog
 from wickline.sources.payloads import LANDING_TABLES
 from wickline.sources.run_index import RunIndex
-from wickline.sources.tables import Layout, Table
+from wickline.sources.tables import BUCKET_BYTES, Layout, Table
 from wickline.warehouse.rings import RING
 
 
@@ -161,5 +164,11 @@ class Warehouse:
         for name, rows in ({name: table.read() for name, table in self.tables.items()} | self.reports.read()).items():
             rows.createOrReplaceTempView(name)
 
+    def split_buckets(self, bucket_bytes: int = BUCKET_BYTES) -> dict[str, dict[str, int]]:
+        """``Table.split_buckets`` for every keyed table, side by side. No load may run meanwhile."""
+        keyed = [table for table in (*vars(self).values(), self.run_batches.table) if isinstance(table, Table)]
+        grown = concurrently(self.spark, *(partial(table.split_buckets, bucket_bytes) for table in keyed))
+        return {table.layout.name: periods for table, periods in zip(keyed, grown) if periods}
+
     def _with_late_names(self, quotes: DataFrame) -> DataFrame:
         return quotes if self.late_names.is_new() else with_names(quotes, self.late_names.read())
