@@ -1,6 +1,7 @@
 """Encoding, the separator scan, the perfect hash and the token store."""
 
 import os
+import pickle
 import zlib
 
 import numpy as np
@@ -23,7 +24,7 @@ from wickline.llm.separator_scan import scan_token_files
 from wickline.llm.tables import read_table
 from wickline.llm.texts import as_bytes
 from wickline.llm.token_store import TokenStore
-from wickline.llm.tokenizing import Encoder, write_token_files
+from wickline.llm.tokenizing import Encoder, _shared_tokenizer, write_token_files
 
 END_OF_TEXT = 50256
 PIECES = [*" \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"]
@@ -148,3 +149,13 @@ def test_a_lost_attempt_leaves_no_visible_file(tmp_path):
         with new_file(str(tmp_path / "tokens.bin")) as file:
             file.write(b"whole")
     assert (tmp_path / "tokens.bin").read_bytes() == b"whole"
+
+
+def test_the_tasks_of_a_worker_share_a_tokenizer_but_not_its_setting(tokenizer):
+    texts = as_bytes(pa.array(["one <|endoftext|> two"]))
+    sent = {parses: pickle.dumps(Encoder(2, parse_special_tokens=parses)) for parses in (False, True)}
+    _shared_tokenizer.cache_clear()
+    for parses in (False, True) * 3:
+        ids, _ = pickle.loads(sent[parses]).encode(texts)
+        assert (tokenizer.token_to_id("<|endoftext|>") in ids) == parses
+    assert _shared_tokenizer.cache_info().misses == 2

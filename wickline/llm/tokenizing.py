@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -46,9 +47,9 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self.end_id = end_id
         self.dtype = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
-        self._tokenizer = tokenizer
+        self._definition = tokenizer.to_str()
         self._parse_special_tokens = parse_special_tokens
-        self._word_leads = _word_leads(json.loads(tokenizer.to_str()))
+        self._word_leads = _word_leads(json.loads(self._definition))
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -57,16 +58,15 @@ class Encoder:
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many that makes for each text."""
-        # The tokenizer forgets this setting on its way to a task.
-        self._tokenizer.encode_special_tokens = not self._parse_special_tokens
         ids, offsets = self._by_text(texts) if self._word_leads is None else self._by_word(texts)
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
     def _by_text(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        tokenizer = _shared_tokenizer(self._definition, self._parse_special_tokens)
         encoded = [
             np.array(encoding.ids, self.dtype)
             for rows in bounded_slices(flat_bytes(texts)[1], BYTES_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(decoded(texts[rows]), add_special_tokens=False)
+            for encoding in tokenizer.encode_batch_fast(decoded(texts[rows]), add_special_tokens=False)
         ]
         return np.concatenate([np.empty(0, self.dtype), *encoded]), offsets_of([len(ids) for ids in encoded])
 
@@ -154,6 +154,14 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> DataFra
     return materialize(texts.mapInArrow(write, "doc_id long, shard int, ordinal long, offset long, n_tokens long"))
 
 
+@lru_cache(maxsize=2)
+def _shared_tokenizer(definition: str, parse_special_tokens: bool) -> Tokenizer:
+    """One tokenizer for all tasks of a worker. Each one that is used and dropped leaves megabytes behind."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = not parse_special_tokens
+    return tokenizer
+
+
 def _word_leads(settings: dict) -> np.ndarray | None:
     """The bytes such that no token reaches across the start of a space before them; None if that is unknown.
 
