@@ -6,11 +6,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at, bars, candle, frame
 from wickline.analytics.bars import BAR_KEY, daily_bars
 from wickline.analytics.candles import current_candles
-from wickline.analytics.hindsight import indicators_as_known, rsi_backtest
+from wickline.analytics.hindsight import SHARES_PER_BAR, _spans, indicators_as_known, rsi_backtest
 from wickline.analytics.indicators import daily_indicators
 from wickline.analytics.signals import latest_indicators
 from wickline.functions.times import HOUR, slot_number, slot_start, utc_date
@@ -42,6 +42,23 @@ def test_each_hour_equals_a_full_calculation_on_what_was_known(spark, pace):
     assert_same_rows(actual, last.withColumnRenamed("coin_id", "case").join(hours, "case").select(actual.columns))
 
 
+def test_a_coin_on_many_exchanges_is_reduced_before_it_is_repeated_for_each_hour(spark):
+    fetches = [("01:05", 1, float("inf")), ("02:05", 2, 1e300), ("02:30", 3, 2.0**900), ("04:05", 4, 0.5)]
+    rows = [candle(n, "2024-03-01", f"2024-03-01 {time}", [1, 1, 1, *ends]) for n, (time, *ends) in enumerate(fetches)]
+    exchanges = F.explode(F.sequence(F.lit(1), F.lit(200)).cast("array<string>"))
+    lasting = frame(spark, "raw_ohlcv", [candle(9, "2024-03-01 03:00", "2024-03-01 03:05", [1, 1, 1, None, 7])])
+    versions = frame(spark, "raw_ohlcv", rows).withColumn("exchange", exchanges)
+    versions = versions.union(lasting.withColumn("exchange", F.lit("0")))
+    assert _spans(versions, tasks=4).count() == 3 * SHARES_PER_BAR + 1
+    known = indicators_as_known(versions, frame(spark, "bar_history", []))
+    assert rows_of(known.select("as_of", "close_price", "volume")) == [
+        (at("2024-03-01 02:00"), 1, float("inf")),
+        (at("2024-03-01 03:00"), 3, 200 * 2.0**900),
+        (at("2024-03-01 04:00"), None, 200 * 2.0**900),
+        (at("2024-03-01 05:00"), None, 107),
+    ]
+
+
 def test_a_backtest_acts_one_bar_after_each_signal(spark):
     # The fall to 8 is oversold, so the coin is bought at 5. The rise to 40 is overbought, so it is sold at 20.
     history = bars([10, 8, 5, 40, 20, 30]) + bars([4, 2, 0, None, 1, 0.5], coin="sinking")

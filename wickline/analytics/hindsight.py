@@ -1,5 +1,7 @@
 """Research without hindsight: the indicators as they stood after each past hour, and trading on past signals."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from wickline.operators.ranking import latest_per_key
 from wickline.operators.series import Series, TentativeSeries
 from wickline.session import materialize
 
+# A task holds several sorts at once, so the number of tasks follows the input rows rather than the session's setting.
+ROWS_PER_TASK = 250_000
+# The exchanges of a bar are dealt into so many shares, which are reduced separately.
+SHARES_PER_BAR = 16
+
 _MEASURES = ("sma_7", "ema_7", "rsi_14", "bb_upper", "bb_lower", "volatility", "volume_spike", "price_change_1d_pct")
 _BAR = ("price_date", CLOSE, "volume")
 _EPOCHS = Series(("coin_id", "epoch"), "price_date")
@@ -28,11 +35,14 @@ def indicators_as_known(versions: DataFrame, history: DataFrame) -> DataFrame:
     add a coin's latest bar. One that revises an earlier bar opens an epoch, so all hours of an epoch agree on the bars
     before their latest. Those are calculated once for each epoch, and each hour takes a single step from them.
     """
-    changes = materialize(_in_epochs(_bar_changes(versions, history)))
-    settled = indicators.resume_state(_bars_of_epochs(changes), {name: F.col(name) for name in _BAR[1:]}, _EPOCHS)
+    cores = versions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((versions.count() + history.count()) / ROWS_PER_TASK))
+    changes = materialize(_in_epochs(_bar_changes(versions, history, tasks)))
+    of_epochs = _bars_of_epochs(changes, tasks)
+    settled = indicators.resume_state(of_epochs, {name: F.col(name) for name in _BAR[1:]}, _EPOCHS)
     hours = changes.where("is_reported").select(*_EPOCHS.keys, "hour", "latest.*")
     places = {_HOURS.time: F.dense_rank().over(_EPOCHS.ordered()), _HOURS.is_settled: F.isnull("hour")}
-    bars = settled.unionByName(hours, allowMissingColumns=True).withColumns(places)
+    bars = settled.unionByName(hours, allowMissingColumns=True).repartition(tasks, *_EPOCHS.keys).withColumns(places)
     known = {"coin_id": F.col("coin_id"), "as_of": slot_start(F.col("hour") + 1, HOUR)}
     known |= {name: F.col(name) for name in _BAR}
     return indicators.tentative_indicators(bars, known | indicators.standard_indicators(_MEASURES, _HOURS), _HOURS)
@@ -68,27 +78,59 @@ def rsi_backtest(bars: DataFrame) -> DataFrame:
     )
 
 
-def _bar_versions(versions: DataFrame) -> DataFrame:
-    """The close and volume of each daily bar after every ``hour`` in which one of its candles was fetched."""
+def _spans(versions: DataFrame, tasks: int) -> DataFrame:
+    """The ``last`` and the total volume of a bar's candle versions that count from one ``hour`` ``until`` another.
+
+    ``until`` is null for those that are never replaced. The calendar bounds the spans of each ``share`` of a bar,
+    however many exchanges it has.
+    """
     dated = versions.withColumns({"hour": slot_number("fetched_at", HOUR), "price_date": utc_date("candle_ts")})
-    of_candle = Window.partitionBy("price_date", *CANDLE_KEY).orderBy("hour")
-    hours_in_force = F.filter("hours", lambda hour: (hour >= F.col("hour")) & ~(hour >= F.col("next")).eqNullSafe(True))
+    of_candle = Window.partitionBy(*BAR_KEY, "share", *CANDLE_ORDER).orderBy(*LOG_ORDER)
+    return (
+        dated.where(F.isnotnull("fetched_at"))
+        .withColumn("share", F.pmod(F.hash("exchange"), SHARES_PER_BAR))
+        .repartition(tasks, *BAR_KEY, "share")
+        .withColumn("until", F.lead("hour").over(of_candle))
+        .where(~F.col("until").eqNullSafe(F.col("hour")))
+        .groupBy(*BAR_KEY, "share", "hour", "until")
+        .agg(F.max(F.struct(*CANDLE_ORDER, "hour", CLOSE)).alias("last"), F.sum("volume").alias("volume"))
+    )
+
+
+def _bar_versions(versions: DataFrame, tasks: int) -> DataFrame:
+    """The close and volume of each daily bar after every ``hour`` in which one of its candles was fetched.
+
+    The close and the volume that is never replaced are running totals. Only the other :func:`_spans` are repeated for
+    their hours, since subtracting a volume again would leave its rounding error, or an infinity, behind.
+    """
+    of_bar, hour, until = Window.partitionBy(*BAR_KEY), F.col("hour"), F.col("until")
+    so_far = of_bar.orderBy(hour)
+    totals = {
+        "since": hour,
+        CLOSE: F.max("last").over(so_far)[CLOSE],
+        "lasting": F.sum(F.when(until.isNull(), F.col("volume"))).over(so_far),
+        "hours": F.collect_set(hour).over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    hours_in_force = F.filter("hours", lambda other: (other >= hour) & (other < until))
+    close, lasting = (F.max(F.when(hour == F.col("since"), F.col(name))) for name in (CLOSE, "lasting"))
+    passing = F.sum(F.when(until.isNotNull(), F.col("volume")))
     return (
-        latest_per_key(dated, [*CANDLE_KEY, "hour"], LOG_ORDER)
-        .withColumn("hours", F.collect_set("hour").over(Window.partitionBy(*BAR_KEY)))
-        .withColumn("next", F.lead("hour").over(of_candle))
-        .withColumn("hour", F.explode(hours_in_force))
+        _spans(versions, tasks)
+        .repartition(tasks, *BAR_KEY)
+        .withColumns(totals)
+        .withColumn("hour", F.explode(F.when(until.isNull(), F.array(hour)).otherwise(hours_in_force)))
         .groupBy(*BAR_KEY, "hour")
-        .agg(F.max_by(CLOSE, F.struct(*CANDLE_ORDER)).alias(CLOSE), F.sum("volume").alias("volume"))
+        .agg(close.alias(CLOSE), F.coalesce(lasting + passing, lasting, passing).alias("volume"))
     )
 
 
-def _bar_changes(versions: DataFrame, history: DataFrame) -> DataFrame:
+def _bar_changes(versions: DataFrame, history: DataFrame, tasks: int) -> DataFrame:
     """The :func:`_bar_versions`, and the bars of the history that became known before any candle of their date."""
     known_from = ((F.unix_date("price_date") + 1) * 24).cast("bigint").alias("hour")
     stored = history.select(*BAR_KEY, known_from, CLOSE, "volume", F.lit(False).alias("is_fetched"))
     first_fetch = F.min(F.when(F.col("is_fetched"), F.col("hour"))).over(Window.partitionBy(*BAR_KEY))
-    changes = stored.union(_bar_versions(versions).withColumn("is_fetched", F.lit(True)))
+    fetched = _bar_versions(versions, tasks).withColumn("is_fetched", F.lit(True))
+    changes = stored.union(fetched).repartition(tasks, "coin_id")
     is_too_late = ~F.col("is_fetched") & (first_fetch <= F.col("hour")).eqNullSafe(True)
     return changes.withColumn("is_too_late", is_too_late).where("NOT is_too_late").drop("is_too_late")
 
@@ -106,7 +148,7 @@ def _in_epochs(changes: DataFrame) -> DataFrame:
     return changes.withColumns(marks).withColumns({"epoch": F.count_if("opens").over(by_hour), "latest": latest})
 
 
-def _bars_of_epochs(changes: DataFrame) -> DataFrame:
+def _bars_of_epochs(changes: DataFrame, tasks: int) -> DataFrame:
     """The bars as they stand at the end of each epoch, back to the last one from which it can resume.
 
     That is a bar with a close which, like all earlier ones and a look-back of later ones, has had its last change
@@ -125,7 +167,8 @@ def _bars_of_epochs(changes: DataFrame) -> DataFrame:
     )
     replaced_in = F.lead(epoch).over(Window.partitionBy(*BAR_KEY).orderBy("hour"))
     return (
-        changes.join(needs, list(BAR_KEY))
+        changes.repartition(tasks, *BAR_KEY)
+        .join(needs, list(BAR_KEY))
         .withColumn("until", F.least(replaced_in - 1, "needed_until"))
         .where(epoch <= F.col("until"))
         .withColumn("epoch", F.explode(F.sequence(epoch, "until")))
