@@ -1,16 +1,30 @@
 """Maintenance jobs shuffle only the rows that have to move. All rows are made up, the damage on purpose."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import candle, frame
+from tests.sessions import configured
 from tests.storing import shuffled_rows, started_jobs
 from wickline.operators.checksums import differing_groups
 from wickline.sources.clustering import deal_into_files
+from wickline.sources.tables import Layout, Table
 from wickline.warehouse.store import Warehouse
 
 ROWS = 2000
+NOTES = Layout("notes", "key string, day date, note string", ("key", "day"), "day", "day", clustered_by="key")
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> Table:
+    """A month of history in one bucket, with a row for each key."""
+    table = Table(spark, str(tmp_path), NOTES)
+    table.replace(spark.range(ROWS).selectExpr("string(id) key", "DATE '2024-01-09' day", "'old' note"))
+    return table
 
 
 def test_checksums_see_repeats_and_nulls_that_change_places(spark):
@@ -44,3 +58,15 @@ def test_a_compaction_shuffles_each_row_once_and_refuses_changed_rows(spark, tmp
     with started_jobs(spark) as jobs:
         assert log.compact()
     assert ROWS <= shuffled_rows(spark, jobs) < 1.1 * ROWS and rows_of(log.read()) == rows
+
+
+@pytest.mark.parametrize(("broadcast_keys", "most_rows"), [(1, ROWS / 10), (0, 3 * ROWS)])
+def test_replacing_a_key_copies_its_neighbours_without_a_shuffle(spark, table, monkeypatch, broadcast_keys, most_rows):
+    monkeypatch.setattr("wickline.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
+    new = spark.sql("SELECT '7' key, DATE '2024-01-10' day, 'new' note")
+    expected = [row for row in rows_of(table.read()) if row[0] != "7"] + rows_of(new)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), started_jobs(spark) as jobs:
+        table.replace_keys(new, new)
+    assert shuffled_rows(spark, jobs) < most_rows and rows_of(table.read()) == rows_of(expected)
+    files = Path(table.path).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from wickline.session import materialize
 
 ROWS_PER_SALT = 50_000
+MAX_BROADCAST_KEYS = 500_000
+
+
+def is_few(keys: DataFrame) -> bool:
+    """Whether a narrow table can be broadcast. Left to itself, Spark may shuffle the other side before it finds out."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if it :func:`is_few`."""
+    return F.broadcast(keys) if is_few(keys) else keys
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

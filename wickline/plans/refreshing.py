@@ -12,6 +12,7 @@ from wickline.analytics.indicators import MEASURES
 from wickline.analytics.market import market_summary, top_movers_of_logs
 from wickline.analytics.quotes import latest_prices, select_coins
 from wickline.functions.times import instant
+from wickline.operators.joins import broadcast_if_few
 from wickline.plans.defaults import LOAD_TIMES, REPORT_TIME, open_warehouse
 from wickline.sources.inputs import read_input
 from wickline.sources.logs import new_batch_name
@@ -118,9 +119,10 @@ def onboard_coins(
     rebuild(warehouse, *logs, as_of, older_bars=read_input(spark, data_dir, "bar_history"))
     moves = onboard(warehouse, read_input(spark, data_dir, "symbol_map") if symbol_map is None else symbol_map, as_of)
     measures = ["sma_7", "ema_7", "rsi_14", "volatility", "volume_spike", "price_change_1d_pct"]
+    receivers = broadcast_if_few(moves.select(F.col("proper_coin_id").alias("coin_id")))
     return (
-        select_coins(warehouse.fact_prices.read(), moves.select(F.col("proper_coin_id").alias("coin_id")))
-        .join(warehouse.agg_daily.read(), list(BAR_KEY))
+        select_coins(warehouse.fact_prices.read(), receivers)
+        .join(select_coins(warehouse.agg_daily.read(), receivers), list(BAR_KEY))
         .join(warehouse.dim_coins.read(), "coin_id", "left")
         .select(*BAR_KEY, "symbol", "close_price", "volume", *measures)
     )

@@ -23,6 +23,8 @@ ALL_SLOTS = (1 << SLOTS) - 1
 
 ROWS_PER_GROUP = 50_000
 ROWS_PER_PAGE = 2_000
+# Sorted rows take about a fifth less room than with Spark's default codec, and no longer to write.
+CODEC = "zstd"
 
 # The column, and so the level of folders, that names the first and the last slot of a file.
 SLOT_RANGE = "slots"
@@ -47,6 +49,7 @@ def buckets_of(slots: int, buckets: int) -> frozenset[int]:
 def skipping_options(key: str) -> dict[str, str]:
     """Parquet options under which a reader of a few keys skips most of a file that is sorted by ``key``."""
     return {
+        "parquet.compression": CODEC,
         "parquet.block.row.count.limit": str(ROWS_PER_GROUP),
         "parquet.page.row.count.limit": str(ROWS_PER_PAGE),
         f"parquet.bloom.filter.enabled#{key}": "true",

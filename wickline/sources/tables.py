@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from wickline.functions.times import DAY, day_number, is_among, utc_date
-from wickline.operators.joins import look_up
+from wickline.operators.joins import broadcast_if_few, is_few, look_up
 from wickline.operators.merge import merge_upsert
 from wickline.session import cached, empty_frame
 from wickline.sources.clustering import ALL_SLOTS, SLOTS, Footprint, buckets_of, skipping_options, slot, slots_of
@@ -131,7 +131,7 @@ class Table:
         if len(few := [value for (value,) in keys.take(MAX_PUSHED_KEYS + 1)]) <= MAX_PUSHED_KEYS:
             return self.read_between(notes=notes, slots=slots_of(few)).where(F.col(key).isin(few))
         slots = Footprint.of_rows(rows, _any_date(), key).slots()
-        return look_up(self.read_between(notes=notes, slots=slots), keys, [key], "left_semi")
+        return look_up(self.read_between(notes=notes, slots=slots), broadcast_if_few(keys), [key], "left_semi")
 
     def dates_of(self, rows: DataFrame) -> Footprint:
         """Where this table would file ``rows``."""
@@ -179,6 +179,22 @@ class Table:
             by_day = self._months_by_day(dates if splits else (), stored)
             self._overwrite(stored, change(self._read(stored, notes=True)), dates, by_day)
 
+    def rewrite_keys(self, keys: DataFrame, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """A one-off :meth:`rewrite` of only the rows that some values of the clustering column have on ``dates``.
+
+        The other rows are filed already, so they are copied without a shuffle, unless the keys are too many to
+        broadcast. A partition may thus gain a file until its next load.
+        """
+        if not dates:
+            return
+        keys, stored = keys.select(self.layout.clustered_by).distinct(), self._partitions_holding(dates)
+        rows, by_day, few = self._read(stored, notes=True), self._months_by_day((), stored), is_few(keys)
+        marked = look_up(rows, (F.broadcast(keys) if few else keys).withColumn("_is_listed", F.lit(True)), keys.columns)
+        is_own = F.isnotnull("_is_listed") & self._is_in(dates)
+        own, others = (marked.where(side).drop("_is_listed") for side in (is_own, ~is_own))
+        changed = self.with_notes(change(own)).select(rows.columns)
+        self._overwrite(stored, changed if few else others.union(changed), dates, by_day, others if few else None)
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only ones of some values of the clustering column. Both are read more than once.
 
@@ -187,13 +203,7 @@ class Table:
         rows, keys = self.with_notes(rows).select(self._schema.names), keys.select(self.layout.clustered_by).distinct()
         both = self.read_like(keys, notes=True).withColumn("_side", F.lit(-1)).union(rows.withColumn("_side", F.lit(1)))
         dates = self.dates_of(both.groupBy(rows.columns).agg(F.sum("_side").alias("_balance")).where("_balance <> 0"))
-
-        def change(stored: DataFrame) -> DataFrame:
-            marked = look_up(stored, keys.withColumn("_is_listed", F.lit(True)), keys.columns)
-            others = marked.where(F.isnull("_is_listed") | ~self._is_in(dates)).drop("_is_listed")
-            return others.union(rows.where(self._is_in(dates)))
-
-        self.rewrite(dates, change, splits=False)
+        self.rewrite_keys(keys, dates, lambda _: rows.where(self._is_in(dates)))
 
     def split_buckets(self, bucket_bytes: int = BUCKET_BYTES) -> dict[str, int]:
         """Divide the periods that have outgrown their buckets anew, so that a change to one key stays cheap.
@@ -339,25 +349,43 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _overwrite(
-        self, stored: set[_Partition], rows: DataFrame, dates: Collection[date] | None, by_day: set[str]
+        self,
+        stored: set[_Partition],
+        rows: DataFrame,
+        dates: Collection[date] | None,
+        by_day: set[str],
+        in_place: DataFrame | None = None,
     ) -> None:
         """Write ``rows``, and empty those of the ``stored`` partitions that get none and so keep their old files."""
         table, folders = Folder(self.spark, self.path), [partition.folder for partition in stored]
         old_files = set(table.names_in(folders))
         buckets = {one.period: one.buckets for one in self._partitions_holding(dates and set(dates))}
         is_spread = dates is None or len(dates) > MAX_DATES_PER_TASK or any(one.period in by_day for one in stored)
-        self._write(rows, by_day, buckets, is_spread)
+        self._write(rows, by_day, buckets, is_spread, in_place)
         self._empty({file.rpartition("/")[0] for file in old_files.intersection(table.names_in(folders))})
 
-    def _write(self, rows: DataFrame, by_day: set[str], buckets: Mapping[str, int], is_spread: bool) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        by_day: set[str],
+        buckets: Mapping[str, int],
+        is_spread: bool,
+        in_place: DataFrame | None = None,
+    ) -> None:
+        """Rows ``in_place`` come straight from the files of their periods, and need no shuffle to gather them."""
         key, time = self.layout.clustered_by, self.layout.dated_by
-        filed = self.with_notes(rows).select(*self._schema.names, self._period(by_day).alias(PERIOD))
-        if key:
-            filed = filed.withColumn(BUCKET, self._bucket(buckets))
-        levels = [PERIOD, BUCKET] if key else [PERIOD]
+        levels, bucket = ([PERIOD, BUCKET], self._bucket(buckets)) if key else ([PERIOD], None)
+
+        def with_levels(part: DataFrame) -> DataFrame:
+            dated = self.with_notes(part).select(*self._schema.names, self._period(by_day).alias(PERIOD))
+            return dated.withColumn(BUCKET, bucket) if key else dated
+
+        filed = with_levels(rows)
         if key or (time and is_spread):
             # This gives a small partition one file, and splits a large one over many tasks even if it is all one key.
             filed = filed.hint("rebalance", *levels)
+        if in_place is not None:
+            filed = with_levels(in_place).union(filed)
         writer = filed.sortWithinPartitions(*levels, *filter(None, (key, time))).write
         writer = writer.options(partitionOverwriteMode="dynamic", **(skipping_options(key) if key else {}))
         writer.parquet(self.path, mode="overwrite", partitionBy=levels)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickline.analytics.bars import adopted_bars, move_bars
 from wickline.analytics.candles import coin_moves, involved_coins, move_candles, relabel
 from wickline.analytics.quotes import select_coins
+from wickline.operators.joins import broadcast_if_few
 from wickline.session import materialize
 from wickline.warehouse.loads import replace_histories, replace_reports
 from wickline.warehouse.store import VERSION, Warehouse
@@ -35,9 +36,10 @@ def remap_staged_candles(warehouse: Warehouse, symbol_map: DataFrame) -> DataFra
     """The first step of :func:`onboard`, for staging alone. It rewrites the partitions that candles leave or enter."""
     staging = warehouse.stg_ohlcv
     moves = _moves_of(staging.read(), symbol_map)
-    moving = select_coins(staging.read().where(F.isnull("former_coin_id")), moves)
-    dates = staging.dates_of(moving.union(relabel(moving, moves)))
-    staging.rewrite(dates, lambda candles: move_candles(candles, moves, [VERSION]), splits=False)
+    known = broadcast_if_few(moves)
+    moving = select_coins(staging.read().where(F.isnull("former_coin_id")), known)
+    dates = staging.dates_of(moving.union(relabel(moving, known)))
+    staging.rewrite_keys(involved_coins(moves), dates, lambda candles: move_candles(candles, known, [VERSION]))
     return moves
 
 
