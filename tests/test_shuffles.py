@@ -70,3 +70,13 @@ def test_replacing_a_key_copies_its_neighbours_without_a_shuffle(spark, table, m
     assert shuffled_rows(spark, jobs) < most_rows and rows_of(table.read()) == rows_of(expected)
     files = Path(table.path).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_finding_what_a_replacement_changes_shuffles_none_of_the_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), Layout("notes", NOTES.schema, ("key", "note"), "day", "day", "key"))
+    rows = spark.range(ROWS).selectExpr("'hot' key", "date_add(DATE '2024-01-09', int(id = 7)) day", "string(id) note")
+    table.replace(rows)
+    new = rows.replace("7", "seven")
+    with started_jobs(spark) as jobs:
+        table.replace_keys(new, new)
+    assert shuffled_rows(spark, jobs) < ROWS / 2 and rows_of(table.read()) == rows_of(new)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from wickline.functions.times import DAY, day_number, is_among, utc_date
+from wickline.operators.checksums import differing_groups
 from wickline.operators.joins import broadcast_if_few, is_few, look_up
 from wickline.operators.merge import merge_upsert
 from wickline.session import cached, empty_frame
@@ -198,11 +199,12 @@ class Table:
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only ones of some values of the clustering column. Both are read more than once.
 
-        Only the partitions in which that makes a difference are rewritten.
+        Only the partitions in which that makes a difference to the checksums of a date and slot are rewritten.
         """
         rows, keys = self.with_notes(rows).select(self._schema.names), keys.select(self.layout.clustered_by).distinct()
-        both = self.read_like(keys, notes=True).withColumn("_side", F.lit(-1)).union(rows.withColumn("_side", F.lit(1)))
-        dates = self.dates_of(both.groupBy(rows.columns).agg(F.sum("_side").alias("_balance")).where("_balance <> 0"))
+        place = Footprint.place(self._date(), self.layout.clustered_by)
+        places = differing_groups(self.read_like(keys, notes=True), rows, place)
+        dates = Footprint.of_places(places.agg(F.collect_list("group")).first()[0])
         self.rewrite_keys(keys, dates, lambda _: rows.where(self._is_in(dates)))
 
     def split_buckets(self, bucket_bytes: int = BUCKET_BYTES) -> dict[str, int]:

@@ -9,6 +9,7 @@ from wickline.analytics.bars import adopted_bars
 from wickline.analytics.candles import current_candles, in_utc_time, relabel, shifted_fetches
 from wickline.analytics.quotes import select_coins
 from wickline.functions.times import utc_date
+from wickline.operators.joins import broadcast_if_few
 from wickline.session import materialize
 from wickline.sources.logs import RECENCY
 from wickline.warehouse.loads import replace_histories, replace_reports
@@ -26,11 +27,13 @@ def undo_clock_shifts(warehouse: Warehouse, offset: timedelta, as_of: datetime)
     a rebuild. Returns the number of ``moved_rows`` now on each coin and date.
     """
     logged = warehouse.raw_ohlcv.read().withColumn("former_coin_id", F.lit(None).cast("string"))
-    log = in_utc_time(relabel(logged, _past_moves(warehouse)), materialize(shifted_fetches(logged, offset)), offset)
+    fetches = broadcast_if_few(materialize(shifted_fetches(logged, offset)))
+    log = in_utc_time(relabel(logged, broadcast_if_few(_past_moves(warehouse))), fetches, offset)
     by_day = log.where("is_moved").groupBy("coin_id", utc_date("candle_ts").alias("price_date"))
     moved = materialize(by_day.agg(F.count("*").alias("moved_rows")))
 
-    candles = materialize(current_candles(select_coins(log, moved), RECENCY).withColumn(VERSION, F.struct(*RECENCY)))
+    coins = broadcast_if_few(moved.select("coin_id").distinct())
+    candles = materialize(current_candles(select_coins(log, coins), RECENCY).withColumn(VERSION, F.struct(*RECENCY)))
     warehouse.stg_ohlcv.replace_keys(moved, candles)
     replace_histories(warehouse, moved, candles, adopted_bars(warehouse.fact_prices.read_like(moved, notes=True)))
     replace_reports(warehouse, as_of)
