@@ -80,3 +80,13 @@ def test_finding_what_a_replacement_changes_shuffles_none_of_the_rows(spark, tmp
     with started_jobs(spark) as jobs:
         table.replace_keys(new, new)
     assert shuffled_rows(spark, jobs) < ROWS / 2 and rows_of(table.read()) == rows_of(new)
+
+
+@pytest.mark.parametrize(("max_files", "shuffled"), [(1, 0), (0, ROWS)])
+def test_only_buckets_of_many_files_are_shuffled_to_be_split(spark, table, monkeypatch, max_files, shuffled):
+    monkeypatch.setattr("wickline.sources.tables.MAX_FILES_TO_DIVIDE", max_files)
+    rows, size = rows_of(table.read()), sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+    with started_jobs(spark) as jobs:
+        assert table.split_buckets(size // 3) == {"2024-01": 4}
+    assert shuffled_rows(spark, jobs) == shuffled
+    assert rows_of(table.read()) == rows and len(table.read().inputFiles()) == 4

@@ -35,6 +35,8 @@ BUCKETS_SETTING, BUCKETS = "spark.wickline.table.buckets", 4
 HISTORY_BUCKETS_SETTING, HISTORY_BUCKETS = "spark.wickline.table.historyBuckets", 1
 # A stored period keeps its buckets until ``Table.split_buckets`` finds them larger than this on average.
 BUCKET_BYTES = 128 << 20
+# Buckets of no more files than this on average are divided file by file, without a shuffle. Others are also merged.
+MAX_FILES_TO_DIVIDE = 4
 
 # A change to no more dates than this lets each task write a file for each, which saves a shuffle.
 MAX_DATES_PER_TASK = 8
@@ -226,7 +228,9 @@ class Table:
             if (needed := min(1 << (max(size - 1, 0) // bucket_bytes).bit_length(), SLOTS)) > buckets:
                 grown[period] = needed
         if old := {one for one in current if one.period in grown}:
-            self._write(self._read(old, notes=True), self._months_by_day((), old), grown, is_spread=True)
+            tidy = self._in_few_files(old)
+            scattered, in_place = self._read(old - tidy, notes=True), self._read(tidy, notes=True)
+            self._write(scattered, self._months_by_day((), old), grown, is_spread=True, in_place=in_place)
             new = {_Partition(period, bucket, grown[period]) for period in grown for bucket in range(grown[period])}
             for without_rows in new.difference(*self._buckets(grown)):
                 Folder(self.spark, f"{self.path}/{without_rows.folder}").create()
@@ -291,6 +295,12 @@ class Table:
         mixed = {one.period for one in idle}
         return set(map(_Partition, periods - mixed)) | {one for one in current if one.period in mixed}
 
+    def _in_few_files(self, buckets: set[_Partition]) -> set[_Partition]:
+        """Of all buckets of some periods, those whose period has at most ``MAX_FILES_TO_DIVIDE`` files for each."""
+        names = Folder(self.spark, self.path).names_in(one.folder for one in buckets)
+        files = Counter(_Partition.at(name.rpartition("/")[0]).period for name in names)
+        return {one for one in buckets if files[one.period] <= MAX_FILES_TO_DIVIDE * one.buckets}
+
     def _partitions_holding(self, dates: Collection[date] | None) -> set[_Partition]:
         stored, slots = self._stored_periods(), defaultdict(int)
         for day, of_day in Footprint.of_dates(dates or ()).items():
