@@ -163,6 +163,14 @@ def test_files_have_narrow_row_groups_and_bloom_filters_where_no_dictionary_serv
     assert duckdb.sql(probe).select("bloom_filter_excludes").fetchall() == [(True,)] * BUCKETS
 
 
+def test_only_texts_are_stored_with_dictionaries(large):
+    for table in (large.raw_ohlcv, large.stg_ohlcv):
+        file = max(Path(table.path).rglob("*.parquet"), key=lambda one: one.stat().st_size)
+        columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+        coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+        assert coded == {"coin_id", "exchange", "candle_interval"}
+
+
 def test_a_lookup_opens_no_batch_that_lacks_the_coin_or_the_dates(spark, tmp_path):
     log = Warehouse(spark, str(tmp_path)).raw_ohlcv
     for number, (coin, day) in enumerate((("alpha", "2024-03-01"), ("beta", "2024-03-01"), ("alpha", "2024-02-01"))):

@@ -13,6 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from wickline.functions.numeric import ColumnOrName, or_zero
 from wickline.functions.times import day_number, numbered_day
@@ -46,10 +47,16 @@ def buckets_of(slots: int, buckets: int) -> frozenset[int]:
     return frozenset(number % buckets for number in range(SLOTS) if slots >> number & 1)
 
 
-def skipping_options(key: str) -> dict[str, str]:
-    """Parquet options under which a reader of a few keys skips most of a file that is sorted by ``key``."""
+def skipping_options(key: str, schema: StructType) -> dict[str, str]:
+    """Parquet options under which a reader of a few keys skips most of a file that is sorted by ``key``.
+
+    Only texts get dictionaries. In row groups this small, those of numbers and times cost time and seldom save room.
+    """
+    texts = (field.name for field in schema if field.dataType == StringType())
     return {
         "parquet.compression": CODEC,
+        "parquet.enable.dictionary": "false",
+        **{f"parquet.enable.dictionary#{name}": "true" for name in texts},
         "parquet.block.row.count.limit": str(ROWS_PER_GROUP),
         "parquet.page.row.count.limit": str(ROWS_PER_PAGE),
         f"parquet.bloom.filter.enabled#{key}": "true",

@@ -309,7 +309,7 @@ class RawLog:
         if self._clustered_by is None:
             return rows.write.partitionBy(*folders_by)
         clustered = rows.sortWithinPartitions(*folders_by, self._clustered_by, self.dated_by)
-        return clustered.write.partitionBy(*folders_by).options(**skipping_options(self._clustered_by))
+        return clustered.write.partitionBy(*folders_by).options(**skipping_options(self._clustered_by, rows.schema))
 
     def _batch_path(self, batch: str) -> str:
         return f"{self.path}/{_entry_of(batch)}"

@@ -399,7 +399,8 @@ class Table:
         if in_place is not None:
             filed = with_levels(in_place).union(filed)
         writer = filed.sortWithinPartitions(*levels, *filter(None, (key, time))).write
-        writer = writer.options(partitionOverwriteMode="dynamic", **(skipping_options(key) if key else {}))
+        options = skipping_options(key, self._schema) if key else {}
+        writer = writer.options(partitionOverwriteMode="dynamic", **options)
         writer.parquet(self.path, mode="overwrite", partitionBy=levels)
 
     def _empty(self, folders: Iterable[str]) -> None:
